@@ -1,0 +1,39 @@
+"""Scratch space that every executor can reach and that outlives any of them."""
+
+from __future__ import annotations
+
+import tempfile
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def scratch_root(spark: SparkSession) -> str:
+    """The shared folder named in ``spark.checkpoint.dir``.
+
+    Only a local session may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if root:
+        return root
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="airlake-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, label: str) -> str:
+    """A path in scratch space that nothing has used before."""
+    return f"{scratch_root(spark).rstrip('/')}/airlake/{label}-{uuid4().hex}"
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into scratch space and cut their lineage."""
+    spark = rows.sparkSession
+    root = scratch_root(spark)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
+    return rows.checkpoint()
