@@ -36,13 +36,9 @@ def points(
     return with_written_time(highest)
 
 
-def hourly_pm25(raw: DataFrame) -> DataFrame:
-    """The mean ``pm25`` and the ``reading_count`` per named city and numbered UTC ``hour``."""
-    return (
-        with_known(concentrations(raw, ["pm25"]), *CITY, "utc")
-        .groupBy(*CITY, period_number(F.col("utc"), HOUR).alias("hour"))
-        .agg(F.avg("value").alias("pm25"), F.count("*").alias("reading_count"))
-    )
+def city_pm25(raw: DataFrame) -> DataFrame:
+    """The PM2.5 readings whose country, city and UTC time are known."""
+    return with_known(concentrations(raw, ["pm25"]), *CITY, "utc")
 
 
 def top_decile_cities(clean: DataFrame, cut: Fraction = Fraction(9, 10)) -> DataFrame:
@@ -109,7 +105,9 @@ def diurnal_profile(raw: DataFrame) -> DataFrame:
 def rolling_means(raw: DataFrame) -> DataFrame:
     """Each city's hourly PM2.5 and its mean over the trailing 24 hours that have readings."""
     trailing_day = Window.partitionBy(*CITY).orderBy("hour").rangeBetween(-23, 0)
-    return hourly_pm25(raw).select(
+    hour = period_number(F.col("utc"), HOUR).alias("hour")
+    hours = city_pm25(raw).groupBy(*CITY, hour).agg(F.avg("value").alias("pm25"))
+    return hours.select(
         *CITY,
         period_start(F.col("hour"), HOUR).alias("hour_start"),
         "pm25",
