@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ _NUMBER = r"^(?:[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?|NaN)\z"
 _DATE_TIME = r"^\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
+_USUAL_CSV_FIELDS = [f"field_{position}" for position in range(20)]
 
 
 def quote_name(name: str) -> str:
@@ -42,31 +45,38 @@ def parse_json(text: Column, data_type: str) -> Column:
     """
     enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
     parsed = F.from_json(enclosed, f"value {data_type}, complete boolean", _STANDARD_JSON)
-    return _keep_if(parsed, lambda member: member["complete"])["value"]
+    return _let(parsed, lambda members: F.when(members["complete"], members["value"]))
 
 
 def parse_attribution(text: Column) -> Column:
     """A list of ``(name, url)`` from a JSON array of objects."""
-    sources = parse_json(text, ATTRIBUTION.simpleString())
-    return _keep_if(sources, lambda entries: F.forall(entries, lambda entry: entry.isNotNull()))
+    parsed = parse_json(text, ATTRIBUTION.simpleString())
+    return _let(parsed, lambda entries: F.when(F.forall(entries, F.isnotnull), entries))
+
 
+def csv_fields(line: Column) -> Column:
+    """The unquoted fields of a CSV line, however many there are. Empty fields are null.
 
-def split_csv_line(line: Column) -> Column:
-    """The fields of a CSV line, however many there are, still in their quotes."""
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+    ``from_csv`` is fast but needs a fixed width and hides where a line ended. So a line feed, which
+    no line holds, is added as a last field. Lines too wide to show it are split by a pattern.
+    """
+    schema = ", ".join(f"{name} string" for name in _USUAL_CSV_FIELDS)
+    parsed = F.from_csv(F.concat(line, F.lit(",\n")), schema, {"escape": '"'})
+    padded = _let(parsed, lambda row: F.array(*[row[name] for name in _USUAL_CSV_FIELDS]))
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
 
+    def up_to_end(fields: Column) -> Column:
+        count = F.array_position(fields, "\n").cast("int") - 1
+        return F.when(count > 0, F.slice(fields, 1, count)).otherwise(F.transform(quoted, _unquote))
 
-def csv_field(fields: Column, position: Column | int) -> Column:
-    """The unquoted text at a 0-based position of `split_csv_line`; null if empty or missing."""
-    return unquote_csv_field(F.get(fields, position))
+    return _let(padded, up_to_end)
 
 
-def unquote_csv_field(field: Column) -> Column:
-    """The text of one CSV field; null if it is empty."""
+def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)
 
 
-def _keep_if(value: Column, accept) -> Column:
-    """Like ``when(accept(value), value)``, but a costly ``value`` is evaluated only once."""
-    return F.get(F.filter(F.array(value), accept), 0)
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with a costly ``value`` evaluated once however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

@@ -55,8 +55,9 @@ def score_stations(raw: DataFrame) -> DataFrame:
 
     offset = F.col("usual_level") - F.col("city_level")
     misfit = F.greatest(1 - F.col("coherence"), F.abs(offset) / _LEVEL_SCALE)
+    evidence = F.col("hour_count") / (F.col("hour_count") + _EVIDENCE_HOURS)
     worst = F.struct(
-        (misfit * F.col("hour_count") / (F.col("hour_count") + _EVIDENCE_HOURS)).alias("fault_score"),
+        (misfit * evidence).alias("fault_score"),
         "parameter",
         "hour_count",
         "coherence",
@@ -89,10 +90,11 @@ def _with_signals(hours: DataFrame) -> DataFrame:
     Both come from a group's total less the row itself, so no pairs of sensors are formed.
     """
     same_station = Window.partitionBy(*STATION, "hour")
-    at_station = _mean_of_others(F.sum("anomaly").over(same_station), F.count("*").over(same_station))
+    total, count = F.sum("anomaly"), F.count("*")
+    at_station = _mean_of_others(total.over(same_station), count.over(same_station))
     hours = materialize(hours.withColumn("siblings", at_station))
     same_city = [*CITY, "parameter", "hour"]
-    totals = hours.groupBy(same_city).agg(F.sum("anomaly").alias("sum"), F.count("*").alias("count"))
+    totals = hours.groupBy(same_city).agg(total.alias("sum"), count.alias("count"))
     neighbours, siblings = _mean_of_others(F.col("sum"), F.col("count")), F.col("siblings")
     either = F.coalesce(neighbours, siblings)
     lone_signal = F.when(neighbours.isNull() | siblings.isNull(), either)

@@ -31,7 +31,8 @@ def fit_least_squares(
     examples: DataFrame, features: Sequence[str], label: Column, default: LinearModel
 ) -> LinearModel:
     """A ridge regression, solved in one pass; ``default`` if there are too few examples."""
-    return _fit(LinearRegression(solver="normal", regParam=1e-3), examples, features, label, default)
+    estimator = LinearRegression(solver="normal", regParam=1e-3)
+    return _fit(estimator, examples, features, label, default)
 
 
 def fit_log_odds(

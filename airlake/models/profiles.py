@@ -50,8 +50,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = 4, max_passes: int = 5
         if _settled(previous, means):
             break
     distances = [F.when(F.col("cluster") == key, _distance(mean)) for key, mean in means.items()]
-    distance = F.coalesce(*distances, F.lit(0.0))
-    return profiles.withColumn("cluster", cluster).select(*CITY, "cluster", distance.alias("distance"))
+    distance = F.coalesce(*distances, F.lit(0.0)).alias("distance")
+    return profiles.withColumn("cluster", cluster).select(*CITY, "cluster", distance)
 
 
 def _cluster_means(profiles: DataFrame, cluster: Column) -> dict[int, np.ndarray]:

@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType, TimestampType
+from pyspark.sql.types import ArrayType, DoubleType, StringType, TimestampType
 
 from airlake.functions.local_time import date_parts, wall_clock, written_date
 from airlake.functions.parsing import parse_attribution, parse_number, parse_utc
@@ -30,7 +30,7 @@ def with_declared_types(raw: DataFrame) -> DataFrame:
         column, actual = F.col(field.name), raw.schema[field.name].dataType
         if actual == StringType() and field.dataType in _TEXT_PARSERS:
             typed[field.name] = _TEXT_PARSERS[field.dataType](column)
-        elif actual != field.dataType:
+        elif actual != field.dataType and not isinstance(actual, ArrayType):
             typed[field.name] = column.try_cast(field.dataType)
     return raw.withColumns(typed)
 
@@ -40,6 +40,9 @@ def staged_readings(readings: DataFrame) -> DataFrame:
 
     A reading with a malformed local time stays, with a null date.
     """
+    attribution = F.col("attribution")
+    if not isinstance(readings.schema["attribution"].dataType, ArrayType):
+        attribution = parse_attribution(attribution)
     renamed = readings.select(
         "city",
         F.col("country").alias("alpha_2_code"),
@@ -48,11 +51,11 @@ def staged_readings(readings: DataFrame) -> DataFrame:
         "unit",
         "latitude",
         "longitude",
-        parse_attribution(F.col("attribution")).alias("attribution"),
+        attribution.alias("attribution"),
         "value",
-        written_date(F.col("local")).alias("date"),
     )
-    return renamed.withColumns(date_parts(F.col("date"))).drop("date")
+    dated = with_computed(renamed, "date", written_date(F.col("local_time")))
+    return dated.withColumns(date_parts(F.col("date"))).drop("date")
 
 
 def clean_readings(raw: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:

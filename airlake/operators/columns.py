@@ -20,11 +20,17 @@ def with_computed(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def count_filled(rows: DataFrame) -> tuple[int, dict[str, int]]:
+    """The number of rows, and for each column the number in which it is not null."""
+    counts = [F.count(quote_name(name)) for name in rows.columns]
+    total, *filled = rows.agg(F.count(F.lit(1)), *counts).first()
+    return total, dict(zip(rows.columns, filled))
+
+
 def drop_null_columns(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Drop the columns, other than those in ``keep``, that are null in every row."""
-    filled = rows.agg(*[F.count(quote_name(name)) for name in rows.columns]).first()
-    empty = [name for name, count in zip(rows.columns, filled) if count == 0]
-    return rows.drop(*[name for name in empty if name not in keep])
+    _, filled = count_filled(rows)
+    return rows.drop(*[name for name in filled if not filled[name] and name not in keep])
 
 
 def resolve_mixed_types(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

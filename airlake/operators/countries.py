@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlake.functions.parsing import quote_name
+from airlake.functions.pollutants import is_clean
+from airlake.operators.attribution import with_attribution_list
 from airlake.operators.cleaning import clean_readings
 from airlake.operators.joins import broadcast_if_small
 from airlake.schemas import COUNTRY_DETAILS, COUNTRY_HEADERS
@@ -27,15 +29,16 @@ def with_country(rows: DataFrame, countries: DataFrame) -> DataFrame:
 
 def curated_readings(raw: DataFrame, countries: DataFrame) -> DataFrame:
     """The rows of the curated table: clean readings with their country's details."""
-    return with_country(clean_readings(raw), countries)
+    return with_country(clean_readings(with_attribution_list(raw)), countries)
 
 
-def unmatched_countries(clean: DataFrame, countries: DataFrame) -> DataFrame:
-    """Count the readings per unknown code and city, suggesting the listed code that was meant."""
+def unmatched_countries(raw: DataFrame, countries: DataFrame) -> DataFrame:
+    """Count clean readings per unknown code and city, suggesting the listed code that was meant."""
     codes = broadcast_if_small(countries.select(F.col("alpha_2_code").alias("suggested_code")))
     tidied = F.translate(F.trim("alpha_2_code"), string.ascii_lowercase, string.ascii_uppercase)
     return (
-        clean.groupBy("alpha_2_code", "city")
+        raw.where(is_clean())
+        .groupBy(F.col("country").alias("alpha_2_code"), "city")
         .agg(F.count("*").alias("row_count"))
         .join(codes, F.col("alpha_2_code") == F.col("suggested_code"), "left_anti")
         .join(codes, tidied == F.col("suggested_code"), "left")

@@ -1,4 +1,4 @@
-"""Operators on the lines of delivered files: ``(file_key, header, line_no, line)``.
+"""Operators on the lines of delivered files: ``(file_key, header, header_width, line_no, line)``.
 
 Spark's CSV reader hides how many fields a line had and what its own file's header said. These
 operators keep both, for validation and for files whose layout has changed over time.
@@ -6,19 +6,12 @@ operators keep both, for validation and for files whose layout has changed over
 
 from __future__ import annotations
 
-import csv
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlake.functions.parsing import (
-    csv_field,
-    parse_number,
-    parse_utc,
-    split_csv_line,
-    unquote_csv_field,
-)
+from airlake.functions.parsing import csv_fields, parse_number, parse_utc
 from airlake.operators.columns import with_computed
 from airlake.schemas import MEASUREMENT
 
@@ -27,21 +20,22 @@ NUMERIC_COLUMNS = ("value", "latitude", "longitude")
 # Layouts become table schemas. More than this means that the files have no real headers.
 MAX_LAYOUTS = 1_000
 
+# The column names in each distinct header line.
+Layouts = Mapping[str, Sequence[str]]
+
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
     """The lines that do not fit the measurement schema, each with the first ``reason`` found."""
-    fields = F.col("fields")
     bad_numbers = [_unreadable(name, parse_number) for name in NUMERIC_COLUMNS]
     reason = (
         F.when(F.col("line") == F.col("header"), "repeated_header")
-        .when(F.size(fields) != _header_width(), "field_count")
+        .when(F.size("fields") != F.col("header_width"), "field_count")
         .when(_unreadable("utc", parse_utc), "bad_utc")
         .when(F.greatest(*bad_numbers), "bad_number")
     )
     later = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
-    checked = _with_fields(later).withColumns(_by_position(("utc", *NUMERIC_COLUMNS)))
     return (
-        with_computed(checked, "reason", reason)
+        with_computed(_with_fields(later), "reason", reason)
         .where(F.col("reason").isNotNull())
         .select("file_key", "line_no", "reason", "line")
     )
@@ -49,62 +43,52 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
 
 def text_rows(lines: DataFrame) -> DataFrame:
     """The measurement columns as text, by position, from all lines but headers and empty ones."""
-    rows = _with_fields(_without_headers(lines)).withColumns(_by_position(MEASUREMENT.names))
-    return rows.select("file_key", *MEASUREMENT.names)
-
-
-def data_lines(lines: DataFrame) -> DataFrame:
-    """The ``header`` and ``fields`` of the lines that have as many fields as their header."""
-    rows = _with_fields(_without_headers(lines))
-    return rows.where(F.size("fields") == _header_width()).select("header", "fields")
+    columns = [_field(name).alias(name) for name in MEASUREMENT.names]
+    return _with_fields(_without_headers(lines)).select("file_key", *columns)
 
 
-def layouts(lines: DataFrame) -> dict[str, dict[str, int]]:
-    """For each distinct header, the position of each column it names; of repeats the first."""
-    headers = _headers(lines).limit(MAX_LAYOUTS + 1).collect()
-    if len(headers) > MAX_LAYOUTS:
+def find_layouts(lines: DataFrame) -> Layouts:
+    """The distinct headers of the files, and the column names in each."""
+    headers = lines.where((F.col("line_no") == 1) & (F.col("line") != "")).select("header")
+    named = headers.distinct().withColumn("names", csv_fields(F.col("header")))
+    found = named.limit(MAX_LAYOUTS + 1).collect()
+    if len(found) > MAX_LAYOUTS:
         raise ValueError(f"The files have more than {MAX_LAYOUTS} different headers")
-    named = {row.header: next(csv.reader([row.header])) for row in sorted(headers)}
-    return {
-        header: {name: names.index(name) for name in names if name}
-        for header, names in named.items()
-    }
-
-
-def named_rows(data: DataFrame, positions: dict[str, dict[str, int]]) -> DataFrame:
-    """`data_lines` as one text table with every column of the given `layouts`, matched by name."""
-    names = dict.fromkeys(name for layout in positions.values() for name in layout)
-    layout_no = F.array_position(F.lit(list(positions)), F.col("header")).cast("int") - 1
-    numbered = with_computed(data.where(F.col("header").isin(*positions)), "layout", layout_no)
-    columns = []
-    for name in names:
-        places = F.lit([layout.get(name, -1) for layout in positions.values()])
-        columns.append(csv_field(F.col("fields"), F.get(places, "layout")).alias(name))
-    return numbered.select(columns)
-
-
-def column_fill(lines: DataFrame) -> DataFrame:
-    """For every column that a header names: its ``filled_rows`` and ``null_rows`` in all files."""
-    columns = (
-        _headers(lines)
-        .select("header", F.posexplode(split_csv_line(F.col("header"))))
-        .groupBy("header", F.coalesce(unquote_csv_field(F.col("col")), F.lit("")).alias("name"))
-        .agg(F.min("pos").alias("pos"))
-    )
-    is_filled = F.transform("fields", lambda field: ~field.isin("", '""'))
-    patterns = data_lines(lines).groupBy("header", is_filled.alias("is_filled")).count()
-    total = patterns.agg(F.coalesce(F.sum("count"), F.lit(0))).scalar()
-    filled = F.when(F.get("is_filled", F.col("pos")), F.col("count")).otherwise(0)
-    return (
-        columns.join(patterns, "header", "left")
-        .groupBy(F.col("name").alias("column_name"))
-        .agg(F.sum(filled).alias("filled_rows"))
-        .withColumn("null_rows", total - F.col("filled_rows"))
+    return {header: [name or "" for name in names] for header, names in sorted(found)}
+
+
+def column_names(layouts: Layouts, reserved: Iterable[str] = ()) -> dict[str, str]:
+    """A table column for every name in any header.
+
+    It is the name itself, with underscores added if that is empty or differs from another column
+    only in case, which a table cannot store. ``reserved`` columns keep their spelling.
+    """
+    columns = {name: name for name in reserved}
+    names = dict.fromkeys(name for layout in layouts.values() for name in layout)
+    for name in (name for name in names if name not in columns):
+        column = name or "_"
+        while column.lower() in map(str.lower, columns.values()):
+            column += "_"
+        columns[name] = column
+    return {name: columns[name] for name in names}
+
+
+def named_rows(lines: DataFrame, layouts: Layouts, columns: Mapping[str, str]) -> DataFrame:
+    """The lines of some layouts as one text table, their fields matched to ``columns`` by name.
+
+    Only lines with as many fields as their header count. A column that a layout lacks is null, and
+    of a name that it repeats the first counts.
+    """
+    headers = list(layouts)
+    complete = _with_fields(_without_headers(lines.where(F.col("header").isin(headers)))).where(
+        F.size("fields") == F.col("header_width")
     )
-
-
-def _headers(lines: DataFrame) -> DataFrame:
-    return lines.where((F.col("line_no") == 1) & (F.col("line") != "")).select("header").distinct()
+    layout_no = F.array_position(F.lit(headers).cast("array<string>"), F.col("header")) - 1
+    selected = []
+    for name, column in columns.items():
+        positions = [names.index(name) if name in names else -1 for names in layouts.values()]
+        selected.append(F.get("fields", F.get(F.lit(positions), "layout")).alias(column))
+    return complete.withColumn("layout", layout_no.cast("int")).select(selected)
 
 
 def _without_headers(lines: DataFrame) -> DataFrame:
@@ -112,16 +96,12 @@ def _without_headers(lines: DataFrame) -> DataFrame:
 
 
 def _with_fields(lines: DataFrame) -> DataFrame:
-    return with_computed(lines, "fields", split_csv_line(F.col("line")))
-
-
-def _header_width() -> Column:
-    return F.size(split_csv_line(F.col("header")))
+    return with_computed(lines, "fields", csv_fields(F.col("line")))
 
 
-def _by_position(names: Sequence[str]) -> dict[str, Column]:
-    return {name: csv_field(F.col("fields"), MEASUREMENT.names.index(name)) for name in names}
+def _field(name: str) -> Column:
+    return F.get("fields", MEASUREMENT.names.index(name))
 
 
-def _unreadable(name: str, parse) -> Column:
-    return F.col(name).isNotNull() & parse(F.col(name)).isNull()
+def _unreadable(name: str, parse: Callable[[Column], Column]) -> Column:
+    return _field(name).isNotNull() & parse(_field(name)).isNull()

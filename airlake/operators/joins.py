@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airlake.sources.scratch import materialize
+
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
 
@@ -20,6 +22,16 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
     return F.broadcast(rows) if size <= max_bytes else rows
 
 
+def lookup_table(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """`broadcast_if_small` for the result of an aggregation, whose size Spark can only guess.
+
+    The rows are computed once and measured.
+    """
+    rows = materialize(rows)
+    size = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
+    return F.broadcast(rows) if size <= max_bytes else rows
+
+
 def join_with_nulls(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:

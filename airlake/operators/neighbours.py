@@ -50,14 +50,15 @@ def nearest_positions(raw: DataFrame, count: int = 3, within_km: float = 25) ->
 
     place = F.struct("latitude", "longitude", "point")
     searches = with_cells_near(places, F.col("point"), F.col("point"), F.col("reach"), side)
+    searches = searches.withColumn("cell", F.xxhash64("cell"))
     residents = places.withColumn("grid", F.explode(F.lit(grids).cast("array<long>"))).select(
-        "grid", geo.cell_of(F.col("point"), side).alias("cell"), place.alias("other")
+        "grid", F.xxhash64(geo.cell_of(F.col("point"), side)).alias("cell"), place.alias("other")
     )
     closest_first = Window.partitionBy("latitude", "longitude").orderBy(
         F.round("distance_km", 6), "other.latitude", "other.longitude"
     )
     return (
-        searches.join(residents, ["grid", "cell"])
+        searches.join(residents, ["cell", "grid"])
         .where(geo.chord(F.col("point"), F.col("other.point")) <= F.col("reach"))
         .where(place != F.col("other"))
         .withColumn("distance_km", geo.great_circle_km(place, F.col("other")))

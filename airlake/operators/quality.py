@@ -32,6 +32,15 @@ def with_verdict(raw: DataFrame) -> DataFrame:
     return raw.withColumns({"destination": destination, "reason": reason})
 
 
+def loss_report(raw: DataFrame) -> DataFrame:
+    """Per delivered file: how many of its readings become clean, incoherent or neither."""
+    counts = [
+        F.count_if(F.col("destination") == destination).alias(f"{destination}_rows")
+        for destination in ("clean", "incoherent", "lost")
+    ]
+    return with_verdict(raw).groupBy("file_key").agg(F.count("*").alias("row_count"), *counts)
+
+
 def local_time_audit(raw: DataFrame) -> DataFrame:
     """Per country and offset: readings dated differently from UTC, or contradicting ``utc``."""
     text = F.col("local")

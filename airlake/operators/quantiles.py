@@ -8,7 +8,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airlake.operators.joins import join_with_nulls
+from airlake.operators.joins import join_with_nulls, lookup_table
 
 MEDIAN = Fraction(1, 2)
 
@@ -47,13 +47,14 @@ def exact_quantile(
     )
     low, high = F.col("_bracket")[0], F.col("_bracket")[1]
     candidates = (
-        join_with_nulls(rows.select(*keys, value), brackets, keys)
+        join_with_nulls(rows.select(*keys, value), lookup_table(brackets), keys)
         .where(F.col(value) <= high)
         .groupBy(*keys, "_position", F.greatest(F.col(value), low).alias(name))
         .agg(F.count("*").alias("_count"))
     )
+    ascending = Window.partitionBy(*keys).orderBy(name)
     return (
-        candidates.withColumn("_rank", F.sum("_count").over(Window.partitionBy(*keys).orderBy(name)))
+        candidates.withColumn("_rank", F.sum("_count").over(ascending))
         .where(F.col("_rank") >= F.col("_position"))
         .groupBy(*keys)
         .agg(F.min(name).alias(name))

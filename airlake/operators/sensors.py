@@ -14,7 +14,7 @@ from airlake.functions.geo import is_position
 from airlake.functions.pollutants import is_concentration
 from airlake.operators.cleaning import with_known
 from airlake.operators.columns import with_computed
-from airlake.operators.joins import broadcast_if_small, join_with_nulls
+from airlake.operators.joins import join_with_nulls, lookup_table
 from airlake.operators.quantiles import MEDIAN, array_median, exact_quantile
 from airlake.operators.sequences import equal_runs, successive_times
 from airlake.schemas import STATION
@@ -55,6 +55,7 @@ def station_outages(raw: DataFrame, factor: int = 3) -> DataFrame:
         F.col("later").alias("next_seen"),
         F.call_function("div", micros, F.lit(1_000_000)).alias("gap_seconds"),
     )
+    gaps = materialize(gaps)
     most_frequent = F.min_by("gap_seconds", F.struct(-F.col("count"), "gap_seconds"))
     rhythms = (
         gaps.groupBy(*STATION, "gap_seconds")
@@ -62,7 +63,7 @@ def station_outages(raw: DataFrame, factor: int = 3) -> DataFrame:
         .groupBy(*STATION)
         .agg(most_frequent.alias("usual_seconds"))
     )
-    return join_with_nulls(gaps, rhythms, STATION).where(
+    return join_with_nulls(gaps, lookup_table(rhythms), STATION).where(
         F.col("gap_seconds") > factor * F.col("usual_seconds")
     )
 
@@ -89,14 +90,12 @@ def spike_readings(
     """
     readings = _plausible(raw)
     sizes = readings.groupBy(*SERIES).count()
-    large = materialize(sizes.where(F.col("count") > max_series_rows).drop("count"))
+    large = lookup_table(sizes.where(F.col("count") > max_series_rows).drop("count"))
     if large.isEmpty():
-        described = _describe_in_arrays(_points(readings, SERIES))
+        described = _describe_in_arrays(readings)
     else:
-        ordinary, oversized = (
-            _points(join_with_nulls(readings, broadcast_if_small(large), SERIES, how), SERIES)
-            for how in ("left_anti", "left_semi")
-        )
+        ordinary = join_with_nulls(readings, large, SERIES, "left_anti")
+        oversized = join_with_nulls(readings, large, SERIES, "left_semi")
         described = _describe_in_arrays(ordinary).unionByName(_describe_by_joins(oversized))
     excess, spread = F.col("value") - F.col("series_median"), F.col("series_mad")
     return described.where((spread > 0) & (excess > factor * spread))
@@ -110,21 +109,26 @@ def _points(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
     return readings.groupBy(*keys, "utc").agg(F.max("value").alias("value"))
 
 
-def _describe_in_arrays(points: DataFrame) -> DataFrame:
+def _describe_in_arrays(readings: DataFrame) -> DataFrame:
+    newest_first = F.sort_array(F.collect_list(F.struct("utc", "value")), asc=False)
+    series = readings.groupBy(F.xxhash64(*SERIES), *SERIES).agg(newest_first.alias("readings"))
+    greatest_per_time = F.filter(
+        "readings", lambda own, index: ~own["utc"].eqNullSafe(F.get("readings", index - 1)["utc"])
+    )
     values = F.col("points.value")
     deviations = F.transform(values, lambda value: F.abs(value - F.col("series_median")))
-    series = points.groupBy(*SERIES).agg(F.collect_list(F.struct("utc", "value")).alias("points"))
+    series = with_computed(series, "points", greatest_per_time)
     series = with_computed(series, "series_median", array_median(values))
     series = with_computed(series, "series_mad", array_median(deviations))
     return series.select(*SERIES, F.inline("points"), "series_median", "series_mad")
 
 
-def _describe_by_joins(points: DataFrame) -> DataFrame:
-    centred = _with_median(materialize(points), "value", "series_median")
+def _describe_by_joins(readings: DataFrame) -> DataFrame:
+    centred = _with_median(materialize(_points(readings, SERIES)), "value", "series_median")
     deviations = centred.withColumn("deviation", F.abs(F.col("value") - F.col("series_median")))
     return _with_median(deviations, "deviation", "series_mad").drop("deviation")
 
 
 def _with_median(points: DataFrame, column: str, name: str) -> DataFrame:
-    medians = materialize(exact_quantile(points, SERIES, column, MEDIAN, name))
-    return join_with_nulls(points, broadcast_if_small(medians), SERIES)
+    medians = exact_quantile(points, SERIES, column, MEDIAN, name)
+    return join_with_nulls(points, lookup_table(medians), SERIES)

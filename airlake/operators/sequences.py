@@ -37,14 +37,14 @@ def successive_times(
 
     ``points`` must have one row per key and time.
     """
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(time)
-    within = _chunked(points, time, chunk_seconds).withColumns(
-        {"_earlier": F.lag(time).over(in_chunk), "_closes": F.lead(time).over(in_chunk).isNull()}
+    chunks = _chunked(points.select(*keys, time), keys, time, chunk_seconds).repartition("_spread")
+    inside = chunks.select(*keys, F.lag(time).over(_in_chunk(keys, time)), time)
+    spans = chunks.groupBy("_spread", *keys, "_chunk").agg(
+        F.min(time).alias("first"), F.max(time).alias("last")
     )
-    edges = _across_chunks(keys, time, F.col("_earlier").isNull() | F.col("_closes"))
-    earlier = F.coalesce("_earlier", F.lag(time).over(edges))
-    pairs = within.select(*keys, earlier.alias("earlier"), F.col(time).alias("later"))
-    return pairs.where(F.col("earlier").isNotNull())
+    previous_end = F.lag("last").over(Window.partitionBy(*keys).orderBy("_chunk"))
+    between = spans.select(*keys, previous_end, "first")
+    return inside.union(between).toDF(*keys, "earlier", "later").where(F.col("earlier").isNotNull())
 
 
 def equal_runs(
@@ -59,44 +59,46 @@ def equal_runs(
 
     ``points`` must have one row per key and time, and no null value.
     """
-    in_chunk = Window.partitionBy(*keys, "_chunk").orderBy(time)
-    changed = ~F.col(value).eqNullSafe(F.lag(value).over(in_chunk))
+    current, before, after = F.col(value), F.col("_before"), F.col("_after")
+    in_chunk = _in_chunk(keys, time)
+    may_be_in_run = before.isNull() | after.isNull() | current.isin(before, after)
     pieces = (
-        _chunked(points, time, chunk_seconds)
+        _chunked(points, keys, time, chunk_seconds)
         .withColumns(
-            {
-                "_piece": F.count_if(changed).over(_so_far(in_chunk)),
-                "_closes": F.lead(time).over(in_chunk).isNull(),
-            }
+            {"_before": F.lag(value).over(in_chunk), "_after": F.lead(value).over(in_chunk)}
         )
-        .groupBy(*keys, "_chunk", "_piece", value)
+        .where(may_be_in_run | F.lit(min_length < 2))
+        .withColumn("_piece", F.count_if(~current.eqNullSafe(before)).over(_so_far(in_chunk)))
+        .groupBy("_spread", *keys, "_chunk", "_piece", value)
         .agg(
             F.min(time).alias("first"),
             F.max(time).alias("last"),
             F.count("*").alias("length"),
-            F.max("_closes").alias("_closes"),
+            F.max(before.isNull()).alias("_opens"),
+            F.max(after.isNull()).alias("_closes"),
         )
     )
-    opens = F.col("_piece") == 1
-    at_edge = opens | F.col("_closes")
-    edges = _across_chunks(keys, "first", at_edge)
-    continues = opens & F.col(value).eqNullSafe(F.lag(value).over(edges))
+    # The pieces at the edges of a series' chunks are lined up; the others stay in their chunks.
+    at_edge = F.col("_opens") | F.col("_closes")
+    lined_up = Window.partitionBy(*keys, F.when(~at_edge, F.col("_chunk"))).orderBy("first")
+    continues = F.col("_opens") & current.eqNullSafe(F.lag(value).over(lined_up))
     return (
         pieces.where(at_edge | (F.col("length") >= min_length))
-        .withColumn("_run", F.max(F.when(~continues, F.col("first"))).over(_so_far(edges)))
+        .withColumn("_run", F.max(F.when(~continues, F.col("first"))).over(_so_far(lined_up)))
         .groupBy(*keys, F.col("_run").alias("first"), value)
         .agg(F.max("last").alias("last"), F.sum("length").alias("length"))
         .where(F.col("length") >= min_length)
     )
 
 
-def _chunked(points: DataFrame, time: str, chunk_seconds: int) -> DataFrame:
-    return points.withColumn("_chunk", period_number(F.col(time), chunk_seconds))
+def _chunked(points: DataFrame, keys: Sequence[str], time: str, chunk_seconds: int) -> DataFrame:
+    chunks = points.withColumn("_chunk", period_number(F.col(time), chunk_seconds))
+    return chunks.withColumn("_spread", F.xxhash64(*keys, "_chunk"))
 
 
-def _across_chunks(keys: Sequence[str], order: str, at_edge: Column) -> WindowSpec:
-    """A window that lines up a series' edge rows and leaves the others in their own chunks."""
-    return Window.partitionBy(*keys, F.when(~at_edge, F.col("_chunk"))).orderBy(order)
+def _in_chunk(keys: Sequence[str], time: str) -> WindowSpec:
+    # With the hash in front, the sort rarely has to compare the keys, which may be long texts.
+    return Window.partitionBy("_spread", *keys, "_chunk").orderBy(time)
 
 
 def _so_far(window: WindowSpec) -> WindowSpec:

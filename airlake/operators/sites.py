@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airlake.functions import geo
 from airlake.operators.components import with_component, with_component_summary
+from airlake.operators.joins import lookup_table
 from airlake.operators.neighbours import positions, with_cells_near
 from airlake.sources.scratch import materialize
 
@@ -63,9 +64,12 @@ def _linked_cubes(members: DataFrame, side: float, reach: float, few_points: int
         links.append(pairs.where(witnessed).select("a", "b"))
         unsettled = pairs.join(links[-1].distinct(), ["a", "b"], "left_anti")
         links.append(_compare_points(unsettled.where(~crowded), members, box_side, reach))
-        pairs = unsettled.where(crowded)
+        pairs = materialize(unsettled.where(crowded))
         if pairs.isEmpty():
             return reduce(DataFrame.union, links).distinct()
+        open_boxes = pairs.select(F.explode(F.array("a_box", "b_box")).alias("box")).distinct()
+        in_open_box = geo.cell_of(F.col("point"), box_side) == F.col("box")
+        members = materialize(members.join(lookup_table(open_boxes), in_open_box, "left_semi"))
         pairs = pairs.select(F.col("a_box").alias("a_parent"), F.col("b_box").alias("b_parent"))
         for end in ("a", "b"):
             pairs = pairs.join(_boxes(members, box_side / 2, end), f"{end}_parent")

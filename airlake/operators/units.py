@@ -2,26 +2,24 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airlake.functions.parsing import parse_number
 from airlake.functions.pollutants import MICROGRAMS, PPM, is_concentration
 from airlake.operators.joins import broadcast_if_small
 
+# Cubic metres that a mole of gas fills at 25 °C and one atmosphere.
+MOLAR_VOLUME = 0.02445
+
 
 def usable_factors(listed: DataFrame) -> DataFrame:
     """One ppm-per-µg/m³ ``factor`` per ``parameter`` from padded text ``(gas, ug_m3, ppm)``.
 
     Rows without two finite positive numbers are ignored. Of several for a gas the greatest counts.
     """
-    gas, micrograms, ppm = (F.btrim(name, F.lit(" \t")) for name in ("gas", "ug_m3", "ppm"))
-    micrograms, ppm = parse_number(micrograms), parse_number(ppm)
-    return (
-        listed.where(is_concentration(micrograms) & is_concentration(ppm))
-        .groupBy(gas.alias("parameter"))
-        .agg(F.max(ppm / micrograms).alias("factor"))
-    )
+    usable = _parsed(listed).where(F.col("factor").isNotNull())
+    return usable.groupBy("parameter").agg(F.max("factor").alias("factor"))
 
 
 def convert_units(raw: DataFrame, factors: DataFrame) -> DataFrame:
@@ -39,3 +37,46 @@ def convert_units(raw: DataFrame, factors: DataFrame) -> DataFrame:
         )
         .select(*raw.columns, "std_value", "std_unit", "converted")
     )
+
+
+def audit_factors(raw: DataFrame, listed: DataFrame, tolerance: float = 0.1) -> DataFrame:
+    """Check each listed factor against its molecular weight, and count the readings at stake.
+
+    The ``verdict`` is ``unusable``, ``unverified`` (no weight), ``inconsistent`` or ``ok``.
+    The tolerance leaves room for lists that assume another temperature.
+    """
+    factor, expected = F.col("factor"), F.col("expected_factor")
+    verdict = (
+        F.when(factor.isNull(), "unusable")
+        .when(expected.isNull(), "unverified")
+        .when(F.abs(factor - expected) > tolerance * expected, "inconsistent")
+        .otherwise("ok")
+    )
+    at_stake = raw.where(F.col("unit") == MICROGRAMS).groupBy("parameter").count()
+    return (
+        _parsed(listed)
+        .distinct()
+        .join(at_stake, "parameter", "left")
+        .select(
+            "parameter",
+            factor,
+            expected,
+            verdict.alias("verdict"),
+            F.coalesce("count", F.lit(0)).alias("reading_count"),
+        )
+    )
+
+
+def _parsed(listed: DataFrame) -> DataFrame:
+    def text(name: str) -> Column:
+        return F.btrim(name, F.lit(" \t"))
+
+    def amount(name: str) -> Column:
+        number = parse_number(text(name))
+        return F.when(is_concentration(number), number)
+
+    return listed.select(
+        text("gas").alias("parameter"),
+        (amount("ppm") / amount("ug_m3")).alias("factor"),
+        (MOLAR_VOLUME / amount("molecular_weight")).alias("expected_factor"),
+    )

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airlake.operators.attribution import with_attribution_list
 from airlake.operators.cleaning import clean_readings, incoherent_readings
 from airlake.operators.columns import drop_null_columns
 from airlake.operators.countries import country_dimension, with_country
@@ -25,7 +26,7 @@ def stage_clean(
     With ``drop_empty_columns``, at the price of a second scan, columns that are null throughout
     this load are left out of its files. They still read as null.
     """
-    clean = clean_readings(_raw_table(spark, database, table))
+    clean = clean_readings(with_attribution_list(_raw_table(spark, database, table)))
     if drop_empty_columns:
         clean = drop_null_columns(clean, keep=("value", *DATE_PARTS))
     dated.append(clean, output)
@@ -38,7 +39,7 @@ def stage_incoherent(spark: SparkSession, database: str, table: str, output: str
 
 def stage_countries(spark: SparkSession, source: str, output: str) -> None:
     """Replace the stored country dimension by the list in a CSV file or folder."""
-    store_countries(country_dimension(read_country_list(spark, source)), output)
+    store_countries(delivered_countries(spark, source), output)
 
 
 def stage_country_table(spark: SparkSession, database: str, table: str, output: str) -> None:
@@ -52,11 +53,18 @@ def curate(spark: SparkSession, clean_folder: str, countries_folder: str, output
     dated.append(with_country(clean, stored_countries(spark, countries_folder)), output)
 
 
+def delivered_countries(spark: SparkSession, source: str) -> DataFrame:
+    """The country dimension as a CSV file or folder delivers it."""
+    return country_dimension(read_country_list(spark, source))
+
+
 def store_countries(countries: DataFrame, folder: str) -> None:
+    """Overwrite the whole stored dimension."""
     countries.write.mode("overwrite").parquet(folder)
 
 
 def stored_countries(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored dimension."""
     return spark.read.schema(COUNTRY).parquet(folder)
 
 

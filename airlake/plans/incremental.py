@@ -85,7 +85,7 @@ def update_city_slots(clean: DataFrame, slots_folder: str) -> DataFrame:
     Means cannot be updated from means, because a late reading may raise an old slot instead of
     adding one. Slots can, and they are far fewer than the readings. Undated readings are left out.
     """
-    updates = with_known(materialize(city_slots(clean)), "year")
+    updates = materialize(city_slots(with_known(clean, "year")))
     touched = dated.merge_dates(updates, slots_folder, merge_city_slots)
     stored = dated.read_dated(clean.sparkSession, slots_folder, updates.schema)
     return dated.on_dates(stored, touched)

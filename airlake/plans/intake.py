@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlake.operators import csv_lines
-from airlake.operators.columns import resolve_mixed_types
+from airlake.operators.columns import count_filled, resolve_mixed_types
 from airlake.operators.quality import OK, with_verdict
 from airlake.schemas import MEASUREMENT, text_schema
 from airlake.sources import catalog, filesystem
@@ -26,12 +26,12 @@ def quarantine_readings(raw: DataFrame, accepted: str, quarantine: str) -> DataF
 
 def quarantine_lines(lines: DataFrame, quarantine: str) -> DataFrame:
     """Append the faulty lines to a folder, with file, line number and reason; return its rows."""
-    return _append(csv_lines.faulty_lines(lines).hint("rebalance"), quarantine)
+    return _append(csv_lines.faulty_lines(lines), quarantine)
 
 
 def store_with_mixed_types(lines: DataFrame, folder: str) -> DataFrame:
     """Replace a folder by the lines' rows, keeping text in numeric columns; return its rows."""
-    rows = resolve_mixed_types(csv_lines.text_rows(lines), csv_lines.NUMERIC_COLUMNS)
+    rows = resolve_mixed_types(materialize(csv_lines.text_rows(lines)), csv_lines.NUMERIC_COLUMNS)
     rows.write.mode("overwrite").parquet(folder)
     return lines.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -41,17 +41,19 @@ def store_without_null_columns(lines: DataFrame, folder: str) -> DataFrame:
 
     Returns each column's ``filled_rows`` and ``null_rows``, and whether it was ``dropped``.
     """
-    fill = csv_lines.column_fill(lines)
-    report = materialize(fill.withColumn("dropped", F.col("filled_rows") == 0))
-    layouts = csv_lines.layouts(lines)
-    kept = {row.column_name for row in report.where(~F.col("dropped")).collect()}
-    narrowed = {
-        header: {name: position for name, position in layout.items() if name in kept}
-        for header, layout in layouts.items()
-    }
-    if any(narrowed.values()):
-        _append(csv_lines.named_rows(csv_lines.data_lines(lines), narrowed), folder)
-    return report
+    layouts = csv_lines.find_layouts(lines)
+    columns = csv_lines.column_names(layouts)
+    rows = materialize(csv_lines.named_rows(lines, layouts, columns))
+    total, filled = count_filled(rows)
+    if any(filled.values()):
+        _append(rows.drop(*[column for column in filled if not filled[column]]), folder)
+    report = [
+        (name, filled[column], total - filled[column], not filled[column])
+        for name, column in columns.items()
+    ]
+    return lines.sparkSession.createDataFrame(
+        report, "column_name string, filled_rows long, null_rows long, dropped boolean"
+    )
 
 
 def store_all_layouts(lines: DataFrame, database: str, table: str, folder: str) -> list[str]:
@@ -63,10 +65,12 @@ def store_all_layouts(lines: DataFrame, database: str, table: str, folder: str)
     spark = lines.sparkSession
     filesystem.make_folder(spark, folder)
     catalog.declare_table(spark, database, table, folder, text_schema(*MEASUREMENT.names))
-    data = csv_lines.data_lines(lines)
-    for header, layout in csv_lines.layouts(lines).items():
-        if layout:
-            _append(csv_lines.named_rows(data, {header: layout}), folder)
+    layouts = csv_lines.find_layouts(lines)
+    known = spark.table(catalog.table_name(database, table)).columns
+    columns = csv_lines.column_names(layouts, reserved=known)
+    for header, names in layouts.items():
+        own_columns = {name: columns[name] for name in names}
+        _append(csv_lines.named_rows(lines, {header: names}, own_columns), folder)
     return catalog.merge_new_columns(spark, database, table)
 
 

@@ -73,8 +73,9 @@ DAILY_TOP_PM25 = View(
 )
 
 # Whole-day gas statistics of the cities that were among the most polluted in any hour of the day.
-# The mode_* columns count distinct values. `timed` tests every slot column so that both of its
-# readers need the same ones, which lets Spark scan and shuffle the readings once for the two.
+# The mode_* columns count distinct values.
+# Spark scans and shuffles the readings once for both readers of `timed` only if they need the same
+# columns and rows. Hence its test on every slot column, and the null-safe match on the city.
 HOTSPOT_GAS_STATS = View(
     "query_3",
     "hotspot_gas_stats",
@@ -90,7 +91,7 @@ HOTSPOT_GAS_STATS = View(
         WINDOW by_pollution AS (PARTITION BY year, month, day, hour ORDER BY pm25_avg DESC)
     ),
     hotspots AS (
-        SELECT struct(city, year, month, day) AS city_day
+        SELECT city AS hot_city, year AS hot_year, month AS hot_month, day AS hot_day
         FROM ranked
         WHERE pm25_rank <= {HOURLY_TOP} AND city IS NOT NULL
     )
@@ -102,7 +103,9 @@ HOTSPOT_GAS_STATS = View(
         count(DISTINCT so2) AS mode_so2,
         percentile_approx(so2, 0.5) AS median_so2,
         percentile_approx(co, 0.5) AS median_co
-    FROM timed LEFT SEMI JOIN hotspots ON struct(city, year, month, day) = city_day
+    FROM timed
+    LEFT SEMI JOIN hotspots
+        ON city <=> hot_city AND year = hot_year AND month = hot_month AND day = hot_day
     GROUP BY city, year, month, day
     """,
 )

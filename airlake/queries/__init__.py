@@ -6,3 +6,24 @@ store its output in a new scratch folder and return what was stored.
 The ``*_SQL`` constant beside a query states the same result in DuckDB SQL. It is an independent
 second opinion for the tests; the library never runs it.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every query in this package, by function name."""
+    found = {}
+    for entry in pkgutil.iter_modules(__path__):
+        module = importlib.import_module(f"{__name__}.{entry.name}")
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            is_own = function.__module__ == module.__name__ and not name.startswith("_")
+            if is_own and "data_dir" in inspect.signature(function).parameters:
+                found[name] = function
+    return found

@@ -15,38 +15,25 @@ _POINTS = f"""(
     FROM {sql.MEASURED} GROUP BY ALL
 )"""
 
-_LEVEL = f"""
-    coalesce(
-        (SELECT max(index) FROM {sql.LEVELS} WHERE pm25 > max_pm25 OR co > max_co OR so2 > max_so2), 0
-    )
-"""
-
 _CITY_HOURS = f"""(
     SELECT country, city, {sql.period("utc", 3600)} AS utc_hour, avg(value) AS pm25,
         max(value) AS peak
     FROM {sql.CLEAN}
-    WHERE parameter = 'pm25' AND isfinite(value) AND country NOTNULL AND city NOTNULL AND utc NOTNULL
+    WHERE parameter = 'pm25' AND isfinite(value)
+        AND country NOTNULL AND city NOTNULL AND utc NOTNULL
     GROUP BY ALL
 )"""
 
 
 def convert_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading, in ppm wherever the gas factor list allows a conversion."""
-    readings = read_readings(spark, data_dir).select(*STATION, "local", "parameter", "value", "unit")
+    columns = [*STATION, "local", "parameter", "value", "unit"]
     factors = units.usable_factors(read_table(spark, data_dir, "gas_factors"))
-    return units.convert_units(readings, factors)
+    return units.convert_units(read_readings(spark, data_dir).select(columns), factors)
 
 
-CONVERT_UNITS_SQL = """
-    WITH listed AS (
-        SELECT trim(gas, ' \t') AS gas, try_cast(trim(ug_m3, ' \t') AS DOUBLE) AS micrograms,
-            try_cast(trim(ppm, ' \t') AS DOUBLE) AS parts
-        FROM gas_factors
-    ),
-    factors AS (
-        SELECT gas, max(parts / micrograms) AS factor FROM listed
-        WHERE isfinite(micrograms) AND isfinite(parts) AND micrograms > 0 AND parts > 0 GROUP BY gas
-    )
+CONVERT_UNITS_SQL = f"""
+    WITH factors AS (SELECT gas, max(factor) AS factor FROM {sql.GAS_FACTORS} GROUP BY gas)
     SELECT country, city, location, local, parameter, value, unit,
         value * coalesce(factor, 1) AS std_value, if(factor IS NULL, unit, 'ppm') AS std_unit,
         factor IS NOT NULL AS converted
@@ -103,7 +90,7 @@ def country_peak_index(spark: SparkSession, data_dir: str) -> DataFrame:
 COUNTRY_PEAK_INDEX_SQL = f"""
     SELECT peaks.*, status
     FROM (
-        SELECT *, {_LEVEL} AS index
+        SELECT *, {sql.HIGHEST_LEVEL} AS index
         FROM (
             SELECT country AS alpha_2_code, short_name AS country_name, year, month, day, hour,
                 max(standard) FILTER (parameter = 'pm25') AS pm25,
@@ -126,7 +113,7 @@ EXCEEDANCE_DAYS_SQL = f"""
         count(*) FILTER (level = 1) AS low_days, count(*) FILTER (level = 2) AS medium_days,
         count(*) FILTER (level = 3) AS high_days
     FROM (
-        SELECT *, {_LEVEL} AS level
+        SELECT *, {sql.HIGHEST_LEVEL} AS level
         FROM (
             SELECT country, city, year, month, day,
                 round(avg(value) FILTER (parameter = 'pm25'), 9) AS pm25,

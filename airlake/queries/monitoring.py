@@ -20,7 +20,7 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "metric_points")
 
 
-_RECENT = "ts >= '2024-01-07 00:00:00Z' AND ts < '2024-01-14 00:00:00Z'"
+IS_RECENT = "ts >= '2024-01-07 00:00:00Z' AND ts < '2024-01-14 00:00:00Z'"
 _JOB_METRICS = tuple(statistic.metric for statistic in metrics.JOB_STATISTICS)
 
 
@@ -37,7 +37,7 @@ def job_dashboard(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_
 
 
 JOB_DASHBOARD_SQL = f"""
-    SELECT entity, {_job_sums(_RECENT)}
+    SELECT entity, {_job_sums(IS_RECENT)}
     FROM metric_points WHERE namespace = 'job' AND entity IS NOT NULL GROUP BY entity
 """
 
@@ -73,7 +73,7 @@ def function_dashboard(
 
 FUNCTION_DASHBOARD_SQL = f"""
     SELECT * EXCLUDE (ts)
-    FROM (SELECT *, period_start AS ts FROM ({METRIC_FUNCTION_MINUTELY_SQL})) WHERE {_RECENT}
+    FROM (SELECT *, period_start AS ts FROM ({METRIC_FUNCTION_MINUTELY_SQL})) WHERE {IS_RECENT}
 """
 
 
@@ -113,7 +113,7 @@ METRIC_JOB_OUTCOMES_SQL = f"""
     SELECT coalesce(sum(value) FILTER (metric = 'job_failed'), 0) AS failed_jobs,
         coalesce(sum(value) FILTER (metric = 'job_succeeded'), 0) AS succeeded_jobs,
         failed_jobs + succeeded_jobs AS total_jobs
-    FROM metric_points WHERE namespace = 'job' AND {_RECENT}
+    FROM metric_points WHERE namespace = 'job' AND {IS_RECENT}
 """
 
 

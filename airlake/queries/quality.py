@@ -4,13 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlake.operators import countries, quality, sensors
-from airlake.operators.cleaning import clean_readings
+from airlake.operators import countries, quality, sensors, units
 from airlake.plans.intake import quarantine_readings
 from airlake.queries import shared_sql as sql
 from airlake.schemas import STATION
 from airlake.sources.scratch import scratch_folder
-from airlake.sources.tables import read_countries, read_readings
+from airlake.sources.tables import read_countries, read_readings, read_table
 
 
 def validate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,10 +37,40 @@ VALIDATE_READINGS_SQL = f"""
 """
 
 
+def load_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivered file, how many readings the loading jobs keep, set aside and lose."""
+    return quality.loss_report(read_readings(spark, data_dir))
+
+
+LOAD_LOSSES_SQL = f"""
+    SELECT file_key, count(*) AS row_count,
+        count(*) FILTER (destination = 'clean') AS clean_rows,
+        count(*) FILTER (destination = 'incoherent') AS incoherent_rows,
+        count(*) FILTER (destination = 'lost') AS lost_rows
+    FROM ({VALIDATE_READINGS_SQL}) GROUP BY file_key
+"""
+
+
+def audit_gas_factors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hand-kept conversion factors checked against chemistry, with the readings they affect."""
+    listed = read_table(spark, data_dir, "gas_factors")
+    return units.audit_factors(read_readings(spark, data_dir), listed)
+
+
+AUDIT_GAS_FACTORS_SQL = f"""
+    SELECT DISTINCT gas AS parameter, factor, 0.02445 / weight AS expected_factor,
+        CASE WHEN factor IS NULL THEN 'unusable' WHEN weight IS NULL THEN 'unverified'
+             WHEN abs(factor / expected_factor - 1) > 0.1 THEN 'inconsistent'
+             ELSE 'ok' END AS verdict,
+        (SELECT count(*) FROM readings WHERE parameter = gas AND unit = 'µg/m³') AS reading_count
+    FROM {sql.GAS_FACTORS}
+"""
+
+
 def unmatched_countries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country codes that the dimension lacks, with the cities they affect."""
-    clean = clean_readings(read_readings(spark, data_dir))
-    return countries.unmatched_countries(clean, read_countries(spark, data_dir))
+    raw = read_readings(spark, data_dir)
+    return countries.unmatched_countries(raw, read_countries(spark, data_dir))
 
 
 UNMATCHED_COUNTRIES_SQL = f"""
@@ -94,8 +123,8 @@ STUCK_SENSORS_SQL = f"""
         min(utc) AS first_utc, max(utc) AS last_utc, count(*) AS point_count, value
     FROM (
         SELECT *,
-            row_number() OVER (PARTITION BY country, city, location, parameter ORDER BY utc)
-            - row_number() OVER (PARTITION BY country, city, location, parameter, value ORDER BY utc)
+            rank() OVER (PARTITION BY country, city, location, parameter ORDER BY utc)
+            - rank() OVER (PARTITION BY country, city, location, parameter, value ORDER BY utc)
             AS run
         FROM (
             SELECT country, city, location, parameter, utc, max(value) AS value

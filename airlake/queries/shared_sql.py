@@ -5,6 +5,11 @@ LEVELS = """
             (3, 'HIGH', 55e0, 8e0, 0.12e0)) AS levels(index, status, max_pm25, max_co, max_so2)
 """
 
+HIGHEST_LEVEL = f"""(
+    SELECT coalesce(max(index), 0) FROM {LEVELS}
+    WHERE pm25 > max_pm25 OR co > max_co OR so2 > max_so2
+)"""
+
 # All readings, with their written time (null if malformed) and their value in standard units.
 # Adding 0 keeps filters on `value` away from Parquet statistics, which leave NaN out.
 READINGS = r"""(
@@ -19,7 +24,7 @@ READINGS = r"""(
             END AS offset_minutes
         FROM (
             SELECT * REPLACE (value + 0e0 AS value),
-                CASE WHEN regexp_full_match(local, '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)')
+                CASE WHEN local SIMILAR TO '\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(Z|[+-]\d\d:\d\d)'
                       AND local[12:13] < '24' AND local[18:19] < '60'
                       AND local[21:25] <= '18:00' AND local[24:25] < '60'
                      THEN try_cast(local[1:19] AS TIMESTAMP) END AS wall,
@@ -74,6 +79,18 @@ SOURCES = """
     END
 """
 
+# The factor list, unpadded, with null for whatever is no finite positive number.
+GAS_FACTORS = """(
+    SELECT gas, amounts[2] / amounts[1] AS factor, amounts[3] AS weight
+    FROM (
+        SELECT trim(gas, ' \t') AS gas,
+            [if(isfinite(number) AND number > 0, number, NULL) FOR number IN [
+                try_cast(trim(field, ' \t') AS DOUBLE) FOR field IN [ug_m3, ppm, molecular_weight]
+            ]] AS amounts
+        FROM gas_factors
+    )
+)"""
+
 
 def utc_date(column: str) -> str:
     """The UTC date of a timestamp column, in any session time zone."""

@@ -46,7 +46,7 @@ ATTRIBUTION_SOURCES_SQL = f"""
         count(DISTINCT country) AS country_count
     FROM (
         SELECT reading, country, unnest(sources) AS source, generate_subscripts(sources, 1) AS place
-        FROM (SELECT row_number() OVER () AS reading, country, {sql.SOURCES} AS sources FROM readings)
+        FROM (SELECT *, row_number() OVER () AS reading, {sql.SOURCES} AS sources FROM readings)
     )
     GROUP BY ALL
 """
@@ -128,7 +128,8 @@ COLOCATED_SITES_SQL = f"""
     WITH RECURSIVE
     nodes AS (SELECT *, row_number() OVER (ORDER BY latitude, longitude) AS id FROM {_POSITIONS}),
     links AS (
-        SELECT a.id AS source, b.id AS target FROM nodes AS a JOIN nodes AS b ON {_DISTANCE_KM} <= 0.2
+        SELECT a.id AS source, b.id AS target
+        FROM nodes AS a JOIN nodes AS b ON {_DISTANCE_KM} <= 0.2
     ),
     {_COMPONENTS}
     SELECT member.latitude, member.longitude, site.latitude AS site_latitude,

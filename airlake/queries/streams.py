@@ -106,8 +106,8 @@ def stream_city_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 STREAM_CITY_INDEX_SQL = f"""
     SELECT DISTINCT country, city, year, month, day, hour, index, status
-    FROM {sql.MEASURED} JOIN {sql.LEVELS}
-        ON standard > CASE parameter WHEN 'pm25' THEN max_pm25 WHEN 'co' THEN max_co ELSE max_so2 END
+    FROM {sql.MEASURED} JOIN {sql.LEVELS} ON standard >
+        CASE parameter WHEN 'pm25' THEN max_pm25 WHEN 'co' THEN max_co ELSE max_so2 END
 """
 
 

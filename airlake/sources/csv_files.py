@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlake.functions.object_keys import CSV_SUFFIX, READINGS_PREFIX
+from airlake.functions.parsing import csv_fields
 from airlake.operators.cleaning import with_declared_types
-from airlake.operators.joins import broadcast_if_small
+from airlake.operators.joins import lookup_table
 from airlake.schemas import DELIVERED_COUNTRY, MEASUREMENT, text_schema
 from airlake.sources import filesystem
-from airlake.sources.scratch import materialize
+from airlake.sources.tables import file_stream
 
 # Quotes inside a field are doubled. Spark's default escape, the backslash, would cut JSON short.
 CSV_OPTIONS = {
@@ -27,6 +28,8 @@ CSV_OPTIONS = {
 }
 
 _MEASUREMENT_TEXT = text_schema(*MEASUREMENT.names)
+_LINE_COLUMNS = ["file_key", "header", "header_width", "line_no", "line"]
+_LINES_PER_BLOCK = 2_000
 
 
 def read_measurements(
@@ -49,7 +52,7 @@ def stream_measurements(
     **options: str,
 ) -> DataFrame:
     """`read_measurements` as a stream that reads each file ending in ``suffix`` once."""
-    reader = spark.readStream.schema(_MEASUREMENT_TEXT).options(**CSV_OPTIONS, **options)
+    reader = file_stream(spark, _MEASUREMENT_TEXT).options(**CSV_OPTIONS, **options)
     return _typed(reader.csv(f"{landing}/{prefix}", pathGlobFilter=f"*{suffix}"), landing)
 
 
@@ -59,7 +62,7 @@ def read_country_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, landing: str, prefix: str = READINGS_PREFIX) -> DataFrame:
-    """``file_key``, ``header``, ``line_no`` and ``line`` for every line of every landed file.
+    """Every ``line`` and ``line_no``, with its ``file_key``, ``header`` and ``header_width``.
 
     Large files are read in blocks, in parallel. A first pass counts the lines of each block, which
     tells the second pass where a block's numbering starts.
@@ -69,7 +72,7 @@ def read_lines(spark: SparkSession, landing: str, prefix: str = READINGS_PREFIX)
         _file_key(spark, landing),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("row_id"),
-        F.regexp_replace("value", r"\r\z", "").alias("line"),
+        _without_return(F.col("value")).alias("line"),
     )
     blocks = lines.groupBy("file_key", "block").agg(
         F.min("row_id").alias("first_row_id"),
@@ -84,25 +87,38 @@ def read_lines(spark: SparkSession, landing: str, prefix: str = READINGS_PREFIX)
         F.first("first_line").over(in_file).alias("header"),
         (lines_before + 1 - F.col("first_row_id")).alias("shift"),
     )
-    return lines.join(broadcast_if_small(materialize(numbering)), ["file_key", "block"]).select(
-        "file_key",
-        "header",
-        (F.col("row_id") + F.col("shift")).cast("int").alias("line_no"),
-        "line",
+    return (
+        lines.join(lookup_table(_with_header_width(numbering)), ["file_key", "block"])
+        .withColumn("line_no", (F.col("row_id") + F.col("shift")).cast("int"))
+        .select(_LINE_COLUMNS)
     )
 
 
 def lines_of_bodies(files: DataFrame, prefix: str = READINGS_PREFIX) -> DataFrame:
-    """`read_lines` for files that are kept in a table of ``file_key`` and ``body``."""
-    header = F.regexp_replace(F.substring_index("body", "\n", 1), r"\r\z", "")
+    """`read_lines` for files that are kept in a table of ``file_key`` and ``body``.
+
+    A body cannot be read in blocks, so its lines are dealt out to all tasks before any is parsed.
+    """
+    header = _without_return(F.substring_index("body", "\n", 1))
+    wanted = files.where(F.col("file_key").startswith(f"{prefix}/")).withColumn("header", header)
     return (
-        files.where(F.col("file_key").startswith(f"{prefix}/"))
-        .withColumn("header", header)
-        .select("file_key", "header", F.posexplode(F.split("body", r"\r?\n")).alias("pos", "line"))
-        .select("file_key", "header", (F.col("pos") + 1).alias("line_no"), "line")
+        _with_header_width(wanted)
+        .select("*", F.posexplode(F.split("body", "\n")))
+        .withColumns({"line_no": F.col("pos") + 1, "line": _without_return(F.col("col"))})
+        .select(*_LINE_COLUMNS, F.floor(F.col("line_no") / _LINES_PER_BLOCK).alias("block"))
+        .hint("rebalance", "file_key", "block")
+        .drop("block")
     )
 
 
+def _without_return(line: Column) -> Column:
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def _with_header_width(files: DataFrame) -> DataFrame:
+    return files.withColumn("header_width", F.size(csv_fields(F.col("header"))))
+
+
 def _typed(text: DataFrame, landing: str) -> DataFrame:
     return with_declared_types(text.select(_file_key(text.sparkSession, landing), "*"))
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 # Columns of a country list table, and the dimension column each becomes.
 _COUNTRY_COLUMNS = {
@@ -34,9 +36,18 @@ def read_countries(spark: SparkSession, data_dir: str, name: str = "country_code
     return read_table(spark, data_dir, name).select(columns)
 
 
+def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
+    """A reader of arriving files.
+
+    By default Spark ignores a file that is dated over a week before the newest, such as one copied
+    in with its original modification time. Here no file is too old.
+    """
+    return spark.readStream.schema(schema).option("maxFileAge", "36500d")
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
     """A table as a stream of its files. ``options`` go to the file source."""
     schema = read_table(spark, data_dir, name).schema
     # The file source refuses the path of a single file, but takes a pattern that matches it.
     pattern = table_path(data_dir, "{" + name + "}")
-    return spark.readStream.schema(schema).options(**options).parquet(pattern)
+    return file_stream(spark, schema).options(**options).parquet(pattern)

@@ -66,7 +66,8 @@ def raise_index_alerts(
         levels = materialize(exceeded_levels(batch))
         alerts = read_index_alerts(batch.sparkSession, output)
         raised = dated.on_dates(alerts, dated.date_keys(levels))
-        dated.append_once(join_with_nulls(levels, raised, levels.columns, "left_anti"), output, name)
+        new = join_with_nulls(levels, raised, levels.columns, "left_anti")
+        dated.append_once(new, output, name)
 
     return runner.for_each_batch(raw, store, checkpoint, every)
 

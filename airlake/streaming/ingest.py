@@ -36,8 +36,8 @@ def ingest_files(
     ``options`` go to the file source, for instance ``maxFilesPerTrigger``. The table keeps Spark's
     commit log, so nothing else may write to its folder.
     """
-    rows = stream_measurements(spark, landing, **options)
-    return runner.start(rows.writeStream.format("parquet").option("path", output), checkpoint, every)
+    writer = stream_measurements(spark, landing, **options).writeStream.format("parquet")
+    return runner.start(spark, writer.option("path", output), checkpoint, every)
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
