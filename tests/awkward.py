@@ -67,7 +67,9 @@ _POSITIONS = [
     (None, 10.0),
 ]
 
-_COUNTRY = pa.schema(dict.fromkeys(["alpha2", "short_name", "alpha3", "num_code", "iso_code"], "string"))
+_COUNTRY = pa.schema(
+    dict.fromkeys(["alpha2", "short_name", "alpha3", "num_code", "iso_code"], "string")
+)
 _SCHEMAS = {
     "readings": READINGS,
     "metric_points": METRIC_POINTS,
@@ -91,7 +93,11 @@ def write_awkward_tables(folder: Path, seed: int = 7) -> None:
         "arrival_events": _arrival_events(rng),
         "csv_files": _csv_files(rng),
         "country_codes": [*stable, ("QB", "Old", "QBB", "010", "B"), ("QC", "Gone", "C", "1", "C")],
-        "country_codes_next": [*stable, ("QB", "Old", "QBB", "011", "B"), ("XK", "New", "X", "2", "X")],
+        "country_codes_next": [
+            *stable,
+            ("QB", "Old", "QBB", "011", "B"),
+            ("XK", "New", "X", "2", "X"),
+        ],
         "gas_factors": [
             (" co\t", " 2", "0.002 ", "28"),
             ("co", "1", "0.0005", None),
@@ -178,13 +184,10 @@ def _arrival_events(rng: random.Random) -> list[tuple]:
         ]
         stored = {"key": rng.choice(keys), "size": rng.randrange(3), "sequencer": rng.choice("9Aa")}
         bucket = sometimes({"name": rng.choice(["lake", "lake", "lake\n"])})
-        return sometimes(
-            {
-                "eventName": rng.choice(["ObjectCreated:Put"] * 4 + ["ObjectRemoved:Delete", "Test"]),
-                "eventTime": rng.choice(["2024-01-01T09:00:00.125Z", "2024-02-30T09:00:00Z", "noon"]),
-                "s3": {"bucket": bucket, "object": sometimes(stored)},
-            }
-        )
+        name = rng.choice(["ObjectCreated:Put"] * 4 + ["ObjectRemoved:Delete", "Test"])
+        time = rng.choice(["2024-01-01T09:00:00.125Z", "2024-02-30T09:00:00Z", "noon"])
+        where = {"bucket": bucket, "object": sometimes(stored)}
+        return sometimes({"eventName": name, "eventTime": time, "s3": where})
 
     payloads = ["", "null", "[]", '{"Event":"Test"}', '{"Records":null}']
     for _ in range(300):

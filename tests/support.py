@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import itertools
 import math
 import os
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 UTC = timezone.utc
@@ -129,6 +132,36 @@ def data_files(folder: Path | str) -> set[str]:
     return {str(file) for file in files if not str(file).startswith(("_", "."))}
 
 
+def write_file(path: Path, text: str) -> None:
+    path.parent.mkdir(parents=True, exist_ok=True)
+    path.write_bytes(text.encode())
+
+
+def final_plan(result: DataFrame) -> str:
+    """The physical plan that was in fact run."""
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
+class Stopped(Exception):
+    """Stands for the application being killed."""
+
+
+@contextmanager
+def stopping_at(owner: object, function: str, call: int = 1) -> Iterator[None]:
+    """Make the numbered call of a module's function stop the application, and expect that."""
+    original, calls = getattr(owner, function), itertools.count(1)
+
+    def stop_or_proceed(*args, **kwargs):
+        if next(calls) == call:
+            raise Stopped("stopped for the test")
+        return original(*args, **kwargs)
+
+    with mock.patch.object(owner, function, stop_or_proceed):
+        with pytest.raises(Exception, match="stopped for the test"):
+            yield
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
