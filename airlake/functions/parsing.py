@@ -15,6 +15,8 @@ _DATE_TIME = r"^\d{4}-\d\d-\d\dT(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d(?:\.\d+)?"
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 _USUAL_CSV_FIELDS = [f"field_{position}" for position in range(20)]
+# `from_csv` fails the whole job on a line of over 20,480 fields.
+_SAFE_CSV_BYTES = 20_000
 
 
 def quote_name(name: str) -> str:
@@ -61,7 +63,8 @@ def csv_fields(line: Column) -> Column:
     no line holds, is added as a last field. Lines too wide to show it are split by a pattern.
     """
     schema = ", ".join(f"{name} string" for name in _USUAL_CSV_FIELDS)
-    parsed = F.from_csv(F.concat(line, F.lit(",\n")), schema, {"escape": '"'})
+    marked = F.when(F.octet_length(line) < _SAFE_CSV_BYTES, F.concat(line, F.lit(",\n")))
+    parsed = F.from_csv(marked, schema, {"escape": '"'})
     padded = _let(parsed, lambda row: F.array(*[row[name] for name in _USUAL_CSV_FIELDS]))
     quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
 

@@ -81,7 +81,8 @@ def is_concentration(value: Column) -> Column:
 
 def is_clean(pollutants: Sequence[str] = POLLUTANTS) -> Column:
     """A positive reading of a pollutant of interest. NaN counts as positive."""
-    return (F.col("value") > 0) & F.col("parameter").isin(*pollutants)
+    # Parquet statistics leave NaN out, so `value > 0` alone could skip a row group that holds one.
+    return ((F.col("value") > 0) | F.isnan("value")) & F.col("parameter").isin(*pollutants)
 
 
 def is_incoherent(pollutants: Sequence[str] = POLLUTANTS) -> Column:

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from airlake.functions.parsing import parse_attribution
 from airlake.operators.columns import with_computed
 
 # Together these bound the broadcast of parsed texts to some tens of megabytes.
-MAX_SHARED_TEXTS = 20_000
-MAX_SHARED_TEXT_BYTES = 2_000
+MAX_SHARED_TEXTS = 5_000
+MAX_SHARED_TEXT_BYTES = 8_000
 
 
 def with_attribution_list(raw: DataFrame, max_shared: int = MAX_SHARED_TEXTS) -> DataFrame:
@@ -19,6 +20,8 @@ def with_attribution_list(raw: DataFrame, max_shared: int = MAX_SHARED_TEXTS) ->
     Parsing JSON is the costliest step of a load, and readings repeat few texts. So the most common
     ones are parsed once and looked up. Any other text is parsed where it occurs.
     """
+    if isinstance(raw.schema["attribution"].dataType, ArrayType):
+        return raw
     text = F.col("attribution")
     shared = (
         raw.groupBy(text)

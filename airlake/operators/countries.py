@@ -33,7 +33,7 @@ def curated_readings(raw: DataFrame, countries: DataFrame) -> DataFrame:
 
 
 def unmatched_countries(raw: DataFrame, countries: DataFrame) -> DataFrame:
-    """Count clean readings per unknown code and city, suggesting the listed code that was meant."""
+    """Count clean readings per unknown code and city, suggesting the code that was meant."""
     codes = broadcast_if_small(countries.select(F.col("alpha_2_code").alias("suggested_code")))
     tidied = F.translate(F.trim("alpha_2_code"), string.ascii_lowercase, string.ascii_uppercase)
     return (

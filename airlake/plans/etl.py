@@ -7,6 +7,7 @@ repeated see `airlake.plans.incremental` and `airlake.plans.refresh`.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airlake.operators.attribution import with_attribution_list
 from airlake.operators.cleaning import clean_readings, incoherent_readings
@@ -59,7 +60,10 @@ def delivered_countries(spark: SparkSession, source: str) -> DataFrame:
 
 
 def store_countries(countries: DataFrame, folder: str) -> None:
-    """Overwrite the whole stored dimension."""
+    """Overwrite the whole stored dimension, unless a repeated code would double joined readings."""
+    repeated = countries.groupBy("alpha_2_code").count().where(F.col("count") > 1).first()
+    if repeated:
+        raise ValueError(f"The country list has the code {repeated.alpha_2_code!r} more than once")
     countries.write.mode("overwrite").parquet(folder)
 
 

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 from datetime import datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlake.functions.local_time import date_parts
-from airlake.functions.periods import utc_date, utc_literal
+from airlake.functions.periods import utc_literal
 from airlake.operators.cleaning import with_known
 from airlake.operators.countries import curated_readings
 from airlake.operators.joins import broadcast_if_small
 from airlake.operators.slots import city_slots, merge_city_slots, slot_means
+from airlake.plans.parallel import run_all
 from airlake.schemas import DATE_PARTS, STATION
 from airlake.sources import dated, filesystem
 from airlake.sources.scratch import materialize
@@ -35,7 +36,7 @@ def load_new_readings(
 
     A delivery is a ``file_key`` and its ``arrived_at``, and must enter ``raw`` whole. A run first
     records its deliveries in the ``progress`` folder and then loads exactly those, so a run that
-    was stopped is completed by the next one. Each curated folder has one progress folder.
+    was stopped is completed by the next one.
 
     Finding new deliveries reads those two columns of all of ``raw``. Where nothing older than
     ``not_before`` can still turn up, passing it saves that.
@@ -53,8 +54,8 @@ def load_new_readings(
     unseen = materialize(unseen)
     if unseen.isEmpty():
         return
-    run = f"run-{len(runs) + 1:08d}"
-    unseen.write.mode("overwrite").parquet(f"{progress}/{run}")
+    run = f"run-{len(runs) + 1:08d}-{uuid4().hex}"
+    unseen.write.parquet(f"{progress}/{run}")
     filesystem.touch(spark, f"{progress}/{run}/{_PLANNED}")
     _load_run(raw, countries, folder, progress, run)
 
@@ -68,7 +69,6 @@ def merge_corrections(batch: DataFrame, folder: str, rejects: str, batch_id: str
     """
     has_key = F.col("location").isNotNull() & F.col("utc").isNotNull()
     has_key &= F.col("parameter").isNotNull()
-    batch.where(~has_key).write.mode("overwrite").parquet(f"{rejects}/batch={batch_id}")
     updates = batch.where(has_key).select(
         *MEASUREMENT_KEY,
         "value",
@@ -76,7 +76,12 @@ def merge_corrections(batch: DataFrame, folder: str, rejects: str, batch_id: str
         "arrived_at",
         F.col("arrived_at").alias("first_arrived_at"),
     )
-    dated.merge_dates(updates.withColumns(date_parts(utc_date(F.col("utc")))), folder, _current)
+    updates = dated.with_utc_date(updates, "utc")
+    run_all(
+        batch.sparkSession,
+        lambda: dated.merge_dates(updates, folder, _current),
+        lambda: batch.where(~has_key).write.parquet(f"{rejects}/batch={batch_id}", "overwrite"),
+    )
 
 
 def update_city_slots(clean: DataFrame, slots_folder: str) -> DataFrame:
@@ -87,8 +92,7 @@ def update_city_slots(clean: DataFrame, slots_folder: str) -> DataFrame:
     """
     updates = materialize(city_slots(with_known(clean, "year")))
     touched = dated.merge_dates(updates, slots_folder, merge_city_slots)
-    stored = dated.read_dated(clean.sparkSession, slots_folder, updates.schema)
-    return dated.on_dates(stored, touched)
+    return dated.read_dated(clean.sparkSession, slots_folder, updates.schema, touched)
 
 
 def update_city_daily(clean: DataFrame, slots_folder: str, summary_folder: str) -> None:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airlake.operators import csv_lines
 from airlake.operators.columns import count_filled, resolve_mixed_types
 from airlake.operators.quality import OK, with_verdict
+from airlake.plans.parallel import run_all
 from airlake.schemas import MEASUREMENT, text_schema
 from airlake.sources import catalog, filesystem
 from airlake.sources.scratch import materialize
@@ -20,8 +21,12 @@ def quarantine_readings(raw: DataFrame, accepted: str, quarantine: str) -> DataF
     """
     judged = with_verdict(raw)
     is_sound = F.col("reason") == OK
-    sound = _append(judged.where(is_sound), accepted)
-    return sound.unionByName(_append(judged.where(~is_sound), quarantine))
+    run_all(
+        raw.sparkSession,
+        lambda: _append(judged.where(is_sound), accepted),
+        lambda: _append(judged.where(~is_sound), quarantine),
+    )
+    return raw.sparkSession.read.schema(judged.schema).parquet(accepted, quarantine)
 
 
 def quarantine_lines(lines: DataFrame, quarantine: str) -> DataFrame:

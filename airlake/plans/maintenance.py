@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.operators.countries import curated_readings, outdated_rows, with_country
+from airlake.operators.joins import lookup_table
 from airlake.plans.etl import store_countries
 from airlake.schemas import COUNTRY_DETAILS, CURATED, DATE_PARTS
 from airlake.sources import dated, partitioned
@@ -40,31 +40,20 @@ def compact(
     stored = dated.read_for_rewrite(spark, folder)
     if not partitioned.has_partitions(spark, folder):
         return []
-    sizes = (
-        stored.groupBy(dated.date_key().alias("date"), _FILE)
-        .count()
-        .groupBy("date")
-        .agg(F.sum("count"), F.count("*"), F.max("count"))
-    )
-    files_needed = {}
-    for key, rows, files, largest_file in sizes.collect():
-        fewest = math.ceil(rows / max_rows_per_file)
-        if files >= 2 * fewest or largest_file > max_rows_per_file:
-            files_needed[key] = fewest
-    if not files_needed:
-        return []
-
-    # A row's place in its file spreads even identical rows, and is the same when a task is retried.
-    place = F.xxhash64(_FILE).bitwiseAND(0xFFFFFFFF) + F.col("_metadata.row_index")
-    writers = F.map_from_arrays(F.lit(list(files_needed)), F.lit(list(files_needed.values())))
-    spread = (
-        dated.on_dates(stored, files_needed)
-        .withColumn("_writer", F.pmod(place, writers[dated.date_key()]))
-        .repartition(sum(files_needed.values()), *DATE_PARTS, "_writer")
-        .drop("_writer")
-    )
-    partitioned.rewrite(spread, folder, DATE_PARTS, max_rows_per_file)
-    return sorted(files_needed)
+    fragmented = lookup_table(_fragmented_dates(stored, max_rows_per_file))
+    writers = dict(fragmented.collect())
+    if writers:
+        # A row's place in its file spreads even identical rows, and is the same in a retried task.
+        place = F.hash(_FILE) + F.col("_metadata.row_index")
+        spread = (
+            dated.on_dates(stored, writers)
+            .withColumns({"_date": dated.date_key(), "_place": place})
+            .join(fragmented, "_date")
+            .repartition(sum(writers.values()), "_date", F.pmod("_place", "_writers"))
+            .drop("_date", "_place", "_writers")
+        )
+        partitioned.rewrite(spread, folder, DATE_PARTS, max_rows_per_file)
+    return sorted(writers)
 
 
 def remove_copies(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,7 +81,8 @@ def restate_countries(countries: DataFrame, countries_folder: str, folder: str)
     affected = dated.date_keys(outdated_rows(stored, countries))
     if affected:
         readings = dated.on_dates(stored, affected).drop(*COUNTRY_DETAILS)
-        dated.rewrite_dates(with_country(readings, countries), folder)
+        # The rows are already grouped by date, so they are written back without a shuffle.
+        partitioned.rewrite(with_country(readings, countries), folder, DATE_PARTS)
     store_countries(countries, countries_folder)
     return affected
 
@@ -111,6 +101,20 @@ def rebuild_day(raw: DataFrame, countries: DataFrame, folder: str, day: date) ->
         dated.replace_dates(rows, folder)
 
 
+def _fragmented_dates(stored: DataFrame, max_rows_per_file: int) -> DataFrame:
+    """The dates with too many or too large files, and the fewest files that each needs."""
+    fewest = F.ceil(F.sum("count") / max_rows_per_file)
+    is_untidy = (F.count("*") >= 2 * fewest) | (F.max("count") > max_rows_per_file)
+    return (
+        stored.groupBy(dated.date_key().alias("_date"), _FILE)
+        .count()
+        .groupBy("_date")
+        .agg(fewest.alias("_writers"), is_untidy.alias("is_untidy"))
+        .where("is_untidy")
+        .drop("is_untidy")
+    )
+
+
 def _curated_for_rewrite(spark: SparkSession, folder: str) -> DataFrame:
     """The curated rows with any columns that were added to the table, which must not be lost."""
     stored = dated.read_for_rewrite(spark, folder)

@@ -2,23 +2,20 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Mapping
 from datetime import datetime
+from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from airlake.functions.parsing import quote_name
 from airlake.operators import metrics
+from airlake.plans.parallel import attempt_all
 from airlake.plans.views import VIEWS
 from airlake.sources import filesystem
 from airlake.sources.catalog import table_name
 from airlake.sources.scratch import materialize
 
-log = logging.getLogger(__name__)
-
 VIEW_DATASETS = {view.dataset: view.name for view in VIEWS}
 
 
@@ -61,15 +58,13 @@ def publish_datasets(
     datasets: Mapping[str, str] = VIEW_DATASETS,
 ) -> None:
     """Publish each dataset from its view. One that fails does not hold up the others."""
-    reasons = {}
-    for dataset, view in datasets.items():
-        try:
-            publish_dataset(spark, database, dataset, view, extracts)
-        except (PySparkException, Py4JJavaError) as error:
-            log.error("Dataset %s was not published: %s", dataset, error)
-            reasons[dataset] = str(error)
-    if reasons:
-        raise PublishFailed(reasons)
+    jobs = {
+        dataset: partial(publish_dataset, spark, database, dataset, view, extracts)
+        for dataset, view in datasets.items()
+    }
+    errors = attempt_all(spark, jobs)
+    if errors:
+        raise PublishFailed({dataset: str(error) for dataset, error in errors.items()})
 
 
 def refresh_job_dashboard(points: DataFrame, as_of: datetime, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,7 @@ from airlake.functions.object_keys import COUNTRIES_PREFIX
 from airlake.operators.cleaning import clean_readings, incoherent_readings
 from airlake.operators.countries import with_country
 from airlake.plans import etl
+from airlake.plans.parallel import Job, attempt_all
 from airlake.plans.publish import publish_datasets
 from airlake.plans.views import create_views
 from airlake.schemas import STAGED
@@ -80,32 +82,36 @@ def refresh_lake(
         countries = etl.stored_countries(spark, lake.countries)
         dated.overwrite(with_country(clean, countries), lake.curated)
 
-    def register() -> None:
+    def publish() -> None:
         catalog.create_database(spark, database, f"{output}/database")
         catalog.register_dated_table(spark, database, CURATED_TABLE, lake.curated)
+        create_views(spark, database, CURATED_TABLE)
+        publish_datasets(spark, database, lake.extracts)
 
     country_list = f"{landing}/{COUNTRIES_PREFIX}"
-    stages = {
-        "countries": lambda: etl.stage_countries(spark, country_list, lake.countries),
-        "clean": lambda: stage(clean_readings, lake.clean),
-        "incoherent": lambda: stage(incoherent_readings, lake.incoherent),
-        "curate": curate,
-        "register": register,
-        "views": lambda: create_views(spark, database, CURATED_TABLE),
-        "publish": lambda: publish_datasets(spark, database, lake.extracts),
-    }
     marks = _run_folder(spark, lake.progress, "publish", resume)
-    for name, run in stages.items():
-        if filesystem.exists(spark, f"{marks}/{name}"):
-            log.info("Stage %s had already finished", name)
-            continue
-        try:
-            run()
-        except Exception as error:
-            raise StageFailed(name, error) from error
+    run = partial(_run_stages, spark, marks)
+    run(
+        clean=partial(stage, clean_readings, lake.clean),
+        incoherent=partial(stage, incoherent_readings, lake.incoherent),
+        countries=partial(etl.stage_countries, spark, country_list, lake.countries),
+    )
+    run(curate=curate)
+    run(publish=publish)
+    return lake
+
+
+def _run_stages(spark: SparkSession, marks: str, **stages: Job) -> None:
+    """Run the stages that are not marked as finished side by side, and mark those that finish."""
+    finished = filesystem.find(spark, marks, "*")
+    due = {name: job for name, job in stages.items() if name not in finished}
+    errors = attempt_all(spark, due)
+    for name in due.keys() - errors.keys():
         filesystem.touch(spark, f"{marks}/{name}")
         log.info("Stage %s finished", name)
-    return lake
+    if errors:
+        name, error = next(iter(errors.items()))
+        raise StageFailed(name, error) from error
 
 
 def _run_folder(spark: SparkSession, progress: str, last_stage: str, resume: bool) -> str:

@@ -73,7 +73,8 @@ DAILY_TOP_PM25 = View(
 )
 
 # Whole-day gas statistics of the cities that were among the most polluted in any hour of the day.
-# The mode_* columns count distinct values.
+# The mode_* columns count distinct values. However many readings a city has, its day has at most
+# 216,000 slots, one per second in any zone, which bounds the collected lists.
 # Spark scans and shuffles the readings once for both readers of `timed` only if they need the same
 # columns and rows. Hence its test on every slot column, and the null-safe match on the city.
 HOTSPOT_GAS_STATS = View(
@@ -94,19 +95,27 @@ HOTSPOT_GAS_STATS = View(
         SELECT city AS hot_city, year AS hot_year, month AS hot_month, day AS hot_day
         FROM ranked
         WHERE pm25_rank <= {HOURLY_TOP} AND city IS NOT NULL
+    ),
+    hotspot_days AS (
+        SELECT
+            city, year, month, day,
+            avg(so2) AS mean_so2,
+            avg(co) AS mean_co,
+            sort_array(collect_list(so2)) AS all_so2,
+            sort_array(collect_list(co)) AS all_co,
+            int((count(*) - 1) DIV 2) AS middle
+        FROM timed
+        LEFT SEMI JOIN hotspots
+            ON city <=> hot_city AND year = hot_year AND month = hot_month AND day = hot_day
+        GROUP BY city, year, month, day
     )
     SELECT
-        city, year, month, day,
-        avg(so2) AS mean_so2,
-        avg(co) AS mean_co,
-        count(DISTINCT co) AS mode_co,
-        count(DISTINCT so2) AS mode_so2,
-        percentile_approx(so2, 0.5) AS median_so2,
-        percentile_approx(co, 0.5) AS median_co
-    FROM timed
-    LEFT SEMI JOIN hotspots
-        ON city <=> hot_city AND year = hot_year AND month = hot_month AND day = hot_day
-    GROUP BY city, year, month, day
+        city, year, month, day, mean_so2, mean_co,
+        bigint(size(array_distinct(all_co))) AS mode_co,
+        bigint(size(array_distinct(all_so2))) AS mode_so2,
+        all_so2[middle] AS median_so2,
+        all_co[middle] AS median_co
+    FROM hotspot_days
     """,
 )
 

@@ -16,6 +16,7 @@ from airlake.operators.cleaning import with_declared_types
 from airlake.operators.joins import lookup_table
 from airlake.schemas import DELIVERED_COUNTRY, MEASUREMENT, text_schema
 from airlake.sources import filesystem
+from airlake.sources.scratch import materialize
 from airlake.sources.tables import file_stream
 
 # Quotes inside a field are doubled. Spark's default escape, the backslash, would cut JSON short.
@@ -27,6 +28,10 @@ CSV_OPTIONS = {
     "recursiveFileLookup": "true",
 }
 
+# Keep line breaks inside quotes, and tell a quoted empty text from a missing one by giving null
+# another marker. A file read this way cannot be split between tasks.
+VERBATIM_OPTIONS = {"multiLine": "true", "nullValue": "\0"}
+
 _MEASUREMENT_TEXT = text_schema(*MEASUREMENT.names)
 _LINE_COLUMNS = ["file_key", "header", "header_width", "line_no", "line"]
 _LINES_PER_BLOCK = 2_000
@@ -58,14 +63,15 @@ def stream_measurements(
 
 def read_country_list(spark: SparkSession, path: str) -> DataFrame:
     """The delivered country list as text, so that ``004`` and ``NA`` stay what they are."""
-    return spark.read.schema(DELIVERED_COUNTRY).options(**CSV_OPTIONS).csv(path)
+    reader = spark.read.schema(DELIVERED_COUNTRY)
+    return reader.options(**CSV_OPTIONS, **VERBATIM_OPTIONS).csv(path)
 
 
 def read_lines(spark: SparkSession, landing: str, prefix: str = READINGS_PREFIX) -> DataFrame:
     """Every ``line`` and ``line_no``, with its ``file_key``, ``header`` and ``header_width``.
 
-    Large files are read in blocks, in parallel. A first pass counts the lines of each block, which
-    tells the second pass where a block's numbering starts.
+    Large files are read in blocks, in parallel, and the blocks' line counts tell where each one's
+    numbering starts. The lines are materialized because another read might cut other blocks.
     """
     text = spark.read.text(f"{landing}/{prefix}", lineSep="\n", recursiveFileLookup=True)
     lines = text.select(
@@ -74,6 +80,7 @@ def read_lines(spark: SparkSession, landing: str, prefix: str = READINGS_PREFIX)
         F.monotonically_increasing_id().alias("row_id"),
         _without_return(F.col("value")).alias("line"),
     )
+    lines = materialize(lines)
     blocks = lines.groupBy("file_key", "block").agg(
         F.min("row_id").alias("first_row_id"),
         F.min_by("line", "row_id").alias("first_line"),

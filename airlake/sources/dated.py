@@ -5,22 +5,30 @@ Rows without a date lie in Spark's default partition.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from airlake.functions.local_time import date_parts
+from airlake.functions.periods import utc_date
 from airlake.schemas import DATE_PARTS
 from airlake.sources import filesystem, partitioned
 
 PARTITION_PATTERN = "/".join(f"{part}=*" for part in DATE_PARTS)
 
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _LOADS = "_loads"
 _READY = "_READY"
 
 
+def with_utc_date(rows: DataFrame, time: str) -> DataFrame:
+    """Add the partition columns of a table that is dated by a timestamp's UTC date."""
+    return rows.withColumns(date_parts(utc_date(F.col(time))))
+
+
 def date_key() -> Column:
     """A row's partition as the number yyyymmdd, or 0 for none. Filters on it prune partitions."""
     return F.coalesce(F.col("year") * 10_000 + F.col("month") * 100 + F.col("day"), F.lit(0))
@@ -36,31 +44,39 @@ def date_keys(rows: DataFrame) -> list[int]:
     return sorted(row[0] for row in rows.select(date_key()).distinct().collect())
 
 
-def on_dates(rows: DataFrame, keys: Collection[int]) -> DataFrame:
-    return rows.where(date_key().isin(list(keys)))
+def on_dates(rows: DataFrame, dates: Iterable[int]) -> DataFrame:
+    """The rows with one of the given `date_key` values."""
+    return rows.where(date_key().isin(list(dates)))
 
 
 def read_dated(
-    spark: SparkSession, folder: str, schema: StructType | str | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str | None = None,
+    dates: Iterable[int] | None = None,
 ) -> DataFrame:
-    """Read a dated folder, with the given columns or else all that are stored."""
-    return partitioned.read(spark, folder, DATE_PARTS, schema)
+    """Read a dated folder: the given columns or else all, of the given dates or else all."""
+    only = None if dates is None else map(_partition_path, dates)
+    return partitioned.read(spark, folder, DATE_PARTS, schema, only)
 
 
 def read_recent(
     spark: SparkSession, folder: str, schema: StructType, as_of: date, days: int = 30
 ) -> DataFrame:
-    """Rows dated from ``days`` before ``as_of`` to ``as_of``. No other file is opened."""
-    recent = date_key().between(key_of(as_of - timedelta(days=days)), key_of(as_of))
-    return read_dated(spark, folder, schema).where(recent)
+    """Rows dated from ``days`` before ``as_of`` to ``as_of``. No other date is even listed."""
+    recent = [key_of(as_of - timedelta(days=back)) for back in range(days + 1)]
+    return read_dated(spark, folder, schema, recent)
 
 
 def read_for_rewrite(
-    spark: SparkSession, folder: str, schema: StructType | str | None = None
+    spark: SparkSession,
+    folder: str,
+    schema: StructType | str | None = None,
+    dates: Iterable[int] | None = None,
 ) -> DataFrame:
     """Read rows for `rewrite_dates`, after completing any rewrite that was interrupted."""
     partitioned.finish_rewrites(spark, folder, DATE_PARTS)
-    return read_dated(spark, folder, schema)
+    return read_dated(spark, folder, schema, dates)
 
 
 def append(rows: DataFrame, folder: str) -> None:
@@ -106,8 +122,8 @@ def rewrite_dates(rows: DataFrame, folder: str) -> None:
 
 def clear_date(spark: SparkSession, folder: str, schema: StructType, day: date) -> None:
     """Replace one date, if it is stored, by no rows."""
-    nothing = read_for_rewrite(spark, folder, schema).drop(*DATE_PARTS).limit(0)
-    partition = f"{folder}/year={day.year}/month={day.month}/day={day.day}"
+    nothing = read_for_rewrite(spark, folder, schema, dates=[]).drop(*DATE_PARTS)
+    partition = f"{folder}/{_partition_path(key_of(day))}"
     if filesystem.exists(spark, partition):
         nothing.write.mode("overwrite").parquet(partition)
 
@@ -119,15 +135,19 @@ def merge_dates(
 
     ``updates`` are read twice, so they should be stored or materialized.
     """
-    spark = updates.sparkSession
     touched = date_keys(updates)
     if touched:
-        stored = on_dates(read_for_rewrite(spark, folder, updates.schema), touched)
-        store = rewrite_dates if partitioned.has_partitions(spark, folder) else replace_dates
+        stored = read_for_rewrite(updates.sparkSession, folder, updates.schema, touched)
+        store = rewrite_dates if stored.inputFiles() else replace_dates
         store(merge(stored, updates), folder)
     return touched
 
 
+def _partition_path(key: int) -> str:
+    values = (key // 10_000, key // 100 % 100, key % 100) if key else (_NO_VALUE,) * 3
+    return "/".join(f"{part}={value}" for part, value in zip(DATE_PARTS, values))
+
+
 def _grouped(rows: DataFrame) -> DataFrame:
     """Bring each date's rows together so it gets few files. Spark splits dates that are large."""
     return rows.hint("rebalance", *DATE_PARTS)

@@ -6,7 +6,7 @@ underscore, which readers skip.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -30,20 +30,27 @@ def read(
     folder: str,
     partition_by: Sequence[str],
     schema: StructType | str | None = None,
+    only: Iterable[str] | None = None,
 ) -> DataFrame:
-    """Read a folder; one that was never written reads as empty.
+    """Read a folder. What was never written reads as empty.
 
-    Without a ``schema`` the result has every column that any stored file has.
+    Without a ``schema`` the result has every column that any of the files has. With ``only``, the
+    relative paths of some partitions, the others are not even listed.
     """
-    is_written = has_partitions(spark, folder)
+    if only is None:
+        paths = [folder] if has_partitions(spark, folder) else []
+    else:
+        wanted = (f"{folder}/{partition}" for partition in only)
+        paths = [path for path in wanted if filesystem.exists(spark, path)]
+    reader = spark.read.option("basePath", folder)
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     elif schema is None:
-        schema = spark.read.parquet(folder, mergeSchema=True).schema if is_written else []
+        schema = reader.parquet(*paths, mergeSchema=True).schema if paths else StructType()
     fields = [field for field in schema if field.name not in partition_by]
     fields += [StructField(name, IntegerType()) for name in partition_by]
-    if is_written:
-        return spark.read.schema(StructType(fields)).parquet(folder)
+    if paths:
+        return reader.schema(StructType(fields)).parquet(*paths)
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
     return spark.range(1).select(nulls).limit(0)
 

@@ -21,6 +21,7 @@ from airlake.sources import dated, partitioned
 from airlake.sources.scratch import materialize
 from airlake.streaming import runner
 
+_ALERTS = "country string, city string, hour int, index int, status string"
 _BUCKET = ["bucket"]
 _CONDITIONS = """
     country string, city string, location string, parameter string,
@@ -43,10 +44,10 @@ def track_current_conditions(
         bucket = F.pmod(F.hash(*STATION), F.lit(buckets))
         readings = with_known(concentrations(batch), "location", "utc")
         updates = materialize(_latest(readings.withColumn("bucket", bucket)))
-        touched = [row.bucket for row in updates.select("bucket").distinct().collect()]
+        touched = [f"bucket={row[0]}" for row in updates.select("bucket").distinct().collect()]
         partitioned.finish_rewrites(spark, output, _BUCKET)
-        stored = partitioned.read(spark, output, _BUCKET, _CONDITIONS)
-        merged = _latest(stored.where(F.col("bucket").isin(touched)).unionByName(updates))
+        stored = partitioned.read(spark, output, _BUCKET, _CONDITIONS, touched)
+        merged = _latest(stored.unionByName(updates))
         partitioned.rewrite(merged.hint("rebalance", "bucket"), output, _BUCKET)
 
     return runner.for_each_batch(raw, store, checkpoint, every)
@@ -64,8 +65,7 @@ def raise_index_alerts(
 
     def store(batch: DataFrame, name: str) -> None:
         levels = materialize(exceeded_levels(batch))
-        alerts = read_index_alerts(batch.sparkSession, output)
-        raised = dated.on_dates(alerts, dated.date_keys(levels))
+        raised = dated.read_dated(batch.sparkSession, output, _ALERTS, dated.date_keys(levels))
         new = join_with_nulls(levels, raised, levels.columns, "left_anti")
         dated.append_once(new, output, name)
 
@@ -74,8 +74,7 @@ def raise_index_alerts(
 
 def read_index_alerts(spark: SparkSession, output: str) -> DataFrame:
     """The alerts that `raise_index_alerts` has stored."""
-    columns = "country string, city string, hour int, index int, status string"
-    return dated.read_dated(spark, output, columns).select(*CITY, *LOCAL_HOUR, "index", "status")
+    return dated.read_dated(spark, output, _ALERTS).select(*CITY, *LOCAL_HOUR, "index", "status")
 
 
 def track_daily_top(

@@ -10,11 +10,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from airlake.functions.local_time import date_parts
-from airlake.functions.periods import utc_date
 from airlake.operators.arrivals import announcements, event_records
 from airlake.operators.cleaning import incoherent_readings
 from airlake.operators.countries import curated_readings
+from airlake.plans.parallel import run_all
 from airlake.schemas import MEASUREMENT, text_schema
 from airlake.sources import dated
 from airlake.sources.csv_files import stream_measurements
@@ -59,8 +58,11 @@ def curate_readings(
     """
 
     def store(batch: DataFrame, name: str) -> None:
-        dated.append_once(curated_readings(batch, countries), curated, name)
-        dated.append_once(incoherent_readings(batch), incoherent, name)
+        run_all(
+            batch.sparkSession,
+            lambda: dated.append_once(curated_readings(batch, countries), curated, name),
+            lambda: dated.append_once(incoherent_readings(batch), incoherent, name),
+        )
 
     return runner.for_each_batch(raw, store, checkpoint, every)
 
@@ -82,8 +84,7 @@ def request_loads(
 
     def store(changed: DataFrame, name: str) -> None:
         new = changed.where(F.col("requested_at") == F.col("last_seen")).drop("last_seen")
-        requests = new.withColumns(date_parts(utc_date(F.col("requested_at"))))
-        dated.append_once(requests, output, name)
+        dated.append_once(dated.with_utc_date(new, "requested_at"), output, name)
 
     return runner.for_each_update(versions, store, checkpoint, every)
 

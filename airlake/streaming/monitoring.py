@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airlake.functions.local_time import date_parts
-from airlake.functions.periods import utc_date
+from airlake.functions.periods import DAY, utc_date
 from airlake.operators import alarms, metrics
 from airlake.operators.alarms import ALARM_RULES, AlarmRule
 from airlake.operators.joins import upsert
@@ -62,20 +63,13 @@ def track_alarms(
     judged again, together with the periods leading up to them.
     """
     sums = alarms.period_sums(_with_watermark(points, allowed_lateness), rules)
-    run_seconds = (max(rule.periods for rule in rules) - 1) * alarms.PERIOD_SECONDS
+    lead_in = (max(rule.periods for rule in rules) - 1) * alarms.PERIOD_SECONDS
 
     def store(changed: DataFrame, _: str) -> None:
-        start = F.col("period_start")
-        run = F.make_dt_interval(secs=F.lit(run_seconds))
-        first, last = utc_date(start), utc_date(start + run)
-        lead_in = F.date_sub(first, -(-run_seconds // 86_400))
-        affected, needed = (
-            dated.date_keys(_dates_between(changed, since, last)) for since in (first, lead_in)
-        )
-        stored = dated.read_for_rewrite(changed.sparkSession, output, _ALARM_PERIODS)
-        periods = upsert(
-            dated.on_dates(stored, needed), _dated(changed), (*alarms.ALARM, "period_start")
-        )
+        affected = _dates_around(changed, 0, lead_in)
+        needed = _dates_around(changed, math.ceil(lead_in / DAY) * DAY, lead_in)
+        stored = dated.read_for_rewrite(changed.sparkSession, output, _ALARM_PERIODS, needed)
+        periods = upsert(stored, _dated(changed), (*alarms.ALARM, "period_start"))
         dated.rewrite_dates(dated.on_dates(alarms.with_firing(periods, rules), affected), output)
 
     return runner.for_each_update(sums, store, checkpoint, every)
@@ -92,9 +86,13 @@ def _with_watermark(points: DataFrame, allowed_lateness: str | None) -> DataFram
 
 
 def _dated(periods: DataFrame) -> DataFrame:
-    return periods.withColumns(date_parts(utc_date(F.col("period_start"))))
+    return dated.with_utc_date(periods, "period_start")
 
 
-def _dates_between(rows: DataFrame, first, last) -> DataFrame:
-    dates = rows.select(F.explode(F.sequence(first, last)).alias("date"))
-    return dates.withColumns(date_parts(F.col("date")))
+def _dates_around(periods: DataFrame, seconds_before: int, seconds_after: int) -> list[int]:
+    first, last = (
+        utc_date(F.timestamp_seconds(F.unix_seconds("period_start") + shift))
+        for shift in (-seconds_before, seconds_after)
+    )
+    dates = periods.select(F.explode(F.sequence(first, last)).alias("date"))
+    return dated.date_keys(dates.withColumns(date_parts(F.col("date"))))

@@ -5,16 +5,26 @@ from __future__ import annotations
 import math
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from airlake.operators.cleaning import clean_readings
 from airlake.operators.quality import with_verdict
 from airlake.plans import etl, refresh
 from airlake.plans.views import VIEWS
 from airlake.schemas import COUNTRY_HEADERS, CURATED
 from airlake.sources import catalog, dated, filesystem
 from tests.awkward import HEADER
-from tests.support import assert_same_rows, data_files, frame, reading, stopping_at, write_file
+from tests.support import (
+    READINGS,
+    assert_same_rows,
+    data_files,
+    frame,
+    reading,
+    stopping_at,
+    write_file,
+)
 
 LINES = [
     "Quay,Alpha,NA,2023-12-31T21:00:00.000Z,2024-01-01T00:00:00+03:00,pm25,60,µg/m³,,,"
@@ -47,6 +57,26 @@ def test_clean_and_incoherent_are_not_complements(spark, parameter, destinations
     assert [row.destination for row in with_verdict(frame(spark, rows)).collect()] == destinations
 
 
+def test_nan_is_kept_from_a_file_without_any_positive_number(spark, tmp_path):
+    rows = pa.Table.from_pylist([reading(value=math.nan), reading(value=-1.0)], READINGS)
+    pq.write_table(rows, tmp_path / "readings.parquet")
+    assert clean_readings(spark.read.parquet(str(tmp_path))).count() == 1
+
+
+def test_a_list_that_repeats_a_code_does_not_replace_the_dimension(spark, countries, folder):
+    etl.store_countries(countries, folder)
+    with pytest.raises(ValueError, match="QA"):
+        etl.store_countries(countries.union(countries), folder)
+    assert etl.stored_countries(spark, folder).count() == 1
+
+
+def test_the_country_list_is_read_unchanged(spark, tmp_path):
+    body = ",".join(COUNTRY_HEADERS) + '\r\n" Two\nlines ",NA,"",007,É\r\n'
+    write_file(tmp_path / "list.csv", body)
+    listed = etl.delivered_countries(spark, str(tmp_path))
+    assert_same_rows(listed, [(" Two\nlines ", "NA", "", "007", "É")])
+
+
 def test_the_four_jobs_lead_from_raw_tables_to_curated_rows(spark, database, landing, folder):
     lake = refresh.Lake(folder)
     catalog.declare_raw_tables(spark, database, landing)

@@ -61,7 +61,7 @@ def test_attribution_must_be_one_array_of_objects(apply):
     check(apply, parsing.parse_attribution, {**lists, **dict.fromkeys(others)})
 
 
-@pytest.mark.parametrize("padding", [0, 13, 14, 15, 60])
+@pytest.mark.parametrize("padding", [0, 13, 14, 15, 30_000])
 def test_csv_lines_of_any_width_are_split_alike(apply, padding):
     line = 'a,"b, ""c""",, d\\ ,""' + ",x" * padding + ","
     fields = ["a", 'b, "c"', None, " d\\ ", None, *["x"] * padding, None]

@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark import inheritable_thread_target
 
 from airlake.queries import all_queries
-from tests.support import assert_matches_sql, sample_tables
+from tests.support import assert_matches_sql, rows_of, sample_tables
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -17,27 +19,42 @@ STATEMENTS = {
 EXACT = sorted(name for name, statement in STATEMENTS.items() if statement)
 
 
+@pytest.fixture(scope="module")
+def folders(awkward_tables, empty_tables) -> dict[str, str]:
+    return {"sample": sample_tables("sf0.01"), "awkward": awkward_tables, "empty": empty_tables}
+
+
+@pytest.fixture(scope="module")
+def outcomes(request, spark, folders):
+    """The future rows and plan of each selected case. Small queries run best side by side."""
+
+    def run(name: str, tables: str):
+        result = QUERIES[name](spark, folders[tables])
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
+
+    selected = [item for item in request.session.items if "outcomes" in item.fixturenames]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(inheritable_thread_target(spark)(run), *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
 def test_only_sketches_and_models_lack_a_statement():
     for name in QUERIES.keys() - set(EXACT):
         assert name.startswith("approx_") or QUERIES[name].__module__.endswith(".models")
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_matches_sql_on_sample_tables(spark, name):
-    tables = sample_tables("sf0.01")
-    result = QUERIES[name](spark, tables)
-    assert_matches_sql(result, tables, STATEMENTS[name])
-    plan = result._jdf.queryExecution().executedPlan().toString()
+@pytest.mark.parametrize("tables", ["sample", "awkward"])
+def test_a_query_matches_its_sql(outcomes, folders, name, tables):
+    rows, plan = outcomes[name, tables].result()
+    assert_matches_sql(rows, folders[tables], STATEMENTS[name])
     for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert unscalable not in plan
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_matches_sql_on_awkward_tables(spark, awkward_tables, name):
-    assert_matches_sql(QUERIES[name](spark, awkward_tables), awkward_tables, STATEMENTS[name])
-
-
 @pytest.mark.parametrize("name", sorted(QUERIES))
-def test_empty_tables_give_an_empty_result(spark, empty_tables, name):
-    expected = [(0.0, 0.0, 0.0)] if name == "metric_job_outcomes" else []
-    assert QUERIES[name](spark, empty_tables).collect() == expected
+@pytest.mark.parametrize("tables", ["empty"])
+def test_empty_tables_give_an_empty_result(outcomes, name, tables):
+    rows, _ = outcomes[name, tables].result()
+    assert rows_of(rows) == ([(0.0, 0.0, 0.0)] if name == "metric_job_outcomes" else [])

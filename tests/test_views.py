@@ -120,4 +120,4 @@ def test_hotspots_scan_the_readings_once_and_rank_before_the_shuffle(spark):
     assert plan.count("FileScan") == 1
     assert "Partial" in [line for line in plan.splitlines() if "WindowGroupLimit" in line][-1]
     assert "attribution" not in plan
-    assert "GreaterThan(value,0.0)" in plan
+    assert "PushedFilters: [In(parameter, [co,pm25,so2])]" in plan
