@@ -11,14 +11,25 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+from airlake.operators.cleaning import clean_readings
 from airlake.plans import etl, incremental, intake, maintenance, publish, refresh, views
 from airlake.queries import all_queries
 from airlake.session import build_session
 from airlake.sources import catalog, csv_files, exports
-from airlake.streaming import ingest
+from airlake.sources.tables import stream_parquet
+from airlake.streaming import conditions, ingest, monitoring
 
 log = logging.getLogger(__name__)
 
+STREAMS = {
+    "load-requests": ingest.request_loads,
+    "current-conditions": conditions.track_current_conditions,
+    "index-alerts": conditions.raise_index_alerts,
+    "daily-top": conditions.track_daily_top,
+    "function-minutes": monitoring.track_function_minutes,
+    "alarms": monitoring.track_alarms,
+}
+
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int}
 
 
@@ -41,6 +52,16 @@ def _load_new(spark: SparkSession, raw: str, countries: str, folder: str, progre
     incremental.load_new_readings(spark.read.parquet(raw), dimension, folder, progress)
 
 
+def _merge(spark: SparkSession, batch: str, folder: str, rejects: str, batch_id: str) -> None:
+    """Merge a Parquet batch of raw readings into the table of current measurements."""
+    incremental.merge_corrections(spark.read.parquet(batch), folder, rejects, batch_id)
+
+
+def _update_daily(spark: SparkSession, batch: str, slots: str, summary: str) -> None:
+    """Bring the stored daily city means up to date with a Parquet batch of raw readings."""
+    incremental.update_city_daily(clean_readings(spark.read.parquet(batch)), slots, summary)
+
+
 def _rebuild_day(spark: SparkSession, raw: str, countries: str, folder: str, day: date) -> None:
     """Replace one local day of the curated folder from a raw Parquet table."""
     dimension = etl.stored_countries(spark, countries)
@@ -64,6 +85,33 @@ def _ingest(
     ingest.ingest_files(spark, landing, output, checkpoint, every).awaitTermination()
 
 
+def _stream_curate(
+    spark: SparkSession,
+    raw: str,
+    countries: str,
+    curated: str,
+    incoherent: str,
+    checkpoint: str,
+    every: str | None = None,
+) -> None:
+    """Follow a raw Parquet table into the curated and the incoherent folder."""
+    rows, dimension = stream_parquet(spark, raw), etl.stored_countries(spark, countries)
+    query = ingest.curate_readings(rows, dimension, curated, incoherent, checkpoint, every)
+    query.awaitTermination()
+
+
+def _stream(
+    spark: SparkSession,
+    job: str,
+    source: str,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+) -> None:
+    """Follow a Parquet table of readings, notifications or metric points with a streaming job."""
+    STREAMS[job](stream_parquet(spark, source), output, checkpoint, every=every).awaitTermination()
+
+
 def _dashboards(spark: SparkSession, points: str, as_of: datetime, output: str) -> None:
     """Replace the data of the job and the function dashboard."""
     table = spark.read.parquet(points)
@@ -95,12 +143,16 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "export": exports.export_query,
     "export-saved": exports.export_saved_query,
     "load-new": _load_new,
+    "merge-corrections": _merge,
+    "update-daily": _update_daily,
     "rebuild-day": _rebuild_day,
     "restate-countries": _restate,
     "compact": maintenance.compact,
     "remove-copies": maintenance.remove_copies,
     "check-lines": _check_lines,
     "ingest": _ingest,
+    "stream-curate": _stream_curate,
+    "stream": _stream,
     "dashboards": _dashboards,
     "query": _query,
 }
@@ -113,6 +165,7 @@ def build_parser() -> argparse.ArgumentParser:
         "--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting"
     )
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    choices = {(_query, "name"): all_queries(), (_stream, "job"): STREAMS}
     for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
         summary = description.partition("\n")[0]
@@ -120,8 +173,8 @@ def build_parser() -> argparse.ArgumentParser:
         types = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             option = _option(parameter, types[parameter.name])
-            if job is _query and parameter.name == "name":
-                option["choices"] = sorted(all_queries())
+            if (job, parameter.name) in choices:
+                option["choices"] = sorted(choices[job, parameter.name])
             command.add_argument("--" + parameter.name.replace("_", "-"), **option)
     return parser
 

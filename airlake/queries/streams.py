@@ -113,9 +113,9 @@ STREAM_CITY_INDEX_SQL = f"""
 
 def stream_daily_top_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the readings into the stored daily lists of the five most polluted cities."""
-    slots, output, checkpoint = _folders(spark, "slots", "daily-top", "checkpoint")
+    output, checkpoint = _folders(spark, "daily-top", "checkpoint")
     raw = stream_table(spark, data_dir, "readings")
-    conditions.track_daily_top(raw, slots, output, checkpoint).awaitTermination()
+    conditions.track_daily_top(raw, output, checkpoint).awaitTermination()
     return conditions.read_daily_top(spark, output).drop("pm25_rank")
 
 

@@ -44,6 +44,11 @@ MEASUREMENT = _struct(
     attribution=StringType(),
 )
 
+# A measurement with the file it came in.
+RAW_READING = StructType(
+    [*_struct(file_key=StringType()), *MEASUREMENT, *_struct(arrived_at=TimestampType())]
+)
+
 ATTRIBUTION = ArrayType(_struct(name=StringType(), url=StringType()))
 
 # Headers of the delivered ISO 3166 list, and the column each becomes.

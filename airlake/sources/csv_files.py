@@ -1,8 +1,8 @@
 """Readers for the CSV files in a landing folder.
 
 Measurement files lie below ``ingest/readings`` in nested date folders. A row's ``file_key`` is the
-path of its file relative to the landing folder. As always in Spark, files whose names start with
-a dot or an underscore are hidden.
+path of its file relative to the landing folder, and its ``arrived_at`` is when that file was last
+written. As always in Spark, files whose names start with a dot or an underscore are hidden.
 """
 
 from __future__ import annotations
@@ -127,7 +127,8 @@ def _with_header_width(files: DataFrame) -> DataFrame:
 
 
 def _typed(text: DataFrame, landing: str) -> DataFrame:
-    return with_declared_types(text.select(_file_key(text.sparkSession, landing), "*"))
+    arrived_at = F.col("_metadata.file_modification_time").alias("arrived_at")
+    return with_declared_types(text.select(_file_key(text.sparkSession, landing), "*", arrived_at))
 
 
 def _file_key(spark: SparkSession, landing: str) -> Column:

@@ -26,6 +26,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return store.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    store, location = _locate(spark, path)
+    return store.isFile(location)
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob pattern, relative to the folder."""
     root = qualified(spark, folder)

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
+from airlake.sources import filesystem
+
 # Columns of a country list table, and the dimension column each becomes.
 _COUNTRY_COLUMNS = {
     "short_name": "english_short_name",
@@ -45,9 +47,14 @@ def file_stream(spark: SparkSession, schema: StructType) -> DataStreamReader:
     return spark.readStream.schema(schema).option("maxFileAge", "36500d")
 
 
+def stream_parquet(spark: SparkSession, path: str, **options: str) -> DataFrame:
+    """A Parquet file or folder as a stream of its files. ``options`` go to the file source."""
+    schema = spark.read.parquet(path).schema
+    if filesystem.is_file(spark, path):
+        # The file source refuses the path of a single file, but takes a pattern that matches it.
+        path = f"{path[:-1]}[{path[-1]}]"
+    return file_stream(spark, schema).options(**options).parquet(path)
+
+
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
-    """A table as a stream of its files. ``options`` go to the file source."""
-    schema = read_table(spark, data_dir, name).schema
-    # The file source refuses the path of a single file, but takes a pattern that matches it.
-    pattern = table_path(data_dir, "{" + name + "}")
-    return file_stream(spark, schema).options(**options).parquet(pattern)
+    return stream_parquet(spark, table_path(data_dir, name), **options)

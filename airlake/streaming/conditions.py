@@ -78,17 +78,15 @@ def read_index_alerts(spark: SparkSession, output: str) -> DataFrame:
 
 
 def track_daily_top(
-    raw: DataFrame,
-    slots_folder: str,
-    output: str,
-    checkpoint: str,
-    top: int = DAILY_TOP,
-    every: str | None = None,
+    raw: DataFrame, output: str, checkpoint: str, top: int = DAILY_TOP, every: str | None = None
 ) -> StreamingQuery:
-    """Replace a local day's stored list of most polluted cities whenever its readings change."""
+    """Replace a local day's stored list of most polluted cities whenever its readings change.
+
+    The slots of all cities, from which a list is ranked anew, are kept beside the checkpoint.
+    """
 
     def store(batch: DataFrame, _: str) -> None:
-        slots = update_city_slots(clean_readings(batch), slots_folder)
+        slots = update_city_slots(clean_readings(batch), f"{checkpoint}/slots")
         dated.replace_dates(rank_cities(slot_means(slots, DATE_PARTS), DATE_PARTS, top), output)
 
     return runner.for_each_batch(raw, store, checkpoint, every)

@@ -8,13 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from airlake.operators.arrivals import announcements, event_records
 from airlake.operators.cleaning import incoherent_readings
 from airlake.operators.countries import curated_readings
 from airlake.plans.parallel import run_all
-from airlake.schemas import MEASUREMENT, text_schema
+from airlake.schemas import RAW_READING, text_schema
 from airlake.sources import dated
 from airlake.sources.csv_files import stream_measurements
 from airlake.streaming import runner
@@ -41,7 +40,7 @@ def ingest_files(
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:
     """The rows that `ingest_files` has committed."""
-    return spark.read.schema(StructType([*text_schema("file_key"), *MEASUREMENT])).parquet(output)
+    return spark.read.schema(RAW_READING).parquet(output)
 
 
 def curate_readings(

@@ -9,6 +9,7 @@ import pytest
 from airlake import cli
 from airlake.plans import etl
 from airlake.schemas import COUNTRY_HEADERS
+from tests.awkward import HEADER
 from tests.support import frame, reading, write_file
 
 
@@ -51,6 +52,21 @@ def test_a_day_of_operations(spark, run, countries, database, folder, tmp_path):
     assert spark.table(f"{database}.country_air_index").first().country == "Renamed"
 
 
+def test_ingested_files_feed_the_other_streams_and_the_batch_load(spark, run, countries, tmp_path):
+    raw, dimension = tmp_path / "raw", tmp_path / "countries"
+    line = "Quay,Alpha,QA,2024-01-01T09:00:00.000Z,2024-01-01T09:00:00Z,pm25,20,µg/m³,1,2,[]"
+    write_file(tmp_path / "ingest/readings/a.csv", f"{HEADER}\n{line}")
+    etl.store_countries(countries, str(dimension))
+
+    run("ingest", landing=tmp_path, output=raw, checkpoint=tmp_path / "1")
+    run("stream", job="daily-top", source=raw, output=tmp_path / "top", checkpoint=tmp_path / "2")
+    sinks = {name: tmp_path / name for name in ("curated", "incoherent")}
+    run("stream-curate", raw=raw, countries=dimension, **sinks, checkpoint=tmp_path / "3")
+    run("load-new", raw=raw, countries=dimension, folder=tmp_path / "new", progress=tmp_path / "4")
+    for table in ("top", "curated", "new"):
+        assert spark.read.parquet(str(tmp_path / table)).select("city").collect() == [("Alpha",)]
+
+
 def test_a_query_is_shown_or_stored(spark, run, awkward_tables, folder, capsys):
     assert run("query", name="metric_job_outcomes", data_dir=awkward_tables) == 0
     assert "total_jobs" in capsys.readouterr().out

@@ -108,8 +108,14 @@ def rough_ride(spark, awkward_tables, tmp_path):
             conditions.read_index_alerts,
             streams.STREAM_CITY_INDEX_SQL,
         ),
+        (
+            "readings",
+            conditions.track_daily_top,
+            lambda spark, folder: conditions.read_daily_top(spark, folder).drop("pm25_rank"),
+            streams.STREAM_DAILY_TOP_PM25_SQL,
+        ),
     ],
-    ids=["minutes", "alarms", "requests", "conditions", "alerts"],
+    ids=["minutes", "alarms", "requests", "conditions", "alerts", "daily top"],
 )
 def test_a_stream_equals_its_batch(
     spark, awkward_tables, rough_ride, folder, table, job, read, sql
@@ -118,13 +124,6 @@ def test_a_stream_equals_its_batch(
     assert_matches_sql(read(spark, folder), awkward_tables, sql)
 
 
-def test_the_daily_top_equals_its_batch(spark, awkward_tables, rough_ride, folder, tmp_path):
-    slots = str(tmp_path / "slots")
-    rough_ride("readings", lambda raw, saved: conditions.track_daily_top(raw, slots, folder, saved))
-    stored = conditions.read_daily_top(spark, folder).drop("pm25_rank")
-    assert_matches_sql(stored, awkward_tables, streams.STREAM_DAILY_TOP_PM25_SQL)
-
-
 def test_curating_loses_and_doubles_nothing(spark, awkward_tables, rough_ride, tmp_path):
     countries = read_countries(spark, awkward_tables)
     folders = {sink: str(tmp_path / sink) for sink in ("curated", "incoherent")}
