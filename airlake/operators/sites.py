@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import itertools
 import math
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,30 +47,48 @@ def colocated_sites(
 
 
 def _linked_cubes(members: DataFrame, side: float, reach: float, few_points: int) -> DataFrame:
-    """The pairs of cubes ``(a, b)`` that hold two points within ``reach`` of each other.
+    """Enough pairs of cubes ``(a, b)`` with points within ``reach`` to connect every site.
 
-    A pair is settled if one point from each is near enough, or if the boxes around their points
-    are too far apart. Otherwise both boxes are split in eight until one has only a few points.
+    A pair is settled if one point from each is near enough, if the boxes around their points are
+    too far apart, or if other links connect them anyway. Otherwise both boxes are split in eight
+    until one of them has only a few points.
     """
     pairs = _nearby_pairs(_boxes(members, side, "a"), _boxes(members, side, "b"), side, reach)
     witnessed = geo.chord(F.col("a_sample"), F.col("b_sample")) <= reach
     crowded = F.least("a_count", "b_count") > few_points
-    links = []
-    for depth in itertools.count():
-        box_side = side / 2**depth
+    links = pairs.select("a", "b").limit(0)
+    while True:
         pairs = materialize(pairs.where(_gap() <= reach))
-        links.append(pairs.where(witnessed).select("a", "b"))
-        unsettled = pairs.join(links[-1].distinct(), ["a", "b"], "left_anti")
-        links.append(_compare_points(unsettled.where(~crowded), members, box_side, reach))
-        pairs = materialize(unsettled.where(crowded))
+        compared = _compare_points(pairs.where(~witnessed & ~crowded), members, side, reach)
+        links = links.union(pairs.where(witnessed).select("a", "b")).union(compared).distinct()
+        pairs = pairs.where(~witnessed & crowded)
+        if not pairs.isEmpty():
+            links = materialize(links)
+            pairs = materialize(_unconnected(pairs, links))
         if pairs.isEmpty():
-            return reduce(DataFrame.union, links).distinct()
-        open_boxes = pairs.select(F.explode(F.array("a_box", "b_box")).alias("box")).distinct()
-        in_open_box = geo.cell_of(F.col("point"), box_side) == F.col("box")
-        members = materialize(members.join(lookup_table(open_boxes), in_open_box, "left_semi"))
+            return links
+
+        members = materialize(_members_of(pairs, members, side))
+        side /= 2
         pairs = pairs.select(F.col("a_box").alias("a_parent"), F.col("b_box").alias("b_parent"))
         for end in ("a", "b"):
-            pairs = pairs.join(_boxes(members, box_side / 2, end), f"{end}_parent")
+            pairs = pairs.join(_boxes(members, side, end), f"{end}_parent")
+
+
+def _unconnected(pairs: DataFrame, links: DataFrame) -> DataFrame:
+    """The pairs whose cubes no chain of the given links connects."""
+    cubes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    labelled = with_component(cubes, links).select("node", "component")
+    for end in ("a", "b"):
+        pairs = pairs.join(labelled.toDF(end, f"{end}_component"), end)
+    return pairs.where(F.col("a_component") != F.col("b_component"))
+
+
+def _members_of(pairs: DataFrame, members: DataFrame, side: float) -> DataFrame:
+    """The members that lie in a box of any pair."""
+    boxes = pairs.select(F.explode(F.array("a_box", "b_box")).alias("box")).distinct()
+    is_inside = geo.cell_of(F.col("point"), side) == F.col("box")
+    return members.join(lookup_table(boxes), is_inside, "left_semi")
 
 
 def _boxes(members: DataFrame, side: float, end: str) -> DataFrame:

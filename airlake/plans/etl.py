@@ -17,6 +17,7 @@ from airlake.schemas import COUNTRY, DATE_PARTS, STAGED
 from airlake.sources import dated
 from airlake.sources.catalog import table_name
 from airlake.sources.csv_files import read_country_list
+from airlake.sources.scratch import materialize
 
 
 def stage_clean(
@@ -61,6 +62,7 @@ def delivered_countries(spark: SparkSession, source: str) -> DataFrame:
 
 def store_countries(countries: DataFrame, folder: str) -> None:
     """Overwrite the whole stored dimension, unless a repeated code would double joined readings."""
+    countries = materialize(countries)
     repeated = countries.groupBy("alpha_2_code").count().where(F.col("count") > 1).first()
     if repeated:
         raise ValueError(f"The country list has the code {repeated.alpha_2_code!r} more than once")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airlake.operators.countries import curated_readings, outdated_rows, with_country
 from airlake.operators.joins import lookup_table
-from airlake.plans.etl import store_countries
+from airlake.plans.etl import store_countries, stored_countries
 from airlake.schemas import COUNTRY_DETAILS, CURATED, DATE_PARTS
 from airlake.sources import dated, partitioned
 from airlake.sources.scratch import materialize
@@ -77,13 +77,15 @@ def restate_countries(countries: DataFrame, countries_folder: str, folder: str)
     The rows themselves tell which dates are out of date, so a stopped run can simply be repeated.
     Returns the dates that were rewritten.
     """
-    stored = _curated_for_rewrite(countries.sparkSession, folder)
+    spark = countries.sparkSession
+    store_countries(countries, countries_folder)
+    countries = stored_countries(spark, countries_folder)
+    stored = _curated_for_rewrite(spark, folder)
     affected = dated.date_keys(outdated_rows(stored, countries))
     if affected:
         readings = dated.on_dates(stored, affected).drop(*COUNTRY_DETAILS)
         # The rows are already grouped by date, so they are written back without a shuffle.
         partitioned.rewrite(with_country(readings, countries), folder, DATE_PARTS)
-    store_countries(countries, countries_folder)
     return affected
 
 
