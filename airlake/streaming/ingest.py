@@ -35,7 +35,7 @@ def ingest_files(
     commit log, so nothing else may write to its folder.
     """
     writer = stream_measurements(spark, landing, **options).writeStream.format("parquet")
-    return runner.start(spark, writer.option("path", output), checkpoint, every)
+    return runner.start(writer.option("path", output), checkpoint, every)
 
 
 def read_ingested(spark: SparkSession, output: str) -> DataFrame:

@@ -2,40 +2,34 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from airlake.session import default_settings
 from airlake.sources import filesystem
 from airlake.sources.scratch import scratch_root
 
 # Takes a micro-batch's rows, and a name for it that is the same when it is replayed after a stop.
 BatchHandler = Callable[[DataFrame, str], None]
 
-# Settings for streams, where the session has not made its own choice.
-_DEFAULT_SETTINGS = {
-    # State may outgrow the executors' heaps, so it is kept on their disks.
+# State may outgrow the executors' heaps, so it is kept on their disks unless the session decides.
+_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    # Spark would otherwise start one task per new file just to look up its size.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
 }
 
 
-def start(
-    spark: SparkSession, writer: DataStreamWriter, checkpoint: str, every: str | None
-) -> StreamingQuery:
+def start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
     """Start a query that polls at an interval such as ``"1 minute"``.
 
     With ``every=None`` it works off what has arrived so far and then stops.
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _default_settings(spark):
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
+    return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
 
 
 def for_each_batch(
@@ -47,8 +41,7 @@ def for_each_batch(
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{query_id}-{number:08d}")
 
-    writer = rows.writeStream.outputMode("update").foreachBatch(named)
-    return start(rows.sparkSession, writer, checkpoint, every)
+    return start(rows.writeStream.outputMode("update").foreachBatch(named), checkpoint, every)
 
 
 def for_each_update(
@@ -66,17 +59,6 @@ def for_each_update(
             batch.write.mode("append").parquet(folder)
             handle(spark.read.parquet(folder), name)
 
-    return for_each_batch(groups, via_scratch, checkpoint, every)
-
-
-@contextmanager
-def _default_settings(spark: SparkSession) -> Iterator[None]:
-    """A query copies the session's settings when it starts, so they can be withdrawn after."""
-    unset = [key for key in _DEFAULT_SETTINGS if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _DEFAULT_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+    # A query copies the session's settings when it starts, so they can be withdrawn right after.
+    with default_settings(spark, _STATE_SETTINGS):
+        return for_each_batch(groups, via_scratch, checkpoint, every)
