@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 from airlake.functions.periods import HOUR, period_number
 from airlake.models.linear import LinearModel, clamp, fit_least_squares
 from airlake.operators.cleaning import concentrations, with_known
+from airlake.operators.joins import lookup_table
 from airlake.operators.sensors import SENSOR
 from airlake.schemas import CITY, STATION
-from airlake.sources.scratch import materialize
+from airlake.scratch import materialize
 
 # Anomalies are logarithms. Limiting them keeps a single spike from deciding anything.
 _MAX_ANOMALY = 2.0
@@ -35,7 +36,7 @@ def score_stations(raw: DataFrame) -> DataFrame:
     ``level_ratio`` to the city's median sensor. ``fault_score`` is near 0 for a sound sensor and
     near 1 for one that is unrelated to its surroundings.
     """
-    hours = materialize(_with_signals(_sensor_hours(raw)))
+    hours = _with_signals(_sensor_hours(raw))
     features = ["neighbours", "siblings", "lone_signal"]
     default = LinearModel(dict(zip(features, (0.5, 0.5, 0.5))))
     model = fit_least_squares(hours, features, F.col("anomaly"), default)
@@ -48,6 +49,7 @@ def score_stations(raw: DataFrame) -> DataFrame:
         coherence.alias("coherence"),
         F.max("usual_level").alias("usual_level"),
     )
+    sensors = materialize(sensors)
     peers = [*CITY, "parameter"]
     # Two sensors that disagree do not tell which of them is wrong.
     city_level = F.when(F.count("*") > 2, F.percentile_approx("usual_level", 0.5))
@@ -64,7 +66,7 @@ def score_stations(raw: DataFrame) -> DataFrame:
         F.exp(offset).alias("level_ratio"),
     )
     return (
-        sensors.join(city_levels, peers, "left")
+        sensors.join(lookup_table(city_levels), peers, "left")
         .groupBy(*STATION)
         .agg(F.max(worst).alias("worst"))
         .select(*STATION, "worst.*")
@@ -100,7 +102,7 @@ def _with_signals(hours: DataFrame) -> DataFrame:
     lone_signal = F.when(neighbours.isNull() | siblings.isNull(), either)
     signals = {"neighbours": neighbours, "siblings": siblings, "lone_signal": lone_signal}
     return (
-        hours.join(totals, same_city, "left")
+        hours.join(lookup_table(totals), same_city, "left")
         .where(either.isNotNull())
         .withColumns({name: F.coalesce(signal, F.lit(0.0)) for name, signal in signals.items()})
         .select(*SENSOR, "usual_level", "anomaly", *signals)

@@ -18,7 +18,7 @@ from airlake.functions.pollutants import MEDIUM
 from airlake.models.linear import LinearModel, fit_least_squares, fit_log_odds, safe_exp
 from airlake.operators.city_stats import city_pm25
 from airlake.schemas import CITY
-from airlake.sources.scratch import materialize
+from airlake.scratch import materialize
 
 _TRAILING_HOURS = (3, 24, 72)
 _HABIT_HOURS = 28 * 24

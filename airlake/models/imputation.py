@@ -12,7 +12,7 @@ from airlake.functions.pollutants import MICROGRAMS, POLLUTANTS, PPM, PPM_FACTOR
 from airlake.models.linear import LinearModel, clamp, fit_least_squares, safe_exp
 from airlake.operators.cleaning import concentrations, with_known
 from airlake.schemas import CITY
-from airlake.sources.scratch import materialize
+from airlake.scratch import materialize
 
 # A gas further than this from its usual logarithm is more likely a fault than a sign of smog.
 _MAX_ANOMALY = 1.5

@@ -59,7 +59,8 @@ def _fit(
     label: Column,
     default: LinearModel,
 ) -> LinearModel:
-    if examples.count() < MIN_EXAMPLES_PER_FEATURE * len(features):
+    needed = MIN_EXAMPLES_PER_FEATURE * len(features)
+    if len(examples.take(needed)) < needed:
         return default
     labelled = examples.select(*features, label.cast("double").alias("label"))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")

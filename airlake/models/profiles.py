@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from airlake.operators.cleaning import concentrations, with_known, with_written_time
 from airlake.schemas import CITY
-from airlake.sources.scratch import materialize
+from airlake.scratch import materialize
 
 HOURS = 24
 

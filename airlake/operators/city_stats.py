@@ -16,10 +16,11 @@ from airlake.functions.periods import HOUR, period_number, period_start
 from airlake.functions.pollutants import POLLUTANTS, PPM_FACTORS, is_finite
 from airlake.operators.cleaning import concentrations, with_known, with_written_time
 from airlake.operators.countries import with_country
+from airlake.operators.joins import lookup_table
 from airlake.operators.quantiles import MEDIAN, exact_quantile, quantile_position
 from airlake.operators.slots import city_slots, slot_means
 from airlake.schemas import CITY, DATE_PARTS
-from airlake.sources.scratch import materialize
+from airlake.scratch import materialize
 
 MONTH = ("year", "month")
 
@@ -58,7 +59,7 @@ def top_decile_cities(clean: DataFrame, cut: Fraction = Fraction(9, 10)) -> Data
         )
     )
     return (
-        means.join(cuts, list(MONTH))
+        means.join(lookup_table(cuts), list(MONTH))
         .where((F.col("co_avg") >= F.col("co_p90")) & (F.col("so_avg") >= F.col("so_p90")))
         .select(*means.columns, "co_p90", "so_p90")
     )

@@ -17,10 +17,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlake.sources.scratch import materialize
+from airlake.operators.joins import lookup_table
+from airlake.scratch import materialize
 
 BLOCK_EDGES = 1_000_000
 
+# A node as one block saw it: the root it was merged into there, and that root's priority.
+_SIGHTINGS = "node long, root long, priority long"
+
 
 def with_component(nodes: DataFrame, edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:
     """Add ``component``, which is equal for exactly those rows whose ``node`` ids are connected.
@@ -63,7 +67,7 @@ def with_component_summary(labelled: DataFrame, *member: str) -> DataFrame:
     summary = labelled.groupBy("component").agg(
         F.min(F.struct(*member)).alias("smallest"), F.count("*").alias("size")
     )
-    return labelled.join(summary, "component")
+    return labelled.join(lookup_table(summary), "component")
 
 
 def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
@@ -73,9 +77,6 @@ def _follow(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     return rows.join(lookup, column, "left").withColumn(column, merged).drop("_merged")
 
 
-_SIGHTINGS = "node long, root long, priority long"
-
-
 def _contract_blocks(seed: int, max_edges: int) -> Callable[[Iterator], Iterator]:
     """The task function of one pass. It is a closure so that executors need not import it."""
 

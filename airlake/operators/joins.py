@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airlake.sources.scratch import materialize
+from airlake.scratch import materialize
 
 MAX_BROADCAST_BYTES = 32 * 1024 * 1024
 
@@ -25,7 +25,8 @@ def broadcast_if_small(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) ->
 def lookup_table(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """`broadcast_if_small` for the result of an aggregation, whose size Spark can only guess.
 
-    The rows are computed once and measured.
+    The rows are computed once and measured. That helps even if they prove too large: Spark splits
+    hot keys in a join of two stored sides, but not in a join with an aggregation.
     """
     rows = materialize(rows)
     size = rows.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0

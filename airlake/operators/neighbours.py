@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.functions import geo
-from airlake.sources.scratch import materialize
+from airlake.scratch import materialize
 
 # Each grid's cubes have a quarter of the side of the one before: 25 km down to 6 mm.
 _GRID_STEP = 4

@@ -12,7 +12,7 @@ from airlake.functions.periods import utc_date
 from airlake.functions.pollutants import MEDIUM
 from airlake.operators.cleaning import concentrations, with_known
 from airlake.operators.components import with_component, with_component_summary
-from airlake.sources.scratch import materialize
+from airlake.scratch import materialize
 
 CELLS_PER_DEGREE = 4
 CELL_DAY = ("utc_date", "cell_y", "cell_x")

@@ -18,7 +18,7 @@ from airlake.operators.joins import join_with_nulls, lookup_table
 from airlake.operators.quantiles import MEDIAN, array_median, exact_quantile
 from airlake.operators.sequences import equal_runs, successive_times
 from airlake.schemas import STATION
-from airlake.sources.scratch import materialize
+from airlake.scratch import materialize
 
 SENSOR = (*STATION, "parameter")
 SERIES = (*SENSOR, "unit")

@@ -11,7 +11,7 @@ from airlake.functions import geo
 from airlake.operators.components import with_component, with_component_summary
 from airlake.operators.joins import lookup_table
 from airlake.operators.neighbours import positions, with_cells_near
-from airlake.sources.scratch import materialize
+from airlake.scratch import materialize
 
 # Two boxes are compared point by point only if one of them holds at most this many points.
 FEW_POINTS = 16

@@ -14,10 +14,10 @@ from airlake.operators.cleaning import clean_readings, incoherent_readings
 from airlake.operators.columns import drop_null_columns
 from airlake.operators.countries import country_dimension, with_country
 from airlake.schemas import COUNTRY, DATE_PARTS, STAGED
+from airlake.scratch import materialize
 from airlake.sources import dated
 from airlake.sources.catalog import table_name
 from airlake.sources.csv_files import read_country_list
-from airlake.sources.scratch import materialize
 
 
 def stage_clean(

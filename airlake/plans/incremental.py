@@ -15,8 +15,8 @@ from airlake.operators.joins import broadcast_if_small
 from airlake.operators.slots import city_slots, merge_city_slots, slot_means
 from airlake.plans.parallel import run_all
 from airlake.schemas import DATE_PARTS, STATION
+from airlake.scratch import materialize
 from airlake.sources import dated, filesystem
-from airlake.sources.scratch import materialize
 
 DELIVERY = ["file_key", "arrived_at"]
 MEASUREMENT_KEY = (*STATION, "utc", "parameter")

@@ -10,8 +10,8 @@ from airlake.operators.columns import count_filled, resolve_mixed_types
 from airlake.operators.quality import OK, with_verdict
 from airlake.plans.parallel import run_all
 from airlake.schemas import MEASUREMENT, text_schema
+from airlake.scratch import materialize
 from airlake.sources import catalog, filesystem
-from airlake.sources.scratch import materialize
 
 
 def quarantine_readings(raw: DataFrame, accepted: str, quarantine: str) -> DataFrame:

@@ -11,8 +11,8 @@ from airlake.operators.countries import curated_readings, outdated_rows, with_co
 from airlake.operators.joins import lookup_table
 from airlake.plans.etl import store_countries, stored_countries
 from airlake.schemas import COUNTRY_DETAILS, CURATED, DATE_PARTS
+from airlake.scratch import materialize
 from airlake.sources import dated, partitioned
-from airlake.sources.scratch import materialize
 
 # Curated rows are copies of each other if they agree in these. A corrected value is no copy.
 COPY_KEY = (

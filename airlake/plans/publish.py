@@ -12,9 +12,9 @@ from airlake.functions.parsing import quote_name
 from airlake.operators import metrics
 from airlake.plans.parallel import attempt_all
 from airlake.plans.views import VIEWS
+from airlake.scratch import materialize
 from airlake.sources import filesystem
 from airlake.sources.catalog import table_name
-from airlake.sources.scratch import materialize
 
 VIEW_DATASETS = {view.dataset: view.name for view in VIEWS}
 

@@ -191,3 +191,10 @@ DIURNAL_PROFILE_SQL = f"""
 def approx_pollutant_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The approximate median, 90th and 99th percentile of each pollutant per country and month."""
     return sketches.pollutant_percentiles(read_readings(spark, data_dir))
+
+
+# Each group's exact figures and sorted values, in which an estimate's position can be looked up.
+POLLUTANT_VALUES_SQL = f"""
+    SELECT country, parameter, year, month, count(*), list(standard ORDER BY standard)
+    FROM {sql.MEASURED} GROUP BY ALL
+"""

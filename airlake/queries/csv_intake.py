@@ -9,9 +9,9 @@ from airlake.operators.columns import split_by_type
 from airlake.operators.csv_lines import NUMERIC_COLUMNS
 from airlake.plans import intake
 from airlake.schemas import text_schema
+from airlake.scratch import materialize, scratch_folder
 from airlake.sources.catalog import scratch_database, table_name
 from airlake.sources.csv_files import lines_of_bodies
-from airlake.sources.scratch import materialize, scratch_folder
 from airlake.sources.tables import read_table
 
 

@@ -12,8 +12,8 @@ from airlake.operators.joins import join_with_nulls
 from airlake.plans import etl, maintenance
 from airlake.queries import shared_sql as sql
 from airlake.schemas import CURATED, DATE_PARTS
+from airlake.scratch import scratch_folder
 from airlake.sources import catalog, dated, exports
-from airlake.sources.scratch import scratch_folder
 from airlake.sources.tables import read_countries, read_readings
 
 # The last day that `scan_recent_partitions` reads unless another is given.

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from airlake.plans import etl
 from airlake.queries import shared_sql as sql
 from airlake.schemas import CURATED, MEASUREMENT, STAGED
+from airlake.scratch import scratch_folder
 from airlake.sources.catalog import declare_table, scratch_database
 from airlake.sources.dated import read_dated
-from airlake.sources.scratch import scratch_folder
 from airlake.sources.tables import read_countries, table_path
 
 

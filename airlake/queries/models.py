@@ -1,4 +1,7 @@
-"""The models, each trained on the readings and applied to them."""
+"""The models, each trained on the readings and applied to them.
+
+SQL cannot state what a model answers, so the statement beside each gives the examples it works on.
+"""
 
 from __future__ import annotations
 
@@ -7,11 +10,18 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from airlake.models import faults, forecasts, imputation, profiles
+from airlake.queries import shared_sql as sql
 from airlake.sources.tables import read_readings
 
 # Models learn from the time before this and are applied after it, unless another time is given.
 DEFAULT_TRAIN_UNTIL = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
+_USABLE = f"""(
+    SELECT *, {sql.period_start(sql.period("utc", 3600), 3600)} AS hour_start,
+        {sql.utc_date("utc")} AS utc_date
+    FROM {sql.CLEAN} WHERE isfinite(value) AND country NOTNULL AND city NOTNULL
+)"""
+
 
 def forecast_pm25(
     spark: SparkSession, data_dir: str, train_until: datetime = DEFAULT_TRAIN_UNTIL
@@ -20,6 +30,17 @@ def forecast_pm25(
     return forecasts.forecast_hourly(read_readings(spark, data_dir), train_until)
 
 
+HOURLY_EXAMPLES_SQL = f"""
+    WITH means AS (
+        SELECT country, city, hour_start, avg(value) AS actual
+        FROM {_USABLE} WHERE parameter = 'pm25' GROUP BY ALL
+    )
+    SELECT now.*, past.actual AS baseline
+    FROM means AS now JOIN means AS past USING (country, city)
+    WHERE now.hour_start = past.hour_start + INTERVAL 6 HOURS
+"""
+
+
 def predict_high_pm25(
     spark: SparkSession, data_dir: str, train_until: datetime = DEFAULT_TRAIN_UNTIL
 ) -> DataFrame:
@@ -27,6 +48,17 @@ def predict_high_pm25(
     return forecasts.predict_exceedance(read_readings(spark, data_dir), train_until.date())
 
 
+DAILY_EXAMPLES_SQL = f"""
+    WITH means AS (
+        SELECT country, city, utc_date, avg(value) AS pm25
+        FROM {_USABLE} WHERE parameter = 'pm25' GROUP BY ALL
+    )
+    SELECT country, city, now.utc_date, past.pm25 AS previous_pm25, now.pm25 > 30 AS exceeded
+    FROM means AS now JOIN means AS past USING (country, city)
+    WHERE now.utc_date = past.utc_date + 1
+"""
+
+
 def impute_pm25(
     spark: SparkSession, data_dir: str, train_until: datetime = DEFAULT_TRAIN_UNTIL
 ) -> DataFrame:
@@ -34,11 +66,31 @@ def impute_pm25(
     return imputation.impute_pm25(read_readings(spark, data_dir), train_until)
 
 
+GAS_HOURS_SQL = f"""
+    SELECT country, city, hour_start,
+        avg(standard) FILTER (parameter = 'co') AS co,
+        avg(standard) FILTER (parameter = 'so2') AS so2,
+        avg(standard) FILTER (parameter = 'pm25') AS pm25
+    FROM {_USABLE} WHERE utc NOTNULL AND (parameter = 'pm25' OR unit IN ('ppm', 'µg/m³'))
+    GROUP BY ALL HAVING co NOTNULL AND so2 NOTNULL
+"""
+
+
 def cluster_city_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cities in four groups by the shape of their PM2.5 day."""
     return profiles.cluster_profiles(profiles.city_profiles(read_readings(spark, data_dir)))
 
 
+HOURLY_LEVELS_SQL = f"""
+    SELECT country, city, list(level ORDER BY hour) AS levels
+    FROM (
+        SELECT country, city, hour, avg(ln(value)) AS level
+        FROM {_USABLE} WHERE parameter = 'pm25' AND hour NOTNULL GROUP BY ALL
+    )
+    GROUP BY ALL HAVING count(*) = 24
+"""
+
+
 def score_faulty_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations ranked by how little their readings fit their neighbours and each other."""
     return faults.score_stations(read_readings(spark, data_dir))

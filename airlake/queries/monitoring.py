@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airlake.operators import alarms, metrics, sketches
 from airlake.plans import publish
 from airlake.queries import shared_sql as sql
-from airlake.sources.scratch import scratch_folder
+from airlake.scratch import scratch_folder
 from airlake.sources.tables import read_table
 
 # The dashboards never read the clock. This is the reporting time used unless another is given.
@@ -122,6 +122,13 @@ def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     return sketches.duration_percentiles(_points(spark, data_dir))
 
 
+# Each group's exact figures and sorted values, in which an estimate's position can be looked up.
+DURATION_VALUES_SQL = f"""
+    SELECT entity, {sql.utc_date("ts")}, count(*), max(value), list(value ORDER BY value)
+    FROM metric_points
+    WHERE namespace = 'function' AND metric = 'duration_ms' AND entity NOTNULL GROUP BY ALL
+"""
+
 _FIRING = f"""(
     WITH breaches AS (
         SELECT entity, alarm, periods, {sql.period("ts", 300)} AS period, sum(value) AS period_sum

@@ -8,7 +8,7 @@ from airlake.operators import countries, quality, sensors, units
 from airlake.plans.intake import quarantine_readings
 from airlake.queries import shared_sql as sql
 from airlake.schemas import STATION
-from airlake.sources.scratch import scratch_folder
+from airlake.scratch import scratch_folder
 from airlake.sources.tables import read_countries, read_readings, read_table
 
 

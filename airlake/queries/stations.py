@@ -98,6 +98,17 @@ def approx_active_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     return sketches.active_stations(read_readings(spark, data_dir))
 
 
+EXACT_STATION_COUNTS_SQL = f"""
+    SELECT ['country_day', 'country', 'day', 'all'][grouping(country, utc_date) + 1] AS scope,
+        country, utc_date, count(*) AS reading_count, count(DISTINCT station) AS station_estimate
+    FROM (
+        SELECT country, {sql.utc_date("utc")} AS utc_date, (country, city, location) AS station
+        FROM readings WHERE location NOTNULL AND utc NOTNULL
+    )
+    GROUP BY CUBE (country, utc_date)
+"""
+
+
 def nearest_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each measuring position's three nearest neighbours within 25 km."""
     return neighbours.nearest_positions(read_readings(spark, data_dir))

@@ -10,8 +10,8 @@ from airlake.queries.arrivals import ANNOUNCEMENTS
 from airlake.queries.monitoring import FIRING_PERIODS_SQL, METRIC_FUNCTION_MINUTELY_SQL
 from airlake.queries.views import DAILY_TOP_PM25_SQL
 from airlake.schemas import CURATED, STAGED
+from airlake.scratch import scratch_folder
 from airlake.sources.dated import read_dated
-from airlake.sources.scratch import scratch_folder
 from airlake.sources.tables import read_countries, stream_table
 from airlake.streaming import conditions, ingest, monitoring
 

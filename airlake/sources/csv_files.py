@@ -15,8 +15,8 @@ from airlake.functions.parsing import csv_fields
 from airlake.operators.cleaning import with_declared_types
 from airlake.operators.joins import lookup_table
 from airlake.schemas import DELIVERED_COUNTRY, MEASUREMENT, text_schema
+from airlake.scratch import materialize
 from airlake.sources import filesystem
-from airlake.sources.scratch import materialize
 from airlake.sources.tables import file_stream
 
 # Quotes inside a field are doubled. Spark's default escape, the backslash, would cut JSON short.

@@ -6,6 +6,7 @@ Rows without a date lie in Spark's default partition.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -158,5 +159,9 @@ def _writer(rows: DataFrame) -> DataFrameWriter:
 
 
 def _move_files(spark: SparkSession, source: str, folder: str) -> None:
-    for file in filesystem.find(spark, source, f"{PARTITION_PATTERN}/*.parquet"):
+    def move(file: str) -> None:
         filesystem.move(spark, f"{source}/{file}", f"{folder}/{file}")
+
+    # On an object store each move is a slow copy, so many are kept going at once.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(move, filesystem.find(spark, source, f"{PARTITION_PATTERN}/*.parquet")))

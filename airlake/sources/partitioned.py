@@ -16,6 +16,9 @@ from airlake.sources import filesystem
 
 MAX_ROWS_PER_FILE = 5_000_000
 
+# A file of one row group is read by one task, so it is still one file when written back.
+_COPY_ROW_GROUP_BYTES = 512 * 1024 * 1024
+
 _REWRITES = "_rewrites"
 _READY = "_READY"
 _INSTALLED = "_INSTALLED"
@@ -87,7 +90,8 @@ def rewrite(
     """
     spark = rows.sparkSession
     with filesystem.temporary_folder(spark, f"{folder}/{_REWRITES}") as copy:
-        writer(rows, partition_by, max_rows_per_file).mode("append").parquet(copy)
+        copying = writer(rows, partition_by, max_rows_per_file).mode("append")
+        copying.option("parquet.block.size", _COPY_ROW_GROUP_BYTES).parquet(copy)
         filesystem.touch(spark, f"{copy}/{_READY}")
         copied = read(spark, copy, partition_by, rows.schema)
         replace(copied, folder, partition_by, max_rows_per_file)

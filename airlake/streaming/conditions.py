@@ -17,8 +17,8 @@ from airlake.operators.sensors import SENSOR
 from airlake.operators.slots import DAILY_TOP, LOCAL_HOUR, rank_cities, slot_means
 from airlake.plans.incremental import update_city_slots
 from airlake.schemas import CITY, DATE_PARTS, STATION
+from airlake.scratch import materialize
 from airlake.sources import dated, partitioned
-from airlake.sources.scratch import materialize
 from airlake.streaming import runner
 
 _ALERTS = "country string, city string, hour int, index int, status string"

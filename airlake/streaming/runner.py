@@ -7,9 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from airlake.scratch import scratch_root
 from airlake.session import default_settings
 from airlake.sources import filesystem
-from airlake.sources.scratch import scratch_root
 
 # Takes a micro-batch's rows, and a name for it that is the same when it is replayed after a stop.
 BatchHandler = Callable[[DataFrame, str], None]

@@ -12,36 +12,9 @@ from pyspark.sql import functions as F
 
 from airlake.models import faults, forecasts, imputation, profiles
 from airlake.queries import models
-from airlake.queries import shared_sql as sql
 from airlake.sources.tables import read_readings
 from tests.support import assert_same_rows, at, frame, reading, run_sql, sample_tables
 
-USABLE = f"""(
-    SELECT * FROM {sql.CLEAN} WHERE isfinite(value) AND country NOTNULL AND city NOTNULL
-)"""
-
-
-def pairs_sql(period: str, lead: str) -> str:
-    return f"""
-        WITH means AS (
-            SELECT country, city, date_trunc('{period}', utc) AS start, avg(value) AS mean
-            FROM {USABLE} WHERE parameter = 'pm25' GROUP BY ALL
-        )
-        SELECT now.*, past.mean AS earlier
-        FROM means AS now JOIN means AS past USING (country, city)
-        WHERE now.start = past.start + INTERVAL '{lead}'
-    """
-
-
-GAS_HOURS_SQL = f"""
-    SELECT country, city, date_trunc('hour', utc) AS start,
-        avg(standard) FILTER (parameter = 'co') AS co,
-        avg(standard) FILTER (parameter = 'so2') AS so2,
-        avg(standard) FILTER (parameter = 'pm25') AS pm25
-    FROM {USABLE} WHERE parameter = 'pm25' OR unit IN ('ppm', 'µg/m³')
-    GROUP BY ALL HAVING co NOTNULL AND so2 NOTNULL
-"""
-
 
 @pytest.fixture
 def tables() -> str:
@@ -58,26 +31,22 @@ def with_pm25_tripled_from(raw, time):
 
 
 @pytest.mark.parametrize(
-    "query, examples",
+    "query, examples, held_out",
     [
-        (
-            models.forecast_pm25,
-            f"FROM ({pairs_sql('hour', '6 hours')}) WHERE start >= '2024-01-01 06:00'",
-        ),
-        (
-            models.predict_high_pm25,
-            f"""SELECT country, city, start::DATE, earlier, mean > 30
-                FROM ({pairs_sql("day", "1 day")}) WHERE start >= '2024-01-01'""",
-        ),
-        (models.impute_pm25, f"FROM ({GAS_HOURS_SQL}) WHERE start >= '2024-01-01'"),
+        (models.forecast_pm25, models.HOURLY_EXAMPLES_SQL, "hour_start >= '2024-01-01 06:00'"),
+        (models.predict_high_pm25, models.DAILY_EXAMPLES_SQL, "utc_date >= '2024-01-01'"),
+        (models.impute_pm25, models.GAS_HOURS_SQL, "hour_start >= '2024-01-01'"),
     ],
     ids=["forecast", "exceedance", "imputation"],
 )
-def test_each_example_gets_a_finite_positive_answer(spark, tables, awkward_tables, query, examples):
+def test_each_example_gets_a_finite_positive_answer(
+    spark, tables, awkward_tables, query, examples, held_out
+):
     for folder in (tables, awkward_tables):
         result = query(spark, folder).toArrow()
         answer = result.column_names[-1]
-        assert_same_rows(result.drop_columns(answer), run_sql(folder, examples))
+        expected = run_sql(folder, f"FROM ({examples}) WHERE {held_out}")
+        assert_same_rows(result.drop_columns(answer), expected)
         assert all(0 < value < math.inf for value in result[answer].to_pylist())
 
 
@@ -88,8 +57,8 @@ def test_the_forecast_beats_persistence(spark, tables):
 
 def test_the_exceedance_chance_beats_the_training_share(spark, tables):
     rows = models.predict_high_pm25(spark, tables).toArrow().to_pandas()
-    training = run_sql(tables, f"FROM ({pairs_sql('day', '1 day')}) WHERE start < '2024-01-01'")
-    share = np.mean(training["mean"].to_numpy() > 30)
+    training = run_sql(tables, f"FROM ({models.DAILY_EXAMPLES_SQL}) WHERE utc_date < '2024-01-01'")
+    share = np.mean(training["exceeded"].to_pylist())
     assert rows.probability.between(0, 1).all()
     errors = [((chance - rows.exceeded) ** 2).mean() for chance in (rows.probability, share)]
     assert errors[0] <= 0.8 * errors[1]
@@ -97,8 +66,8 @@ def test_the_exceedance_chance_beats_the_training_share(spark, tables):
 
 def test_the_imputation_beats_each_city_s_usual_level(spark, tables):
     rows = models.impute_pm25(spark, tables).toArrow().to_pandas().dropna()
-    training = run_sql(tables, f"FROM ({GAS_HOURS_SQL}) WHERE start < '2024-01-01'").to_pandas()
-    training = training.dropna().assign(level=lambda hours: np.log(hours.pm25))
+    training = run_sql(tables, f"FROM ({models.GAS_HOURS_SQL}) WHERE hour_start < '2024-01-01'")
+    training = training.to_pandas().dropna().assign(level=lambda hours: np.log(hours.pm25))
     usual = rows.join(training.groupby(["country", "city"])["level"].mean(), on=["country", "city"])
     baseline = np.exp(usual.level.fillna(training.level.mean()))
     assert log_error(rows.estimate, rows.pm25) <= 0.9 * log_error(baseline, rows.pm25)
@@ -139,16 +108,9 @@ def test_constant_readings_give_constant_answers(spark):
 
 
 def test_clusters_are_stable_and_tighter_than_quarters_of_the_day(spark, tables):
-    shapes = f"""
-        SELECT country, city, list(level ORDER BY hour) AS levels
-        FROM (
-            SELECT country, city, hour, avg(ln(value)) AS level
-            FROM {USABLE} WHERE parameter = 'pm25' AND hour NOTNULL GROUP BY ALL
-        )
-        GROUP BY ALL HAVING count(*) = 24
-    """
     found = models.cluster_city_profiles(spark, tables).toArrow().to_pandas()
-    rows = run_sql(tables, shapes).to_pandas().merge(found, how="outer", validate="1:1")
+    cities = run_sql(tables, models.HOURLY_LEVELS_SQL).to_pandas()
+    rows = cities.merge(found, how="outer", validate="1:1")
     levels = np.stack(rows.levels)
     shape, cluster = levels - levels.mean(axis=1, keepdims=True), rows.cluster.to_numpy()
 

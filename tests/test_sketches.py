@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from airlake.operators import sketches
 from airlake.queries import cities, monitoring, stations
-from airlake.queries import shared_sql as sql
 from tests.support import assert_matches_sql, assert_same_rows, at, run_sql, sample_tables
 
 
@@ -35,31 +34,19 @@ def assert_percentiles(result, exact, key_width: int) -> None:
 
 
 def test_pollutant_percentiles_are_within_a_hundredth_of_their_position(spark, tables):
-    exact = f"""
-        SELECT country, parameter, year, month, count(*), list(standard ORDER BY standard)
-        FROM {sql.MEASURED} GROUP BY ALL
-    """
+    exact = cities.POLLUTANT_VALUES_SQL
     result = cities.approx_pollutant_percentiles(spark, tables)
     assert_percentiles(result, run_sql(tables, exact), 4)
 
 
 def test_duration_percentiles_are_within_a_hundredth_of_their_position(spark, tables):
-    exact = """
-        SELECT entity, ts::DATE, count(*), max(value), list(value ORDER BY value) FROM metric_points
-        WHERE namespace = 'function' AND metric = 'duration_ms' AND entity NOTNULL GROUP BY ALL
-    """
+    exact = monitoring.DURATION_VALUES_SQL
     result = monitoring.approx_duration_percentiles(spark, tables)
     assert_percentiles(result, run_sql(tables, exact), 2)
 
 
 def test_few_stations_are_counted_exactly(spark, tables):
-    exact = """
-        SELECT ['country_day', 'country', 'day', 'all'][grouping(country, utc_date) + 1] AS scope,
-            country, utc_date, count(*) AS reading_count,
-            count(DISTINCT station) AS station_estimate
-        FROM (SELECT *, utc::DATE AS utc_date, (country, city, location) AS station FROM readings)
-        WHERE location NOTNULL AND utc NOTNULL GROUP BY CUBE (country, utc_date)
-    """
+    exact = stations.EXACT_STATION_COUNTS_SQL
     assert_matches_sql(stations.approx_active_stations(spark, tables), tables, exact)
 
 

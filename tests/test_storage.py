@@ -11,11 +11,12 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
+from airlake import scratch
 from airlake.operators.attribution import with_attribution_list
 from airlake.operators.cleaning import clean_readings
 from airlake.operators.joins import broadcast_if_small, lookup_table
 from airlake.schemas import STAGED
-from airlake.sources import dated, filesystem, partitioned, scratch
+from airlake.sources import dated, filesystem, partitioned
 from tests.awkward import ATTRIBUTIONS
 from tests.support import (
     assert_same_rows,
