@@ -75,7 +75,10 @@ def score_stations(raw: DataFrame) -> DataFrame:
 
 
 def _sensor_hours(raw: DataFrame) -> DataFrame:
-    """Each sensor's ``usual_level`` and its hourly ``anomaly`` from it, both as logarithms."""
+    """Each sensor's ``usual_level`` and its hourly ``anomaly`` from it, both as logarithms.
+
+    A station has at most one row per pollutant and hour by the time its rows are brought together.
+    """
     hours = (
         with_known(concentrations(raw), "location", "utc")
         .groupBy(*SENSOR, period_number(F.col("utc"), HOUR).alias("hour"))

@@ -54,7 +54,10 @@ def period_sums(points: DataFrame, rules: Sequence[AlarmRule] = ALARM_RULES) ->
 
 
 def with_firing(sums: DataFrame, rules: Sequence[AlarmRule] = ALARM_RULES) -> DataFrame:
-    """Add ``firing`` to `period_sums`. A period without points breaks a run."""
+    """Add ``firing`` to `period_sums`. A period without points breaks a run.
+
+    However busy an entity is, it has one row per period here, so the window stays small.
+    """
     in_time = Window.partitionBy(*ALARM).orderBy(_period())
     firing = F.lit(False)
     for length in sorted({rule.periods for rule in rules}):

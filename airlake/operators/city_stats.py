@@ -104,7 +104,10 @@ def diurnal_profile(raw: DataFrame) -> DataFrame:
 
 
 def rolling_means(raw: DataFrame) -> DataFrame:
-    """Each city's hourly PM2.5 and its mean over the trailing 24 hours that have readings."""
+    """Each city's hourly PM2.5 and its mean over the trailing 24 hours that have readings.
+
+    The window runs over hourly means, so a city's share of the readings does not matter to it.
+    """
     trailing_day = Window.partitionBy(*CITY).orderBy("hour").rangeBetween(-23, 0)
     hour = period_number(F.col("utc"), HOUR).alias("hour")
     hours = city_pm25(raw).groupBy(*CITY, hour).agg(F.avg("value").alias("pm25"))

@@ -6,8 +6,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.functions import geo
+from airlake.operators.joins import lookup_table
 from airlake.scratch import materialize
 
+_PLACE = ("latitude", "longitude", "point")
+
 # Each grid's cubes have a quarter of the side of the one before: 25 km down to 6 mm.
 _GRID_STEP = 4
 _FINEST_GRID = 11
@@ -42,24 +45,13 @@ def nearest_positions(raw: DataFrame, count: int = 3, within_km: float = 25) ->
     lie, and searches the grid whose cubes match that reach.
     """
     limit = geo.chord_of(within_km * 1000) + _TIE_METRES
-    side = limit / F.pow(F.lit(_GRID_STEP), "grid")
-    fitting_grid = F.floor(F.log(float(_GRID_STEP), limit / F.col("reach")))
-    places = _with_reach(materialize(positions(raw)), count, limit)
-    places = materialize(places.withColumn("grid", F.least(fitting_grid, F.lit(_FINEST_GRID))))
-    grids = [row.grid for row in places.select("grid").distinct().collect()]
-
-    place = F.struct("latitude", "longitude", "point")
-    searches = with_cells_near(places, F.col("point"), F.col("point"), F.col("reach"), side)
-    searches = searches.withColumn("cell", F.xxhash64("cell"))
-    residents = places.withColumn("grid", F.explode(F.lit(grids).cast("array<long>"))).select(
-        "grid", F.xxhash64(geo.cell_of(F.col("point"), side)).alias("cell"), place.alias("other")
-    )
+    places = materialize(_with_reach(materialize(positions(raw)), count, limit))
+    place = F.struct(*_PLACE)
     closest_first = Window.partitionBy("latitude", "longitude").orderBy(
         F.round("distance_km", 6), "other.latitude", "other.longitude"
     )
     return (
-        searches.join(residents, ["cell", "grid"])
-        .where(geo.chord(F.col("point"), F.col("other.point")) <= F.col("reach"))
+        _with_others_in_reach(places, limit)
         .where(place != F.col("other"))
         .withColumn("distance_km", geo.great_circle_km(place, F.col("other")))
         .where(F.col("distance_km") <= within_km)
@@ -75,6 +67,29 @@ def nearest_positions(raw: DataFrame, count: int = 3, within_km: float = 25) ->
     )
 
 
+def _with_others_in_reach(places: DataFrame, limit: float) -> DataFrame:
+    """Pair each place with every ``other`` within its reach, itself included."""
+    point, reach = F.col("point"), F.col("reach")
+    side = limit / F.pow(F.lit(_GRID_STEP), "grid")
+    fitting = F.floor(F.log(float(_GRID_STEP), limit / (2 * reach)))
+    seekers = places.withColumn("grid", F.greatest(F.least(fitting, F.lit(_FINEST_GRID)), F.lit(0)))
+
+    # A place is entered only in those grids that are searched in its cube of the coarsest one.
+    searched = with_cells_near(seekers, point, point, reach, limit).select("cell", "grid")
+    residents = (
+        places.withColumn("cell", geo.cell_of(point, limit))
+        .join(lookup_table(searched.distinct()), "cell")
+        .select("grid", F.xxhash64(geo.cell_of(point, side)), F.struct(*_PLACE))
+        .toDF("grid", "cell", "other")
+    )
+    return (
+        with_cells_near(seekers, point, point, reach, side)
+        .withColumn("cell", F.xxhash64("cell"))
+        .join(residents, ["cell", "grid"])
+        .where(geo.chord(point, F.col("other.point")) <= reach)
+    )
+
+
 def _with_reach(places: DataFrame, count: int, limit: float) -> DataFrame:
     """Add an upper bound on the chord to the last wanted neighbour, at most ``limit``.
 
