@@ -36,6 +36,7 @@ def length(component: Callable[[str], Column]) -> Column:
 
 
 def to_point(latitude: Column, longitude: Column) -> Column:
+    """The point in space of a position given in degrees."""
     north, east = F.radians(latitude), F.radians(longitude)
     unit = {"x": F.cos(north) * F.cos(east), "y": F.cos(north) * F.sin(east), "z": F.sin(north)}
     return per_axis(lambda axis: unit[axis] * EARTH_RADIUS_M)

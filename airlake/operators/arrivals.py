@@ -29,10 +29,12 @@ _PAYLOAD = """
 
 
 def is_creation() -> Column:
+    """Whether a record reports a new or overwritten object."""
     return F.col("event_name").startswith("ObjectCreated:")
 
 
 def is_removal() -> Column:
+    """Whether a record reports a removed object."""
     return F.col("event_name").startswith("ObjectRemoved:")
 
 

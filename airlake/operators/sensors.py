@@ -23,8 +23,9 @@ from airlake.scratch import materialize
 SENSOR = (*STATION, "parameter")
 SERIES = (*SENSOR, "unit")
 
-# The most readings that one series may have and still be handled as one array.
-MAX_SERIES_ROWS = 200_000
+# The most readings that one series may have and still be handled as one array. A task holds up to
+# 128 such arrays at a time.
+MAX_SERIES_ROWS = 50_000
 
 
 def station_registry(raw: DataFrame) -> DataFrame:
@@ -111,6 +112,7 @@ def _points(readings: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def _describe_in_arrays(readings: DataFrame) -> DataFrame:
     newest_first = F.sort_array(F.collect_list(F.struct("utc", "value")), asc=False)
+    # Spark sorts the groups, which is far faster with a hash in front of the texts.
     series = readings.groupBy(F.xxhash64(*SERIES), *SERIES).agg(newest_first.alias("readings"))
     greatest_per_time = F.filter(
         "readings", lambda own, index: ~own["utc"].eqNullSafe(F.get("readings", index - 1)["utc"])

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlake.operators.cleaning import with_declared_types
 from airlake.operators.columns import split_by_type
-from airlake.operators.csv_lines import NUMERIC_COLUMNS
+from airlake.operators.csv_lines import NUMERIC_COLUMNS, text_rows
 from airlake.plans import intake
 from airlake.schemas import text_schema
 from airlake.scratch import materialize, scratch_folder
@@ -56,6 +57,19 @@ LINES = rf"""(
 _DATA_LINES = f"(SELECT * FROM {LINES} WHERE line <> header AND len(fields) = len(names))"
 
 
+def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files' data lines with the declared types; a value that does not fit is null."""
+    return with_declared_types(text_rows(_lines(spark, data_dir)))
+
+
+TYPED_LINES_SQL = f"""
+    SELECT file_key, fields[1] AS location, fields[2] AS city, fields[3] AS country, utc,
+        fields[5] AS local, fields[6] AS parameter, value, fields[8] AS unit, latitude, longitude,
+        fields[11] AS attribution
+    FROM {LINES} WHERE line <> header
+"""
+
+
 def validate_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the lines that do not fit the declared schema, and list them."""
     return intake.quarantine_lines(_lines(spark, data_dir), scratch_folder(spark, "quarantine"))

@@ -8,13 +8,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.functions import local_time
+from airlake.functions.object_keys import key_prefix, route_label
+from airlake.functions.parsing import parse_attribution
 from airlake.functions.pollutants import highest_level, standard_value
 from airlake.operators import air_index, arrivals, metrics, slots
 from airlake.operators.city_stats import MONTH
 from airlake.operators.cleaning import clean_readings
 from airlake.operators.countries import with_country
+from airlake.operators.joins import lookup_table
 from airlake.queries import shared_sql as sql
-from airlake.queries.arrivals import ANNOUNCEMENTS
+from airlake.queries.arrivals import ANNOUNCEMENTS, RECORDS
 from airlake.queries.monitoring import DEFAULT_AS_OF, IS_RECENT
 from airlake.queries.streams import STREAM_CITY_INDEX_SQL
 from airlake.schemas import DATE_PARTS
@@ -25,6 +28,10 @@ def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_readings(read_readings(spark, data_dir))
 
 
+def _records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return arrivals.event_records(read_table(spark, data_dir, "arrival_events"))
+
+
 def parsed_local_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each distinct local time text is read: date, hour, offset and instant, or all null."""
     text = F.col("local")
@@ -46,6 +53,27 @@ PARSED_LOCAL_TIMES_SQL = f"""
 """
 
 
+def parsed_attributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each distinct attribution text is read: a row per entry, or one of nulls for none."""
+    text = F.col("attribution")
+    texts = read_readings(spark, data_dir).groupBy(text).agg(F.count("*").alias("row_count"))
+    entries = texts.select("*", F.posexplode_outer(parse_attribution(text)))
+    return entries.select(text, "row_count", "pos", "col.*")
+
+
+PARSED_ATTRIBUTIONS_SQL = f"""
+    SELECT attribution, row_count, pos::INT AS pos,
+        sources[pos + 1] ->> 'name' AS name, sources[pos + 1] ->> 'url' AS url
+    FROM (
+        SELECT *, unnest(if(len(sources) > 0, range(len(sources)), [NULL])) AS pos
+        FROM (
+            SELECT attribution, count(*) AS row_count, {sql.SOURCES} AS sources
+            FROM readings GROUP BY attribution
+        )
+    )
+"""
+
+
 def readings_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the curated table would get, but for their attribution, without storing any."""
     curated = with_country(_clean(spark, data_dir), read_countries(spark, data_dir))
@@ -141,10 +169,41 @@ DAILY_RANKS_SQL = f"""
 """
 
 
+def hotspot_slots(spark: SparkSession, data_dir: str, top: int = slots.HOURLY_TOP) -> DataFrame:
+    """All slots of the city-days that reached an hourly top ten: what the hotspot view sums up."""
+    leaders = slots.rank_cities(hourly_means(spark, data_dir), slots.LOCAL_HOUR, top)
+    city_day = ["city", *DATE_PARTS]
+    hotspots = lookup_table(leaders.select(city_day).distinct())
+    return slots.instant_slots(_clean(spark, data_dir)).join(hotspots, city_day, "left_semi")
+
+
+HOTSPOT_SLOTS_SQL = f"""
+    SELECT * REPLACE (timezone('UTC', instant) AS instant) FROM {sql.INSTANT_SLOTS}
+    SEMI JOIN (FROM {sql.HOURLY_RANKS} WHERE pm25_rank <= 10) USING (city, year, month, day)
+"""
+
+
+def routed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each notified key is read: its trimmed two-segment prefix and its routing label."""
+    key = F.col("object_key")
+    return _records(spark, data_dir).select(
+        "message_id",
+        key,
+        key_prefix(key, 2).alias("prefix"),
+        route_label(F.col("bucket"), key).alias("route"),
+    )
+
+
+ROUTED_RECORDS_SQL = f"""
+    SELECT message_id, object_key, segments[1] || '/' || segments[2] AS prefix,
+        bucket || '-' || segments[1] || '-raw-data-created' AS route
+    FROM {RECORDS}
+"""
+
+
 def announced_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every record that announces a measurement file, also those that are not a message's first."""
-    records = arrivals.event_records(read_table(spark, data_dir, "arrival_events"))
-    return arrivals.announcements(records)
+    return arrivals.announcements(_records(spark, data_dir))
 
 
 ANNOUNCED_FILES_SQL = f"SELECT * EXCLUDE (segments) FROM {ANNOUNCEMENTS}"

@@ -22,11 +22,13 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     store, location = _locate(spark, path)
     return store.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at the path."""
     store, location = _locate(spark, path)
     return store.isFile(location)
 
@@ -41,6 +43,7 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents unless they exist."""
     store, location = _locate(spark, path)
     store.mkdirs(location)
 

@@ -25,6 +25,7 @@ _INSTALLED = "_INSTALLED"
 
 
 def has_partitions(spark: SparkSession, folder: str) -> bool:
+    """Whether any partition has been written to the folder."""
     return bool(filesystem.find(spark, folder, "*=*"))
 
 
@@ -61,6 +62,7 @@ def read(
 def writer(
     rows: DataFrame, partition_by: Sequence[str], max_rows_per_file: int = MAX_ROWS_PER_FILE
 ) -> DataFrameWriter:
+    """A writer that gives each task one file per partition, or more beyond the row limit."""
     options = {"compression": "snappy", "maxRecordsPerFile": max_rows_per_file}
     return rows.write.partitionBy(*partition_by).options(**options)
 

@@ -20,10 +20,12 @@ _COUNTRY_COLUMNS = {
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a named table lies."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A named table as it is stored."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -57,4 +59,5 @@ def stream_parquet(spark: SparkSession, path: str, **options: str) -> DataFrame:
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, **options: str) -> DataFrame:
+    """A named table as a stream of its files."""
     return stream_parquet(spark, table_path(data_dir, name), **options)

@@ -53,7 +53,8 @@ def curate_readings(
 ) -> StreamingQuery:
     """Append arriving readings to the curated and the incoherent folder, each on its own date.
 
-    Both stay plain dated folders, which the batch jobs can register, compact and restate.
+    Both stay plain dated folders, which the batch jobs can register, compact and restate while
+    the stream is stopped. A new edition of ``countries`` takes effect with the next start.
     """
 
     def store(batch: DataFrame, name: str) -> None:
