@@ -20,6 +20,9 @@ from airlake.sources import filesystem, partitioned
 
 PARTITION_PATTERN = "/".join(f"{part}=*" for part in DATE_PARTS)
 
+# Enough that few dates share a partition by chance. Spark merges those that turn out small.
+_MIN_SHUFFLE_PARTITIONS = 128
+
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _LOADS = "_loads"
 _READY = "_READY"
@@ -151,7 +154,8 @@ def _partition_path(key: int) -> str:
 
 def _grouped(rows: DataFrame) -> DataFrame:
     """Bring each date's rows together so it gets few files. Spark splits dates that are large."""
-    return rows.hint("rebalance", *DATE_PARTS)
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.hint("rebalance", max(configured, _MIN_SHUFFLE_PARTITIONS), *DATE_PARTS)
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
