@@ -96,9 +96,10 @@ def rebuild_day(raw: DataFrame, countries: DataFrame, folder: str, day: date) ->
     table. The test on the start of the local time text reaches the scan and skips the rest.
     """
     candidates = raw.where(F.col("local").startswith(day.isoformat()))
-    rows = dated.on_dates(curated_readings(candidates, countries), [dated.key_of(day)])
+    that_day = [dated.key_of(day)]
+    rows = dated.on_dates(curated_readings(candidates, countries), that_day)
     if rows.isEmpty():
-        dated.clear_date(raw.sparkSession, folder, CURATED, day)
+        dated.clear_dates(raw.sparkSession, folder, CURATED, that_day)
     else:
         dated.replace_dates(rows, folder)
 

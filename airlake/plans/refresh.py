@@ -80,7 +80,7 @@ def refresh_lake(
     def curate() -> None:
         clean = dated.read_dated(spark, lake.clean, STAGED)
         countries = etl.stored_countries(spark, lake.countries)
-        dated.overwrite(with_country(clean, countries), lake.curated)
+        dated.replace_all_dates(with_country(clean, countries), lake.curated)
 
     def publish() -> None:
         catalog.create_database(spark, database, f"{output}/database")

@@ -25,6 +25,7 @@ CSV_OPTIONS = {
     "escape": '"',
     "encoding": "UTF-8",
     "mode": "PERMISSIVE",
+    "timeZone": "UTC",
     "recursiveFileLookup": "true",
 }
 

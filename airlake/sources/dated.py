@@ -109,10 +109,19 @@ def append_once(rows: DataFrame, folder: str, load_id: str) -> None:
 
 
 def overwrite(rows: DataFrame, folder: str) -> None:
-    """Replace the whole folder. ``rows`` must not be read from it."""
+    """Replace the whole folder, which is empty meanwhile. ``rows`` must not be read from it."""
     _writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
 
 
+def replace_all_dates(rows: DataFrame, folder: str) -> None:
+    """`overwrite` for a folder that has readers: the old rows stay until the new are written."""
+    spark = rows.sparkSession
+    stored = date_keys(read_for_rewrite(spark, folder, rows.schema))
+    replace_dates(rows, folder)
+    if stored:
+        clear_dates(spark, folder, rows.schema, set(stored) - set(date_keys(rows)))
+
+
 def replace_dates(rows: DataFrame, folder: str) -> None:
     """Replace the dates that ``rows`` fall on, where a rerun could compute those rows again."""
     partitioned.finish_rewrites(rows.sparkSession, folder, DATE_PARTS)
@@ -124,12 +133,12 @@ def rewrite_dates(rows: DataFrame, folder: str) -> None:
     partitioned.rewrite(_grouped(rows), folder, DATE_PARTS)
 
 
-def clear_date(spark: SparkSession, folder: str, schema: StructType, day: date) -> None:
-    """Replace one date, if it is stored, by no rows."""
+def clear_dates(spark: SparkSession, folder: str, schema: StructType, dates: Iterable[int]) -> None:
+    """Replace those of the given dates that are stored by no rows."""
     nothing = read_for_rewrite(spark, folder, schema, dates=[]).drop(*DATE_PARTS)
-    partition = f"{folder}/{_partition_path(key_of(day))}"
-    if filesystem.exists(spark, partition):
-        nothing.write.mode("overwrite").parquet(partition)
+    for partition in map(_partition_path, dates):
+        if filesystem.exists(spark, f"{folder}/{partition}"):
+            nothing.write.mode("overwrite").parquet(f"{folder}/{partition}")
 
 
 def merge_dates(

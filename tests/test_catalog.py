@@ -54,6 +54,14 @@ def test_new_partitions_are_added_and_vanished_ones_logged(spark, database, fold
     assert catalog.refresh_partitions(spark, database, "curated").added == []
 
 
+def test_the_undated_partition_is_registered_like_any_other(spark, countries, database, folder):
+    dated.append_once(curated_readings(frame(spark, [reading(local=None)]), countries), folder, "1")
+    assert len(catalog.register_dated_table(spark, database, "curated", folder).added) == 1
+    again = catalog.refresh_partitions(spark, database, "curated")
+    assert again == catalog.PartitionChanges(added=[], vanished=[])
+    assert spark.table(f"{database}.curated").select("year").collect() == [(None,)]
+
+
 def test_a_partitioned_table_picks_up_new_columns(spark, database, folder, load):
     load(0)
     load(24, sensor_model=F.lit("B2"))

@@ -75,6 +75,16 @@ def test_a_rewrite_that_stops_after_dropping_a_partition_loses_nothing(spark, ro
     assert_same_rows(dated.read_for_rewrite(spark, folder).select("day", "value"), expected)
 
 
+def test_old_rows_stay_until_all_dates_have_been_replaced(spark, rows, folder):
+    dated.replace_all_dates(rows, folder)
+    failing = rows.withColumn("unit", F.raise_error("broken").cast("string"))
+    with pytest.raises(Exception, match="broken"):
+        dated.replace_all_dates(failing, folder)
+    assert stored_values(spark, folder).count() == 4
+    dated.replace_all_dates(rows.where("day = 1").withColumn("value", F.lit(2.0)), folder)
+    assert_same_rows(stored_values(spark, folder), [(1, 2.0)])
+
+
 def test_recent_dates_are_read_without_opening_other_files(spark, rows, folder):
     dated.append(rows, folder)
     for file in data_files(folder):
