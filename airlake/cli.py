@@ -167,14 +167,19 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
     choices = {(_query, "name"): all_queries(), (_stream, "job"): STREAMS}
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job)
-        summary = description.partition("\n")[0]
-        command = commands.add_parser(name, help=summary, description=description)
+        command = commands.add_parser(
+            name,
+            help=_summary(job),
+            description=inspect.getdoc(job),
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         types = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[1:]:
             option = _option(parameter, types[parameter.name])
             if (job, parameter.name) in choices:
-                option["choices"] = sorted(choices[job, parameter.name])
+                named = choices[job, parameter.name]
+                option.update(choices=sorted(named), metavar=parameter.name.upper())
+                command.epilog = "\n".join(f"{key}: {_summary(named[key])}" for key in named)
             command.add_argument("--" + parameter.name.replace("_", "-"), **option)
     return parser
 
@@ -194,6 +199,10 @@ def main(arguments: Sequence[str] | None = None) -> int:
     return 0
 
 
+def _summary(function: Callable[..., object]) -> str:
+    return inspect.getdoc(function).partition("\n")[0]
+
+
 def _option(parameter: inspect.Parameter, annotation: object) -> dict[str, object]:
     if annotation is bool:
         return {"action": argparse.BooleanOptionalAction, "default": parameter.default}

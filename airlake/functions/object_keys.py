@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Where deliveries land, how their names end, and how a routing label ends.
 READINGS_PREFIX = "ingest/readings"
 COUNTRIES_PREFIX = "ingest/countries"
 CSV_SUFFIX = "csv"
+ROUTE_SUFFIX = "-raw-data-created"
 
 # Unicode white space. The last such character is the ideographic space, U+3000.
 _WHITE_SPACE = "".join(filter(str.isspace, map(chr, range(0x3001))))
@@ -32,4 +34,4 @@ def is_under(key: Column, prefix: str, suffix: str) -> Column:
 
 def route_label(bucket: Column, key: Column) -> Column:
     """The label that routes a new object to its handler."""
-    return F.concat(bucket, F.lit("-"), key_prefix(key, 1), F.lit("-raw-data-created"))
+    return F.concat(bucket, F.lit("-"), key_prefix(key, 1), F.lit(ROUTE_SUFFIX))

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The pollutants that the curated table keeps, spelt exactly as they are delivered.
 POLLUTANTS = ("pm25", "co", "so2")
 
 # The only spelling that is converted: micro sign U+00B5 and superscript three U+00B3.

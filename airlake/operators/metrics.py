@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from airlake.functions.periods import MINUTE, WEEK, utc_literal
 
+# The two namespaces, and how far back the dashboards look.
 JOB = "job"
 FUNCTION = "function"
 LOOKBACK = timedelta(days=7)
@@ -36,6 +37,7 @@ def _sums(*metrics: str) -> tuple[Statistic, ...]:
     return tuple(Statistic(metric, metric) for metric in metrics)
 
 
+# The figures on the job dashboard and on the function dashboard.
 JOB_STATISTICS = _sums(
     "read_bytes",
     "write_bytes",

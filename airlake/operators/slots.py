@@ -22,6 +22,7 @@ LOCAL_HOUR = (*DATE_PARTS, "hour")
 INSTANT = "CASE WHEN year IS NOT NULL THEN try_cast(local_time AS TIMESTAMP) END"
 WRITTEN_HOUR = "CASE WHEN year IS NOT NULL THEN try_cast(substr(local_time, 12, 2) AS INT) END"
 
+# The last rank that makes the daily and the hourly list.
 DAILY_TOP = 5
 HOURLY_TOP = 10
 
