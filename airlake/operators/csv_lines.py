@@ -22,6 +22,7 @@ MAX_LAYOUTS = 1_000
 
 # The column names in each distinct header line.
 Layouts = Mapping[str, Sequence[str]]
+LAYOUT_NO = "layout_no"
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def faulty_lines(lines: DataFrame) -> DataFrame:
     bad_numbers = [_unreadable(name, parse_number) for name in NUMERIC_COLUMNS]
     reason = (
         F.when(F.col("line") == F.col("header"), "repeated_header")
-        .when(F.size("fields") != F.col("header_width"), "field_count")
+        .when(~_is_complete(), "field_count")
         .when(_unreadable("utc", parse_utc), "bad_utc")
         .when(F.greatest(*bad_numbers), "bad_number")
     )
@@ -67,28 +68,25 @@ def column_names(layouts: Layouts, reserved: Iterable[str] = ()) -> dict[str, st
     names = dict.fromkeys(name for layout in layouts.values() for name in layout)
     for name in (name for name in names if name not in columns):
         column = name or "_"
-        while column.lower() in map(str.lower, columns.values()):
+        while column.lower() in map(str.lower, [LAYOUT_NO, *columns.values()]):
             column += "_"
         columns[name] = column
     return {name: columns[name] for name in names}
 
 
 def named_rows(lines: DataFrame, layouts: Layouts, columns: Mapping[str, str]) -> DataFrame:
-    """The lines of some layouts as one text table, their fields matched to ``columns`` by name.
+    """The lines of all ``layouts`` as one text table, their fields matched to ``columns`` by name.
 
     Only lines with as many fields as their header count. A column that a layout lacks is null, and
-    of a name that it repeats the first counts.
+    of a name that it repeats the first counts. `LAYOUT_NO` numbers each row's layout from 0.
     """
-    headers = list(layouts)
-    complete = _with_fields(_without_headers(lines.where(F.col("header").isin(headers)))).where(
-        F.size("fields") == F.col("header_width")
-    )
-    layout_no = F.array_position(F.lit(headers).cast("array<string>"), F.col("header")) - 1
+    complete = _with_fields(_without_headers(lines)).where(_is_complete())
+    layout_no = F.array_position(F.lit(list(layouts)).cast("array<string>"), F.col("header")) - 1
     selected = []
     for name, column in columns.items():
         positions = [names.index(name) if name in names else -1 for names in layouts.values()]
-        selected.append(F.get("fields", F.get(F.lit(positions), "layout")).alias(column))
-    return complete.withColumn("layout", layout_no.cast("int")).select(selected)
+        selected.append(F.get("fields", F.get(F.lit(positions), LAYOUT_NO)).alias(column))
+    return complete.withColumn(LAYOUT_NO, layout_no.cast("int")).select(*selected, LAYOUT_NO)
 
 
 def _without_headers(lines: DataFrame) -> DataFrame:
@@ -99,6 +97,10 @@ def _with_fields(lines: DataFrame) -> DataFrame:
     return with_computed(lines, "fields", csv_fields(F.col("line")))
 
 
+def _is_complete() -> Column:
+    return F.size("fields") == F.col("header_width")
+
+
 def _field(name: str) -> Column:
     return F.get("fields", MEASUREMENT.names.index(name))
 

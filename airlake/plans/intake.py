@@ -10,7 +10,7 @@ from airlake.operators.columns import count_filled, resolve_mixed_types
 from airlake.operators.quality import OK, with_verdict
 from airlake.plans.parallel import run_all
 from airlake.schemas import MEASUREMENT, text_schema
-from airlake.scratch import materialize
+from airlake.scratch import materialize, scratch_root
 from airlake.sources import catalog, filesystem
 
 
@@ -48,7 +48,7 @@ def store_without_null_columns(lines: DataFrame, folder: str) -> DataFrame:
     """
     layouts = csv_lines.find_layouts(lines)
     columns = csv_lines.column_names(layouts)
-    rows = materialize(csv_lines.named_rows(lines, layouts, columns))
+    rows = materialize(csv_lines.named_rows(lines, layouts, columns).drop(csv_lines.LAYOUT_NO))
     total, filled = count_filled(rows)
     if any(filled.values()):
         _append(rows.drop(*[column for column in filled if not filled[column]]), folder)
@@ -73,9 +73,17 @@ def store_all_layouts(lines: DataFrame, database: str, table: str, folder: str)
     layouts = csv_lines.find_layouts(lines)
     known = spark.table(catalog.table_name(database, table)).columns
     columns = csv_lines.column_names(layouts, reserved=known)
-    for header, names in layouts.items():
-        own_columns = {name: columns[name] for name in names}
-        _append(csv_lines.named_rows(lines, {header: names}, own_columns), folder)
+    if not columns:
+        return []
+    # One write gives all files the same columns, so the rows are first sorted out by layout.
+    rows = csv_lines.named_rows(lines, layouts, columns)
+    with filesystem.temporary_folder(spark, scratch_root(spark)) as by_layout:
+        rows.write.mode("append").partitionBy(csv_lines.LAYOUT_NO).parquet(by_layout)
+        sorted_out = spark.read.schema(rows.schema).parquet(by_layout)
+        for number, names in enumerate(layouts.values()):
+            foreign = [column for name, column in columns.items() if name not in names]
+            own_rows = sorted_out.where(F.col(csv_lines.LAYOUT_NO) == number)
+            _append(own_rows.drop(csv_lines.LAYOUT_NO, *foreign), folder)
     return catalog.merge_new_columns(spark, database, table)
 
 
