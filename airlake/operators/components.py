@@ -38,13 +38,13 @@ def with_component(nodes: DataFrame, edges: DataFrame, block_edges: int = BLOCK_
         edge_count = edges.count()
         if edge_count == 0:
             break
-        blocks = edges.repartitionByRange(math.ceil(edge_count / block_edges), "a", "b")
-        sightings = materialize(
-            blocks.mapInArrow(_contract_blocks(seed, 2 * block_edges), _SIGHTINGS)
-        )
+        contract = _contract_blocks(seed, 2 * block_edges)
         if edge_count <= block_edges:
+            sightings = materialize(edges.coalesce(1).mapInArrow(contract, _SIGHTINGS))
             merges.append(sightings.select("node", F.col("root").alias("target")))
             break
+        blocks = edges.repartitionByRange(math.ceil(edge_count / block_edges), "a", "b")
+        sightings = materialize(blocks.mapInArrow(contract, _SIGHTINGS))
         merge = materialize(
             sightings.groupBy("node").agg(F.min_by("root", "priority").alias("target"))
         )
