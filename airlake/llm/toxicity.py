@@ -29,6 +29,8 @@ from airlake.llm.words import distinct_by_owner, hash_strings, plain_words
 
 STEM_CHARS = 6
 MAX_MENTION_SETS = 10_000
+# Training overlooks each feature with this chance, so no insult can hide behind the others of a text.
+DROPOUT = 0.5
 
 # Single lower-case words that name groups of people. Those of one row can replace each other.
 IDENTITY_TERMS = (
@@ -82,6 +84,7 @@ def train(
     It learns from a sample of at most ``max_examples`` whole texts, and weighs the
     ``max_features`` features that lean most towards the toxic ones. ``fairness`` is the penalty
     per squared change of evidence in a swapped sentence, and ``sparsity`` that per unit of weight.
+    Swaps are made for the `MAX_MENTION_SETS` commonest combinations of terms in a sentence.
     Null labels are ignored; a model without toxic examples scores every text near 0.
     """
     sample = labelled_sample(docs, labels, max_examples)
@@ -195,16 +198,20 @@ def _fit(
 ) -> tuple[float, np.ndarray]:
     """Minimise the convex loss by multiplicative steps, which keep every weight positive.
 
-    Harmless texts cost their evidence, so they enter only by the ``costs`` of the features.
+    Harmless texts cost their evidence, so they enter only by the ``costs`` of the features. In a
+    noisy OR, `DROPOUT` amounts to a limit on every weight, which is lifted at the end.
     """
     base, weights = 0.01, np.full(toxic.shape[1], 0.01)
-    reach = toxic.transposed_times(np.ones(toxic.shape[0]))
     unsigned = swaps._replace(values=np.abs(swaps.values))
-    for _ in range(600):
-        pull = 1 / np.expm1(np.minimum(base + toxic.times(weights), 50))
+    for _ in range(400):
+        evidence = np.minimum(base + toxic.times(weights), 50)
+        pull = 1 / np.expm1(evidence)
         drift = 2 * fairness * swaps.transposed_times(swaps.times(weights))
         # Added to both sides of the ratio, the brake shortens a step but moves no optimum.
-        brake = reach + 2 * fairness * unsigned.transposed_times(unsigned.times(weights))
-        weights = weights * (toxic.transposed_times(pull) - drift + brake) / (costs + brake)
+        brake = toxic.transposed_times(pull * evidence)
+        brake = brake + 2 * fairness * unsigned.transposed_times(unsigned.times(weights))
+        ratio = (toxic.transposed_times(pull) - drift + brake) / (costs + brake)
+        weights = np.minimum(weights * ratio, -np.log(DROPOUT))
         base = max(base * (pull.sum() + len(pull)) / (base_cost + len(pull)), 1e-6)
-    return base, np.where(weights > 1e-3, weights, 0)
+    chances = -np.expm1(-weights) / (1 - DROPOUT)
+    return base, np.where(chances > 1e-3, -np.log1p(-0.99 * chances), 0)
