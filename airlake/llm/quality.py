@@ -22,6 +22,7 @@ from airlake.llm.words import distinct_by_owner, hash_strings, spaced_words, win
 
 BUCKETS = 2**18
 NGRAM_CHARS = (2, 3, 4)
+MAX_EPOCHS = 200
 
 # Two rows of the table are reserved. All pairs of equal words share one, since it is the
 # repetition that tells and not the word.
@@ -92,8 +93,8 @@ def train(
     """Fit a model to ``labels``, which has ``doc_id`` and a ``label`` of 1 for good texts.
 
     It learns from a sample of at most ``max_examples`` whole texts that have at most ``max_bytes``
-    together. Executors count their features, and the application takes ``steps`` of stochastic
-    gradient descent. Null labels are ignored; a model without examples scores every text 0.5.
+    together. Executors count their features, and the application takes up to ``steps`` of
+    stochastic gradient descent. Null labels are ignored; without examples every score is 0.5.
     """
     sample = labelled_sample(docs, labels, max_examples)
     fitting, room = [], max_bytes
@@ -161,6 +162,7 @@ def _descend(
     output = np.zeros((dimensions, 2), np.float32)
     if not examples:
         return QualityModel(embeddings, output)
+    steps = min(steps, MAX_EPOCHS * len(examples))
     epochs = [random.permutation(len(examples)) for _ in range(steps // len(examples) + 1)]
     for step, number in enumerate(np.concatenate(epochs)[:steps].tolist()):
         rows, counts, label = examples[number]

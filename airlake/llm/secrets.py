@@ -41,7 +41,7 @@ _HARMLESS = re.compile(
       [0-9a-fA-F]{32} | [0-9a-fA-F]{40} | [0-9a-fA-F]{56}       # MD5, SHA-1, SHA-224
     | [0-9a-fA-F]{64} | [0-9a-fA-F]{96} | [0-9a-fA-F]{128}      # SHA-256, SHA-384, SHA-512
     | (md5|sha1|sha256|sha384|sha512)-.+                        # integrity attributes
-    | [0-7][0-9A-HJKMNP-TV-Z]{25}                               # ULIDs
+    | [0-7][0-9A-HJKMNP-TV-Z]{25} | [0-9a-f]{24}                # ULIDs and object ids
     | [0-9+/_-]+                                                # numbers and dates
     | [a-z+/_-]+ | [A-Z+/_-]+ | [a-z]*([A-Z][a-z]{2,})+         # words and names in code
     """,
