@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from airlake.schemas import ATTRIBUTION
 
@@ -17,6 +20,10 @@ _CSV_FIELD = r',("[^"]*+(?:""[^"]*+)*+"|[^,]*+)'
 _USUAL_CSV_FIELDS = [f"field_{position}" for position in range(20)]
 # `from_csv` fails the whole job on a line of over 20,480 fields.
 _SAFE_CSV_BYTES = 20_000
+# `from_csv` takes this character for the end of the line.
+_CSV_LINE_END = "\uffff"
+# No delivered text can know this word.
+_NONCE = uuid4().hex
 
 
 def quote_name(name: str) -> str:
@@ -39,20 +46,27 @@ def parse_instant(text: Column) -> Column:
     return F.when(text.rlike(_DATE_TIME + r"(?:Z|[+-]\d\d:\d\d)\z"), text.try_cast("timestamp"))
 
 
-def parse_json(text: Column, data_type: str) -> Column:
+def parse_json(text: Column, data_type: DataType) -> Column:
     """A value of ``data_type`` from text that is one JSON value of that shape.
 
     ``from_json`` alone ignores trailing text and takes a lone object for an array of one. It does
-    neither for the member of an enclosing object, so the text is parsed as one.
+    neither inside an array, so the text is parsed as the first element of two. A text could close
+    that array and open another, but it knows neither the array's name nor the second element.
     """
-    enclosed = F.concat(F.lit('{"value":'), text, F.lit(',"complete":true}'))
-    parsed = F.from_json(enclosed, f"value {data_type}, complete boolean", _STANDARD_JSON)
-    return _let(parsed, lambda members: F.when(members["complete"], members["value"]))
+    seal = json.dumps(_sealed(data_type))
+    enclosed = F.concat(F.lit(f'{{"{_NONCE}":['), text, F.lit(f",{seal}]}}"))
+    parsed = F.from_json(enclosed, StructType().add(_NONCE, ArrayType(data_type)), _STANDARD_JSON)
+    expected = F.from_json(F.lit(seal), data_type)
+
+    def first_of_two(values: Column) -> Column:
+        return F.when((F.size(values) == 2) & (F.get(values, 1) == expected), F.get(values, 0))
+
+    return _let(parsed[_NONCE], first_of_two)
 
 
 def parse_attribution(text: Column) -> Column:
     """A list of ``(name, url)`` from a JSON array of objects."""
-    parsed = parse_json(text, ATTRIBUTION.simpleString())
+    parsed = parse_json(text, ATTRIBUTION)
     return _let(parsed, lambda entries: F.when(F.forall(entries, F.isnotnull), entries))
 
 
@@ -63,18 +77,46 @@ def csv_fields(line: Column) -> Column:
     no line holds, is added as a last field. Lines too wide to show it are split by a pattern.
     """
     schema = ", ".join(f"{name} string" for name in _USUAL_CSV_FIELDS)
-    marked = F.when(F.octet_length(line) < _SAFE_CSV_BYTES, F.concat(line, F.lit(",\n")))
+    marked = F.when(_is_ordinary(line), F.concat(line, F.lit(",\n")))
     parsed = F.from_csv(marked, schema, {"escape": '"'})
     padded = _let(parsed, lambda row: F.array(*[row[name] for name in _USUAL_CSV_FIELDS]))
-    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
 
     def up_to_end(fields: Column) -> Column:
         count = F.array_position(fields, "\n").cast("int") - 1
-        return F.when(count > 0, F.slice(fields, 1, count)).otherwise(F.transform(quoted, _unquote))
+        return F.when(count > 0, F.slice(fields, 1, count)).otherwise(_split_by_pattern(line))
 
     return _let(padded, up_to_end)
 
 
+def csv_record(line: Column, names: Sequence[str]) -> Column:
+    """The leading `csv_fields` of a line, as a struct. Missing fields are null too."""
+    schema = ", ".join(f"{quote_name(name)} string" for name in names)
+
+    def named(fields: Column) -> Column:
+        return F.struct(*[F.get(fields, place).alias(name) for place, name in enumerate(names)])
+
+    parsed = F.from_csv(line, schema, {"escape": '"'})
+    return F.when(_is_ordinary(line), parsed).otherwise(_let(_split_by_pattern(line), named))
+
+
+def _is_ordinary(line: Column) -> Column:
+    return (F.octet_length(line) < _SAFE_CSV_BYTES) & ~line.contains(_CSV_LINE_END)
+
+
+def _split_by_pattern(line: Column) -> Column:
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_CSV_FIELD), 1)
+    return F.transform(quoted, _unquote)
+
+
+def _sealed(data_type: DataType) -> object:
+    """A value of a type whose first leaf is a string, with the nonce in that leaf."""
+    if isinstance(data_type, ArrayType):
+        return [_sealed(data_type.elementType)]
+    if isinstance(data_type, StructType):
+        return {data_type[0].name: _sealed(data_type[0].dataType)}
+    return _NONCE
+
+
 def _unquote(field: Column) -> Column:
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), inner).otherwise(field)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from airlake.functions.object_keys import (
     CSV_SUFFIX,
@@ -40,7 +41,7 @@ def is_removal() -> Column:
 
 def event_records(messages: DataFrame) -> DataFrame:
     """One typed row per record, its text as sent. Invalid JSON gives none. Works on streams too."""
-    records = parse_json(F.col("payload"), _PAYLOAD)["Records"]
+    records = parse_json(F.col("payload"), DataType.fromDDL(_PAYLOAD))["Records"]
     return messages.select("message_id", F.posexplode(records).alias("pos", "record")).select(
         "message_id",
         "pos",
@@ -84,14 +85,13 @@ def object_inventory(records: DataFrame) -> DataFrame:
 
     The greatest sequencer marks an object's last change. On a tie a removal wins, then the size.
     """
-    change = F.struct("sequencer", is_removal().alias("removed"), "size_bytes")
-    return (
-        with_known(records.where(is_creation() | is_removal()), "bucket", "object_key", "sequencer")
-        .groupBy("bucket", "object_key")
-        .agg(F.max(change).alias("last"))
-        .where(~F.col("last.removed"))
-        .select("bucket", "object_key", "last.sequencer", "last.size_bytes")
-    )
+    return _last_changes(records).where(~F.col("removed")).drop("removed")
+
+
+def withdrawn_files(records: DataFrame) -> DataFrame:
+    """The ``file_key`` of each object that was removed and exists in no bucket any more."""
+    keys = _last_changes(records).groupBy(F.col("object_key").alias("file_key"))
+    return keys.agg(F.every("removed").alias("gone")).where("gone").select("file_key")
 
 
 def reconcile(announced: DataFrame, readings: DataFrame) -> DataFrame:
@@ -110,3 +110,13 @@ def reconcile(announced: DataFrame, readings: DataFrame) -> DataFrame:
         .fillna(0)
         .select("file_key", status.alias("status"), "message_count", "row_count")
     )
+
+
+def _last_changes(records: DataFrame) -> DataFrame:
+    change = F.struct("sequencer", is_removal().alias("removed"), "size_bytes")
+    return (
+        with_known(records.where(is_creation() | is_removal()), "bucket", "object_key", "sequencer")
+        .groupBy("bucket", "object_key")
+        .agg(F.max(change).alias("last"))
+        .select("bucket", "object_key", "last.*")
+    )

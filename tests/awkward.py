@@ -44,6 +44,7 @@ ATTRIBUTIONS = [
     '[{"name":"A"},null]',
     '[{"name":"A"},7]',
     "[{'name':'single quotes'}]",
+    '[{"name":"A"}],"value":[{"name":"B"},{"name":"C"}]',
 ]
 
 _POSITIONS = [

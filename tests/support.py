@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
@@ -144,17 +145,47 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+@contextmanager
+def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that, after the block, holds the plan of each action and write in it that ran jobs."""
+    store = spark._jsparkSession.sharedState().statusStore()
+
+    def last_id() -> int:
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        executions = store.executionsList()
+        return executions.last().executionId() if executions.nonEmpty() else -1
+
+    plans, first = [], last_id() + 1
+    yield plans
+    for found in map(store.execution, range(first, last_id() + 1)):
+        if found.nonEmpty() and found.get().jobs().nonEmpty():
+            plans.append(found.get().physicalPlanDescription())
+
+
+def count_scans(plans: Iterable[str], path: str) -> int:
+    """How many scans of the `executed_plans` read a location that ends in ``path``."""
+    total = 0
+    for plan in plans:
+        tree = plan.partition("\n\n")[0].partition("== Initial Plan ==")[0]
+        for number in set(re.findall(r"Scan \w+ .*\((\d+)\)", tree)):
+            total += f"{path}]" in plan.partition(f"\n({number}) Scan")[2].partition("\n\n")[0]
+    return total
+
+
 class Stopped(Exception):
     """Stands for the application being killed."""
 
 
 @contextmanager
-def stopping_at(owner: object, function: str, call: int = 1) -> Iterator[None]:
-    """Make the numbered call of a module's function stop the application, and expect that."""
+def stopping_at(owner: object, function: str, call: int = 1, ending: str = "") -> Iterator[None]:
+    """Make the numbered call of a module's function stop the application, and expect that.
+
+    Only calls whose last argument has the given ``ending`` are counted.
+    """
     original, calls = getattr(owner, function), itertools.count(1)
 
     def stop_or_proceed(*args, **kwargs):
-        if next(calls) == call:
+        if str(args[-1]).endswith(ending) and next(calls) == call:
             raise Stopped("stopped for the test")
         return original(*args, **kwargs)
 
@@ -173,7 +204,10 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 def _sort_key(row: tuple) -> tuple:

@@ -61,6 +61,11 @@ def test_attribution_must_be_one_array_of_objects(apply):
     check(apply, parsing.parse_attribution, {**lists, **dict.fromkeys(others)})
 
 
+def test_text_cannot_add_to_the_json_that_encloses_it(apply):
+    endings = [',"x":1', ',"value":[{"name":"B"}]', ',"complete":true}', ",[]", '],"x":[1', ",[]]}"]
+    check(apply, parsing.parse_attribution, {f'[{{"name":"A"}}]{end}': None for end in endings})
+
+
 @pytest.mark.parametrize("padding", [0, 13, 14, 15, 30_000])
 def test_csv_lines_of_any_width_are_split_alike(apply, padding):
     line = 'a,"b, ""c""",, d\\ ,""' + ",x" * padding + ","

@@ -30,6 +30,16 @@ def test_only_a_message_s_first_record_triggers_a_load(spark):
     assert_same_rows(triggers, [(1, "lake", "drop/a.tsv")])
 
 
+def test_a_payload_with_anything_after_it_gives_no_record(spark):
+    payload = json.dumps({"Records": [change("Created:Put", "ingest/readings/a.csv")]})
+    rows = [
+        {"message_id": number, "sent_at": at(0), "payload": payload + ending}
+        for number, ending in enumerate([" \n", ',"x":1', ',"complete":true}', ",{}", "]}"])
+    ]
+    found = arrivals.event_records(frame(spark, rows, ARRIVAL_EVENTS))
+    assert_same_rows(found.select("message_id"), [(0,)])
+
+
 def test_the_inventory_follows_sequencers_and_a_removal_wins_a_tie(spark):
     changes = [
         change("Created:Put", "back", "3", 30),
