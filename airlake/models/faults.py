@@ -1,8 +1,11 @@
 """A ranking of stations whose readings do not fit those around them.
 
-Weather makes the sensors of a city rise and fall together, and the pollutants at one station too.
+Weather makes neighbouring sensors rise and fall together, and the pollutants at one station too.
 A model learns how closely a sensor usually follows those two. A sensor that is stuck, noisy or on
 the wrong clock follows neither, and one with a wrong unit or calibration sits at the wrong level.
+
+A station is compared within its *circles*: the stations at the nearest positions, its city, its
+country and the world. The narrowest circle that has something to compare with counts.
 """
 
 from __future__ import annotations
@@ -10,106 +13,192 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airlake.functions.geo import is_position
 from airlake.functions.periods import HOUR, period_number
+from airlake.functions.pollutants import (
+    MICROGRAMS,
+    PPM,
+    PPM_FACTORS,
+    is_concentration,
+    standard_value,
+)
 from airlake.models.linear import LinearModel, clamp, fit_least_squares
-from airlake.operators.cleaning import concentrations, with_known
-from airlake.operators.joins import lookup_table
-from airlake.operators.sensors import SENSOR
-from airlake.schemas import CITY, STATION
+from airlake.operators.cleaning import with_known
+from airlake.operators.joins import join_with_nulls, lookup_table
+from airlake.operators.neighbours import nearest_positions
+from airlake.schemas import STATION
 from airlake.scratch import materialize
 
+# The scopes of circles, narrowest first. Only the first two share their weather.
+_NEARBY, _CITY, _COUNTRY, _WORLD = range(4)
+
+# What feeds send for a city that they do not know.
+_UNKNOWN_CITY = "N/A"
+
 # Anomalies are logarithms. Limiting them keeps a single spike from deciding anything.
 _MAX_ANOMALY = 2.0
 
-# A sensor with this many compared hours gets half of its score: little evidence, little blame.
+# A sensor with this many hours gets half of its score: little evidence, little blame.
 _EVIDENCE_HOURS = 12
 
-# A sensor this far from its city's level, about twentyfold, scores like one that follows nothing.
+# A sensor this far from its circle's level, about twentyfold, scores like one that follows nothing.
 _LEVEL_SCALE = 3.0
 
+_SENSOR = ["station", "parameter", "unit"]
+
 
-def score_stations(raw: DataFrame) -> DataFrame:
-    """One row per station that can be compared with anything, the most suspect first.
+def score_stations(raw: DataFrame, neighbours: int = 8, within_km: float = 50) -> DataFrame:
+    """One row for every station, the most suspect first.
 
-    The row describes the station's worst sensor: its ``parameter``, the ``hour_count`` it was
-    compared in, its ``coherence`` (the correlation with what the model expected) and its
-    ``level_ratio`` to the city's median sensor. ``fault_score`` is near 0 for a sound sensor and
-    near 1 for one that is unrelated to its surroundings.
+    A sensor is a station's readings of any one pollutant in one unit. The row describes the worst:
+    its ``parameter``, ``unit`` and ``hour_count``, its ``coherence`` (the correlation with what the
+    model expected) and its ``level_ratio`` to the median sensor of its circle. ``fault_score`` is
+    near 0 for a sound sensor and near 1 for one that is unrelated to its surroundings, and
+    ``reason`` tells whether ``coherence`` or ``level`` set it. It is null, with the reason
+    ``no_usable_readings`` or ``nothing_to_compare``, where a station cannot be judged.
     """
-    hours = _with_signals(_sensor_hours(raw))
-    features = ["neighbours", "siblings", "lone_signal"]
-    default = LinearModel(dict(zip(features, (0.5, 0.5, 0.5))))
-    model = fit_least_squares(hours, features, F.col("anomaly"), default)
+    named = with_known(raw, "location").withColumn("name", F.struct(*STATION))
+    fix = F.max(F.when(is_position(), F.struct("utc", "latitude", "longitude"))).alias("fix")
+    stations = named.groupBy("name").agg(fix).select("name", "fix.latitude", "fix.longitude")
+    stations = materialize(stations.withColumn("station", F.monotonically_increasing_id()))
+    circles = materialize(_circles(stations, neighbours, within_km))
 
-    anomaly, expected = F.col("anomaly"), model.score()
+    hours = materialize(_with_signals(_sensor_hours(named, stations), circles))
+    features = ["neighbours", "siblings", "lone_signal"]
+    default = LinearModel(dict.fromkeys(features, 0.5))
+    model = fit_least_squares(hours.where("compared"), features, F.col("anomaly"), default)
+    anomaly = F.when(F.col("compared"), F.col("anomaly"))
+    expected = F.when(F.col("compared"), model.score())
     spread = F.stddev_pop(anomaly) * F.stddev_pop(expected)
-    coherence = F.when(spread > 1e-9, F.covar_pop(anomaly, expected) / spread).otherwise(0.0)
-    sensors = hours.groupBy(*SENSOR).agg(
+    coherence = F.when(spread <= 1e-9, 0.0).otherwise(F.covar_pop(anomaly, expected) / spread)
+    sensors = hours.groupBy(_SENSOR).agg(
         F.count("*").alias("hour_count"),
+        F.count_if("compared").alias("compared_hours"),
         coherence.alias("coherence"),
         F.max("usual_level").alias("usual_level"),
     )
-    sensors = materialize(sensors)
-    peers = [*CITY, "parameter"]
-    # Two sensors that disagree do not tell which of them is wrong.
-    city_level = F.when(F.count("*") > 2, F.percentile_approx("usual_level", 0.5))
-    city_levels = sensors.groupBy(peers).agg(city_level.alias("city_level"))
-
-    offset = F.col("usual_level") - F.col("city_level")
-    misfit = F.greatest(1 - F.col("coherence"), F.abs(offset) / _LEVEL_SCALE)
-    evidence = F.col("hour_count") / (F.col("hour_count") + _EVIDENCE_HOURS)
-    worst = F.struct(
-        (misfit * evidence).alias("fault_score"),
+
+    incoherence = (1 - F.col("coherence")) * _evidence("compared_hours")
+    displacement = F.abs("offset") / _LEVEL_SCALE * _evidence("hour_count")
+    score = F.greatest(incoherence, displacement)
+    reason = F.when(score == incoherence, "coherence").when(score == displacement, "level")
+    verdict = F.struct(
+        score.alias("fault_score"),
+        reason.otherwise("nothing_to_compare").alias("reason"),
         "parameter",
+        "unit",
         "hour_count",
         "coherence",
-        F.exp(offset).alias("level_ratio"),
+        F.exp("offset").alias("level_ratio"),
     )
+    judged = _with_offset(materialize(sensors), circles)
+    worst = judged.groupBy("station").agg(F.max(verdict).alias("worst"))
     return (
-        sensors.join(lookup_table(city_levels), peers, "left")
-        .groupBy(*STATION)
-        .agg(F.max(worst).alias("worst"))
-        .select(*STATION, "worst.*")
+        stations.join(worst, "station", "left")
+        .select("name.*", "worst.*")
+        .fillna({"reason": "no_usable_readings"})
         .orderBy(F.desc("fault_score"), *STATION)
     )
 
 
-def _sensor_hours(raw: DataFrame) -> DataFrame:
+def _circles(stations: DataFrame, neighbours: int, within_km: float) -> DataFrame:
+    """Each ``station`` in every ``circle`` it belongs to. It is judged in its ``own`` ones."""
+
+    def circle(scope: int, *key: str) -> Column:
+        return F.struct(F.lit(scope).alias("scope"), F.xxhash64(F.lit(scope), *key).alias("circle"))
+
+    scopes = F.array(
+        F.when(F.col("latitude").isNotNull(), circle(_NEARBY, "latitude", "longitude")),
+        F.when(F.col("name.city") != _UNKNOWN_CITY, circle(_CITY, "name.country", "name.city")),
+        F.when(F.col("name.country").isNotNull(), circle(_COUNTRY, "name.country")),
+        circle(_WORLD),
+    )
+    own = stations.select("station", F.inline(F.array_compact(scopes)), F.lit(True).alias("own"))
+    near = nearest_positions(stations, neighbours, within_km).select(
+        circle(_NEARBY, "latitude", "longitude").alias("around"),
+        F.col("neighbour_latitude").alias("latitude"),
+        F.col("neighbour_longitude").alias("longitude"),
+    )
+    guests = stations.join(near, ["latitude", "longitude"])
+    return own.unionByName(guests.select("station", "around.*", F.lit(False).alias("own")))
+
+
+def _sensor_hours(named: DataFrame, stations: DataFrame) -> DataFrame:
     """Each sensor's ``usual_level`` and its hourly ``anomaly`` from it, both as logarithms.
 
-    A station has at most one row per pollutant and hour by the time its rows are brought together.
+    A sensor has at most one row per hour by the time the rows of its station are brought together.
     """
+    is_converted = F.col("parameter").isin(*PPM_FACTORS) & (F.col("unit") == MICROGRAMS)
+    unit = F.when(is_converted, PPM).otherwise(F.col("unit")).alias("unit")
     hours = (
-        with_known(concentrations(raw), "location", "utc")
-        .groupBy(*SENSOR, period_number(F.col("utc"), HOUR).alias("hour"))
-        .agg(F.avg(F.log("value")).alias("level"))
-        .repartition(*STATION)
-        .withColumn("usual_level", F.avg("level").over(Window.partitionBy(*SENSOR)))
+        with_known(named, "utc", "parameter")
+        .where(is_concentration(standard_value()))
+        .groupBy("name", "parameter", unit, period_number(F.col("utc"), HOUR).alias("hour"))
+        .agg(F.avg(F.log(standard_value())).alias("level"))
+        .join(lookup_table(stations.select("name", "station")), "name")
+        .drop("name")
+        .repartition("station")
+        .withColumn("usual_level", F.avg("level").over(Window.partitionBy(_SENSOR)))
     )
     return hours.withColumn("anomaly", clamp(F.col("level") - F.col("usual_level"), _MAX_ANOMALY))
 
 
-def _with_signals(hours: DataFrame) -> DataFrame:
-    """Add the mean anomaly of the station's other pollutants and of the city's other stations.
+def _with_signals(hours: DataFrame, circles: DataFrame) -> DataFrame:
+    """Add the mean anomaly of the station's other sensors, and that of its neighbours.
 
     Both come from a group's total less the row itself, so no pairs of sensors are formed.
     """
-    same_station = Window.partitionBy(*STATION, "hour")
+    same_station = Window.partitionBy("station", "hour")
     total, count = F.sum("anomaly"), F.count("*")
     at_station = _mean_of_others(total.over(same_station), count.over(same_station))
     hours = materialize(hours.withColumn("siblings", at_station))
-    same_city = [*CITY, "parameter", "hour"]
-    totals = hours.groupBy(same_city).agg(total.alias("sum"), count.alias("count"))
-    neighbours, siblings = _mean_of_others(F.col("sum"), F.col("count")), F.col("siblings")
+
+    local = lookup_table(circles.where(F.col("scope") <= _CITY))
+    same_air = ["circle", "parameter", "hour"]
+    members = hours.join(local, "station")
+    totals = members.groupBy(same_air).agg(total.alias("sum"), count.alias("count"))
+    others = _mean_of_others(F.col("sum"), F.col("count"))
+    around = (
+        members.where("own")
+        .join(materialize(totals.where(F.col("count") > 1)), same_air)
+        .groupBy(*_SENSOR, "hour")
+        .agg(F.min_by(others, "scope").alias("neighbours"))
+    )
+
+    neighbours, siblings = F.col("neighbours"), F.col("siblings")
     either = F.coalesce(neighbours, siblings)
     lone_signal = F.when(neighbours.isNull() | siblings.isNull(), either)
     signals = {"neighbours": neighbours, "siblings": siblings, "lone_signal": lone_signal}
-    return (
-        hours.join(lookup_table(totals), same_city, "left")
-        .where(either.isNotNull())
-        .withColumns({name: F.coalesce(signal, F.lit(0.0)) for name, signal in signals.items()})
-        .select(*SENSOR, "usual_level", "anomaly", *signals)
+    return join_with_nulls(hours, around, [*_SENSOR, "hour"], "left").select(
+        *_SENSOR,
+        "usual_level",
+        "anomaly",
+        either.isNotNull().alias("compared"),
+        *[F.coalesce(signal, F.lit(0.0)).alias(name) for name, signal in signals.items()],
+    )
+
+
+def _with_offset(sensors: DataFrame, circles: DataFrame) -> DataFrame:
+    """Add how far each sensor's level lies from the median of its narrowest circle with a majority.
+
+    Two sensors that disagree do not tell which of them is wrong, so a wider circle decides.
+    """
+    alike = ["circle", "parameter", "unit"]
+    members = materialize(sensors.join(circles, "station"))
+    medians = members.groupBy(alike).agg(
+        F.percentile_approx("usual_level", 0.5).alias("median"), F.count("*").alias("count")
     )
+    offsets = (
+        members.where("own")
+        .join(lookup_table(medians.where(F.col("count") > 2)), alike)
+        .groupBy(_SENSOR)
+        .agg(F.min_by(F.col("usual_level") - F.col("median"), "scope").alias("offset"))
+    )
+    return join_with_nulls(sensors, offsets, _SENSOR, "left")
+
+
+def _evidence(hours: str) -> Column:
+    return F.col(hours) / (F.col(hours) + _EVIDENCE_HOURS)
 
 
 def _mean_of_others(total: Column, count: Column) -> Column:

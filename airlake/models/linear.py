@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,8 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# With fewer examples than this for each feature, a fit says less than a sensible default.
-MIN_EXAMPLES_PER_FEATURE = 10
+log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,7 @@ class LinearModel:
 def fit_least_squares(
     examples: DataFrame, features: Sequence[str], label: Column, default: LinearModel
 ) -> LinearModel:
-    """A ridge regression, solved in one pass; ``default`` if there are too few examples."""
+    """A ridge regression, solved in one pass; ``default`` only if there is no example."""
     estimator = LinearRegression(solver="normal", regParam=1e-3)
     return _fit(estimator, examples, features, label, default)
 
@@ -38,7 +38,7 @@ def fit_least_squares(
 def fit_log_odds(
     examples: DataFrame, features: Sequence[str], label: Column, default: LinearModel
 ) -> LinearModel:
-    """A logistic regression on a boolean label; ``default`` if there are too few examples."""
+    """A logistic regression on a boolean label; ``default`` only if there is no example."""
     return _fit(LogisticRegression(regParam=1e-2, tol=1e-4), examples, features, label, default)
 
 
@@ -59,8 +59,8 @@ def _fit(
     label: Column,
     default: LinearModel,
 ) -> LinearModel:
-    needed = MIN_EXAMPLES_PER_FEATURE * len(features)
-    if len(examples.take(needed)) < needed:
+    if examples.isEmpty():
+        log.warning("No example to fit a model of %s to; using %s", ", ".join(features), default)
         return default
     labelled = examples.select(*features, label.cast("double").alias("label"))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")

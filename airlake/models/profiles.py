@@ -31,33 +31,36 @@ def city_profiles(raw: DataFrame) -> DataFrame:
     )
 
 
-def cluster_profiles(profiles: DataFrame, clusters: int = 4, max_passes: int = 50) -> DataFrame:
+def cluster_profiles(profiles: DataFrame, clusters: int = 4) -> DataFrame:
     """Each city's ``cluster`` and its ``distance`` from that cluster's mean profile, by k-means.
 
     The search starts from the grouping by the part of the day in which a city peaks. That makes
     the result repeatable, keeps cluster numbers meaningful, and can only improve on that grouping;
-    Spark ML's k-means takes no starting point. A pass collects one row per cluster.
+    Spark ML's k-means takes no starting point. A pass collects one row per cluster, and passes go
+    on until the assignment of cities to clusters repeats.
     """
     profiles = materialize(profiles)
     profile = F.col("profile")
     peak_hour = F.array_position(profile, F.array_max(profile)) - 1
     cluster = F.floor(peak_hour * clusters / HOURS).cast("int")
-    means = _cluster_means(profiles, cluster)
-    for _ in range(max_passes if means else 0):
-        centres = _with_spare_centre(profiles, means, clusters)
-        cluster = _nearest(centres)["cluster"]
-        previous, means = means, _cluster_means(profiles, cluster)
-        if _settled(previous, means):
-            break
+    means, assignment = _cluster_means(profiles, cluster)
+    seen = set()
+    while means and assignment not in seen:
+        seen.add(assignment)
+        cluster = _nearest(_with_spare_centre(profiles, means, clusters))["cluster"]
+        means, assignment = _cluster_means(profiles, cluster)
     distances = [F.when(F.col("cluster") == key, _distance(mean)) for key, mean in means.items()]
     distance = F.coalesce(*distances, F.lit(0.0)).alias("distance")
     return profiles.withColumn("cluster", cluster).select(*CITY, "cluster", distance)
 
 
-def _cluster_means(profiles: DataFrame, cluster: Column) -> dict[int, np.ndarray]:
+def _cluster_means(profiles: DataFrame, cluster: Column) -> tuple[dict[int, np.ndarray], frozenset]:
+    """The mean profile of each cluster, and a fingerprint of which cities are in which."""
     mean = F.array(*[F.avg(F.col("profile")[hour]) for hour in range(HOURS)])
-    rows = profiles.groupBy(cluster.alias("cluster")).agg(mean).collect()
-    return {number: np.array(values) for number, values in rows}
+    members = F.bit_xor(F.xxhash64(*CITY))
+    rows = profiles.groupBy(cluster.alias("cluster")).agg(mean, members).collect()
+    means = {number: np.array(values) for number, values, _ in rows}
+    return means, frozenset((number, cities) for number, _, cities in rows)
 
 
 def _with_spare_centre(
@@ -82,8 +85,3 @@ def _nearest(centres: dict[int, np.ndarray]) -> Column:
 def _distance(centre: np.ndarray) -> Column:
     gaps = F.zip_with("profile", F.lit(centre), lambda own, other: own - other)
     return F.sqrt(F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap * gap))
-
-
-def _settled(before: dict[int, np.ndarray], after: dict[int, np.ndarray]) -> bool:
-    same_clusters = before.keys() == after.keys()
-    return same_clusters and all(np.allclose(before[key], after[key], atol=1e-4) for key in after)

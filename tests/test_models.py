@@ -107,6 +107,19 @@ def test_constant_readings_give_constant_answers(spark):
     assert forecasts.predict_exceedance(raw, at(0).date()).first().probability == pytest.approx(0)
 
 
+@pytest.mark.parametrize("hours", [1, 19])
+def test_a_few_examples_are_fitted_and_none_is_logged(spark, caplog, hours):
+    def city(name, times):
+        values = [("pm25", 80.0), ("co", 1.0), ("so2", 2.0)]
+        return [reading(t, city=name, parameter=p, value=v) for t in times for p, v in values]
+
+    raw = frame(spark, [*city("Old", range(-hours, 0)), *city("New", [1])])
+    assert imputation.impute_pm25(raw, at(0)).first().estimate == pytest.approx(80)
+    assert "No example" not in caplog.text
+    imputation.impute_pm25(raw, at(-99))
+    assert "No example" in caplog.text
+
+
 def test_clusters_are_stable_and_tighter_than_quarters_of_the_day(spark, tables):
     found = models.cluster_city_profiles(spark, tables).toArrow().to_pandas()
     cities = run_sql(tables, models.HOURLY_LEVELS_SQL).to_pandas()
@@ -152,4 +165,40 @@ def test_planted_faults_are_ranked_first(spark):
     ranking = faults.score_stations(frame(spark, rows)).collect()
     assert {row.location: row.parameter for row in ranking[:4]} == dict.fromkeys(broken, "pm25")
     assert ranking[3].fault_score > 3 * ranking[4].fault_score
-    assert len(ranking) == 16
+    assert len(ranking) == 17
+
+
+def test_every_station_is_ranked_by_its_surroundings_in_any_pollutant(spark):
+    rng = random.Random(5)
+    weather = [math.sin(hour / 5) + rng.gauss(0, 0.3) for hour in range(120)]
+
+    def station(location, follows=True, scale=1, **fields):
+        for hour, level in enumerate(weather):
+            value = 20 * scale * math.exp(level * follows + rng.gauss(0, 0.15))
+            yield reading(hour, location=location, parameter="no2", value=value, **fields)
+
+    far_away = {"city": "Pair", "latitude": 40.0}
+    rows = [
+        *(row for n in range(6) for row in station(f"sound {n}", latitude=10 + n / 100)),
+        *station("noisy", follows=False),
+        *station("no city", follows=False, city=None, country=None, latitude=10.1),
+        *station("wrong unit", scale=1_000, **far_away),
+        *station("its only neighbour", **far_away),
+        *station("own unit", scale=1_000, unit="ppb"),
+        reading(0, location="alone", city="N/A", parameter="bc", latitude=None),
+        reading(0, location="silent", value=None),
+    ]
+    ranking = faults.score_stations(frame(spark, rows)).collect()
+    reasons = {"noisy": "coherence", "no city": "coherence", "wrong unit": "level"}
+    assert {row.location: row.reason for row in ranking[:3]} == reasons
+    assert ranking[2].fault_score > 3 * ranking[3].fault_score
+    assert {row.location: row.reason for row in ranking if row.fault_score is None} == {
+        "alone": "nothing_to_compare",
+        "silent": "no_usable_readings",
+    }
+
+
+def test_every_sample_station_gets_a_row(spark, tables):
+    stations = "SELECT DISTINCT country, city, location FROM readings WHERE location NOTNULL"
+    ranking = models.score_faulty_stations(spark, tables).select("country", "city", "location")
+    assert_same_rows(ranking, run_sql(tables, stations))
