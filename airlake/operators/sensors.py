@@ -7,10 +7,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.functions.geo import is_position
+from airlake.functions.periods import HOUR, period_number, period_start
 from airlake.functions.pollutants import is_concentration
 from airlake.operators.cleaning import with_known
 from airlake.operators.columns import with_computed
@@ -102,6 +103,34 @@ def spike_readings(
     return described.where((spread > 0) & (excess > factor * spread))
 
 
+def hourly_grid(raw: DataFrame, max_gap_hours: int = 3) -> DataFrame:
+    """Every series on one grid of UTC hours, with short gaps bridged by straight lines.
+
+    A measured hour holds the mean of its ``point_count`` points, each the greatest value at its
+    time. Up to ``max_gap_hours`` empty hours between two measured ones are filled and have no
+    points. A series has one row per hour by the time it is sorted.
+    """
+    hours = (
+        _points(_plausible(raw), SERIES)
+        .groupBy(*SERIES, period_number(F.col("utc"), HOUR).alias("hour"))
+        .agg(F.avg("value").alias("value"), F.count("*").alias("point_count"))
+    )
+    in_time = Window.partitionBy(F.xxhash64(*SERIES), *SERIES).orderBy("hour")
+    span, step, value = F.col("next.hour") - F.col("hour"), F.col("step"), F.col("value")
+    steps = F.sequence(F.lit(0), F.when(span <= max_gap_hours + 1, span - 1).otherwise(0))
+    on_line = value + (F.col("next.value") - value) * (step / span)
+    return (
+        hours.withColumn("next", F.lead(F.struct("hour", "value")).over(in_time))
+        .withColumn("step", F.explode(steps))
+        .select(
+            *SERIES,
+            period_start(F.col("hour") + step, HOUR).alias("hour_start"),
+            F.when(step == 0, value).otherwise(on_line).alias("value"),
+            F.when(step == 0, F.col("point_count")).otherwise(0).alias("point_count"),
+        )
+    )
+
+
 def _plausible(raw: DataFrame) -> DataFrame:
     return with_known(raw, "location", "utc", "parameter").where(is_concentration(F.col("value")))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlake.operators import air_index, city_stats, sketches, units
+from airlake.operators import air_index, city_stats, sketches, trends, units
 from airlake.operators.cleaning import clean_readings
 from airlake.queries import shared_sql as sql
 from airlake.schemas import STATION
@@ -198,3 +198,30 @@ POLLUTANT_VALUES_SQL = f"""
     SELECT country, parameter, year, month, count(*), list(standard ORDER BY standard)
     FROM {sql.MEASURED} GROUP BY ALL
 """
+
+
+def pollutant_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each city's daily median of each pollutant is rising or falling, and how fast."""
+    return trends.pollutant_trends(trends.daily_levels(read_readings(spark, data_dir)))
+
+
+POLLUTANT_TRENDS_SQL = f"""
+    WITH days AS (
+        SELECT country, city, parameter, wall::DATE AS date, quantile_disc(standard, 0.5) AS level
+        FROM {sql.MEASURED} WHERE country NOTNULL AND city NOTNULL GROUP BY ALL
+    ), pairs AS (
+        SELECT country, city, parameter,
+            quantile_disc((b.level - a.level) / (b.date - a.date), 0.5) AS slope_per_day,
+            sum(sign(b.level - a.level))::BIGINT AS kendall_s
+        FROM days AS a JOIN days AS b USING (country, city, parameter)
+        WHERE a.date < b.date GROUP BY ALL
+    ), ties AS (
+        SELECT country, city, parameter, sum(t)::BIGINT AS n, sum(t * (t - 1) * (2 * t + 5)) AS tied
+        FROM (SELECT country, city, parameter, level, count(*) AS t FROM days GROUP BY ALL)
+        GROUP BY ALL
+    )
+    SELECT country, city, parameter, n AS day_count, slope_per_day, kendall_s,
+        CASE WHEN abs(kendall_s) - 1 <= 1.96e0 * sqrt((n * (n - 1) * (2 * n + 5) - tied) / 18)
+             THEN 'unclear' WHEN kendall_s > 0 THEN 'rising' ELSE 'falling' END AS trend
+    FROM pairs JOIN ties USING (country, city, parameter)
+"""

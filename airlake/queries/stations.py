@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airlake.operators import attribution, neighbours, regions, sensors, sites, sketches
+from airlake.operators import attribution, maps, neighbours, regions, sensors, sites, sketches
 from airlake.queries import shared_sql as sql
 from airlake.sources.tables import read_readings
 
@@ -177,3 +177,62 @@ POLLUTION_REGIONS_SQL = f"""
         origin.cell_x AS region_x, count(*) OVER (PARTITION BY root) AS region_size
     FROM nodes AS member JOIN components USING (id) JOIN nodes AS origin ON origin.id = root
 """
+
+
+def pm25_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily PM2.5 on a grid of tenths of a degree, estimated from the positions within 25 km."""
+    return maps.pm25_map(read_readings(spark, data_dir))
+
+
+PM25_MAP_SQL = f"""
+    WITH reach AS (
+        SELECT a.*, cell_y, cell_x, {_DISTANCE_KM} AS distance
+        FROM {_POSITIONS} AS a, LATERAL (
+            SELECT y::INT AS cell_y, x::INT AS cell_x,
+                (y + 0.5e0) / 10 AS latitude, (x + 0.5e0) / 10 AS longitude
+            FROM (SELECT unnest(range(-3, 4)) + floor(a.latitude * 10) AS y),
+                range(-1800, 1800) t(x)
+            WHERE y BETWEEN -900 AND 899
+        ) AS b
+        WHERE distance <= 25
+    )
+    SELECT utc_date, cell_y, cell_x, count(*) AS source_count,
+        sum(mean / greatest(distance, 1) ^ 2) / sum(1 / greatest(distance, 1) ^ 2) AS pm25
+    FROM (
+        SELECT {sql.utc_date("utc")} AS utc_date, latitude, longitude, avg(value) AS mean
+        FROM {sql.CLEAN} WHERE parameter = 'pm25' AND isfinite(value) AND utc NOTNULL GROUP BY ALL
+    )
+    JOIN reach USING (latitude, longitude)
+    GROUP BY ALL
+"""
+
+
+def resample_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every sensor's readings on an hourly grid, with gaps of up to three hours bridged."""
+    return sensors.hourly_grid(read_readings(spark, data_dir))
+
+
+RESAMPLE_HOURLY_SQL = f"""
+    WITH points AS (
+        SELECT country, city, location, parameter, unit, utc, max(value) AS value FROM readings
+        WHERE isfinite(value) AND value > 0
+            AND location NOTNULL AND utc NOTNULL AND parameter NOTNULL
+        GROUP BY ALL
+    ), hours AS (
+        SELECT country, city, location, parameter, unit, {sql.period("utc", 3600)} AS hour,
+            avg(value) AS value, count(*) AS point_count
+        FROM points GROUP BY ALL
+    ), spans AS (
+        SELECT *, lag(hour) OVER series AS last_hour, lag(value) OVER series AS last_value
+        FROM hours
+        WINDOW series AS (PARTITION BY country, city, location, parameter, unit ORDER BY hour)
+    )
+    SELECT country, city, location, parameter, unit,
+        {sql.period_start("hour", 3600)} AS hour_start, value, point_count
+    FROM (
+        FROM hours UNION ALL
+        SELECT country, city, location, parameter, unit, last_hour + step,
+            last_value + (value - last_value) * step / (hour - last_hour), 0
+        FROM spans, range(1, 4) t(step) WHERE hour - last_hour BETWEEN step + 1 AND 4
+    )
+"""
