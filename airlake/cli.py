@@ -11,8 +11,9 @@ from datetime import date, datetime
 
 from pyspark.sql import SparkSession
 
+from airlake.operators.arrivals import event_records, withdrawn_files
 from airlake.operators.cleaning import clean_readings
-from airlake.plans import etl, incremental, intake, maintenance, publish, refresh, views
+from airlake.plans import crawl, etl, incremental, intake, maintenance, publish, refresh, views
 from airlake.queries import all_queries
 from airlake.session import build_session
 from airlake.sources import catalog, csv_files, exports
@@ -30,6 +31,9 @@ STREAMS = {
     "alarms": monitoring.track_alarms,
 }
 
+# Streams work off a backlog in micro-batches of about this much input, so a failure repeats little.
+BATCH_BYTES = 32 * 1024**3
+
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat, int: int}
 
 
@@ -73,16 +77,27 @@ def _restate(spark: SparkSession, source: str, countries: str, folder: str) -> N
     maintenance.restate_countries(etl.delivered_countries(spark, source), countries, folder)
 
 
+def _retract(spark: SparkSession, messages: str, folder: str) -> None:
+    """Remove the curated rows of files that a Parquet table of notifications shows as removed."""
+    maintenance.retract_files(withdrawn_files(event_records(spark.read.parquet(messages))), folder)
+
+
 def _check_lines(spark: SparkSession, landing: str, quarantine: str) -> None:
     """Quarantine the lines of landed files that do not fit the declared schema."""
     intake.quarantine_lines(csv_files.read_lines(spark, landing), quarantine)
 
 
 def _ingest(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, every: str | None = None
+    spark: SparkSession,
+    landing: str,
+    output: str,
+    checkpoint: str,
+    every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Append newly landed files to a table: once, or at an interval such as "1 minute"."""
-    ingest.ingest_files(spark, landing, output, checkpoint, every).awaitTermination()
+    query = ingest.ingest_files(spark, landing, output, checkpoint, every, **_batches(batch_bytes))
+    query.awaitTermination()
 
 
 def _stream_curate(
@@ -93,9 +108,11 @@ def _stream_curate(
     incoherent: str,
     checkpoint: str,
     every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
 ) -> None:
     """Follow a raw Parquet table into the curated and the incoherent folder."""
-    rows, dimension = stream_parquet(spark, raw), etl.stored_countries(spark, countries)
+    rows = stream_parquet(spark, raw, **_batches(batch_bytes))
+    dimension = etl.stored_countries(spark, countries)
     query = ingest.curate_readings(rows, dimension, curated, incoherent, checkpoint, every)
     query.awaitTermination()
 
@@ -107,16 +124,25 @@ def _stream(
     output: str,
     checkpoint: str,
     every: str | None = None,
+    batch_bytes: int = BATCH_BYTES,
+    allowed_lateness: str | None = None,
 ) -> None:
-    """Follow a Parquet table of readings, notifications or metric points with a streaming job."""
-    STREAMS[job](stream_parquet(spark, source), output, checkpoint, every=every).awaitTermination()
+    """Follow a Parquet table of readings, notifications or metric points with a streaming job.
+
+    The two jobs over metric points take an allowed lateness, such as "3 days".
+    """
+    rows = stream_parquet(spark, source, **_batches(batch_bytes))
+    lateness = {"allowed_lateness": allowed_lateness} if allowed_lateness else {}
+    STREAMS[job](rows, output, checkpoint, every=every, **lateness).awaitTermination()
+
+
+def _batches(batch_bytes: int) -> dict[str, str]:
+    return {"maxBytesPerTrigger": str(batch_bytes)}
 
 
 def _dashboards(spark: SparkSession, points: str, as_of: datetime, output: str) -> None:
-    """Replace the data of the job and the function dashboard."""
-    table = spark.read.parquet(points)
-    publish.refresh_job_dashboard(table, as_of, f"{output}/jobs")
-    publish.refresh_function_dashboard(table, as_of, f"{output}/functions")
+    """Replace both dashboards, the counts of job outcomes and the alarm incidents."""
+    publish.refresh_monitoring(spark.read.parquet(points), output, as_of)
 
 
 def _query(spark: SparkSession, name: str, data_dir: str, output: str | None = None) -> None:
@@ -130,6 +156,8 @@ def _query(spark: SparkSession, name: str, data_dir: str, output: str | None = N
 
 COMMANDS: dict[str, Callable[..., object]] = {
     "refresh": refresh.refresh_lake,
+    "update": refresh.update_lake,
+    "crawl": crawl.crawl_landing,
     "declare-tables": catalog.declare_raw_tables,
     "stage-clean": etl.stage_clean,
     "stage-incoherent": etl.stage_incoherent,
@@ -149,6 +177,7 @@ COMMANDS: dict[str, Callable[..., object]] = {
     "restate-countries": _restate,
     "compact": maintenance.compact,
     "remove-copies": maintenance.remove_copies,
+    "retract": _retract,
     "check-lines": _check_lines,
     "ingest": _ingest,
     "stream-curate": _stream_curate,

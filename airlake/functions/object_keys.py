@@ -35,3 +35,10 @@ def is_under(key: Column, prefix: str, suffix: str) -> Column:
 def route_label(bucket: Column, key: Column) -> Column:
     """The label that routes a new object to its handler."""
     return F.concat(bucket, F.lit("-"), key_prefix(key, 1), F.lit(ROUTE_SUFFIX))
+
+
+def landing_date(key: Column, prefix: str = READINGS_PREFIX) -> Column:
+    """The real date that a key has as ``yyyy/MM/dd/`` directly after the prefix, else null."""
+    written = F.regexp_extract(key, rf"^\Q{prefix}\E/(\d{{4}}/\d\d/\d\d)/", 1)
+    date = F.replace(written, F.lit("/"), F.lit("-")).try_cast("date")
+    return F.when(F.year(date) > 0, date)

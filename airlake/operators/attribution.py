@@ -4,38 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from airlake.functions.parsing import parse_attribution
 from airlake.operators.columns import with_computed
 
-# Together these bound the broadcast of parsed texts to some tens of megabytes.
-MAX_SHARED_TEXTS = 5_000
-MAX_SHARED_TEXT_BYTES = 8_000
-
-
-def with_attribution_list(raw: DataFrame, max_shared: int = MAX_SHARED_TEXTS) -> DataFrame:
-    """Turn the ``attribution`` text of a large load into its list of sources.
-
-    Parsing JSON is the costliest step of a load, and readings repeat few texts. So the most common
-    ones are parsed once and looked up. Any other text is parsed where it occurs.
-    """
-    if isinstance(raw.schema["attribution"].dataType, ArrayType):
-        return raw
-    text = F.col("attribution")
-    shared = (
-        raw.groupBy(text)
-        .count()
-        .where(F.octet_length(text) <= MAX_SHARED_TEXT_BYTES)
-        .orderBy(F.desc("count"), text)
-        .limit(max_shared)
-        .select(text, F.struct(parse_attribution(text).alias("sources")).alias("_shared"))
-    )
-    known = F.col("_shared")
-    sources = F.when(known.isNotNull(), known["sources"]).otherwise(parse_attribution(text))
-    looked_up = raw.join(F.broadcast(shared), "attribution", "left")
-    return looked_up.withColumn("attribution", sources).select(raw.columns)
-
 
 def attribution_sources(raw: DataFrame) -> DataFrame:
     """Per source: the readings that list it, those that list it first, and their countries.

@@ -20,6 +20,11 @@ from airlake.functions.pollutants import (
 from airlake.operators.columns import with_computed
 from airlake.schemas import MEASUREMENT
 
+# The column that tells where a reading goes, and its values.
+DESTINATION = "destination"
+CLEAN = "clean"
+INCOHERENT = "incoherent"
+
 _TEXT_PARSERS = {DoubleType(): parse_number, TimestampType(): parse_utc}
 
 
@@ -43,6 +48,7 @@ def staged_readings(readings: DataFrame) -> DataFrame:
     attribution = F.col("attribution")
     if not isinstance(readings.schema["attribution"].dataType, ArrayType):
         attribution = parse_attribution(attribution)
+    has_file = "file_key" in readings.columns
     renamed = readings.select(
         "city",
         F.col("country").alias("alpha_2_code"),
@@ -53,6 +59,7 @@ def staged_readings(readings: DataFrame) -> DataFrame:
         "longitude",
         attribution.alias("attribution"),
         "value",
+        (F.col("file_key") if has_file else F.lit(None).cast("string")).alias("file_key"),
     )
     dated = with_computed(renamed, "date", written_date(F.col("local_time")))
     return dated.withColumns(date_parts(F.col("date"))).drop("date")
@@ -68,6 +75,13 @@ def incoherent_readings(raw: DataFrame, pollutants: Sequence[str] = POLLUTANTS)
     return staged_readings(with_declared_types(raw).where(is_incoherent(pollutants)))
 
 
+def routed_readings(raw: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:
+    """The clean and the incoherent readings from one pass, each with its `DESTINATION`."""
+    wanted = with_declared_types(raw).where(is_clean(pollutants) | is_incoherent(pollutants))
+    destination = F.when(is_clean(pollutants), CLEAN).otherwise(INCOHERENT)
+    return staged_readings(wanted).withColumn(DESTINATION, destination)
+
+
 def concentrations(raw: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:
     """The finite, positive readings of some pollutants, with CO and SO2 converted to ppm."""
     usable = is_concentration(F.col("value")) & F.col("parameter").isin(*pollutants)

@@ -1,4 +1,4 @@
-"""Operators on the lines of delivered files: ``(file_key, header, header_width, line_no, line)``.
+"""Operators on the lines of delivered files, as `airlake.sources.csv_files.read_lines` gives them.
 
 Spark's CSV reader hides how many fields a line had and what its own file's header said. These
 operators keep both, for validation and for files whose layout has changed over time.
@@ -6,24 +6,18 @@ operators keep both, for validation and for files whose layout has changed over
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping, Sequence
+import json
+from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airlake.functions.parsing import csv_fields, parse_number, parse_utc
+from airlake.functions.parsing import csv_fields, parse_number, parse_utc, quote_name
 from airlake.operators.columns import with_computed
 from airlake.schemas import MEASUREMENT
 
 NUMERIC_COLUMNS = ("value", "latitude", "longitude")
 
-# Layouts become table schemas. More than this means that the files have no real headers.
-MAX_LAYOUTS = 1_000
-
-# The column names in each distinct header line.
-Layouts = Mapping[str, Sequence[str]]
-LAYOUT_NO = "layout_no"
-
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
     """The lines that do not fit the measurement schema, each with the first ``reason`` found."""
@@ -48,45 +42,78 @@ def text_rows(lines: DataFrame) -> DataFrame:
     return _with_fields(_without_headers(lines)).select("file_key", *columns)
 
 
-def find_layouts(lines: DataFrame) -> Layouts:
-    """The distinct headers of the files, and the column names in each."""
-    headers = lines.where((F.col("line_no") == 1) & (F.col("line") != "")).select("header")
-    named = headers.distinct().withColumn("names", csv_fields(F.col("header")))
-    found = named.limit(MAX_LAYOUTS + 1).collect()
-    if len(found) > MAX_LAYOUTS:
-        raise ValueError(f"The files have more than {MAX_LAYOUTS} different headers")
-    return {header: [name or "" for name in names] for header, names in sorted(found)}
+def named_fields(lines: DataFrame) -> DataFrame:
+    """The ``fields`` of each data line that has as many as its header has ``names``."""
+    complete = _with_fields(_without_headers(lines)).where(_is_complete())
+    return complete.select(_names().alias("names"), "fields")
+
+
+def count_by_name(lines: DataFrame) -> tuple[int, dict[str, int]]:
+    """The number of `named_fields` rows, and for each name in any header how many fill it.
+
+    Of a name that a header repeats, the first counts. Names are in the order of their earliest
+    position. Lines are first counted by layout and filled positions, which leaves few rows.
+    """
+    is_data = (F.col("line") != F.col("header")) & _is_complete()
+    filled = F.transform("fields", F.isnotnull)
+    patterns = (
+        _with_fields(lines.where(F.col("line") != ""))
+        .where(is_data | (F.col("line_no") == 1))
+        .groupBy("header", "names", F.when(is_data, filled).alias("filled"))
+        .count()
+        .withColumn("names", _names())
+    )
+    name, position, count = F.col("name"), F.col("position"), F.col("count")
+    counts = (
+        patterns.select("*", F.posexplode("names").alias("position", "name"))
+        .where(F.array_position("names", name) == position + 1)
+        .groupBy(name)
+        .agg(
+            F.min(position).alias("position"),
+            F.max(F.col("header") != "").alias("is_named"),
+            F.sum(F.when(F.get("filled", position), count).otherwise(0)).alias("filled"),
+            F.sum(F.when((position == 0) & F.isnotnull("filled"), count).otherwise(0)).alias("led"),
+        )
+        .collect()
+    )
+    ordered = sorted(counts, key=lambda row: (row.position, row.name))
+    return sum(row.led for row in counts), {row.name: row.filled for row in ordered if row.is_named}
+
+
+def header_names(lines: DataFrame) -> list[str]:
+    """Every name in any header."""
+    headers = lines.where((F.col("line_no") == 1) & (F.col("line") != ""))
+    return sorted(row[0] for row in headers.select(F.explode(_names())).distinct().collect())
 
 
-def column_names(layouts: Layouts, reserved: Iterable[str] = ()) -> dict[str, str]:
-    """A table column for every name in any header.
+def column_names(names: Iterable[str], reserved: Iterable[str] = ()) -> dict[str, str]:
+    """A table column for every name.
 
     It is the name itself, with underscores added if that is empty or differs from another column
     only in case, which a table cannot store. ``reserved`` columns keep their spelling.
     """
-    columns = {name: name for name in reserved}
-    names = dict.fromkeys(name for layout in layouts.values() for name in layout)
-    for name in (name for name in names if name not in columns):
+    reserved = set(reserved)
+    columns, taken = {}, {name.lower() for name in reserved}
+    for name in names:
         column = name or "_"
-        while column.lower() in map(str.lower, [LAYOUT_NO, *columns.values()]):
+        while name not in reserved and column.lower() in taken:
             column += "_"
         columns[name] = column
-    return {name: columns[name] for name in names}
+        taken.add(column.lower())
+    return columns
 
 
-def named_rows(lines: DataFrame, layouts: Layouts, columns: Mapping[str, str]) -> DataFrame:
-    """The lines of all ``layouts`` as one text table, their fields matched to ``columns`` by name.
+def named_rows(lines: DataFrame, columns: Mapping[str, str]) -> DataFrame:
+    """`named_fields` as one text table of the ``columns``, null where a header lacks the name."""
+    wanted = F.from_json(F.lit(json.dumps(list(columns))), "array<string>")
+    values = F.transform(wanted, lambda name: F.get("fields", F.array_position("names", name) - 1))
+    aligned = with_computed(named_fields(lines), "aligned", values)
+    picks = [f"aligned[{at}] AS {quote_name(name)}" for at, name in enumerate(columns.values())]
+    return aligned.selectExpr(*picks)
 
-    Only lines with as many fields as their header count. A column that a layout lacks is null, and
-    of a name that it repeats the first counts. `LAYOUT_NO` numbers each row's layout from 0.
-    """
-    complete = _with_fields(_without_headers(lines)).where(_is_complete())
-    layout_no = F.array_position(F.lit(list(layouts)).cast("array<string>"), F.col("header")) - 1
-    selected = []
-    for name, column in columns.items():
-        positions = [names.index(name) if name in names else -1 for names in layouts.values()]
-        selected.append(F.get("fields", F.get(F.lit(positions), LAYOUT_NO)).alias(column))
-    return complete.withColumn(LAYOUT_NO, layout_no.cast("int")).select(*selected, LAYOUT_NO)
+
+def _names() -> Column:
+    return F.transform("names", lambda name: F.coalesce(name, F.lit("")))
 
 
 def _without_headers(lines: DataFrame) -> DataFrame:

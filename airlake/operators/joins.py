@@ -40,8 +40,3 @@ def join_with_nulls(
     aliases = {key: f"_right_{key}" for key in keys}
     matches = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
-
-
-def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """``updates``, and the stored rows that none of them replaces."""
-    return join_with_nulls(stored, updates.select(*keys), keys, "left_anti").unionByName(updates)

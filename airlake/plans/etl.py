@@ -9,14 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from airlake.operators.attribution import with_attribution_list
 from airlake.operators.cleaning import clean_readings, incoherent_readings
 from airlake.operators.columns import drop_null_columns
 from airlake.operators.countries import country_dimension, with_country
 from airlake.schemas import COUNTRY, DATE_PARTS, STAGED
-from airlake.scratch import materialize
-from airlake.sources import dated
-from airlake.sources.catalog import table_name
+from airlake.sources import dated, editions
+from airlake.sources.catalog import read_raw_table
 from airlake.sources.csv_files import read_country_list
 
 
@@ -28,7 +26,7 @@ def stage_clean(
     With ``drop_empty_columns``, at the price of a second scan, columns that are null throughout
     this load are left out of its files. They still read as null.
     """
-    clean = clean_readings(with_attribution_list(_raw_table(spark, database, table)))
+    clean = clean_readings(read_raw_table(spark, database, table))
     if drop_empty_columns:
         clean = drop_null_columns(clean, keep=("value", *DATE_PARTS))
     dated.append(clean, output)
@@ -36,7 +34,7 @@ def stage_clean(
 
 def stage_incoherent(spark: SparkSession, database: str, table: str, output: str) -> None:
     """Append a raw table's non-positive readings of other pollutants to a dated folder."""
-    dated.append(incoherent_readings(_raw_table(spark, database, table)), output)
+    dated.append(incoherent_readings(read_raw_table(spark, database, table)), output)
 
 
 def stage_countries(spark: SparkSession, source: str, output: str) -> None:
@@ -46,7 +44,7 @@ def stage_countries(spark: SparkSession, source: str, output: str) -> None:
 
 def stage_country_table(spark: SparkSession, database: str, table: str, output: str) -> None:
     """Replace the stored country dimension by the list in a raw table."""
-    store_countries(country_dimension(_raw_table(spark, database, table)), output)
+    store_countries(country_dimension(read_raw_table(spark, database, table)), output)
 
 
 def curate(spark: SparkSession, clean_folder: str, countries_folder: str, output: str) -> None:
@@ -61,21 +59,16 @@ def delivered_countries(spark: SparkSession, source: str) -> DataFrame:
 
 
 def store_countries(countries: DataFrame, folder: str) -> None:
-    """Overwrite the whole stored dimension, unless a repeated code would double joined readings."""
-    countries = materialize(countries)
-    repeated = countries.groupBy("alpha_2_code").count().where(F.col("count") > 1).first()
-    if repeated:
-        raise ValueError(f"The country list has the code {repeated.alpha_2_code!r} more than once")
-    countries.write.mode("overwrite").parquet(folder)
+    """Replace the whole stored dimension, unless a repeated code would double joined readings."""
+    editions.store(countries, folder, check=_refuse_repeated_codes)
 
 
 def stored_countries(spark: SparkSession, folder: str) -> DataFrame:
     """The stored dimension."""
-    return spark.read.schema(COUNTRY).parquet(folder)
+    return editions.read(spark, folder, COUNTRY)
 
 
-def _raw_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """A table with the files that have landed since this session last read it."""
-    name = table_name(database, table)
-    spark.catalog.refreshTable(name)
-    return spark.table(name)
+def _refuse_repeated_codes(countries: DataFrame) -> None:
+    repeated = countries.groupBy("alpha_2_code").count().where(F.col("count") > 1).first()
+    if repeated:
+        raise ValueError(f"The country list has the code {repeated.alpha_2_code!r} more than once")

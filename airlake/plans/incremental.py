@@ -15,11 +15,12 @@ from airlake.operators.joins import broadcast_if_small
 from airlake.operators.slots import city_slots, merge_city_slots, slot_means
 from airlake.plans.parallel import run_all
 from airlake.schemas import DATE_PARTS, STATION
-from airlake.scratch import materialize
+from airlake.scratch import cached, materialize
 from airlake.sources import dated, filesystem
 
 DELIVERY = ["file_key", "arrived_at"]
 MEASUREMENT_KEY = (*STATION, "utc", "parameter")
+MAX_BROADCAST_KEYS = 1_000_000
 
 _PLANNED = "_PLANNED"
 _LOADED = "_LOADED"
@@ -77,11 +78,12 @@ def merge_corrections(batch: DataFrame, folder: str, rejects: str, batch_id: str
         F.col("arrived_at").alias("first_arrived_at"),
     )
     updates = dated.with_utc_date(updates, "utc")
-    run_all(
-        batch.sparkSession,
-        lambda: dated.merge_dates(updates, folder, _current),
-        lambda: batch.where(~has_key).write.parquet(f"{rejects}/batch={batch_id}", "overwrite"),
-    )
+    with cached(batch):
+        run_all(
+            batch.sparkSession,
+            lambda: dated.merge_dates(updates, folder, _merged, regroup=False),
+            lambda: batch.where(~has_key).write.parquet(f"{rejects}/batch={batch_id}", "overwrite"),
+        )
 
 
 def update_city_slots(clean: DataFrame, slots_folder: str) -> DataFrame:
@@ -128,14 +130,19 @@ def _load_run(raw: DataFrame, countries: DataFrame, folder: str, progress: str,
     filesystem.touch(spark, f"{progress}/{run}/{_LOADED}")
 
 
-def _current(stored: DataFrame, updates: DataFrame) -> DataFrame:
-    return (
-        stored.unionByName(updates)
-        .groupBy(*MEASUREMENT_KEY, *DATE_PARTS)
-        .agg(
-            F.max(F.struct("arrived_at", "value", "unit")).alias("winner"),
-            F.min("first_arrived_at").alias("first_arrived_at"),
-        )
-        .select("*", "winner.*")
-        .select(updates.columns)
+def _merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
+    """The current rows, grouped by date. A small batch shuffles only the rows it contests."""
+    if not stored.inputFiles() or updates.count() > MAX_BROADCAST_KEYS:
+        return _current(stored.unionByName(updates))
+    keys = F.broadcast(updates.select(F.xxhash64(*MEASUREMENT_KEY).alias("_key")).distinct())
+    matches = F.xxhash64(*MEASUREMENT_KEY) == F.col("_key")
+    contested = stored.join(keys, matches, "left_semi").unionByName(updates)
+    return _current(contested).unionByName(stored.join(keys, matches, "left_anti"))
+
+
+def _current(rows: DataFrame) -> DataFrame:
+    winners = rows.groupBy(*MEASUREMENT_KEY, *DATE_PARTS).agg(
+        F.max(F.struct("arrived_at", "value", "unit")).alias("winner"),
+        F.min("first_arrived_at").alias("first_arrived_at"),
     )
+    return dated.grouped(winners.select("*", "winner.*").select(rows.columns))

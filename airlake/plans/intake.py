@@ -2,15 +2,22 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterator, Mapping
+from uuid import uuid4
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlake.operators import csv_lines
-from airlake.operators.columns import count_filled, resolve_mixed_types
+from airlake.operators.columns import resolve_mixed_types
 from airlake.operators.quality import OK, with_verdict
 from airlake.plans.parallel import run_all
 from airlake.schemas import MEASUREMENT, text_schema
-from airlake.scratch import materialize, scratch_root
 from airlake.sources import catalog, filesystem
 
 
@@ -36,7 +43,7 @@ def quarantine_lines(lines: DataFrame, quarantine: str) -> DataFrame:
 
 def store_with_mixed_types(lines: DataFrame, folder: str) -> DataFrame:
     """Replace a folder by the lines' rows, keeping text in numeric columns; return its rows."""
-    rows = resolve_mixed_types(materialize(csv_lines.text_rows(lines)), csv_lines.NUMERIC_COLUMNS)
+    rows = resolve_mixed_types(csv_lines.text_rows(lines), csv_lines.NUMERIC_COLUMNS)
     rows.write.mode("overwrite").parquet(folder)
     return lines.sparkSession.read.schema(rows.schema).parquet(folder)
 
@@ -46,16 +53,10 @@ def store_without_null_columns(lines: DataFrame, folder: str) -> DataFrame:
 
     Returns each column's ``filled_rows`` and ``null_rows``, and whether it was ``dropped``.
     """
-    layouts = csv_lines.find_layouts(lines)
-    columns = csv_lines.column_names(layouts)
-    rows = materialize(csv_lines.named_rows(lines, layouts, columns).drop(csv_lines.LAYOUT_NO))
-    total, filled = count_filled(rows)
-    if any(filled.values()):
-        _append(rows.drop(*[column for column in filled if not filled[column]]), folder)
-    report = [
-        (name, filled[column], total - filled[column], not filled[column])
-        for name, column in columns.items()
-    ]
+    total, filled = csv_lines.count_by_name(lines)
+    if columns := csv_lines.column_names(name for name in filled if filled[name]):
+        csv_lines.named_rows(lines, columns).write.mode("append").parquet(folder)
+    report = [(name, count, total - count, not count) for name, count in filled.items()]
     return lines.sparkSession.createDataFrame(
         report, "column_name string, filled_rows long, null_rows long, dropped boolean"
     )
@@ -70,23 +71,46 @@ def store_all_layouts(lines: DataFrame, database: str, table: str, folder: str)
     spark = lines.sparkSession
     filesystem.make_folder(spark, folder)
     catalog.declare_table(spark, database, table, folder, text_schema(*MEASUREMENT.names))
-    layouts = csv_lines.find_layouts(lines)
     known = spark.table(catalog.table_name(database, table)).columns
-    columns = csv_lines.column_names(layouts, reserved=known)
-    if not columns:
-        return []
-    # One write gives all files the same columns, so the rows are first sorted out by layout.
-    rows = csv_lines.named_rows(lines, layouts, columns)
-    with filesystem.temporary_folder(spark, scratch_root(spark)) as by_layout:
-        rows.write.mode("append").partitionBy(csv_lines.LAYOUT_NO).parquet(by_layout)
-        sorted_out = spark.read.schema(rows.schema).parquet(by_layout)
-        for number, names in enumerate(layouts.values()):
-            foreign = [column for name, column in columns.items() if name not in names]
-            own_rows = sorted_out.where(F.col(csv_lines.LAYOUT_NO) == number)
-            _append(own_rows.drop(csv_lines.LAYOUT_NO, *foreign), folder)
+    columns = csv_lines.column_names(csv_lines.header_names(lines), reserved=known)
+    rows = csv_lines.named_fields(lines.where(F.col("header") != ""))
+    with filesystem.temporary_folder(spark, f"{folder}/_loads") as aside:
+        for name in _write_layouts(rows, columns, aside):
+            filesystem.move(spark, f"{aside}/{name}", f"{folder}/{name}")
     return catalog.merge_new_columns(spark, database, table)
 
 
+def _write_layouts(rows: DataFrame, columns: Mapping[str, str], folder: str) -> list[str]:
+    """Write each layout's rows to Parquet files of its own columns, in one job; return their names.
+
+    Spark's writer gives all files one schema, so the tasks write these themselves. Only a task that
+    succeeds reports its files, so those of a lost attempt are never used.
+    """
+    store, root = filesystem.for_arrow(rows.sparkSession, folder)
+
+    def tables(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        for batch in batches:
+            layouts = batch["layout"].dictionary_encode().indices
+            starts = np.flatnonzero(np.diff(layouts, prepend=-1)).tolist()
+            for start, end in zip(starts, [*starts[1:], len(batch)]):
+                names = batch["layout"][start].as_py().split("\n")
+                fields = batch["fields"][start:end]
+                own = {columns[name]: names.index(name) for name in names}
+                yield pa.table({name: pc.list_element(fields, at) for name, at in own.items()})
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for schema, run in itertools.groupby(tables(batches), key=lambda table: table.schema):
+            name = f"part-{uuid4().hex}.snappy.parquet"
+            with pq.ParquetWriter(f"{root}/{name}", schema, filesystem=store) as file:
+                for table in run:
+                    file.write_table(table)
+            yield pa.record_batch({"name": [name]})
+
+    labelled = rows.select(F.array_join("names", "\n").alias("layout"), "fields")
+    by_layout = labelled.hint("rebalance", "layout").sortWithinPartitions(F.xxhash64("layout"))
+    return by_layout.mapInArrow(write, "name string").toArrow()["name"].to_pylist()
+
+
 def _append(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.mode("append").parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlake.operators.countries import curated_readings, outdated_rows, with_country
-from airlake.operators.joins import lookup_table
+from airlake.operators.joins import join_with_nulls, lookup_table
 from airlake.plans.etl import store_countries, stored_countries
 from airlake.schemas import COUNTRY_DETAILS, CURATED, DATE_PARTS
-from airlake.scratch import materialize
 from airlake.sources import dated, partitioned
 
 # Curated rows are copies of each other if they agree in these. A corrected value is no copy.
@@ -38,19 +37,20 @@ def compact(
     needs files, and ends up with at most twice that number.
     """
     stored = dated.read_for_rewrite(spark, folder)
-    if not partitioned.has_partitions(spark, folder):
+    if stored.columns == list(DATE_PARTS):
         return []
     fragmented = lookup_table(_fragmented_dates(stored, max_rows_per_file))
-    writers = dict(fragmented.collect())
+    writers = dict(fragmented.select("_date", "_writers").collect())
     if writers:
         # A row's place in its file spreads even identical rows, and is the same in a retried task.
         place = F.hash(_FILE) + F.col("_metadata.row_index")
+        writer = (F.col("_first_writer") + F.pmod("_place", "_writers")).cast("int")
         spread = (
             dated.on_dates(stored, writers)
             .withColumns({"_date": dated.date_key(), "_place": place})
             .join(fragmented, "_date")
-            .repartition(sum(writers.values()), "_date", F.pmod("_place", "_writers"))
-            .drop("_date", "_place", "_writers")
+            .repartitionById(sum(writers.values()), writer)
+            .drop("_place", *fragmented.columns)
         )
         partitioned.rewrite(spread, folder, DATE_PARTS, max_rows_per_file)
     return sorted(writers)
@@ -59,16 +59,34 @@ def compact(
 def remove_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one row of each set of copies in the curated table.
 
-    Returns the sets that had more than one row: their `COPY_KEY` and their number of ``copies``.
+    Only the key columns are shuffled to find the sets. Returns those that had more than one row:
+    their `COPY_KEY` and their number of ``copies``.
     """
-    stored = _curated_for_rewrite(spark, folder)
-    sets = stored.groupBy(*COPY_KEY, *DATE_PARTS).agg(F.count("*").alias("copies"))
-    repeated = materialize(sets.where(F.col("copies") > 1))
-    affected = dated.date_keys(repeated)
-    if affected:
-        unique = dated.on_dates(stored, affected).dropDuplicates([*COPY_KEY, *DATE_PARTS])
-        dated.rewrite_dates(unique, folder)
-    return repeated.drop(*DATE_PARTS)
+    stored = _curated_for_rewrite(spark, folder, with_place=True)
+    key = [*COPY_KEY, *DATE_PARTS]
+    sets = stored.groupBy(key).agg(F.count("*").alias("copies"), F.min("_place").alias("_keeper"))
+    repeated = lookup_table(sets.where(F.col("copies") > 1))
+    if affected := dated.date_keys(repeated):
+        keepers = repeated.drop("copies")
+        marked = join_with_nulls(dated.on_dates(stored, affected), keepers, key, "left")
+        unique = marked.where(F.coalesce("_keeper", "_place") == F.col("_place"))
+        dated.rewrite_dates(unique.drop("_keeper", "_place"), folder)
+    return repeated.select(*COPY_KEY, "copies")
+
+
+def retract_files(files: DataFrame, folder: str) -> DataFrame:
+    """Remove from the curated table every row that came in one of the files, by ``file_key``.
+
+    Dates that lose no row keep their files. Returns the other dates with their ``rows_removed``.
+    """
+    stored = _curated_for_rewrite(files.sparkSession, folder)
+    keys = lookup_table(files.select("file_key").distinct())
+    lost = stored.join(keys, "file_key", "left_semi").groupBy(*DATE_PARTS)
+    losses = lookup_table(lost.agg(F.count("*").alias("rows_removed")))
+    if affected := dated.date_keys(losses):
+        kept = dated.on_dates(stored, affected).join(keys, "file_key", "left_anti")
+        dated.rewrite_dates(kept.select(stored.columns), folder, affected)
+    return losses
 
 
 def restate_countries(countries: DataFrame, countries_folder: str, folder: str) -> list[int]:
@@ -84,8 +102,7 @@ def restate_countries(countries: DataFrame, countries_folder: str, folder: str)
     affected = dated.date_keys(outdated_rows(stored, countries))
     if affected:
         readings = dated.on_dates(stored, affected).drop(*COUNTRY_DETAILS)
-        # The rows are already grouped by date, so they are written back without a shuffle.
-        partitioned.rewrite(with_country(readings, countries), folder, DATE_PARTS)
+        dated.rewrite_dates(with_country(readings, countries), folder, regroup=False)
     return affected
 
 
@@ -98,28 +115,31 @@ def rebuild_day(raw: DataFrame, countries: DataFrame, folder: str, day: date) ->
     candidates = raw.where(F.col("local").startswith(day.isoformat()))
     that_day = [dated.key_of(day)]
     rows = dated.on_dates(curated_readings(candidates, countries), that_day)
-    if rows.isEmpty():
-        dated.clear_dates(raw.sparkSession, folder, CURATED, that_day)
-    else:
-        dated.replace_dates(rows, folder)
+    partitioned.finish_rewrites(raw.sparkSession, folder, DATE_PARTS)
+    dated.rewrite_dates(rows, folder, that_day)
 
 
 def _fragmented_dates(stored: DataFrame, max_rows_per_file: int) -> DataFrame:
-    """The dates with too many or too large files, and the fewest files that each needs."""
+    """The dates with too many or too large files, each with one task per file that it needs."""
     fewest = F.ceil(F.sum("count") / max_rows_per_file)
     is_untidy = (F.count("*") >= 2 * fewest) | (F.max("count") > max_rows_per_file)
+    so_far = F.sum("_writers").over(Window.orderBy("_date"))
     return (
         stored.groupBy(dated.date_key().alias("_date"), _FILE)
         .count()
         .groupBy("_date")
         .agg(fewest.alias("_writers"), is_untidy.alias("is_untidy"))
         .where("is_untidy")
-        .drop("is_untidy")
+        .select("_date", "_writers", (so_far - F.col("_writers")).alias("_first_writer"))
     )
 
 
-def _curated_for_rewrite(spark: SparkSession, folder: str) -> DataFrame:
+def _curated_for_rewrite(spark: SparkSession, folder: str, with_place: bool = False) -> DataFrame:
     """The curated rows with any columns that were added to the table, which must not be lost."""
     stored = dated.read_for_rewrite(spark, folder)
-    declared = dated.read_dated(spark, folder, CURATED).limit(0)
+    if with_place:
+        has_files = stored.columns != list(DATE_PARTS)
+        place = F.xxhash64(_FILE).bitwiseXOR(F.col("_metadata.row_index"))
+        stored = stored.withColumn("_place", place if has_files else F.lit(0))
+    declared = dated.read_dated(spark, folder, CURATED, dates=[])
     return declared.unionByName(stored, allowMissingColumns=True)

@@ -9,11 +9,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from airlake.functions.parsing import quote_name
-from airlake.operators import metrics
-from airlake.plans.parallel import attempt_all
+from airlake.operators import alarms, metrics
+from airlake.plans.parallel import Job, attempt_all
 from airlake.plans.views import VIEWS
-from airlake.scratch import materialize
-from airlake.sources import filesystem
+from airlake.sources import editions, filesystem
 from airlake.sources.catalog import table_name
 
 VIEW_DATASETS = {view.dataset: view.name for view in VIEWS}
@@ -27,13 +26,12 @@ class PublishFailed(RuntimeError):
         self.reasons = dict(reasons)
 
 
-def replace_extract(rows: DataFrame, folder: str) -> DataFrame:
-    """Replace a stored extract whole, and return the stored rows.
-
-    The rows are computed first, so a query that fails leaves the previous edition in place.
-    """
-    materialize(rows).write.mode("overwrite").parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def publish_extract(rows: DataFrame, database: str, dataset: str, folder: str) -> DataFrame:
+    """Store rows as a new edition, then point the dataset's name at it; return the stored rows."""
+    spark = rows.sparkSession
+    edition = filesystem.qualified(spark, editions.store(rows, folder))
+    _point(spark, database, dataset, f"parquet.{quote_name(edition)}")
+    return spark.read.schema(rows.schema).parquet(edition)
 
 
 def publish_dataset(
@@ -45,10 +43,9 @@ def publish_dataset(
     """
     source = table_name(database, view)
     if extracts:
-        folder = filesystem.qualified(spark, f"{extracts}/{dataset}")
-        replace_extract(spark.table(source), folder)
-        source = f"parquet.{quote_name(folder)}"
-    spark.sql(f"CREATE OR REPLACE VIEW {table_name(database, dataset)} AS SELECT * FROM {source}")
+        publish_extract(spark.table(source), database, dataset, f"{extracts}/{dataset}")
+    else:
+        _point(spark, database, dataset, source)
 
 
 def publish_datasets(
@@ -62,16 +59,47 @@ def publish_datasets(
         dataset: partial(publish_dataset, spark, database, dataset, view, extracts)
         for dataset, view in datasets.items()
     }
-    errors = attempt_all(spark, jobs)
-    if errors:
-        raise PublishFailed({dataset: str(error) for dataset, error in errors.items()})
+    _publish_all(spark, jobs)
 
 
 def refresh_job_dashboard(points: DataFrame, as_of: datetime, folder: str) -> DataFrame:
     """Replace the job dashboard's data by the seven days before ``as_of``, and return it."""
-    return replace_extract(metrics.job_totals(points, as_of), folder).orderBy("entity")
+    return _replace(metrics.job_totals(points, as_of), folder).orderBy("entity")
 
 
 def refresh_function_dashboard(points: DataFrame, as_of: datetime, folder: str) -> DataFrame:
     """Replace the function dashboard's data by the seven days before ``as_of``, and return it."""
-    return replace_extract(metrics.function_minutes(points.where(metrics.is_recent(as_of))), folder)
+    return _replace(metrics.function_minutes(points.where(metrics.is_recent(as_of))), folder)
+
+
+def refresh_monitoring(points: DataFrame, output: str, as_of: datetime) -> dict[str, DataFrame]:
+    """Replace both dashboards, the counts of job outcomes and the alarm incidents.
+
+    Each dataset has a folder of editions below ``output``. One that fails keeps its last edition
+    and does not hold up the others. Returns the stored rows by dataset.
+    """
+    spark = points.sparkSession
+    datasets = {
+        "job_dashboard": metrics.job_totals(points, as_of),
+        "metric_job_outcomes": metrics.job_outcomes(points, as_of),
+        "function_dashboard": metrics.function_minutes(points.where(metrics.is_recent(as_of))),
+        "alarm_incidents": alarms.incidents(alarms.firing_periods(points)),
+    }
+    folders = {name: f"{output}/{name}" for name in datasets}
+    jobs = {name: partial(editions.store, rows, folders[name]) for name, rows in datasets.items()}
+    _publish_all(spark, jobs)
+    return {name: editions.read(spark, folders[name], datasets[name].schema) for name in datasets}
+
+
+def _replace(rows: DataFrame, folder: str) -> DataFrame:
+    return rows.sparkSession.read.schema(rows.schema).parquet(editions.store(rows, folder))
+
+
+def _point(spark: SparkSession, database: str, dataset: str, source: str) -> None:
+    spark.sql(f"CREATE OR REPLACE VIEW {table_name(database, dataset)} AS SELECT * FROM {source}")
+
+
+def _publish_all(spark: SparkSession, jobs: Mapping[str, Job]) -> None:
+    errors = attempt_all(spark, jobs)
+    if errors:
+        raise PublishFailed({dataset: str(error) for dataset, error in errors.items()})

@@ -1,33 +1,40 @@
-"""The whole flow in one Spark application: from landed CSV files to published datasets."""
+"""The whole flow in one Spark application: from landed CSV files to published datasets.
+
+`refresh_lake` rebuilds a lake from all files and `update_lake` adds the new ones. Both record the
+files and finished stages of each run, so either can follow the other.
+"""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airlake.functions.object_keys import COUNTRIES_PREFIX
-from airlake.operators.cleaning import clean_readings, incoherent_readings
-from airlake.operators.countries import with_country
-from airlake.plans import etl
-from airlake.plans.parallel import Job, attempt_all
+from airlake.operators.cleaning import CLEAN, DESTINATION, INCOHERENT, routed_readings
+from airlake.operators.countries import routed_with_country, with_country
+from airlake.plans import etl, maintenance
+from airlake.plans.parallel import Job, attempt_all, run_all
 from airlake.plans.publish import publish_datasets
 from airlake.plans.views import create_views
 from airlake.schemas import STAGED
-from airlake.sources import catalog, dated, filesystem
-from airlake.sources.csv_files import read_measurements
+from airlake.sources import catalog, csv_files, dated, editions, filesystem
 
 log = logging.getLogger(__name__)
 
 CURATED_TABLE = "curated"
+INCOHERENT_TABLE = "incoherent"
+
+_REFRESH, _UPDATE = "refresh", "update"
 
 
 @dataclass(frozen=True)
 class Lake:
-    """The folders that a refresh keeps below its output folder."""
+    """The folders of a lake, below its output folder."""
 
     root: str
 
@@ -57,67 +64,182 @@ class Lake:
 
 
 class StageFailed(RuntimeError):
-    """A stage of the refresh failed, and no later stage was run."""
+    """A stage of a run failed, and no later stage was run."""
 
     def __init__(self, stage: str, cause: Exception):
         super().__init__(f"Stage '{stage}' failed: {cause}")
         self.stage = stage
 
 
+@dataclass(frozen=True)
+class _Run:
+    """The folder in which a run lists its files and marks its finished stages."""
+
+    spark: SparkSession
+    folder: str
+
+    @property
+    def is_refresh(self) -> bool:
+        return self.folder.endswith(_REFRESH)
+
+    def has_finished(self, stage: str) -> bool:
+        return filesystem.exists(self.spark, f"{self.folder}/{stage}")
+
+    def record(self, files: DataFrame) -> None:
+        files.write.mode("overwrite").parquet(f"{self.folder}/files")
+
+    def perform(self, **stages: Job) -> None:
+        """Run the stages that have not finished side by side, and mark those that finish."""
+        due = {name: job for name, job in stages.items() if not self.has_finished(name)}
+        errors = attempt_all(self.spark, due)
+        for name in due.keys() - errors.keys():
+            filesystem.touch(self.spark, f"{self.folder}/{name}")
+            log.info("Stage %s finished", name)
+        if errors:
+            name, error = next(iter(errors.items()))
+            raise StageFailed(name, error) from error
+
+
 def refresh_lake(
     spark: SparkSession, landing: str, output: str, database: str, resume: bool = True
 ) -> Lake:
-    """Rebuild staging, the curated table, the views and the datasets from all landed files.
+    """Rebuild staging, the tables, the views and the datasets from all landed files.
 
     Every stage replaces its output, so repeating one doubles nothing. After a stop or a failure the
-    next call skips the stages that had finished, unless ``resume`` is false.
+    next call skips the stages that had finished, unless ``resume`` is false or the landed files
+    have changed since.
     """
     lake = Lake(output)
-
-    def stage(select: Callable[[DataFrame], DataFrame], folder: str) -> None:
-        dated.overwrite(select(read_measurements(spark, landing)), folder)
+    runs = _runs(spark, lake)
+    if resume and runs and _can_resume(runs[-1], landing):
+        run = runs[-1]
+    else:
+        run = _begin(spark, lake, _REFRESH)
+
+    def stage_readings() -> None:
+        raw = csv_files.read_measurements(spark, landing)
+        folders = {CLEAN: lake.clean, INCOHERENT: lake.incoherent}
+        run_all(
+            spark,
+            partial(dated.replace_routed, routed_readings(raw), DESTINATION, folders),
+            partial(run.record, _file_table(raw, landing)),
+        )
 
     def curate() -> None:
         clean = dated.read_dated(spark, lake.clean, STAGED)
         countries = etl.stored_countries(spark, lake.countries)
         dated.replace_all_dates(with_country(clean, countries), lake.curated)
 
-    def publish() -> None:
-        catalog.create_database(spark, database, f"{output}/database")
-        catalog.register_dated_table(spark, database, CURATED_TABLE, lake.curated)
-        create_views(spark, database, CURATED_TABLE)
-        publish_datasets(spark, database, lake.extracts)
-
     country_list = f"{landing}/{COUNTRIES_PREFIX}"
-    marks = _run_folder(spark, lake.progress, "publish", resume)
-    run = partial(_run_stages, spark, marks)
-    run(
-        clean=partial(stage, clean_readings, lake.clean),
-        incoherent=partial(stage, incoherent_readings, lake.incoherent),
+    run.perform(
+        readings=stage_readings,
         countries=partial(etl.stage_countries, spark, country_list, lake.countries),
     )
-    run(curate=curate)
-    run(publish=publish)
+    run.perform(curate=curate)
+    run.perform(publish=partial(_publish, spark, landing, lake, database))
+    return lake
+
+
+def update_lake(spark: SparkSession, landing: str, output: str, database: str) -> Lake:
+    """Carry the files that no earlier run has loaded through to the tables, views and datasets.
+
+    Only those files are opened, and all readers keep their data meanwhile. A run first records
+    its files and then appends exactly those, so a stopped run is completed by the next one, which
+    goes on to what has landed since. A new country list is applied to the stored rows as well.
+    """
+    lake = Lake(output)
+
+    def load(run: _Run) -> None:
+        if keys := _recorded_files(spark, [run]).toArrow()["file_key"].to_pylist():
+            raw = csv_files.read_files(spark, landing, keys)
+            rows = routed_with_country(raw, etl.stored_countries(spark, lake.countries))
+            folders = {CLEAN: lake.curated, INCOHERENT: lake.incoherent}
+            dated.append_routed(rows, DESTINATION, folders, f"lake/{run.folder.rpartition('/')[2]}")
+
+    def plan(run: _Run) -> None:
+        landed = _file_table(csv_files.read_measurements(spark, landing), landing)
+        loaded = _recorded_files(spark, _contributing_runs(spark, lake))
+        run.record(landed.join(loaded, "file_key", "left_anti"))
+
+    for last in _runs(spark, lake)[-1:]:
+        if last.is_refresh and not last.has_finished("curate"):
+            refresh_lake(spark, landing, output, database)
+        elif last.has_finished("plan"):
+            last.perform(load=partial(load, last))
+
+    run = _begin(spark, lake, _UPDATE)
+    run.perform(countries=partial(_update_countries, spark, landing, lake))
+    run.perform(plan=partial(plan, run))
+    run.perform(load=partial(load, run))
+    run.perform(publish=partial(_publish, spark, landing, lake, database))
     return lake
 
 
-def _run_stages(spark: SparkSession, marks: str, **stages: Job) -> None:
-    """Run the stages that are not marked as finished side by side, and mark those that finish."""
-    finished = filesystem.find(spark, marks, "*")
-    due = {name: job for name, job in stages.items() if name not in finished}
-    errors = attempt_all(spark, due)
-    for name in due.keys() - errors.keys():
-        filesystem.touch(spark, f"{marks}/{name}")
-        log.info("Stage %s finished", name)
-    if errors:
-        name, error = next(iter(errors.items()))
-        raise StageFailed(name, error) from error
-
-
-def _run_folder(spark: SparkSession, progress: str, last_stage: str, resume: bool) -> str:
-    """The folder in which this run marks finished stages: an unfinished run's, or a new one."""
-    runs = filesystem.find(spark, progress, "run-*")
-    if resume and runs and not filesystem.exists(spark, f"{progress}/{runs[-1]}/{last_stage}"):
-        return f"{progress}/{runs[-1]}"
-    number = int(runs[-1].removeprefix("run-")) + 1 if runs else 1
-    return f"{progress}/run-{number:08d}"
+def _update_countries(spark: SparkSession, landing: str, lake: Lake) -> None:
+    delivered = etl.delivered_countries(spark, f"{landing}/{COUNTRIES_PREFIX}")
+    if not editions.current(spark, lake.countries):
+        etl.store_countries(delivered, lake.countries)
+        return
+    stored = etl.stored_countries(spark, lake.countries)
+    # An earlier run may have stopped between storing the list and restating the rows.
+    was_applied = all(run.has_finished("countries") for run in _runs(spark, lake)[-2:-1])
+    differences = delivered.exceptAll(stored).union(stored.exceptAll(delivered))
+    if not (was_applied and differences.isEmpty()):
+        maintenance.restate_countries(delivered, lake.countries, lake.curated)
+
+
+def _publish(spark: SparkSession, landing: str, lake: Lake, database: str) -> None:
+    def datasets() -> None:
+        catalog.register_dated_table(spark, database, CURATED_TABLE, lake.curated)
+        create_views(spark, database, CURATED_TABLE)
+        publish_datasets(spark, database, lake.extracts)
+
+    def other_tables() -> None:
+        catalog.declare_raw_tables(spark, database, landing)
+        catalog.register_dated_table(spark, database, INCOHERENT_TABLE, lake.incoherent, STAGED)
+
+    catalog.create_database(spark, database, f"{lake.root}/database")
+    run_all(spark, datasets, other_tables)
+
+
+def _runs(spark: SparkSession, lake: Lake) -> list[_Run]:
+    names = filesystem.find(spark, lake.progress, "run-*")
+    return [_Run(spark, f"{lake.progress}/{name}") for name in names]
+
+
+def _begin(spark: SparkSession, lake: Lake, kind: str) -> _Run:
+    names = filesystem.find(spark, lake.progress, "run-*")
+    number = int(names[-1].split("-")[1]) + 1 if names else 1
+    run = _Run(spark, f"{lake.progress}/run-{number:08d}-{kind}")
+    filesystem.touch(spark, f"{run.folder}/begin")
+    return run
+
+
+def _contributing_runs(spark: SparkSession, lake: Lake) -> list[_Run]:
+    """The runs whose files are in the lake: the last refresh and the updates that loaded since."""
+    marks = filesystem.find(spark, lake.progress, "run-*/{curate,load}")
+    start = max((at for at, mark in enumerate(marks) if mark.endswith("/curate")), default=0)
+    return [_Run(spark, f"{lake.progress}/{mark.partition('/')[0]}") for mark in marks[start:]]
+
+
+def _file_table(raw: DataFrame, landing: str) -> DataFrame:
+    keys = pa.array(filesystem.input_files(raw, landing), pa.string())
+    return raw.sparkSession.createDataFrame(pa.table({"file_key": keys})).coalesce(1)
+
+
+def _recorded_files(spark: SparkSession, runs: list[_Run]) -> DataFrame:
+    return spark.read.schema("file_key string").parquet(*[f"{run.folder}/files" for run in runs])
+
+
+def _can_resume(run: _Run, landing: str) -> bool:
+    """Whether a run is an unfinished refresh that has staged the very files that lie there now."""
+    if not run.is_refresh or run.has_finished("publish") or not run.has_finished("readings"):
+        return False
+    spark = run.spark
+    staged = _recorded_files(spark, [run]).toArrow()["file_key"].to_pylist()
+    files = csv_files.list_files(spark, landing)
+    landed = filesystem.input_files(files, landing)
+    began = filesystem.modified_millis(spark, f"{run.folder}/begin")
+    if run.has_finished("countries"):
+        files = files.union(csv_files.list_files(spark, landing, COUNTRIES_PREFIX))
+    return sorted(staged) == landed and files.where(F.unix_millis("arrived_at") > began).isEmpty()

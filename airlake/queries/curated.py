@@ -7,14 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airlake.functions.pollutants import is_finite
+from airlake.operators.arrivals import event_records, withdrawn_files
 from airlake.operators.countries import curated_readings, with_edition_change
 from airlake.operators.joins import join_with_nulls
 from airlake.plans import etl, maintenance
 from airlake.queries import shared_sql as sql
+from airlake.queries.arrivals import OBJECT_INVENTORY_SQL, RECORDS
 from airlake.schemas import CURATED, DATE_PARTS
 from airlake.scratch import scratch_folder
 from airlake.sources import catalog, dated, exports
-from airlake.sources.tables import read_countries, read_readings
+from airlake.sources.tables import read_countries, read_readings, read_table
 
 # The last day that `scan_recent_partitions` reads unless another is given.
 DEFAULT_AS_OF = date(2024, 1, 30)
@@ -119,3 +122,35 @@ RESTATE_COUNTRIES_SQL = f"""
     LEFT JOIN country_codes_next AS now ON country = now.alpha2
     GROUP BY ALL
 """
+
+
+def retract_removed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the readings of removed files out of the curated table, and report by date."""
+    folder = _build_curated(spark, data_dir)
+    withdrawn = withdrawn_files(event_records(read_table(spark, data_dir, "arrival_events")))
+    losses = maintenance.retract_files(withdrawn, folder)
+    left = dated.read_dated(spark, folder, "value double")
+    value = F.col("value")
+    return (
+        left.unionByName(losses, allowMissingColumns=True)
+        .groupBy(*DATE_PARTS)
+        .agg(
+            F.coalesce(F.sum("rows_removed"), F.lit(0)).alias("rows_removed"),
+            F.count(value).alias("row_count"),
+            F.sum(F.when(is_finite(value), value)).alias("value_sum"),
+        )
+    )
+
+
+RETRACT_REMOVED_FILES_SQL = f"""
+    WITH withdrawn AS (
+        SELECT object_key FROM {RECORDS}
+        WHERE bucket NOTNULL AND object_key NOTNULL AND sequencer NOTNULL
+            AND regexp_matches(event_name, '^Object(Created|Removed):')
+        EXCEPT SELECT object_key FROM ({OBJECT_INVENTORY_SQL})
+    )
+    SELECT year, month, day, count(object_key) AS rows_removed,
+        count(*) - count(object_key) AS row_count,
+        sum(value) FILTER (object_key ISNULL AND isfinite(value)) AS value_sum
+    FROM {sql.CLEAN} LEFT JOIN withdrawn ON file_key = object_key GROUP BY ALL
+"""

@@ -25,7 +25,7 @@ def _stage(spark: SparkSession, data_dir: str, job: Callable[..., None]) -> str:
 
 
 def _count_sources(stored: DataFrame) -> DataFrame:
-    counted = stored.withColumn("attribution", F.array_size("attribution"))
+    counted = stored.drop("file_key").withColumn("attribution", F.array_size("attribution"))
     return counted.withColumnRenamed("attribution", "source_count")
 
 

@@ -15,7 +15,7 @@ from airlake.operators import air_index, arrivals, metrics, slots
 from airlake.operators.city_stats import MONTH
 from airlake.operators.cleaning import clean_readings
 from airlake.operators.countries import with_country
-from airlake.operators.joins import lookup_table
+from airlake.operators.joins import join_with_nulls
 from airlake.queries import shared_sql as sql
 from airlake.queries.arrivals import ANNOUNCEMENTS, RECORDS
 from airlake.queries.monitoring import DEFAULT_AS_OF, IS_RECENT
@@ -77,7 +77,7 @@ PARSED_ATTRIBUTIONS_SQL = f"""
 def readings_with_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the curated table would get, but for their attribution, without storing any."""
     curated = with_country(_clean(spark, data_dir), read_countries(spark, data_dir))
-    return curated.drop("attribution")
+    return curated.drop("attribution", "file_key")
 
 
 READINGS_WITH_COUNTRY_SQL = f"""
@@ -171,10 +171,14 @@ DAILY_RANKS_SQL = f"""
 
 def hotspot_slots(spark: SparkSession, data_dir: str, top: int = slots.HOURLY_TOP) -> DataFrame:
     """All slots of the city-days that reached an hourly top ten: what the hotspot view sums up."""
-    leaders = slots.rank_cities(hourly_means(spark, data_dir), slots.LOCAL_HOUR, top)
+    # Both readers of `timed` need the same columns and rows, so they share one scan and shuffle.
+    timed = slots.instant_slots(_clean(spark, data_dir)).where(
+        F.col("hour").isNotNull() & (F.greatest("co", "so2", "pm25") >= 0)
+    )
+    leaders = slots.rank_cities(slots.slot_means(timed, slots.LOCAL_HOUR), slots.LOCAL_HOUR, top)
     city_day = ["city", *DATE_PARTS]
-    hotspots = lookup_table(leaders.select(city_day).distinct())
-    return slots.instant_slots(_clean(spark, data_dir)).join(hotspots, city_day, "left_semi")
+    hotspots = leaders.where(F.col("city").isNotNull()).select(city_day)
+    return join_with_nulls(timed, hotspots, city_day, "left_semi")
 
 
 HOTSPOT_SLOTS_SQL = f"""

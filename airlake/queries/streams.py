@@ -27,7 +27,7 @@ def stream_curate(spark: SparkSession, data_dir: str) -> DataFrame:
     ingest.curate_readings(raw, countries, curated, incoherent, checkpoint).awaitTermination()
     kept = read_dated(spark, curated, CURATED).withColumn("sink", F.lit("curated"))
     set_aside = read_dated(spark, incoherent, STAGED).withColumn("sink", F.lit("incoherent"))
-    reading = [name for name in STAGED.names if name not in ("alpha_2_code", "attribution")]
+    reading = set_aside.drop("sink", "alpha_2_code", "attribution", "file_key").columns
     both = kept.unionByName(set_aside, allowMissingColumns=True)
     return both.select("sink", "alpha_2_code", "english_short_name", *reading)
 

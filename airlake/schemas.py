@@ -73,6 +73,8 @@ _READING = _struct(
     longitude=DoubleType(),
     attribution=ATTRIBUTION,
     value=DoubleType(),
+    # The delivered file, where the source tells it, so that its readings can be taken back.
+    file_key=StringType(),
 )
 STAGED = StructType([*_READING, *DATE_PARTITIONS])
 CURATED = StructType([*_READING, *text_schema(*COUNTRY_DETAILS), *DATE_PARTITIONS])

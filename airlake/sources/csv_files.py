@@ -2,23 +2,32 @@
 
 Measurement files lie below ``ingest/readings`` in nested date folders. A row's ``file_key`` is the
 path of its file relative to the landing folder, and its ``arrived_at`` is when that file was last
-written. As always in Spark, files whose names start with a dot or an underscore are hidden.
+written. Spark cannot read files or folders whose names start with a dot or an underscore, so the
+readers log a warning about them.
 """
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from airlake.functions.object_keys import CSV_SUFFIX, READINGS_PREFIX
-from airlake.functions.parsing import csv_fields
+from airlake.functions.parsing import csv_fields, csv_record
 from airlake.operators.cleaning import with_declared_types
 from airlake.operators.joins import lookup_table
 from airlake.schemas import DELIVERED_COUNTRY, MEASUREMENT, text_schema
 from airlake.scratch import materialize
+from airlake.session import LISTING_SETTINGS, default_settings
 from airlake.sources import filesystem
 from airlake.sources.tables import file_stream
 
+log = logging.getLogger(__name__)
+
 # Quotes inside a field are doubled. Spark's default escape, the backslash, would cut JSON short.
 CSV_OPTIONS = {
     "header": "true",
@@ -33,8 +42,8 @@ CSV_OPTIONS = {
 # another marker. A file read this way cannot be split between tasks.
 VERBATIM_OPTIONS = {"multiLine": "true", "nullValue": "\0"}
 
-_MEASUREMENT_TEXT = text_schema(*MEASUREMENT.names)
-_LINE_COLUMNS = ["file_key", "header", "header_width", "line_no", "line"]
+_TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
+_LINE_COLUMNS = ["file_key", "header", "names", "header_width", "line_no", "line"]
 _LINES_PER_BLOCK = 2_000
 
 
@@ -43,11 +52,18 @@ def read_measurements(
 ) -> DataFrame:
     """Typed rows from every file below ``prefix``, whatever its suffix.
 
-    Each file's header and all blank lines are skipped. Fields count by position: missing, empty
-    and unreadable ones are null, and surplus ones are ignored.
+    Lines end in LF or CRLF. Each file's first line and all empty ones are skipped. Fields count by
+    position: missing, empty and unreadable ones are null, and surplus ones are ignored. Large files
+    are read in blocks, in parallel, and nothing is shuffled.
     """
-    reader = spark.read.schema(_MEASUREMENT_TEXT).options(**CSV_OPTIONS)
-    return _typed(reader.csv(f"{landing}/{prefix}"), landing)
+    report_hidden_files(spark, landing, prefix)
+    text = spark.read.options(**_TEXT_OPTIONS).text(f"{landing}/{prefix}")
+    return _typed(_data_lines(text, landing))
+
+
+def read_files(spark: SparkSession, landing: str, keys: Sequence[str]) -> DataFrame:
+    """`read_measurements` of just the files with these keys."""
+    return _typed(data_lines(spark, landing, keys))
 
 
 def stream_measurements(
@@ -58,8 +74,38 @@ def stream_measurements(
     **options: str,
 ) -> DataFrame:
     """`read_measurements` as a stream that reads each file ending in ``suffix`` once."""
-    reader = file_stream(spark, _MEASUREMENT_TEXT).options(**CSV_OPTIONS, **options)
-    return _typed(reader.csv(f"{landing}/{prefix}", pathGlobFilter=f"*{suffix}"), landing)
+    report_hidden_files(spark, landing, prefix)
+    reader = file_stream(spark, text_schema("value")).options(**_TEXT_OPTIONS, **options)
+    text = reader.text(f"{landing}/{prefix}", pathGlobFilter=f"*{suffix}")
+    return _typed(_data_lines(text, landing))
+
+
+def data_lines(spark: SparkSession, landing: str, keys: Sequence[str]) -> DataFrame:
+    """The ``file_key``, ``arrived_at`` and unparsed ``line`` of each row of `read_files`."""
+    paths = [filesystem.literal(f"{landing}/{key}") for key in keys]
+    with default_settings(spark, LISTING_SETTINGS):
+        return _data_lines(spark.read.options(**_TEXT_OPTIONS).text(paths), landing)
+
+
+def list_files(spark: SparkSession, landing: str, prefix: str = READINGS_PREFIX) -> DataFrame:
+    """The ``file_key``, ``size_bytes`` and ``arrived_at`` of each file that is not empty."""
+    files = spark.read.load(f"{landing}/{prefix}", "binaryFile", recursiveFileLookup=True)
+    return files.select(
+        _file_key(spark, landing),
+        F.col("length").alias("size_bytes"),
+        F.col("modificationTime").alias("arrived_at"),
+    )
+
+
+def report_hidden_files(
+    spark: SparkSession, landing: str, prefix: str = READINGS_PREFIX
+) -> list[str]:
+    """Log and return the keys of the deliveries that must be renamed before they can be read."""
+    found = filesystem.find_hidden(spark, f"{landing}/{prefix}")
+    keys = [f"{prefix}/{path}" for path in found if not path.endswith(("_SUCCESS", ".crc"))]
+    if keys:
+        log.warning("%d hidden files or folders are not read, such as %s", len(keys), keys[:10])
+    return keys
 
 
 def read_country_list(spark: SparkSession, path: str) -> DataFrame:
@@ -69,7 +115,7 @@ def read_country_list(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_lines(spark: SparkSession, landing: str, prefix: str = READINGS_PREFIX) -> DataFrame:
-    """Every ``line`` and ``line_no``, with its ``file_key``, ``header`` and ``header_width``.
+    """Every ``line`` and ``line_no``, with its file's key, ``header`` and column ``names``.
 
     Large files are read in blocks, in parallel, and the blocks' line counts tell where each one's
     numbering starts. The lines are materialized because another read might cut other blocks.
@@ -96,7 +142,7 @@ def read_lines(spark: SparkSession, landing: str, prefix: str = READINGS_PREFIX)
         (lines_before + 1 - F.col("first_row_id")).alias("shift"),
     )
     return (
-        lines.join(lookup_table(_with_header_width(numbering)), ["file_key", "block"])
+        lines.join(lookup_table(_with_names(numbering)), ["file_key", "block"])
         .withColumn("line_no", (F.col("row_id") + F.col("shift")).cast("int"))
         .select(_LINE_COLUMNS)
     )
@@ -110,7 +156,7 @@ def lines_of_bodies(files: DataFrame, prefix: str = READINGS_PREFIX) -> DataFram
     header = _without_return(F.substring_index("body", "\n", 1))
     wanted = files.where(F.col("file_key").startswith(f"{prefix}/")).withColumn("header", header)
     return (
-        _with_header_width(wanted)
+        _with_names(wanted)
         .select("*", F.posexplode(F.split("body", "\n")))
         .withColumns({"line_no": F.col("pos") + 1, "line": _without_return(F.col("col"))})
         .select(*_LINE_COLUMNS, F.floor(F.col("line_no") / _LINES_PER_BLOCK).alias("block"))
@@ -123,13 +169,44 @@ def _without_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
 
-def _with_header_width(files: DataFrame) -> DataFrame:
-    return files.withColumn("header_width", F.size(csv_fields(F.col("header"))))
+def _with_names(files: DataFrame) -> DataFrame:
+    named = files.withColumn("names", csv_fields(F.col("header")))
+    return named.withColumn("header_width", F.size("names"))
+
+
+def _data_lines(text: DataFrame, landing: str) -> DataFrame:
+    """The lines of a text source but for empty ones and each file's first.
+
+    Spark's CSV source would also skip lines of spaces, break lines at a lone CR and take the first
+    line that is not blank for the header. The text source has no line numbers, so a small function
+    sees a hash of each row's block, in the order of the scan, and tells where a block begins.
+    """
+
+    def differs_from_previous(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        previous = None
+        for batch in batches:
+            blocks = batch.to_numpy()
+            yield pa.array(np.append(blocks[0] != previous, blocks[1:] != blocks[:-1]))
+            previous = blocks[-1]
+
+    # Marked so, the function is not moved behind any filter.
+    begins_block = F.arrow_udf(differs_from_previous, "boolean").asNondeterministic()
+    lines = text.select(
+        _file_key(text.sparkSession, landing),
+        F.col("_metadata.file_modification_time").alias("arrived_at"),
+        F.col("_metadata.file_block_start").alias("block"),
+        _without_return(F.col("value")).alias("line"),
+    )
+    return (
+        lines.withColumn("is_first", begins_block(F.xxhash64("file_key", "block")))
+        .where(~(F.col("is_first") & (F.col("block") == 0)) & (F.col("line") != ""))
+        .drop("block", "is_first")
+    )
 
 
-def _typed(text: DataFrame, landing: str) -> DataFrame:
-    arrived_at = F.col("_metadata.file_modification_time").alias("arrived_at")
-    return with_declared_types(text.select(_file_key(text.sparkSession, landing), "*", arrived_at))
+def _typed(lines: DataFrame) -> DataFrame:
+    fields = F.inline(F.array(csv_record(F.col("line"), MEASUREMENT.names)))
+    return with_declared_types(lines.select("file_key", fields, "arrived_at"))
 
 
 def _file_key(spark: SparkSession, landing: str) -> Column:

@@ -5,27 +5,20 @@ Rows without a date lie in Spark's default partition.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+import re
+from collections.abc import Callable, Iterable, Mapping
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airlake.functions.local_time import date_parts
 from airlake.functions.periods import utc_date
 from airlake.schemas import DATE_PARTS
-from airlake.sources import filesystem, partitioned
-
-PARTITION_PATTERN = "/".join(f"{part}=*" for part in DATE_PARTS)
-
-# Enough that few dates share a partition by chance. Spark merges those that turn out small.
-_MIN_SHUFFLE_PARTITIONS = 128
+from airlake.sources import partitioned
 
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
-_LOADS = "_loads"
-_READY = "_READY"
 
 
 def with_utc_date(rows: DataFrame, time: str) -> DataFrame:
@@ -48,6 +41,13 @@ def date_keys(rows: DataFrame) -> list[int]:
     return sorted(row[0] for row in rows.select(date_key()).distinct().collect())
 
 
+def stored_dates(spark: SparkSession, folder: str) -> list[int]:
+    """The `date_key` values of a folder's partitions, in order, without opening a file."""
+    paths = partitioned.partitions(spark, folder, DATE_PARTS)
+    parts = (map(int, re.findall(r"\d+", path) or (0, 0, 0)) for path in paths)
+    return sorted(year * 10_000 + month * 100 + day for year, month, day in parts)
+
+
 def on_dates(rows: DataFrame, dates: Iterable[int]) -> DataFrame:
     """The rows with one of the given `date_key` values."""
     return rows.where(date_key().isin(list(dates)))
@@ -83,98 +83,74 @@ def read_for_rewrite(
     return read_dated(spark, folder, schema, dates)
 
 
+def grouped(rows: DataFrame) -> DataFrame:
+    """Bring each date's rows together so it gets few files. Spark splits dates that are large."""
+    return partitioned.grouped(rows, DATE_PARTS)
+
+
 def append(rows: DataFrame, folder: str) -> None:
     """Add rows to their dates. Running it twice adds them twice; see `append_once`."""
     partitioned.finish_rewrites(rows.sparkSession, folder, DATE_PARTS)
-    _writer(rows).mode("append").parquet(folder)
+    partitioned.writer(grouped(rows), DATE_PARTS).mode("append").parquet(folder)
 
 
 def append_once(rows: DataFrame, folder: str, load_id: str) -> None:
-    """Add the rows of one load exactly once, however often it is stopped and repeated.
+    """Add the rows of one load exactly once, however often it is stopped and repeated."""
+    partitioned.append_once(rows, folder, DATE_PARTS, load_id)
 
-    The load is written aside and marked ready, and its files are then moved into their dates.
-    A repeat finds the mark and only moves what is left. The mark stays as the record of the load.
-    """
-    spark = rows.sparkSession
-    partitioned.finish_rewrites(spark, folder, DATE_PARTS)
-    load = f"{folder}/{_LOADS}/{load_id}"
-    marks = filesystem.find(spark, load, f"*{_READY}")
-    if marks:
-        _move_files(spark, f"{load}/{marks[0].removesuffix(_READY)}", folder)
-        return
-    with filesystem.temporary_folder(spark, load) as aside:
-        _writer(rows).mode("append").parquet(aside)
-        filesystem.touch(spark, aside + _READY)
-        _move_files(spark, aside, folder)
 
-
-def overwrite(rows: DataFrame, folder: str) -> None:
-    """Replace the whole folder, which is empty meanwhile. ``rows`` must not be read from it."""
-    _writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(folder)
+def append_routed(rows: DataFrame, route: str, folders: Mapping[str, str], load_id: str) -> None:
+    """`append_once` in one pass to several folders of a store, by the value of column ``route``."""
+    partitioned.append_routed(rows, route, folders, DATE_PARTS, load_id)
 
 
 def replace_all_dates(rows: DataFrame, folder: str) -> None:
-    """`overwrite` for a folder that has readers: the old rows stay until the new are written."""
+    """Replace all rows of a folder. The old ones stay readable until the new are written."""
     spark = rows.sparkSession
-    stored = date_keys(read_for_rewrite(spark, folder, rows.schema))
-    replace_dates(rows, folder)
-    if stored:
-        clear_dates(spark, folder, rows.schema, set(stored) - set(date_keys(rows)))
+    partitioned.finish_rewrites(spark, folder, DATE_PARTS)
+    rewrite_dates(rows, folder, stored_dates(spark, folder))
+
+
+def replace_routed(rows: DataFrame, route: str, folders: Mapping[str, str]) -> None:
+    """`replace_all_dates` in one pass for several folders of a store, by the column ``route``."""
+    partitioned.replace_routed(rows, route, folders, DATE_PARTS)
 
 
 def replace_dates(rows: DataFrame, folder: str) -> None:
     """Replace the dates that ``rows`` fall on, where a rerun could compute those rows again."""
     partitioned.finish_rewrites(rows.sparkSession, folder, DATE_PARTS)
-    partitioned.replace(_grouped(rows), folder, DATE_PARTS)
-
+    partitioned.replace(grouped(rows), folder, DATE_PARTS)
 
-def rewrite_dates(rows: DataFrame, folder: str) -> None:
-    """Replace dates by rows that come from `read_for_rewrite` of the same folder."""
-    partitioned.rewrite(_grouped(rows), folder, DATE_PARTS)
 
+def rewrite_dates(
+    rows: DataFrame, folder: str, dates: Iterable[int] = (), regroup: bool = True
+) -> None:
+    """Replace dates by rows that may come from `read_for_rewrite` of the same folder.
 
-def clear_dates(spark: SparkSession, folder: str, schema: StructType, dates: Iterable[int]) -> None:
-    """Replace those of the given dates that are stored by no rows."""
-    nothing = read_for_rewrite(spark, folder, schema, dates=[]).drop(*DATE_PARTS)
-    for partition in map(_partition_path, dates):
-        if filesystem.exists(spark, f"{folder}/{partition}"):
-            nothing.write.mode("overwrite").parquet(f"{folder}/{partition}")
+    The given ``dates`` are replaced even if no row is left for them. Rows that have not been
+    shuffled since they were read need not ``regroup``.
+    """
+    emptied = map(_partition_path, dates)
+    partitioned.rewrite(grouped(rows) if regroup else rows, folder, DATE_PARTS, also_empty=emptied)
 
 
 def merge_dates(
-    updates: DataFrame, folder: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
+    updates: DataFrame,
+    folder: str,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    regroup: bool = True,
 ) -> list[int]:
     """Rewrite the dates that ``updates`` touch as ``merge(stored, updates)``; return those dates.
 
-    ``updates`` are read twice, so they should be stored or materialized.
+    ``updates`` are read twice, so they should be cached or materialized.
     """
     touched = date_keys(updates)
     if touched:
         stored = read_for_rewrite(updates.sparkSession, folder, updates.schema, touched)
-        store = rewrite_dates if stored.inputFiles() else replace_dates
-        store(merge(stored, updates), folder)
+        rewrite_dates(merge(stored, updates), folder, regroup=regroup)
     return touched
 
 
 def _partition_path(key: int) -> str:
     values = (key // 10_000, key // 100 % 100, key % 100) if key else (_NO_VALUE,) * 3
     return "/".join(f"{part}={value}" for part, value in zip(DATE_PARTS, values))
-
-
-def _grouped(rows: DataFrame) -> DataFrame:
-    """Bring each date's rows together so it gets few files. Spark splits dates that are large."""
-    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.hint("rebalance", max(configured, _MIN_SHUFFLE_PARTITIONS), *DATE_PARTS)
-
-
-def _writer(rows: DataFrame) -> DataFrameWriter:
-    return partitioned.writer(_grouped(rows), DATE_PARTS)
-
-
-def _move_files(spark: SparkSession, source: str, folder: str) -> None:
-    def move(file: str) -> None:
-        filesystem.move(spark, f"{source}/{file}", f"{folder}/{file}")
-
-    # On an object store each move is a slow copy, so many are kept going at once.
-    with ThreadPoolExecutor() as pool:
-        list(pool.map(move, filesystem.find(spark, source, f"{PARTITION_PATTERN}/*.parquet")))

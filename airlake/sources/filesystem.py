@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyarrow import fs
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _locate(spark: SparkSession, path: str):
@@ -15,12 +18,31 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _texts(spark: SparkSession, java_array) -> list[str]:
+    """The elements of a Java array as texts, fetched in one call rather than one call each."""
+    elements = getattr(spark._jvm, "scala.Predef").genericWrapArray(java_array)
+    return [] if elements is None else list(filter(None, elements.mkString("\0").split("\0")))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The absolute form of a path, with its scheme."""
     store, location = _locate(spark, path)
     return store.makeQualified(location).toString()
 
 
+def literal(path: str) -> str:
+    """The glob pattern that matches only this path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def for_arrow(spark: SparkSession, path: str) -> tuple[fs.FileSystem, str]:
+    """A client with which Python tasks reach a path, and the path as that client spells it."""
+    path = qualified(spark, path)
+    if path.startswith("file:"):
+        return fs.LocalFileSystem(), path.removeprefix("file:")
+    return fs.FileSystem.from_uri(path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at the path."""
     store, location = _locate(spark, path)
@@ -33,13 +55,38 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return store.isFile(location)
 
 
+def modified_millis(spark: SparkSession, path: str) -> int:
+    """When a file was last written, by the clock of its store."""
+    store, location = _locate(spark, path)
+    return store.getFileStatus(location).getModificationTime()
+
+
 def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     """The sorted paths below ``folder`` that match a glob pattern, relative to the folder."""
     root = qualified(spark, folder)
-    literal_root = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", root)
-    store, location = _locate(spark, f"{literal_root}/{pattern}")
-    matches = store.globStatus(location) or []
-    return sorted(match.getPath().toString()[len(root) + 1 :] for match in matches)
+    store, location = _locate(spark, f"{literal(root)}/{pattern}")
+    files = getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")
+    matches = _texts(spark, files.stat2Paths(store.globStatus(location)))
+    return sorted(match[len(root) + 1 :] for match in matches)
+
+
+def find_hidden(spark: SparkSession, folder: str) -> list[str]:
+    """The files and folders below ``folder`` that Spark skips for their leading ``.`` or ``_``."""
+    levels = (find(spark, folder, "[^._]*/" * depth + "*") for depth in itertools.count())
+    entries = itertools.chain.from_iterable(itertools.takewhile(bool, levels))
+    return [entry for entry in entries if entry.rpartition("/")[2].startswith((".", "_"))]
+
+
+def input_files(rows: DataFrame, folder: str) -> list[str]:
+    """The sorted files that ``rows`` are read from, relative to a folder that holds them all."""
+    spark = rows.sparkSession
+    root = _without_scheme(qualified(spark, folder)).rstrip("/")
+    files = (_without_scheme(unquote(uri)) for uri in _texts(spark, rows._jdf.inputFiles()))
+    return sorted(file[len(root) + 1 :] for file in files)
+
+
+def _without_scheme(path: str) -> str:
+    return path.partition(":")[2].lstrip("/")
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -55,14 +102,24 @@ def touch(spark: SparkSession, path: str) -> None:
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file, creating the target's folder. An existing target is never replaced."""
+    """Rename a file or folder, creating its new parent. An existing target is never replaced."""
     store, origin = _locate(spark, source)
     _, destination = _locate(spark, target)
-    store.mkdirs(destination.getParent())
+    if not store.exists(parent := destination.getParent()):
+        store.mkdirs(parent)
     if store.exists(destination) or not store.rename(origin, destination):
         raise OSError(f"Cannot move {source} to {target}")
 
 
+def move_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move all files of a folder into another, by a single rename if that does not exist yet."""
+    if not exists(spark, target):
+        move(spark, source, target)
+        return
+    for name in find(spark, source, "*"):
+        move(spark, f"{source}/{name}", f"{target}/{name}")
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a uniquely named folder and remove it when the block succeeds.

@@ -1,14 +1,18 @@
 """Snappy Parquet folders that are partitioned by integer columns.
 
-A folder has one writer at a time. Work in progress is kept in subfolders whose names start with an
-underscore, which readers skip.
+A folder has one writer at a time. Rows are written once, into a subfolder whose name starts with an
+underscore and which readers therefore skip, and their files are then moved into place. Files that
+give way are moved to ``_replaced`` and stay there until a retention rule takes them.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+import re
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, StructField, StructType
 
@@ -16,11 +20,14 @@ from airlake.sources import filesystem
 
 MAX_ROWS_PER_FILE = 5_000_000
 
-# A file of one row group is read by one task, so it is still one file when written back.
-_COPY_ROW_GROUP_BYTES = 512 * 1024 * 1024
+# Enough that few partitions share a task by chance. Spark merges the tasks that turn out small.
+_MIN_SHUFFLE_PARTITIONS = 128
 
+_LOADS = "_loads"
 _REWRITES = "_rewrites"
+_REPLACED = "_replaced"
 _READY = "_READY"
+_RETIRED = "_RETIRED"
 _INSTALLED = "_INSTALLED"
 
 
@@ -29,6 +36,17 @@ def has_partitions(spark: SparkSession, folder: str) -> bool:
     return bool(filesystem.find(spark, folder, "*=*"))
 
 
+def partitions(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> list[str]:
+    """The relative paths of a folder's partitions."""
+    return filesystem.find(spark, folder, "/".join(f"{name}=*" for name in partition_by))
+
+
+def count_writes(spark: SparkSession, partition: str) -> int:
+    """From how many writes a partition has files. Spark names the files of one write alike."""
+    names = filesystem.find(spark, partition, "*.parquet")
+    return len({re.sub(r"^part-\d+-|[.-]c\d+\..*", "", name) for name in names})
+
+
 def read(
     spark: SparkSession,
     folder: str,
@@ -50,7 +68,7 @@ def read(
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     elif schema is None:
-        schema = reader.parquet(*paths, mergeSchema=True).schema if paths else StructType()
+        schema = _stored_schema(reader, paths)
     fields = [field for field in schema if field.name not in partition_by]
     fields += [StructField(name, IntegerType()) for name in partition_by]
     if paths:
@@ -67,48 +85,160 @@ def writer(
     return rows.write.partitionBy(*partition_by).options(**options)
 
 
-def replace(
+def grouped(rows: DataFrame, partition_by: Sequence[str]) -> DataFrame:
+    """Bring each partition's rows together so it gets few files. Spark splits the large ones."""
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.hint("rebalance", max(configured, _MIN_SHUFFLE_PARTITIONS), *partition_by)
+
+
+def append_once(
+    rows: DataFrame, folder: str, partition_by: Sequence[str], load_id: str
+) -> list[str]:
+    """Add the rows of one load exactly once, however often it is stopped and repeated.
+
+    The load is written aside and marked ready, and its files are then moved into place. A repeat
+    finds the mark and only moves what is left. Loads named ``series/number`` share one mark, so of
+    a series only the latest load may be repeated. Returns the partitions that got files.
+    """
+    write = writer(grouped(rows, partition_by), partition_by)
+    return _append_once(rows.sparkSession, write, {"": folder}, partition_by, load_id)
+
+
+def append_routed(
     rows: DataFrame,
-    folder: str,
+    route: str,
+    folders: Mapping[str, str],
     partition_by: Sequence[str],
-    max_rows_per_file: int = MAX_ROWS_PER_FILE,
+    load_id: str,
 ) -> None:
-    """Replace the partitions that ``rows`` fall into, and leave all others alone."""
-    overwriting = writer(rows, partition_by, max_rows_per_file).mode("overwrite")
+    """`append_once` in one pass to several folders of a store, by the value of column ``route``."""
+    write = writer(grouped(rows, partition_by), [route, *partition_by])
+    targets = {f"{route}={value}": folder for value, folder in folders.items()}
+    _append_once(rows.sparkSession, write, targets, partition_by, load_id)
+
+
+def replace(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions that ``rows`` fall into, where a rerun could compute them again."""
+    overwriting = writer(rows, partition_by).mode("overwrite")
     overwriting.option("partitionOverwriteMode", "dynamic").parquet(folder)
 
 
+def replace_routed(
+    rows: DataFrame, route: str, folders: Mapping[str, str], partition_by: Sequence[str]
+) -> None:
+    """Replace all rows of several folders of a store in one pass, by the value of ``route``.
+
+    After a stop the folders may hold old and new partitions, until the call is repeated.
+    """
+    spark = rows.sparkSession
+    with filesystem.temporary_folder(spark, f"{next(iter(folders.values()))}/{_LOADS}") as aside:
+        writer(grouped(rows, partition_by), [route, *partition_by]).mode("append").parquet(aside)
+        for value, folder in folders.items():
+            finish_rewrites(spark, folder, partition_by)
+            copy = f"{aside}/{route}={value}"
+            _reserve(spark, copy, partitions(spark, folder, partition_by))
+            _install(spark, copy, folder, partition_by, _name(aside))
+
+
 def rewrite(
     rows: DataFrame,
     folder: str,
     partition_by: Sequence[str],
     max_rows_per_file: int = MAX_ROWS_PER_FILE,
+    also_empty: Iterable[str] = (),
 ) -> None:
-    """`replace` for rows that are computed from the very partitions they replace.
+    """Replace partitions by rows that may be computed from those very partitions.
 
-    Spark drops a partition just before it moves the new one in, and a stop between the two would
-    lose the only copy. So a complete copy is written first and kept until all partitions are in
-    place. Whoever writes to the folder next must call `finish_rewrites` before reading it.
+    A complete copy is written and marked ready before anything is moved, so a stop loses no row.
+    The partitions ``also_empty`` are replaced even if no row falls into them. Whoever writes to the
+    folder next must call `finish_rewrites` before reading it.
     """
     spark = rows.sparkSession
     with filesystem.temporary_folder(spark, f"{folder}/{_REWRITES}") as copy:
-        copying = writer(rows, partition_by, max_rows_per_file).mode("append")
-        copying.option("parquet.block.size", _COPY_ROW_GROUP_BYTES).parquet(copy)
+        writer(rows, partition_by, max_rows_per_file).mode("append").parquet(copy)
+        _reserve(spark, copy, also_empty)
         filesystem.touch(spark, f"{copy}/{_READY}")
-        copied = read(spark, copy, partition_by, rows.schema)
-        replace(copied, folder, partition_by, max_rows_per_file)
-        _mark_installed(spark, copy)
+        finish_rewrites(spark, folder, partition_by)
 
 
 def finish_rewrites(spark: SparkSession, folder: str, partition_by: Sequence[str]) -> None:
-    """Complete a `rewrite` that was stopped after writing its copy. That copy is left in place."""
-    rewrites = f"{folder}/{_REWRITES}"
-    for mark in filesystem.find(spark, rewrites, f"*/{_READY}"):
-        copy = f"{rewrites}/{mark.partition('/')[0]}"
-        if has_partitions(spark, copy):
-            replace(read(spark, copy, partition_by), folder, partition_by)
-        _mark_installed(spark, copy)
+    """Complete any `rewrite` whose copy is ready."""
+    for mark in filesystem.find(spark, f"{folder}/{_REWRITES}", f"*/{_READY}"):
+        copy = f"{folder}/{_REWRITES}/{mark.partition('/')[0]}"
+        _install(spark, copy, folder, partition_by, _name(copy))
+        filesystem.move(spark, f"{copy}/{_READY}", f"{copy}/{_INSTALLED}")
+
+
+def _stored_schema(reader: DataFrameReader, paths: Sequence[str]) -> StructType:
+    try:
+        return reader.parquet(*paths, mergeSchema=True).schema if paths else StructType()
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return StructType()
+
+
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
+def _for_each(action: Callable[[str], None], partition_paths: Iterable[str]) -> None:
+    # On an object store each move is a slow copy, so many are kept going at once.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(action, partition_paths))
+
 
+def _reserve(spark: SparkSession, copy: str, partition_paths: Iterable[str]) -> None:
+    """Give a copy these partitions, without files where it has none."""
+    _for_each(lambda path: filesystem.make_folder(spark, f"{copy}/{path}"), partition_paths)
 
-def _mark_installed(spark: SparkSession, copy: str) -> None:
-    filesystem.move(spark, f"{copy}/{_READY}", f"{copy}/{_INSTALLED}")
+
+def _install(
+    spark: SparkSession, copy: str, folder: str, partition_by: Sequence[str], name: str
+) -> None:
+    """Swap each partition of a copy in. The mark tells a repeat that the old files are gone."""
+
+    def swap(partition: str) -> None:
+        target, retired = f"{folder}/{partition}", f"{folder}/{_REPLACED}/{name}/{partition}"
+        if not filesystem.exists(spark, f"{retired}/{_RETIRED}"):
+            if filesystem.exists(spark, target):
+                filesystem.move_files(spark, target, retired)
+            filesystem.touch(spark, f"{retired}/{_RETIRED}")
+        filesystem.move_files(spark, f"{copy}/{partition}", target)
+
+    _for_each(swap, partitions(spark, copy, partition_by))
+
+
+def _append_once(
+    spark: SparkSession,
+    write: DataFrameWriter,
+    targets: Mapping[str, str],
+    partition_by: Sequence[str],
+    load_id: str,
+) -> list[str]:
+    """Write a load aside, then move each of the subfolders named in ``targets`` to its folder."""
+
+    def deliver(aside: str) -> list[str]:
+        moves, touched = {}, []
+        for subfolder, folder in targets.items():
+            for partition in partitions(spark, f"{aside}/{subfolder}", partition_by):
+                moves[f"{aside}/{subfolder}/{partition}"] = f"{folder}/{partition}"
+                touched.append(partition)
+        _for_each(lambda source: filesystem.move_files(spark, source, moves[source]), moves)
+        return touched
+
+    for folder in targets.values():
+        finish_rewrites(spark, folder, partition_by)
+    series, _, number = load_id.partition("/")
+    loads = f"{next(iter(targets.values()))}/{_LOADS}/{series}"
+    marks = filesystem.find(spark, loads, f"*{_READY}")
+    for mark in marks:
+        if mark.endswith(f"@{number}{_READY}"):
+            return deliver(f"{loads}/{mark.partition('@')[0]}")
+    with filesystem.temporary_folder(spark, loads) as aside:
+        write.mode("append").parquet(aside)
+        if marks:
+            filesystem.move(spark, f"{loads}/{marks[0]}", f"{aside}@{number}{_READY}")
+        else:
+            filesystem.touch(spark, f"{aside}@{number}{_READY}")
+        return deliver(aside)

@@ -1,7 +1,7 @@
 """Streams over readings: current values, index alerts and the daily top list.
 
 Readings come days late and still count, so the stored tables are the state. Each micro-batch is
-reduced and merged into only those partitions that it touches.
+reduced and added to only those partitions that it touches.
 """
 
 from __future__ import annotations
@@ -18,15 +18,26 @@ from airlake.operators.slots import DAILY_TOP, LOCAL_HOUR, rank_cities, slot_mea
 from airlake.plans.incremental import update_city_slots
 from airlake.schemas import CITY, DATE_PARTS, STATION
 from airlake.scratch import materialize
-from airlake.sources import dated, partitioned
+from airlake.sources import dated
 from airlake.streaming import runner
+from airlake.streaming.partials import PartialTable
 
 _ALERTS = "country string, city string, hour int, index int, status string"
-_BUCKET = ["bucket"]
-_CONDITIONS = """
+
+
+def _latest(readings: DataFrame) -> DataFrame:
+    winner = F.max(F.struct("utc", "arrived_at", "value")).alias("winner")
+    return readings.groupBy(*SENSOR, "bucket").agg(winner).select(*SENSOR, "winner.*", "bucket")
+
+
+_CONDITIONS = PartialTable(
+    """
     country string, city string, location string, parameter string,
     utc timestamp, arrived_at timestamp, value double
-"""
+    """,
+    ["bucket"],
+    _latest,
+)
 
 
 def track_current_conditions(
@@ -35,27 +46,21 @@ def track_current_conditions(
     """Keep each station's latest value per pollutant stored.
 
     The greatest ``utc`` wins, then the latest arrival, then the greatest value: a late reading
-    never replaces a newer one, but a correction does. The table is split into ``buckets`` by
-    station, a number that must not change once it has been written.
+    never replaces a newer one, but a correction does. A micro-batch only appends its own winners.
+    The table is split into ``buckets`` by station, a number that must not change once written.
     """
 
-    def store(batch: DataFrame, _: str) -> None:
-        spark = batch.sparkSession
-        bucket = F.pmod(F.hash(*STATION), F.lit(buckets))
+    def store(batch: DataFrame, name: str) -> None:
         readings = with_known(concentrations(batch), "location", "utc")
-        updates = materialize(_latest(readings.withColumn("bucket", bucket)))
-        touched = [f"bucket={row[0]}" for row in updates.select("bucket").distinct().collect()]
-        partitioned.finish_rewrites(spark, output, _BUCKET)
-        stored = partitioned.read(spark, output, _BUCKET, _CONDITIONS, touched)
-        merged = _latest(stored.unionByName(updates))
-        partitioned.rewrite(merged.hint("rebalance", "bucket"), output, _BUCKET)
+        bucket = F.pmod(F.hash(*STATION), F.lit(buckets))
+        _CONDITIONS.add(_latest(readings.withColumn("bucket", bucket)), output, name)
 
     return runner.for_each_batch(raw, store, checkpoint, every)
 
 
 def read_current_conditions(spark: SparkSession, output: str) -> DataFrame:
     """The values that `track_current_conditions` has stored."""
-    return partitioned.read(spark, output, _BUCKET, _CONDITIONS).drop("bucket")
+    return _CONDITIONS.read(spark, output).drop("bucket")
 
 
 def raise_index_alerts(
@@ -96,8 +101,3 @@ def read_daily_top(spark: SparkSession, output: str) -> DataFrame:
     """The lists that `track_daily_top` has stored."""
     stored = dated.read_dated(spark, output, "city string, pm25_avg double, pm25_rank int")
     return stored.select("city", *DATE_PARTS, "pm25_avg", "pm25_rank")
-
-
-def _latest(readings: DataFrame) -> DataFrame:
-    winner = F.max(F.struct("utc", "arrived_at", "value")).alias("winner")
-    return readings.groupBy(*SENSOR, "bucket").agg(winner).select(*SENSOR, "winner.*", "bucket")

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from airlake.operators.arrivals import announcements, event_records
-from airlake.operators.cleaning import incoherent_readings
-from airlake.operators.countries import curated_readings
-from airlake.plans.parallel import run_all
+from airlake.operators.cleaning import CLEAN, DESTINATION, INCOHERENT
+from airlake.operators.countries import routed_with_country
 from airlake.schemas import RAW_READING, text_schema
 from airlake.sources import dated
 from airlake.sources.csv_files import stream_measurements
@@ -53,16 +52,14 @@ def curate_readings(
 ) -> StreamingQuery:
     """Append arriving readings to the curated and the incoherent folder, each on its own date.
 
-    Both stay plain dated folders, which the batch jobs can register, compact and restate while
-    the stream is stopped. A new edition of ``countries`` takes effect with the next start.
+    A micro-batch is read and written once, so both folders must lie in the same store. They stay
+    plain dated folders, which the batch jobs can register, compact and restate while the stream is
+    stopped. A new edition of ``countries`` takes effect with the next start.
     """
+    folders = {CLEAN: curated, INCOHERENT: incoherent}
 
     def store(batch: DataFrame, name: str) -> None:
-        run_all(
-            batch.sparkSession,
-            lambda: dated.append_once(curated_readings(batch, countries), curated, name),
-            lambda: dated.append_once(incoherent_readings(batch), incoherent, name),
-        )
+        dated.append_routed(routed_with_country(batch, countries), DESTINATION, folders, name)
 
     return runner.for_each_batch(raw, store, checkpoint, every)
 

@@ -1,24 +1,70 @@
-"""Streams over metric points: live statistics and alarms. Their tables are dated by UTC."""
+"""Streams over metric points: live statistics and alarms. Their tables are dated by UTC.
+
+By default every point counts, however late. With an ``allowed_lateness`` such as ``"3 days"``, a
+point that much older than the newest stored period is ignored, so that old periods stay final.
+"""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from airlake.functions.local_time import date_parts
-from airlake.functions.periods import DAY, utc_date
+from airlake.functions.periods import MINUTE
 from airlake.operators import alarms, metrics
 from airlake.operators.alarms import ALARM_RULES, AlarmRule
-from airlake.operators.joins import upsert
+from airlake.operators.joins import lookup_table
+from airlake.operators.metrics import FUNCTION_STATISTICS, Statistic
 from airlake.schemas import DATE_PARTS
 from airlake.sources import dated
 from airlake.streaming import runner
+from airlake.streaming.partials import PartialTable
+
+_MINUTE_KEY = ("entity", "period_start", *DATE_PARTS)
+_PERIOD_KEY = (*alarms.ALARM, "period_start", *DATE_PARTS)
+
+
+def _parts(statistic: Statistic) -> list[Statistic]:
+    """What is stored of a statistic. Means cannot be merged, but their sums and counts can."""
+    if statistic.aggregate is not F.avg:
+        return [statistic]
+    return [
+        Statistic(f"{statistic.name}_sum", statistic.metric),
+        Statistic(f"{statistic.name}_count", statistic.metric, lambda v: F.count(v).cast("double")),
+    ]
+
+
+_MINUTE_PARTS = [part for statistic in FUNCTION_STATISTICS for part in _parts(statistic)]
+
+
+def _merge_minutes(rows: DataFrame) -> DataFrame:
+    def merged(part: Statistic) -> Column:
+        return (F.max if part.aggregate is F.max else F.sum)(part.name).alias(part.name)
+
+    return rows.groupBy(*_MINUTE_KEY).agg(*map(merged, _MINUTE_PARTS))
+
 
-_ALARM_PERIODS = "entity string, alarm string, period_start timestamp, period_sum double"
+def _merge_periods(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*_PERIOD_KEY).agg(
+        F.sum("period_sum").alias("period_sum"), F.sum("raised").alias("raised")
+    )
+
+
+_MINUTES = PartialTable(
+    "entity string, period_start timestamp, "
+    + ", ".join(f"{part.name} double" for part in _MINUTE_PARTS),
+    DATE_PARTS,
+    _merge_minutes,
+)
+
+# `raised` is 1 in the row that makes a period fire and -1 in one that withdraws that.
+_PERIODS = PartialTable(
+    "entity string, alarm string, period_start timestamp, period_sum double, raised long",
+    DATE_PARTS,
+    _merge_periods,
+)
 
 
 def track_function_minutes(
@@ -28,25 +74,24 @@ def track_function_minutes(
     allowed_lateness: str | None = None,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep each function's per-minute statistics stored and current, the open minutes too.
-
-    With an ``allowed_lateness`` such as ``"3 days"``, minutes that much older than the newest point
-    are closed and their state is freed. With None every point counts, however late.
-    """
-    minutes = metrics.function_minutes(_with_watermark(points, allowed_lateness))
+    """Keep each function's per-minute statistics stored and current, the open minutes too."""
 
-    def store(changed: DataFrame, _: str) -> None:
-        key = ("entity", "period_start")
-        dated.merge_dates(_dated(changed), output, lambda stored, new: upsert(stored, new, key))
+    def store(batch: DataFrame, name: str) -> None:
+        timely = metrics.entity_points(_timely(batch, output, allowed_lateness), metrics.FUNCTION)
+        _MINUTES.add(_dated(metrics.rollup(timely, MINUTE, _MINUTE_PARTS)), output, name)
 
-    return runner.for_each_update(minutes, store, checkpoint, every)
+    return runner.for_each_batch(points, store, checkpoint, every)
 
 
 def read_function_minutes(spark: SparkSession, output: str) -> DataFrame:
     """The statistics that `track_function_minutes` has stored."""
-    statistics = ", ".join(f"{each.name} double" for each in metrics.FUNCTION_STATISTICS)
-    schema = f"entity string, period_start timestamp, {statistics}"
-    return dated.read_dated(spark, output, schema).drop(*DATE_PARTS)
+
+    def finished(statistic: Statistic) -> Column:
+        first, *count = (F.col(part.name) for part in _parts(statistic))
+        return (F.try_divide(first, *count) if count else first).alias(statistic.name)
+
+    minutes = _MINUTES.read(spark, output)
+    return minutes.select("entity", "period_start", *map(finished, FUNCTION_STATISTICS))
 
 
 def track_alarms(
@@ -59,40 +104,61 @@ def track_alarms(
 ) -> StreamingQuery:
     """Keep every watched period stored with its sum and whether its alarm fires.
 
-    A late point can complete or break an old run, so the dates that a changed period can reach are
-    judged again, together with the periods leading up to them.
+    A late point can complete or break an old run, so the periods that a changed one can reach are
+    judged again, with those leading up to them. Only the changes are appended.
     """
-    sums = alarms.period_sums(_with_watermark(points, allowed_lateness), rules)
-    lead_in = (max(rule.periods for rule in rules) - 1) * alarms.PERIOD_SECONDS
-
-    def store(changed: DataFrame, _: str) -> None:
-        affected = _dates_around(changed, 0, lead_in)
-        needed = _dates_around(changed, math.ceil(lead_in / DAY) * DAY, lead_in)
-        stored = dated.read_for_rewrite(changed.sparkSession, output, _ALARM_PERIODS, needed)
-        periods = upsert(stored, _dated(changed), (*alarms.ALARM, "period_start"))
-        dated.rewrite_dates(dated.on_dates(alarms.with_firing(periods, rules), affected), output)
-
-    return runner.for_each_update(sums, store, checkpoint, every)
+    reach = max(rule.periods for rule in rules) - 1
+
+    def store(batch: DataFrame, name: str) -> None:
+        sums = alarms.period_sums(_timely(batch, output, allowed_lateness), rules)
+        around = lookup_table(_periods_around(sums, reach))
+        stored = dated.read_for_rewrite(
+            batch.sparkSession, output, _PERIODS.columns, dated.date_keys(around)
+        )
+        before = _merge_periods(stored.join(around, list(_PERIOD_KEY), "left_semi"))
+        old, added = F.col("period_sum"), F.col("added")
+        after = around.join(before, list(_PERIOD_KEY), "left").withColumn(
+            "period_sum", F.coalesce(old + added, old, added)
+        )
+        judged = alarms.with_firing(after.where(F.col("period_sum").isNotNull()), rules)
+        change = F.col("firing").cast("long") - F.coalesce("raised", F.lit(0))
+        changes = judged.where(F.col("is_reached") & (added.isNotNull() | (change != 0)))
+        rows = changes.select(*_PERIOD_KEY, added.alias("period_sum"), change.alias("raised"))
+        _PERIODS.add(rows, output, name)
+
+    return runner.for_each_batch(points, store, checkpoint, every)
 
 
 def read_firing_periods(spark: SparkSession, output: str) -> DataFrame:
     """The periods that `track_alarms` currently judges to be firing."""
-    periods = dated.read_dated(spark, output, f"{_ALARM_PERIODS}, firing boolean")
-    return periods.where("firing").drop("firing", *DATE_PARTS)
+    return _PERIODS.read(spark, output).where(F.col("raised") > 0).drop("raised", *DATE_PARTS)
 
 
-def _with_watermark(points: DataFrame, allowed_lateness: str | None) -> DataFrame:
-    return points.withWatermark("ts", allowed_lateness) if allowed_lateness else points
+def _timely(points: DataFrame, output: str, allowed_lateness: str | None) -> DataFrame:
+    if not allowed_lateness:
+        return points
+    spark = points.sparkSession
+    last_date = dated.stored_dates(spark, output)[-1:]
+    stored = dated.read_for_rewrite(spark, output, "period_start timestamp", last_date)
+    lateness = F.expr(f"INTERVAL {allowed_lateness}").cast("interval second").cast("long")
+    cutoff = stored.agg(F.unix_seconds(F.max("period_start")) - lateness).first()[0]
+    return points if cutoff is None else points.where(F.unix_seconds("ts") >= cutoff)
 
 
 def _dated(periods: DataFrame) -> DataFrame:
     return dated.with_utc_date(periods, "period_start")
 
 
-def _dates_around(periods: DataFrame, seconds_before: int, seconds_after: int) -> list[int]:
-    first, last = (
-        utc_date(F.timestamp_seconds(F.unix_seconds("period_start") + shift))
-        for shift in (-seconds_before, seconds_after)
+def _periods_around(sums: DataFrame, reach: int) -> DataFrame:
+    """The periods near changed ones: what is ``added`` to each, and whether a change reaches it."""
+    step = F.col("step")
+    start = F.timestamp_seconds(F.unix_seconds("period_start") + step * alarms.PERIOD_SECONDS)
+    spread = sums.withColumn("step", F.explode(F.sequence(F.lit(-reach), F.lit(reach))))
+    return (
+        _dated(spread.withColumn("period_start", start))
+        .groupBy(*_PERIOD_KEY)
+        .agg(
+            F.sum(F.when(step == 0, F.col("period_sum"))).alias("added"),
+            F.max(step >= 0).alias("is_reached"),
+        )
     )
-    dates = periods.select(F.explode(F.sequence(first, last)).alias("date"))
-    return dated.date_keys(dates.withColumns(date_parts(F.col("date"))))

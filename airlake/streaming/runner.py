@@ -39,7 +39,7 @@ def for_each_batch(
 
     def named(batch: DataFrame, number: int) -> None:
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        handle(batch, f"{query_id}-{number:08d}")
+        handle(batch, f"{query_id}/{number:08d}")
 
     return start(rows.writeStream.outputMode("update").foreachBatch(named), checkpoint, every)
 

@@ -12,9 +12,18 @@ from pyspark.sql import functions as F
 
 from airlake.operators.countries import curated_readings
 from airlake.plans import publish
-from airlake.sources import catalog, dated, exports
+from airlake.sources import catalog, dated, editions, exports, filesystem
 from tests.awkward import HEADER
-from tests.support import METRIC_POINTS, assert_same_rows, at, frame, point, reading, write_file
+from tests.support import (
+    METRIC_POINTS,
+    assert_same_rows,
+    at,
+    frame,
+    point,
+    reading,
+    stopping_at,
+    write_file,
+)
 
 
 @pytest.fixture
@@ -130,6 +139,26 @@ def test_a_failing_dataset_keeps_its_edition_and_spares_the_others(spark, databa
     assert [spark.table(f"{database}.{name}").first().id for name in datasets] == [1, 2]
 
 
+def test_a_publication_that_stops_after_writing_leaves_the_old_edition(spark, database, folder):
+    publish.publish_extract(spark.range(5), database, "numbers", folder)
+    with stopping_at(filesystem, "touch"):
+        publish.publish_extract(spark.range(2), database, "numbers", folder)
+    assert spark.table(f"{database}.numbers").count() == editions.read(spark, folder).count() == 5
+    publish.publish_extract(spark.range(3), database, "numbers", folder)
+    assert spark.table(f"{database}.numbers").count() == editions.read(spark, folder).count() == 3
+
+
+def test_monitoring_stores_four_datasets_and_reports_one_that_fails(spark, folder):
+    points = [point(name, -1, 2.0, namespace="job") for name in ("job_failed", "failed_tasks")]
+    write_file(Path(folder, "function_dashboard"), "a file where a folder should be")
+    with pytest.raises(publish.PublishFailed) as failure:
+        publish.refresh_monitoring(frame(spark, points, METRIC_POINTS), folder, at(0))
+    assert list(failure.value.reasons) == ["function_dashboard"]
+    assert editions.read(spark, f"{folder}/metric_job_outcomes").collect() == [(2.0, 0.0, 2.0)]
+    assert editions.read(spark, f"{folder}/job_dashboard").first().failed_tasks == 2.0
+    assert editions.read(spark, f"{folder}/alarm_incidents").first().alarm == "number_failed_tasks"
+
+
 def test_a_dashboard_is_replaced_by_the_week_before_its_reporting_time(spark, folder):
     week = 7 * 24 * 60
     times = {-1: 1.0, 0: 2.0, week - 1: 4.0, week: 8.0}

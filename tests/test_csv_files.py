@@ -6,10 +6,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from airlake.operators import csv_lines
 from airlake.plans import intake
 from airlake.schemas import MEASUREMENT
+from airlake.sources import catalog
 from airlake.sources.csv_files import lines_of_bodies, read_lines, read_measurements
+from airlake.streaming import ingest
 from tests.awkward import HEADER
 from tests.support import assert_same_rows, at, data_files, settings, write_file
 
@@ -37,6 +38,44 @@ def test_fields_count_by_position_and_a_bad_one_spares_its_neighbours(spark, tmp
     )
 
 
+@pytest.mark.parametrize("way", ["batch", "blocks", "stream", "table"])
+def test_only_the_first_line_and_empty_ones_are_skipped(spark, database, tmp_path, folder, way):
+    loose_numbers = [GOOD.replace("1.5", number) for number in (" 1", "1d", "Inf")]
+    files = {
+        f"\n{GOOD}\n{GOOD}": [("Quay", "NA", 1.5)] * 2,
+        f"{HEADER}\r\n  \r\n\r\n{GOOD}\r\n": [("  ", None, None), ("Quay", "NA", 1.5)],
+        f"{HEADER}\nOld\r{GOOD}": [("Old\rQuay", "NA", 1.5)],
+        f"{HEADER}\n\uffff{GOOD}": [("\uffffQuay", "NA", 1.5)],
+        f"{HEADER}\n{GOOD}{',x' * 21_000}": [("Quay", "NA", 1.5)],
+        "\n".join([HEADER, *loose_numbers]): [("Quay", "NA", None)] * 3,
+        HEADER: [],
+    }
+    for number, body in enumerate(files):
+        write_file(tmp_path / f"ingest/readings/{number}.csv", body)
+    if way == "stream":
+        ingest.ingest_files(spark, str(tmp_path), folder, f"{tmp_path}/saved").awaitTermination()
+        rows = ingest.read_ingested(spark, folder)
+    elif way == "table":
+        catalog.declare_raw_tables(spark, database, str(tmp_path))
+        rows = catalog.read_raw_table(spark, database, "raw_readings")
+    else:
+        rows = read_measurements(spark, str(tmp_path))
+    in_blocks = {
+        "spark.sql.files.maxPartitionBytes": "150",
+        "spark.sql.files.maxPartitionNum": "4",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "2",
+    }
+    with settings(spark, in_blocks if way == "blocks" else {}):
+        assert_same_rows(rows.select("location", "country", "value"), sum(files.values(), []))
+
+
+def test_deliveries_that_spark_hides_are_reported(spark, tmp_path, caplog):
+    for key in ("2024/01/01/_feed.csv", ".old/a.csv", "_SUCCESS", "a.csv"):
+        write_file(tmp_path / "ingest/readings" / key, f"{HEADER}\n{GOOD}")
+    assert read_measurements(spark, str(tmp_path)).count() == 1
+    assert "2 hidden" in caplog.text and "01/_feed.csv" in caplog.text and ".old" in caplog.text
+
+
 def test_lines_are_numbered_alike_when_a_file_is_read_in_blocks(spark, tmp_path):
     bodies = [
         "\r\n".join([HEADER, *(f"{GOOD},{number}" if number % 7 else "" for number in range(200))]),
@@ -72,8 +111,8 @@ def test_null_columns_are_dropped_but_no_row(spark, folder):
     kept = [(name, 1, 2, False) for name in ("a", "A", "d`e", "")]
     assert_same_rows(report, [*kept, ("b.c", 0, 3, True), ("unused", 0, 3, True)])
     stored = spark.read.parquet(folder)
-    assert stored.columns == ["a", "A_", "d`e", "_"]
-    assert_same_rows(stored, [("1", "x", None, None), (None,) * 4, (None, None, "3", "4")])
+    assert stored.columns == ["a", "d`e", "_", "A_"]
+    assert_same_rows(stored, [("1", None, None, "x"), (None,) * 4, (None, "3", "4", None)])
 
 
 def test_a_table_grows_by_new_layouts_and_keeps_its_old_files(spark, database, folder):
@@ -89,7 +128,13 @@ def test_a_table_grows_by_new_layouts_and_keeps_its_old_files(spark, database, f
         assert pq.read_schema(f"{folder}/{file}").names == ["remark", "city"]
 
 
-def test_headerless_files_are_refused_rather_than_cut_short(spark, monkeypatch):
-    monkeypatch.setattr(csv_lines, "MAX_LAYOUTS", 2)
-    with pytest.raises(ValueError, match="different headers"):
-        csv_lines.find_layouts(lines(spark, "1,2", "3,4", "5,6"))
+def test_any_number_of_different_headers_is_stored(spark, database, folder, tmp_path):
+    bodies = [f"a{n % 40},b{n // 40},unused\n{n},x," for n in range(2_000)]
+    report = intake.store_without_null_columns(lines(spark, *bodies), str(tmp_path / "filled"))
+    counts = {**{f"a{n}": 50 for n in range(40)}, **{f"b{n}": 40 for n in range(50)}, "unused": 0}
+    assert_same_rows(report, [(name, n, 2_000 - n, n == 0) for name, n in counts.items()])
+
+    added = intake.store_all_layouts(lines(spark, *bodies), database, "t", folder)
+    assert set(added) == set(counts)
+    stored = spark.table(f"{database}.t").selectExpr("count(*)", "count(a7)", "count(b49)")
+    assert stored.first() == (2_000, 50, 40)

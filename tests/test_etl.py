@@ -118,14 +118,14 @@ def test_a_failed_stage_is_named_and_stops_the_later_ones(spark, database, tmp_p
     write_file(tmp_path / "ingest/countries/list.csv", ",".join(COUNTRY_HEADERS))
     with pytest.raises(refresh.StageFailed) as failure:
         refresh.refresh_lake(spark, str(tmp_path), folder, database)
-    assert failure.value.stage == "clean"
+    assert failure.value.stage == "readings"
     assert not Path(refresh.Lake(folder).curated).exists()
     assert not spark.catalog.tableExists(f"{database}.{refresh.CURATED_TABLE}")
 
 
 def test_a_refresh_resumes_without_doubling_and_then_starts_anew(spark, database, landing, folder):
     # The curated folder has been written, but the stage is not yet marked as finished.
-    with stopping_at(filesystem, "touch", call=4):
+    with stopping_at(filesystem, "touch", ending="/curate"):
         refresh.refresh_lake(spark, landing, folder, database)
     lake = refresh.Lake(folder)
     assert dated.read_dated(spark, lake.curated).count() == 2

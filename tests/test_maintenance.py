@@ -35,7 +35,7 @@ def test_compaction_respects_the_limit_and_changes_no_row(spark, folder, load):
     load(reading(48), *[reading(72)] * 25, reading(0), note=F.lit("a later column"))
     before, tidy = rows_of(dated.read_dated(spark, folder)), files_of(folder, 3)
 
-    with stopping_at(partitioned, "replace"):
+    with stopping_at(partitioned, "finish_rewrites", call=2):
         maintenance.compact(spark, folder, max_rows_per_file=10)
     assert_same_rows(dated.read_dated(spark, folder), before)
     maintenance.compact(spark, folder, max_rows_per_file=10)
@@ -61,6 +61,21 @@ def test_copies_go_but_corrections_and_other_dates_stay(spark, folder, load):
     assert maintenance.remove_copies(spark, folder).isEmpty() and data_files(folder) == files
 
 
+def test_retracted_files_lose_their_rows_even_after_a_stop(spark, folder, load):
+    load(reading(0, file_key="gone"), reading(0), reading(24, file_key="gone"), reading(48))
+    untouched = files_of(folder, 3)
+    files = spark.sql("VALUES ('gone'), ('gone'), ('never loaded') AS files(file_key)")
+    with stopping_at(filesystem, "move", call=2):
+        maintenance.retract_files(files, folder)
+    assert maintenance.retract_files(files, folder).isEmpty()
+    assert sorted(row.day for row in dated.read_dated(spark, folder).collect()) == [1, 3]
+    assert files_of(folder, 3) == untouched
+
+    losses = maintenance.retract_files(frame(spark, [reading(0), reading(48)]), folder)
+    assert_same_rows(losses, [(2024, 1, 1, 1), (2024, 1, 3, 1)])
+    assert dated.read_dated(spark, folder).isEmpty() and maintenance.compact(spark, folder) == []
+
+
 def test_restating_rewrites_only_dates_with_affected_rows(spark, countries, folder, load, tmp_path):
     load(reading(0), reading(24, country="XK"), reading(48, country="ZZ"), note=F.lit("kept"))
     untouched = files_of(folder, 3)
@@ -113,8 +128,9 @@ def test_a_load_can_be_told_to_skip_old_deliveries(spark, countries, folder, tmp
     assert [row.day for row in dated.read_dated(spark, folder).collect()] == [2]
 
 
-@pytest.mark.parametrize("order", ["abb", "bab"])
-def test_corrections_merge_alike_in_any_order(spark, folder, tmp_path, order):
+@pytest.mark.parametrize("order, limit", [("abb", 100), ("bab", 100), ("aba", 0)])
+def test_corrections_merge_alike_in_any_order(spark, folder, tmp_path, monkeypatch, order, limit):
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_KEYS", limit)
     batches = {
         "a": [reading(0, value=50.0), reading(1, city=None, value=math.nan), reading(utc=None)],
         "b": [reading(0, value=None, arrived_at=at(99)), reading(1, city=None), reading(24)],

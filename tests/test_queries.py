@@ -9,7 +9,7 @@ import pytest
 from pyspark import inheritable_thread_target
 
 from airlake.queries import all_queries
-from tests.support import assert_matches_sql, rows_of, sample_tables
+from tests.support import assert_matches_sql, count_scans, executed_plans, rows_of, sample_tables
 
 QUERIES = all_queries()
 STATEMENTS = {
@@ -17,6 +17,7 @@ STATEMENTS = {
     for name, query in QUERIES.items()
 }
 EXACT = sorted(name for name, statement in STATEMENTS.items() if statement)
+UNSCALABLE = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 @pytest.fixture(scope="module")
@@ -44,13 +45,20 @@ def test_only_sketches_and_models_lack_a_statement():
         assert name.startswith("approx_") or QUERIES[name].__module__.endswith(".models")
 
 
+@pytest.mark.parametrize("name", ["etl_clean", "etl_curate", "dedupe_curated", "hotspot_slots"])
+def test_a_job_scans_the_readings_once_and_writes_by_scalable_plans(spark, name):
+    with executed_plans(spark) as plans:
+        QUERIES[name](spark, sample_tables("sf0.001")).collect()
+    assert count_scans(plans, "readings.parquet") == 1
+    assert not any(step in plan for step in UNSCALABLE for plan in plans)
+
+
 @pytest.mark.parametrize("name", EXACT)
 @pytest.mark.parametrize("tables", ["sample", "awkward"])
 def test_a_query_matches_its_sql(outcomes, folders, name, tables):
     rows, plan = outcomes[name, tables].result()
     assert_matches_sql(rows, folders[tables], STATEMENTS[name])
-    for unscalable in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert unscalable not in plan
+    assert not any(step in plan for step in UNSCALABLE)
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import shutil
 from datetime import date
 from pathlib import Path
 from unittest import mock
@@ -12,15 +11,14 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from airlake import scratch
-from airlake.operators.attribution import with_attribution_list
 from airlake.operators.cleaning import clean_readings
 from airlake.operators.joins import broadcast_if_small, lookup_table
 from airlake.schemas import STAGED
 from airlake.sources import dated, filesystem, partitioned
-from tests.awkward import ATTRIBUTIONS
 from tests.support import (
     assert_same_rows,
     data_files,
+    executed_plans,
     final_plan,
     frame,
     reading,
@@ -62,12 +60,20 @@ def test_retried_tasks_double_nothing(spark, folder):
     assert_same_rows(dated.read_dated(spark, folder), rows)
 
 
-def test_a_rewrite_that_stops_after_dropping_a_partition_loses_nothing(spark, rows, folder):
+def test_the_loads_of_a_series_share_one_mark(spark, rows, folder):
+    for number in (1, 2, 2, 3):
+        dated.append_once(rows, folder, f"stream/{number}")
+    assert stored_values(spark, folder).count() == 12
+    assert len(list(Path(folder, "_loads").glob("*/[!.]*"))) == 1
+
+
+@pytest.mark.parametrize("step, call", [("move", 1), ("touch", 2), ("move", 6), ("move", 9)])
+def test_a_rewrite_that_stops_among_its_moves_loses_nothing(spark, rows, folder, step, call):
     dated.append(rows, folder)
     doubled = dated.read_for_rewrite(spark, folder).withColumn("value", F.col("value") * 2)
-    with stopping_at(partitioned, "replace"):
+    with executed_plans(spark) as plans, stopping_at(filesystem, step, call):
         dated.rewrite_dates(doubled, folder)
-    shutil.rmtree(Path(folder, "year=2024"))
+    assert len(plans) == 1
 
     dated.append(rows.where("day = 1"), folder)
     expected = [(30, 20.0), (31, 20.0), (1, 20.0), (None, 20.0), (1, 10.0)]
@@ -125,9 +131,3 @@ def test_a_side_is_broadcast_only_within_the_size_limit(spark, checked, max_byte
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         joined = spark.range(10).join(checked(spark.range(1_000), max_bytes), "id")
         assert ("BroadcastHashJoin" in final_plan(joined)) == is_broadcast
-
-
-def test_attributions_outside_the_lookup_are_parsed_all_the_same(spark):
-    texts = [*ATTRIBUTIONS, '[{"name":"' + "long " * 1_000 + '"}]']
-    raw = frame(spark, [reading(hour, attribution=text) for hour, text in enumerate(texts)])
-    assert_same_rows(clean_readings(with_attribution_list(raw, max_shared=3)), clean_readings(raw))

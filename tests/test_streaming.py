@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from airlake.queries import streams
 from airlake.sources import dated, filesystem
 from airlake.sources.tables import read_countries
-from airlake.streaming import conditions, ingest, monitoring
+from airlake.streaming import conditions, ingest, monitoring, partials
 from tests.awkward import HEADER
 from tests.support import (
     METRIC_POINTS,
@@ -23,6 +23,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     at,
+    data_files,
     point,
     reading,
     run_sql,
@@ -55,8 +56,9 @@ def forget_last_commit(checkpoint: str) -> None:
 
 
 @pytest.fixture
-def rough_ride(spark, awkward_tables, tmp_path):
+def rough_ride(spark, awkward_tables, tmp_path, monkeypatch):
     """Feed a shuffled table in three parts, with one batch replayed and one stopped halfway."""
+    monkeypatch.setattr(partials, "MAX_WRITES", 2)
 
     def run(table_name: str, start) -> None:
         table = pq.read_table(f"{awkward_tables}/{table_name}.parquet")
@@ -138,6 +140,14 @@ def test_curating_loses_and_doubles_nothing(spark, awkward_tables, rough_ride, t
         assert_same_rows(dated.read_dated(spark, folder).select(columns), expected)
 
 
+def test_curating_reads_a_batch_once(spark, countries, tmp_path, folder):
+    feed = Feed(spark, tmp_path, READINGS)
+    feed.deliver([reading(), reading(parameter="o3", value=0.0)])
+    query = ingest.curate_readings(feed.stream, countries, folder, f"{folder}-2", feed.checkpoint)
+    query.awaitTermination()
+    assert sum(progress["numInputRows"] for progress in query.recentProgress) == 2
+
+
 def test_each_landed_file_is_ingested_once_however_old(spark, tmp_path, folder):
     landing, checkpoint = tmp_path / "landing", str(tmp_path / "checkpoint")
     for names in (["2024/01/01/a.csv", "a.csv.tmp", "a.CSV"], ["2019/05/05/restored.csv"]):
@@ -180,6 +190,29 @@ def test_only_points_beyond_the_allowed_lateness_are_ignored(spark, tmp_path, fo
     assert_same_rows(stored, [(at(minute / 60),) for minute in (590, 600, 601)])
 
 
+def test_a_batch_only_appends_until_its_partition_is_merged(spark, tmp_path, folder, monkeypatch):
+    monkeypatch.setattr(partials, "MAX_WRITES", 2)
+    feed, snapshots = Feed(spark, tmp_path, READINGS), []
+    for hour, stations in enumerate([200, 1, 1]):
+        feed.deliver([reading(hour, location=str(number)) for number in range(stations)])
+        conditions.track_current_conditions(feed.stream, folder, feed.checkpoint).awaitTermination()
+        snapshots.append(data_files(folder))
+    first, second, third = snapshots
+    assert first < second and len(second - first) == 1
+    assert len(third) == len(first) and len(third - first) == 1
+    current = conditions.read_current_conditions(spark, folder).groupBy("utc").count()
+    assert_same_rows(current, [(at(0), 199), (at(2), 1)])
+
+
+@pytest.mark.parametrize("job", [monitoring.track_function_minutes, monitoring.track_alarms])
+def test_the_metric_streams_keep_no_state(spark, tmp_path, folder, job):
+    feed = Feed(spark, tmp_path, METRIC_POINTS)
+    feed.deliver([point("errors", minute, 1.0) for minute in range(100)])
+    query = job(feed.stream, folder, feed.checkpoint)
+    query.awaitTermination()
+    assert query.lastProgress["stateOperators"] == []
+
+
 def test_an_alert_is_raised_at_once_and_not_again(spark, tmp_path, folder):
     feed = Feed(spark, tmp_path, READINGS)
     for value, statuses in ((20.0, ["LOW"]), (40.0, ["LOW", "MEDIUM"])):
