@@ -69,7 +69,7 @@ def with_text(wanted: DataFrame, docs: DataFrame, digest: Digest = sha256) -> Da
 
 
 def only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``wanted`` names by ``doc_id`` and SHA-256 ``digest``, once each."""
+    """The rows of ``docs`` that ``wanted`` names by ``doc_id`` and ``digest``, once each."""
     name = unused_name()
     located = docs.withColumn(name, _locator(sha256(whole_text())))
     found = located.join(wanted.select(_locator(F.col("digest")).alias(name)), name, "left_semi")

@@ -178,7 +178,9 @@ def _verified(aligned: DataFrame, window: int, max_replaced: int) -> DataFrame:
         "slack",
         """concat(
             array(-1),
-            filter(sequence(0, length - 1), i -> words[skipped + i] != item_words[item_skipped + i]),
+            filter(
+                sequence(0, length - 1), i -> words[skipped + i] != item_words[item_skipped + i]
+            ),
             array_repeat(length, slack + 1)
         ) AS breaks""",
     )

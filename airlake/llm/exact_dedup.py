@@ -159,7 +159,7 @@ def _look_up(rows: DataFrame, index: DigestIndex) -> DataFrame:
 def _strays(nominated: DataFrame, sources: DataFrame, digest: Digest) -> DataFrame:
     """Documents whose bytes differ from their winner's, with the winner among their equals."""
     repeats = nominated.where(~F.col("doc_id").eqNullSafe(F.col("winner")))
-    ends = repeats.select(F.explode(F.array("doc_id", "winner")).alias("doc_id"), "digest", "winner")
+    ends = repeats.drop("known").withColumn("doc_id", F.explode(F.array("doc_id", "winner")))
     texts = settle(with_text(settle(ends.distinct()), sources, digest))
     is_winner = F.col("doc_id").eqNullSafe(F.col("winner"))
     originals = texts.where(is_winner).select("digest", F.col("text").alias("original"))

@@ -1,4 +1,4 @@
-"""The corpus operators over a folder of Parquet tables, each as a function of ``(spark, data_dir)``.
+"""The corpus operators over a folder of Parquet tables, as functions of ``(spark, data_dir)``.
 
 Where a result is bulky, the query returns digests of it. The ``*_SQL`` constants state the same
 result in DuckDB SQL, as a second opinion for the tests.

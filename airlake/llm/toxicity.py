@@ -24,12 +24,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlake.llm.corpus import labelled_sample, settle, whole_text
-from airlake.llm.tasks import lists_by_owner, map_slices, share
+from airlake.llm.tasks import lists_by_owner, map_slices
 from airlake.llm.words import distinct_by_owner, hash_strings, plain_words
 
 STEM_CHARS = 6
 MAX_MENTION_SETS = 10_000
-# Training overlooks each feature with this chance, so no insult can hide behind the others of a text.
+# Training overlooks each feature with this chance, so no insult can hide behind others.
 DROPOUT = 0.5
 
 # Single lower-case words that name groups of people. Those of one row can replace each other.
@@ -134,7 +134,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
         for hashes in _word_features(words.distinct):
             known = pc.index_in(hashes, value_set=pa.array(model.features))
             columns = known.fill_null(-1).to_numpy()[words.codes]
-            columns, owners, _ = distinct_by_owner(columns[columns >= 0], words.owners[columns >= 0])
+            hits = np.flatnonzero(columns >= 0)
+            columns, owners, _ = distinct_by_owner(columns[hits], words.owners[hits])
             evidence += np.bincount(owners, model.weights[columns], len(texts))
         return pa.array(-np.expm1(-evidence))
 
