@@ -6,8 +6,8 @@ others, "Efficient similarity joins for near duplicate detection") and on a bitm
 (Sandes, Teodoro and Melo, "Bitmap filter"). No filter can dismiss a similar pair, and Jaccard
 similarity is verified on the words themselves.
 
-One earlier match settles a line, so the joins are semi joins wherever they can be: a large group of
-similar lines yields a row per line and not per pair.
+One earlier match settles a line, so lines only meet in semi joins: a large group of similar lines
+yields a row per line and not per pair.
 """
 
 from __future__ import annotations
@@ -156,28 +156,33 @@ def _with_earlier_match(lines: DataFrame, docs: DataFrame, min_percent: int) ->
     entry = F.posexplode("prefix").alias("position", "word")
     entries = lines.select("line", "size", *_BITMAPS, entry)
     entries = settle(_having(entries, entries, may_match & (F.col("a.line") != F.col("b.line"))))
-    entries = settle(entries.join(lines.select("line", "place"), "line"))
+    entries = settle(_under_telling_words(entries).join(lines.select("line", "place"), "line"))
     words = _words_of(settle(entries.select("line", "place").distinct()), docs)
 
+    def confirmed(probes: DataFrame) -> DataFrame:
+        partners = _having(entries, probes, precedes).join(words, "line")
+        matching = _having(probes.join(words, "line"), partners, follows & matches)
+        return matching.select("line", "place")
+
     # Nearly every line that has a match finds one under the rarest word that allows it.
     probes = settle(_having(entries, entries, follows))
     rarest = probes.groupBy("line").agg(F.min("position").alias("position"))
     rarest = settle(probes.join(rarest, ["line", "position"]))
-    partners = _having(entries, rarest, precedes).join(words, "line")
-    found = settle(
-        _having(rarest.join(words, "line"), partners, follows & matches).select("line", "place")
-    )
-
-    # The others are tried against every candidate under their remaining words, once per pair.
+    found = settle(confirmed(rarest))
     rest = probes.join(found, "line", "left_anti").join(rarest, ["line", "position"], "left_anti")
-    pairs = rest.alias("a").join(entries.alias("b").hint("merge"), follows)
-    pairs = settle(pairs.selectExpr("a.line AS later", "b.line AS earlier", "a.place").distinct())
-    late = (
-        pairs.join(words.alias("a"), F.col("later") == F.col("a.line"))
-        .join(words.alias("b"), (F.col("earlier") == F.col("b.line")) & matches, "left_semi")
-        .select("place")
-    )
-    return found.select("place").unionByName(late)
+    return found.unionByName(confirmed(settle(rest))).select("place")
+
+
+def _under_telling_words(entries: DataFrame) -> DataFrame:
+    """Drop the entries of each word that brings together the very same lines as a rarer one."""
+    members = {
+        "count": F.count("*"),
+        "lowest": F.min("line"),
+        "digest": F.bit_xor(F.xxhash64("line")),
+    }
+    by_word = entries.groupBy("word").agg(*[value.alias(name) for name, value in members.items()])
+    telling = by_word.groupBy(*members).agg(F.min("word").alias("word"))
+    return entries.join(settle(telling.select("word")).hint("merge"), "word", "left_semi")
 
 
 def _words_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
@@ -198,4 +203,5 @@ def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
     kept = F.filter(contents, lambda _, number: ~F.array_contains(numbers, number))
     text = F.when(F.col(numbers).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     removed_lines = F.coalesce(numbers, F.array().cast("array<int>"))
-    return marked.withColumns({"text": text, "removed_lines": removed_lines}).drop(document, numbers)
+    cleaned = marked.withColumns({"text": text, "removed_lines": removed_lines})
+    return cleaned.drop(document, numbers)
