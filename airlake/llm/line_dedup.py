@@ -3,8 +3,8 @@
 With the words of every line ordered from rare to common, two similar lines share a word among
 their first few. Only those prefixes are joined, under filters on length and position (Xiao and
 others, "Efficient similarity joins for near duplicate detection") and on a bitmap of each set
-(Sandes, Teodoro and Melo, "Bitmap filter"). No filter can dismiss a similar pair, and Jaccard
-similarity is verified on the words themselves.
+(Sandes, Teodoro and Melo, "Bitmap filter"). The filters see words as hashes and dismiss no similar
+pair. Jaccard similarity is verified on the words themselves.
 
 One earlier match settles a line, so lines only meet in semi joins: a large group of similar lines
 yields a row per line and not per pair.
@@ -23,6 +23,7 @@ from airlake.operators.joins import lookup_table
 COUNT_CELLS = 2**20
 
 _BITMAPS = ("bitmap_0", "bitmap_1")
+_OTHER_BLANKS = "\t\v\f\r"
 
 
 def remove_similar_lines(docs: DataFrame, min_percent: int = 80) -> DataFrame:
@@ -38,22 +39,15 @@ def remove_similar_lines(docs: DataFrame, min_percent: int = 80) -> DataFrame:
         raise ValueError("min_percent must be from 1 to 100")
     lines = settle(_described(_lines(docs), _commonness(docs), min_percent))
 
-    # Lines of the same words are matched by their digest, and only the first is joined.
-    groups = lines.groupBy("digest").agg(F.min("place").alias("first"), F.count("*").alias("size"))
-    repeated = settle(groups.where(F.col("size") > 1).drop("size"))
-    is_repeat = F.coalesce(F.col("place") != F.col("first"), F.lit(False))
-    lines = settle(
-        lines.join(repeated, "digest", "left").select(
-            F.monotonically_increasing_id().alias("line"),
-            is_repeat.alias("is_repeat"),
-            "place",
-            "size",
-            *_BITMAPS,
-            F.when(~is_repeat, F.col("prefix")).alias("prefix"),
-        )
-    )
-    similar = _with_earlier_match(lines.where(~F.col("is_repeat")), docs, min_percent)
-    return _without(docs, lines.where("is_repeat").select("place").unionByName(similar))
+    # Equal lines are matched by their digest, and only the first of them goes into the join.
+    repeated = lines.groupBy("digest").count().where(F.col("count") > 1).select("digest")
+    copies = lines.join(lookup_table(repeated), "digest", "left_semi")
+    firsts = copies.groupBy("digest").agg(F.min(F.struct("place", "line")).alias("first"))
+    marked = lines.join(lookup_table(firsts), "digest", "left")
+    repeats = marked.where(F.col("place") != F.col("first.place")).select("place")
+    distinct = marked.where(F.coalesce("first.line", "line") == F.col("line"))
+    similar = _with_earlier_match(distinct, lines.select("line", "place"), docs, min_percent)
+    return _without(docs, repeats.unionByName(similar))
 
 
 def _document() -> Column:
@@ -62,10 +56,10 @@ def _document() -> Column:
 
 def _spaced_text() -> Column:
     """The text in lower case, with a space for all white space but line feeds."""
-    text = F.lower("text")
-    for blank in "\t\v\f\r":
-        text = F.replace(text, F.lit(blank), F.lit(" "))
-    return text
+    text = F.col("text")
+    has_other_blanks = F.greatest(*map(text.contains, _OTHER_BLANKS))
+    spaced = F.regexp_replace(text, f"[{_OTHER_BLANKS}]", " ")
+    return F.lower(F.when(has_other_blanks, spaced).otherwise(text))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -77,43 +71,45 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.select(F.struct("document", "number").alias("place"), "content")
 
 
-def _words() -> Column:
-    return F.array_except(F.split("content", " "), F.array(F.lit("")))
-
-
-def _commonness(docs: DataFrame) -> bytes:
-    """For each cell, the logarithm of how often its words occur in the whole corpus."""
-    words = F.explode(F.split(F.replace(_spaced_text(), F.lit("\n"), F.lit(" ")), " "))
-    cell = F.xxhash64("word").bitwiseAND(COUNT_CELLS - 1).cast("int").alias("cell")
-    counts = docs.select(words.alias("word")).groupBy(cell).count()
-    level = F.least(F.floor(3 * F.log2("count")), F.lit(127)).cast("byte").alias("level")
-    filled = counts.select("cell", level).groupBy(F.col("cell") % 1024)
+def _commonness(docs: DataFrame) -> Column:
+    """A constant array with, for each cell, the logarithm of how often its words occur."""
+    words = _lines(docs).select(F.explode_outer(F.split("content", " ")).alias("word"))
+    counts = words.groupBy(_cell(F.xxhash64("word")).alias("cell")).count()
+    level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
+    pages = counts.groupBy(F.col("cell") % 1024).agg(F.collect_list(F.col("cell") * 128 + level))
     levels = bytearray(COUNT_CELLS)
-    for row in filled.agg(F.collect_list(F.col("cell") * 128 + F.col("level"))).collect():
-        for packed in row[1]:
+    for _, page in pages.collect():
+        for packed in page:
             levels[packed // 128] = packed % 128
-    return bytes(levels)
+    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<tinyint>")
 
 
-def _described(lines: DataFrame, commonness: bytes, min_percent: int) -> DataFrame:
-    """What the filters need of each line that is not blank."""
+def _cell(hashed: Column) -> Column:
+    return hashed.bitwiseAND(COUNT_CELLS - 1).cast("int")
+
+
+def _described(lines: DataFrame, commonness: Column, min_percent: int) -> DataFrame:
+    """What the filters need of each line that is not blank, under a number of its own."""
 
     def sort_key(hashed: Column) -> Column:
-        cell = hashed.bitwiseAND(COUNT_CELLS - 1).cast("int")
-        level = F.ascii(F.substring(F.lit(commonness), cell + 1, 1)).cast("long")
-        return F.shiftleft(level, 40).bitwiseOR(F.shiftrightunsigned(hashed, 24))
+        level = F.get(commonness, _cell(hashed)).cast("long")
+        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
 
     def bitmap(half: int) -> Column:
         flipped = f"shiftleft((shiftright(key, 6) & 1) ^ {half}, int(key & 63))"
         return F.expr(f"aggregate(keys, 0L, (bits, key) -> bits ^ {flipped})")
 
-    keys = F.sort_array(F.transform(F.transform(_words(), lambda w: F.xxhash64(w)), sort_key))
+    hashes = F.transform(F.split("content", " "), lambda word: F.xxhash64(word))
+    distinct = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
     keyed = lines.where(F.trim("content") != "").select(
-        "place", F.unhex(F.sha2("content", 256)).substr(1, 16).alias("digest"), keys.alias("keys")
+        "place",
+        F.unhex(F.sha2("content", 256)).substr(1, 16).alias("digest"),
+        F.sort_array(F.transform(distinct, sort_key)).alias("keys"),
     )
     size = F.size("keys")
     prefix_length = size - F.ceil(size * F.lit(min_percent).cast("long") / 100).cast("int") + 1
     return keyed.select(
+        F.monotonically_increasing_id().alias("line"),
         "place",
         "digest",
         size.alias("size"),
@@ -146,7 +142,9 @@ def _having(rows: DataFrame, others: DataFrame, condition: Column) -> DataFrame:
     return rows.alias("a").join(others.alias("b").hint("merge"), condition, "left_semi")
 
 
-def _with_earlier_match(lines: DataFrame, docs: DataFrame, min_percent: int) -> DataFrame:
+def _with_earlier_match(
+    lines: DataFrame, places: DataFrame, docs: DataFrame, min_percent: int
+) -> DataFrame:
     """The places of those of the distinct lines that resemble an earlier one."""
     may_match, matches = _may_match(min_percent), _matches(min_percent)
     follows = may_match & (F.col("a.place") > F.col("b.place"))
@@ -156,7 +154,7 @@ def _with_earlier_match(lines: DataFrame, docs: DataFrame, min_percent: int) ->
     entry = F.posexplode("prefix").alias("position", "word")
     entries = lines.select("line", "size", *_BITMAPS, entry)
     entries = settle(_having(entries, entries, may_match & (F.col("a.line") != F.col("b.line"))))
-    entries = settle(_under_telling_words(entries).join(lines.select("line", "place"), "line"))
+    entries = settle(_under_telling_words(entries).join(places, "line"))
     words = _words_of(settle(entries.select("line", "place").distinct()), docs)
 
     def confirmed(probes: DataFrame) -> DataFrame:
@@ -189,7 +187,8 @@ def _words_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``words`` of some lines, read again from their documents."""
     lines = _lines(narrowed(docs, wanted.select("place.document.doc_id")))
     found = lines.join(lookup_table(wanted), "place")
-    return settle(found.select("line", _words().alias("words"))).hint("merge")
+    words = F.array_except(F.split("content", " "), F.array(F.lit("")))
+    return settle(found.select("line", words.alias("words"))).hint("merge")
 
 
 def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
