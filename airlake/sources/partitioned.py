@@ -196,17 +196,25 @@ def _reserve(spark: SparkSession, copy: str, partition_paths: Iterable[str]) ->
 def _install(
     spark: SparkSession, copy: str, folder: str, partition_by: Sequence[str], name: str
 ) -> None:
-    """Swap each partition of a copy in. The mark tells a repeat that the old files are gone."""
+    """Move the partitions of a copy in. Marks tell a repeat where the old files are gone."""
+
+    def move_in(partition: str) -> None:
+        filesystem.move_files(spark, f"{copy}/{partition}", f"{folder}/{partition}")
 
     def swap(partition: str) -> None:
-        target, retired = f"{folder}/{partition}", f"{folder}/{_REPLACED}/{name}/{partition}"
+        retired = f"{folder}/{_REPLACED}/{name}/{partition}"
         if not filesystem.exists(spark, f"{retired}/{_RETIRED}"):
-            if filesystem.exists(spark, target):
-                filesystem.move_files(spark, target, retired)
+            filesystem.move_files(spark, f"{folder}/{partition}", retired)
             filesystem.touch(spark, f"{retired}/{_RETIRED}")
-        filesystem.move_files(spark, f"{copy}/{partition}", target)
-
-    _for_each(swap, partitions(spark, copy, partition_by))
+        move_in(partition)
+
+    due = set(partitions(spark, copy, partition_by))
+    if not filesystem.exists(spark, f"{copy}/{_RETIRED}"):
+        occupied = due.intersection(partitions(spark, folder, partition_by))
+        _for_each(swap, occupied)
+        filesystem.touch(spark, f"{copy}/{_RETIRED}")
+        due -= occupied
+    _for_each(move_in, due)
 
 
 def _append_once(
