@@ -12,6 +12,8 @@ yields a row per line and not per pair.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -73,48 +75,60 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def _commonness(docs: DataFrame) -> Column:
     """A constant array with, for each cell, the logarithm of how often its words occur."""
-    words = _lines(docs).select(F.explode_outer(F.split("content", " ")).alias("word"))
+    contents = docs.select(F.explode_outer(F.split(F.lower("text"), "\n")).alias("content"))
+    words = contents.select(F.explode_outer(F.split("content", " ")).alias("word"))
     counts = words.groupBy(_cell(F.xxhash64("word")).alias("cell")).count()
     level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
-    pages = counts.groupBy(F.col("cell") % 1024).agg(F.collect_list(F.col("cell") * 128 + level))
+    pages = counts.groupBy(F.col("cell") % 64).agg(F.collect_list(F.col("cell") * 128 + level))
     levels = bytearray(COUNT_CELLS)
     for _, page in pages.collect():
         for packed in page:
             levels[packed // 128] = packed % 128
-    return F.split(F.lit(",".join(map(str, levels))), ",").cast("array<tinyint>")
+    return _constant_array(levels)
+
+
+def _constant_array(values: Iterable[int]) -> Column:
+    """An array of longs that reaches Spark as one text rather than one literal per element."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
 
 
 def _cell(hashed: Column) -> Column:
-    return hashed.bitwiseAND(COUNT_CELLS - 1).cast("int")
+    return hashed.bitwiseAND(F.lit(COUNT_CELLS - 1).cast("long"))
 
 
 def _described(lines: DataFrame, commonness: Column, min_percent: int) -> DataFrame:
-    """What the filters need of each line that is not blank, under a number of its own."""
+    """What the filters need of each line that is not blank, under a number of its own.
+
+    Spark interprets functions over arrays and all that feeds them, step by step for every word. So
+    they look values up rather than compute them, and their inputs are computed beforehand.
+    """
+    zero = F.lit(0).cast("long")
 
     def sort_key(hashed: Column) -> Column:
-        level = F.get(commonness, _cell(hashed)).cast("long")
-        return F.shiftleft(level, 56).bitwiseOR(F.shiftrightunsigned(hashed, 8))
+        level = F.shiftleft(commonness[_cell(hashed)], 56)
+        # An array that cannot hold nulls is sorted without boxing.
+        return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(hashed, 8)), zero)
 
     def bitmap(half: int) -> Column:
-        flipped = f"shiftleft((shiftright(key, 6) & 1) ^ {half}, int(key & 63))"
-        return F.expr(f"aggregate(keys, 0L, (bits, key) -> bits ^ {flipped})")
+        bits = [1 << bit for bit in range(63)] + [-(1 << 63)]
+        flips = _constant_array(bits + [0] * 64 if half else [0] * 64 + bits)
+        return F.aggregate("hashes", zero, lambda odd, h: odd.bitwiseXOR(flips[h.bitwiseAND(127)]))
 
     hashes = F.transform(F.split("content", " "), lambda word: F.xxhash64(word))
-    distinct = F.array_except(hashes, F.array(F.xxhash64(F.lit(""))))
-    keyed = lines.where(F.trim("content") != "").select(
+    hashed = lines.where(F.trim("content") != "").select(
         "place",
         F.unhex(F.sha2("content", 256)).substr(1, 16).alias("digest"),
-        F.sort_array(F.transform(distinct, sort_key)).alias("keys"),
+        F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit(""))).alias("hashes"),
     )
-    size = F.size("keys")
+    size = F.size("hashes")
     prefix_length = size - F.ceil(size * F.lit(min_percent).cast("long") / 100).cast("int") + 1
-    return keyed.select(
+    return hashed.select(
         F.monotonically_increasing_id().alias("line"),
         "place",
         "digest",
         size.alias("size"),
         *(bitmap(half).alias(name) for half, name in enumerate(_BITMAPS)),
-        F.slice("keys", 1, prefix_length).alias("prefix"),
+        F.slice(F.sort_array(F.transform("hashes", sort_key)), 1, prefix_length).alias("prefix"),
     )
 
 
