@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,8 @@ DESTINATION = "destination"
 CLEAN = "clean"
 INCOHERENT = "incoherent"
 
+Arrange = Callable[[DataFrame], DataFrame]
+
 _TEXT_PARSERS = {DoubleType(): parse_number, TimestampType(): parse_utc}
 
 
@@ -40,14 +42,12 @@ def with_declared_types(raw: DataFrame) -> DataFrame:
     return raw.withColumns(typed)
 
 
-def staged_readings(readings: DataFrame) -> DataFrame:
+def staged_readings(readings: DataFrame, arrange: Arrange | None = None) -> DataFrame:
     """Readings in the stored layout: dated by their wall clock, without ``utc`` and ``location``.
 
-    A reading with a malformed local time stays, with a null date.
+    A reading with a malformed local time stays, with a null date. A load passes its shuffle as
+    ``arrange``, to have it done while the attribution is still text, which is smaller than a list.
     """
-    attribution = F.col("attribution")
-    if not isinstance(readings.schema["attribution"].dataType, ArrayType):
-        attribution = parse_attribution(attribution)
     has_file = "file_key" in readings.columns
     renamed = readings.select(
         "city",
@@ -57,17 +57,23 @@ def staged_readings(readings: DataFrame) -> DataFrame:
         "unit",
         "latitude",
         "longitude",
-        attribution.alias("attribution"),
+        "attribution",
         "value",
         (F.col("file_key") if has_file else F.lit(None).cast("string")).alias("file_key"),
     )
     dated = with_computed(renamed, "date", written_date(F.col("local_time")))
-    return dated.withColumns(date_parts(F.col("date"))).drop("date")
+    staged = dated.withColumns(date_parts(F.col("date"))).drop("date")
+    staged = arrange(staged) if arrange else staged
+    if isinstance(readings.schema["attribution"].dataType, ArrayType):
+        return staged
+    return staged.withColumn("attribution", parse_attribution(F.col("attribution")))
 
 
-def clean_readings(raw: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:
+def clean_readings(
+    raw: DataFrame, pollutants: Sequence[str] = POLLUTANTS, arrange: Arrange | None = None
+) -> DataFrame:
     """The positive readings of the pollutants of interest, in the stored layout."""
-    return staged_readings(with_declared_types(raw).where(is_clean(pollutants)))
+    return staged_readings(with_declared_types(raw).where(is_clean(pollutants)), arrange)
 
 
 def incoherent_readings(raw: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:
@@ -75,11 +81,13 @@ def incoherent_readings(raw: DataFrame, pollutants: Sequence[str] = POLLUTANTS)
     return staged_readings(with_declared_types(raw).where(is_incoherent(pollutants)))
 
 
-def routed_readings(raw: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:
+def routed_readings(
+    raw: DataFrame, pollutants: Sequence[str] = POLLUTANTS, arrange: Arrange | None = None
+) -> DataFrame:
     """The clean and the incoherent readings from one pass, each with its `DESTINATION`."""
     wanted = with_declared_types(raw).where(is_clean(pollutants) | is_incoherent(pollutants))
     destination = F.when(is_clean(pollutants), CLEAN).otherwise(INCOHERENT)
-    return staged_readings(wanted).withColumn(DESTINATION, destination)
+    return staged_readings(wanted, arrange).withColumn(DESTINATION, destination)
 
 
 def concentrations(raw: DataFrame, pollutants: Sequence[str] = POLLUTANTS) -> DataFrame:

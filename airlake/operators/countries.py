@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airlake.functions.parsing import quote_name
 from airlake.functions.pollutants import is_clean
-from airlake.operators.cleaning import CLEAN, DESTINATION, clean_readings, routed_readings
+from airlake.operators.cleaning import CLEAN, DESTINATION, Arrange, clean_readings, routed_readings
 from airlake.operators.joins import broadcast_if_small
 from airlake.schemas import COUNTRY_DETAILS, COUNTRY_HEADERS
 
@@ -26,15 +26,19 @@ def with_country(rows: DataFrame, countries: DataFrame) -> DataFrame:
     return rows.join(broadcast_if_small(countries), "alpha_2_code", "left")
 
 
-def curated_readings(raw: DataFrame, countries: DataFrame) -> DataFrame:
+def curated_readings(
+    raw: DataFrame, countries: DataFrame, arrange: Arrange | None = None
+) -> DataFrame:
     """The rows of the curated table: clean readings with their country's details."""
-    return with_country(clean_readings(raw), countries)
+    return with_country(clean_readings(raw, arrange=arrange), countries)
 
 
-def routed_with_country(raw: DataFrame, countries: DataFrame) -> DataFrame:
+def routed_with_country(
+    raw: DataFrame, countries: DataFrame, arrange: Arrange | None = None
+) -> DataFrame:
     """`routed_readings` with the country's details, which are null for incoherent ones."""
     details = {name: F.when(F.col(DESTINATION) == CLEAN, F.col(name)) for name in COUNTRY_DETAILS}
-    return with_country(routed_readings(raw), countries).withColumns(details)
+    return with_country(routed_readings(raw, arrange=arrange), countries).withColumns(details)
 
 
 def unmatched_countries(raw: DataFrame, countries: DataFrame) -> DataFrame:

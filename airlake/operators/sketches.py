@@ -55,12 +55,10 @@ def active_stations(raw: DataFrame) -> DataFrame:
     keys = ("country", "utc_date")
     country_days = (
         with_known(raw, "location", "utc")
-        .groupBy("country", utc_date(F.col("utc")).alias("utc_date"), station.alias("station"))
-        .count()
-        .groupBy(*keys)
+        .groupBy("country", utc_date(F.col("utc")).alias("utc_date"))
         .agg(
-            F.sum("count").alias("count"),
-            F.theta_sketch_agg("station", LOG_SKETCH_SIZE).alias("stations"),
+            F.count("*").alias("count"),
+            F.theta_sketch_agg(station, LOG_SKETCH_SIZE).alias("stations"),
         )
     )
     scopes = F.array(*map(F.lit, ("country_day", "country", "day", "all")))

@@ -26,10 +26,10 @@ def stage_clean(
     With ``drop_empty_columns``, at the price of a second scan, columns that are null throughout
     this load are left out of its files. They still read as null.
     """
-    clean = clean_readings(read_raw_table(spark, database, table))
+    clean = clean_readings(read_raw_table(spark, database, table), arrange=dated.grouped)
     if drop_empty_columns:
         clean = drop_null_columns(clean, keep=("value", *DATE_PARTS))
-    dated.append(clean, output)
+    dated.append(clean, output, regroup=False)
 
 
 def stage_incoherent(spark: SparkSession, database: str, table: str, output: str) -> None:
@@ -49,8 +49,9 @@ def stage_country_table(spark: SparkSession, database: str, table: str, output:
 
 def curate(spark: SparkSession, clean_folder: str, countries_folder: str, output: str) -> None:
     """Append the staged clean readings, with their country's details, to the curated folder."""
-    clean = dated.read_dated(spark, clean_folder, STAGED)
-    dated.append(with_country(clean, stored_countries(spark, countries_folder)), output)
+    clean = dated.grouped(dated.read_dated(spark, clean_folder, STAGED))
+    countries = stored_countries(spark, countries_folder)
+    dated.append(with_country(clean, countries), output, regroup=False)
 
 
 def delivered_countries(spark: SparkSession, source: str) -> DataFrame:

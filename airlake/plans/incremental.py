@@ -126,7 +126,7 @@ def _load_run(raw: DataFrame, countries: DataFrame, folder: str, progress: str,
     new = raw.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest))).join(
         broadcast_if_small(deliveries), DELIVERY, "left_semi"
     )
-    dated.append_once(curated_readings(new, countries), folder, run)
+    dated.append_once(curated_readings(new, countries, dated.grouped), folder, run, regroup=False)
     filesystem.touch(spark, f"{progress}/{run}/{_LOADED}")
 
 

@@ -119,16 +119,17 @@ def refresh_lake(
     def stage_readings() -> None:
         raw = csv_files.read_measurements(spark, landing)
         folders = {CLEAN: lake.clean, INCOHERENT: lake.incoherent}
+        rows = routed_readings(raw, arrange=dated.grouped)
         run_all(
             spark,
-            partial(dated.replace_routed, routed_readings(raw), DESTINATION, folders),
+            partial(dated.replace_routed, rows, DESTINATION, folders),
             partial(run.record, _file_table(raw, landing)),
         )
 
     def curate() -> None:
         clean = dated.read_dated(spark, lake.clean, STAGED)
         countries = etl.stored_countries(spark, lake.countries)
-        dated.replace_all_dates(with_country(clean, countries), lake.curated)
+        dated.replace_all_dates(with_country(clean, countries), lake.curated, regroup=False)
 
     country_list = f"{landing}/{COUNTRIES_PREFIX}"
     run.perform(
@@ -152,7 +153,8 @@ def update_lake(spark: SparkSession, landing: str, output: str, database: str) -
     def load(run: _Run) -> None:
         if keys := _recorded_files(spark, [run]).toArrow()["file_key"].to_pylist():
             raw = csv_files.read_files(spark, landing, keys)
-            rows = routed_with_country(raw, etl.stored_countries(spark, lake.countries))
+            countries = etl.stored_countries(spark, lake.countries)
+            rows = routed_with_country(raw, countries, dated.grouped)
             folders = {CLEAN: lake.curated, INCOHERENT: lake.incoherent}
             dated.append_routed(rows, DESTINATION, folders, f"lake/{run.folder.rpartition('/')[2]}")
 

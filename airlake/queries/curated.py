@@ -33,8 +33,8 @@ COUNTRY_DAYS_REPORT = """
 
 def _build_curated(spark: SparkSession, data_dir: str) -> str:
     folder = scratch_folder(spark, "curated")
-    rows = curated_readings(read_readings(spark, data_dir), read_countries(spark, data_dir))
-    dated.append(rows, folder)
+    raw, countries = read_readings(spark, data_dir), read_countries(spark, data_dir)
+    dated.append(curated_readings(raw, countries, dated.grouped), folder, regroup=False)
     return folder
 
 

@@ -1,6 +1,7 @@
 """Dated folders: Parquet partitioned by ``year``, ``month`` and ``day``.
 
-Rows without a date lie in Spark's default partition.
+Rows without a date lie in Spark's default partition. Writers group rows by date, unless told
+that these lie so already and need not ``regroup``. Routed rows must come `grouped`.
 """
 
 from __future__ import annotations
@@ -88,15 +89,16 @@ def grouped(rows: DataFrame) -> DataFrame:
     return partitioned.grouped(rows, DATE_PARTS)
 
 
-def append(rows: DataFrame, folder: str) -> None:
+def append(rows: DataFrame, folder: str, regroup: bool = True) -> None:
     """Add rows to their dates. Running it twice adds them twice; see `append_once`."""
     partitioned.finish_rewrites(rows.sparkSession, folder, DATE_PARTS)
-    partitioned.writer(grouped(rows), DATE_PARTS).mode("append").parquet(folder)
+    rows = grouped(rows) if regroup else rows
+    partitioned.writer(rows, DATE_PARTS).mode("append").parquet(folder)
 
 
-def append_once(rows: DataFrame, folder: str, load_id: str) -> None:
+def append_once(rows: DataFrame, folder: str, load_id: str, regroup: bool = True) -> None:
     """Add the rows of one load exactly once, however often it is stopped and repeated."""
-    partitioned.append_once(rows, folder, DATE_PARTS, load_id)
+    partitioned.append_once(grouped(rows) if regroup else rows, folder, DATE_PARTS, load_id)
 
 
 def append_routed(rows: DataFrame, route: str, folders: Mapping[str, str], load_id: str) -> None:
@@ -104,11 +106,11 @@ def append_routed(rows: DataFrame, route: str, folders: Mapping[str, str], load_
     partitioned.append_routed(rows, route, folders, DATE_PARTS, load_id)
 
 
-def replace_all_dates(rows: DataFrame, folder: str) -> None:
+def replace_all_dates(rows: DataFrame, folder: str, regroup: bool = True) -> None:
     """Replace all rows of a folder. The old ones stay readable until the new are written."""
     spark = rows.sparkSession
     partitioned.finish_rewrites(spark, folder, DATE_PARTS)
-    rewrite_dates(rows, folder, stored_dates(spark, folder))
+    rewrite_dates(rows, folder, stored_dates(spark, folder), regroup)
 
 
 def replace_routed(rows: DataFrame, route: str, folders: Mapping[str, str]) -> None:
@@ -127,8 +129,7 @@ def rewrite_dates(
 ) -> None:
     """Replace dates by rows that may come from `read_for_rewrite` of the same folder.
 
-    The given ``dates`` are replaced even if no row is left for them. Rows that have not been
-    shuffled since they were read need not ``regroup``.
+    The given ``dates`` are replaced even if no row is left for them.
     """
     emptied = map(_partition_path, dates)
     partitioned.rewrite(grouped(rows) if regroup else rows, folder, DATE_PARTS, also_empty=emptied)

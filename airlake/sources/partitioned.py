@@ -100,7 +100,7 @@ def append_once(
     finds the mark and only moves what is left. Loads named ``series/number`` share one mark, so of
     a series only the latest load may be repeated. Returns the partitions that got files.
     """
-    write = writer(grouped(rows, partition_by), partition_by)
+    write = writer(rows, partition_by)
     return _append_once(rows.sparkSession, write, {"": folder}, partition_by, load_id)
 
 
@@ -112,7 +112,7 @@ def append_routed(
     load_id: str,
 ) -> None:
     """`append_once` in one pass to several folders of a store, by the value of column ``route``."""
-    write = writer(grouped(rows, partition_by), [route, *partition_by])
+    write = writer(rows, [route, *partition_by])
     targets = {f"{route}={value}": folder for value, folder in folders.items()}
     _append_once(rows.sparkSession, write, targets, partition_by, load_id)
 
@@ -132,7 +132,7 @@ def replace_routed(
     """
     spark = rows.sparkSession
     with filesystem.temporary_folder(spark, f"{next(iter(folders.values()))}/{_LOADS}") as aside:
-        writer(grouped(rows, partition_by), [route, *partition_by]).mode("append").parquet(aside)
+        writer(rows, [route, *partition_by]).mode("append").parquet(aside)
         for value, folder in folders.items():
             finish_rewrites(spark, folder, partition_by)
             copy = f"{aside}/{route}={value}"

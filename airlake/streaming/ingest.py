@@ -59,7 +59,8 @@ def curate_readings(
     folders = {CLEAN: curated, INCOHERENT: incoherent}
 
     def store(batch: DataFrame, name: str) -> None:
-        dated.append_routed(routed_with_country(batch, countries), DESTINATION, folders, name)
+        rows = routed_with_country(batch, countries, dated.grouped)
+        dated.append_routed(rows, DESTINATION, folders, name)
 
     return runner.for_each_batch(raw, store, checkpoint, every)
 

@@ -29,6 +29,7 @@ class PartialTable:
     def add(self, rows: DataFrame, folder: str, batch: str) -> None:
         """Append the partial results of a named micro-batch, once."""
         spark = rows.sparkSession
+        rows = partitioned.grouped(rows, self.partition_by)
         touched = partitioned.append_once(rows, folder, self.partition_by, batch)
         crowded = [
             partition
