@@ -17,7 +17,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from airlake.llm.corpus import only, settle, sha256, whole_text, with_text
@@ -161,7 +161,7 @@ def _confirmed_links(
         return pa.table({"node": ids, "root": roots, "outside": outside})
 
     own_blocks = F.when(F.col("anchor"), every_block).otherwise(F.array("home"))
-    blocks = texts.withColumn("block", F.explode(own_blocks)).groupBy("neighbourhood", "block")
+    blocks = _spread(texts.withColumn("block", F.explode(own_blocks)), "neighbourhood", "block")
     first = settle(blocks.applyInArrow(link_block, "node long, root long, outside boolean"))
 
     def link_visitors(tile):
@@ -176,8 +176,9 @@ def _confirmed_links(
     outsiders = first.where("outside").select("node", "outside")
     split = texts.where(F.col("blocks") > 1).join(outsiders, "node", "left")
     split = settle(split.fillna({"outside": False}))
-    counts = split.where("outside").groupBy("neighbourhood")
-    split = split.join(settle(counts.agg(_block_count(block_size).alias("parties"))), "neighbourhood")
+    parties = _block_count(block_size).alias("parties")
+    counts = settle(split.where("outside").groupBy("neighbourhood").agg(parties))
+    split = split.join(counts, "neighbourhood")
     visitors = split.where("outside").select(
         "*", _dealt_to("parties").alias("party"), F.explode(every_block).alias("block")
     )
@@ -186,12 +187,17 @@ def _confirmed_links(
     tiles = visitors.withColumn("visiting", F.lit(True)).unionByName(
         hosts.withColumn("visiting", F.lit(False))
     )
-    second = tiles.groupBy("neighbourhood", "party", "block").applyInArrow(
+    second = _spread(tiles, "neighbourhood", "party", "block").applyInArrow(
         link_visitors, "node long, root long"
     )
     return _edges(first.drop("outside").unionByName(second))
 
 
+def _spread(rows: DataFrame, *keys: str) -> GroupedData:
+    """Deal rows out by all keys. Spark would else keep a partitioning by the first alone."""
+    return rows.repartition(*keys).groupBy(*keys)
+
+
 def _block_count(block_size: int) -> Column:
     return F.ceil(F.sum("places") / block_size)
 
@@ -210,7 +216,7 @@ def _likely_pairs(block: pa.Table, min_percent: int) -> np.ndarray:
     sizes, threshold = block["n_shingles"].to_numpy(), min_percent / 100
     estimate, used = estimate_jaccard(unpack(block["registers"].combine_chunks()), sizes)
     doubt = SAFETY_MARGIN * np.sqrt(threshold * (1 - threshold) / used) + 1 / used
-    fits = 100 * np.minimum(sizes[:, None], sizes) >= min_percent * np.maximum(sizes[:, None], sizes)
+    fits = 100 * np.minimum.outer(sizes, sizes) >= min_percent * np.maximum.outer(sizes, sizes)
     pairs = np.argwhere(np.triu(fits & (estimate + doubt >= threshold), 1))
     return pairs[np.argsort(-estimate[pairs[:, 0], pairs[:, 1]])]
 
