@@ -21,12 +21,17 @@ MANTISSA_BITS = 10
 SKETCH_TYPE = "struct<n_shingles: long, registers: binary>"
 
 
-def sketch(texts: pa.Array, width: int) -> pa.StructArray:
-    """The number of distinct shingles of each text, and their registers."""
+def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ascending hashes of each text's distinct shingles, and the text that owns each."""
     owners, codes, distinct = _padded_words(texts, width)
     word_hashes = np.append(hash_strings(distinct), np.uint64(0))
     starts, hashes = window_hashes(word_hashes[codes], owners, range(width))
-    hashes, owners, _ = distinct_by_owner(hashes, owners[starts])
+    return distinct_by_owner(hashes, owners[starts])[:2]
+
+
+def sketch(texts: pa.Array, width: int) -> pa.StructArray:
+    """The number of distinct shingles of each text, and their registers."""
+    hashes, owners = shingle_hashes(texts, width)
     cells = owners * BUCKETS + (hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
     smallest = np.flatnonzero(np.diff(cells, prepend=-1))
     rest = (hashes[smallest] << np.uint64(BUCKET_BITS) >> np.uint64(11)) | np.uint64(1)

@@ -6,7 +6,8 @@
 3. The texts of each neighbourhood meet in blocks of bounded size, where links are confirmed on the
    full sets. Every block gets the same few *anchors*, through which a large group connects without
    its pairs being compared.
-4. The texts that did not connect to the anchors meet every block, so no link is lost.
+4. The texts that stayed *outside* that group meet all those with which they share rare shingles,
+   again in blocks, so no link is lost.
 
 A task returns at most one link per text, never the pairs that it compared.
 """
@@ -14,10 +15,11 @@ A task returns at most one link per text, never the pairs that it compared.
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from airlake.llm.corpus import only, settle, sha256, whole_text, with_text
@@ -25,11 +27,12 @@ from airlake.llm.hyperminhash import (
     SKETCH_TYPE,
     band_keys,
     estimate_jaccard,
+    shingle_hashes,
     shingle_sets,
     sketch,
     unpack,
 )
-from airlake.llm.tasks import map_slices
+from airlake.llm.tasks import lists_by_owner, map_slices
 from airlake.operators.components import with_component
 
 ANCHORS = 8
@@ -38,6 +41,14 @@ BYTES_PER_PLACE = 128 * 1024
 # A pair is dismissed only if its estimate is this many standard errors below the threshold.
 SAFETY_MARGIN = 5
 
+_ROOTED = "node long, root long"
+
+
+class _Search(NamedTuple):
+    shingle_words: int
+    min_percent: int
+    block_size: int
+
 
 def find_near_copies(
     docs: DataFrame,
@@ -68,9 +79,15 @@ def find_near_copies(
             sketched["registers"].alias("registers"),
         )
     )
+    search = _Search(shingle_words, min_percent, block_size)
     nodes = _distinct_texts(rows, band_width)
-    members = _neighbourhoods(nodes, min_percent, block_size)
-    links = _confirmed_links(members, docs, shingle_words, min_percent, block_size)
+    texts = settle(with_text(_in_blocks(_neighbourhoods(nodes, search), search), docs))
+    rooted = settle(_links_within_blocks(texts, search))
+    outsiders = rooted.where("outside").select("node", "outside")
+    links = _edges(rooted)
+    if outsiders.count():
+        divided = texts.where(F.col("blocks") > 1).join(outsiders, "node", "left")
+        links = links.union(_edges(_links_across_blocks(settle(divided.fillna(False)), search)))
 
     labelled = settle(with_component(nodes.select("node", "digest", "doc_id"), links))
     smallest = settle(labelled.groupBy("component").agg(F.min("doc_id").alias("smallest")))
@@ -105,15 +122,15 @@ def _distinct_texts(rows: DataFrame, band_width: int) -> DataFrame:
     return settle(banded.withColumn("node", F.monotonically_increasing_id()))
 
 
-def _neighbourhoods(nodes: DataFrame, min_percent: int, block_size: int) -> DataFrame:
+def _neighbourhoods(nodes: DataFrame, search: _Search) -> DataFrame:
     """The nodes that may have a link, each with the ``neighbourhood`` that holds all its links."""
     entries = nodes.select("node", F.explode("bands").alias("band"))
     counted = entries.groupBy("band").agg(F.count("*").alias("size"), F.min("node").alias("root"))
     shared = settle(entries.join(settle(counted.where(F.col("size") > 1)), "band"))
 
     # A crowded bucket is taken whole; its members are compared later, in blocks.
-    crowded = shared.where(F.col("size") > block_size).select("node", "root")
-    small = shared.where(F.col("size") <= block_size).groupBy("band")
+    crowded = shared.where(F.col("size") > search.block_size).select("node", "root")
+    small = shared.where(F.col("size") <= search.block_size).groupBy("band")
     # Near copies share many bands, but each set of members needs only one look.
     listed = small.agg(F.sort_array(F.collect_list("node")).alias("members"))
     distinct = listed.groupBy("members").agg(F.min("band").alias("band"))
@@ -122,34 +139,32 @@ def _neighbourhoods(nodes: DataFrame, min_percent: int, block_size: int) -> Data
 
     def screen(bucket):
         ids = bucket["node"].to_numpy()
-        roots = _connect(ids, _likely_pairs(bucket, min_percent), lambda a, b: True)
+        roots = _connect(ids, _likely_pairs(bucket, search.min_percent), lambda a, b: True)
         return pa.table({"node": ids, "root": roots})
 
-    likely = sketches.groupBy("band").applyInArrow(screen, "node long, root long")
+    likely = sketches.groupBy("band").applyInArrow(screen, _ROOTED)
     edges = settle(_edges(likely.unionByName(crowded)))
     ends = edges.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     grouped = with_component(ends, edges).withColumnRenamed("component", "neighbourhood")
     return settle(nodes.drop("bands").join(grouped, "node"))
 
 
-def _confirmed_links(
-    members: DataFrame, docs: DataFrame, shingle_words: int, min_percent: int, block_size: int
-) -> DataFrame:
-    """Edges that connect exactly the nodes that confirmed links connect."""
+def _in_blocks(members: DataFrame, search: _Search) -> DataFrame:
+    """Add the neighbourhood's number of ``blocks``, and whether a member is an ``anchor``."""
     draws = [F.min_by("node", F.xxhash64("digest", F.lit(draw))) for draw in range(ANCHORS)]
     layout = members.groupBy("neighbourhood").agg(
-        _block_count(block_size).alias("blocks"), F.array(*draws).alias("anchors")
-    )
-    placed = members.join(settle(layout), "neighbourhood").withColumns(
-        {"home": _dealt_to("blocks"), "anchor": F.array_contains("anchors", F.col("node"))}
+        _block_count(F.col("places"), search).alias("blocks"), F.array(*draws).alias("anchor")
     )
-    texts = settle(with_text(settle(placed.drop("anchors")), docs))
-    every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
+    placed = members.join(settle(layout), "neighbourhood")
+    return settle(placed.withColumn("anchor", F.array_contains("anchor", F.col("node"))))
 
-    def link_block(block):
+
+def _links_within_blocks(texts: DataFrame, search: _Search) -> DataFrame:
+    """Each node's ``root`` in its block, and whether it stayed ``outside`` the anchors' group."""
+
+    def link(block):
         ids, anchor = block["node"].to_numpy(), block["anchor"].to_numpy()
-        pairs = _likely_pairs(block, min_percent)
-        confirm = _confirmation(block, shingle_words, min_percent)
+        pairs, confirm = _likely_pairs(block, search.min_percent), _confirmation(block, search)
         among_anchors = anchor[pairs].all(axis=1)
         roots = _connect(ids, pairs[among_anchors], confirm)
         # The largest group of anchors is the same in every block, so all that it reaches is one.
@@ -160,37 +175,80 @@ def _confirmed_links(
         outside = at_home & (roots != roots[core]) & (block["blocks"].to_numpy() > 1)
         return pa.table({"node": ids, "root": roots, "outside": outside})
 
-    own_blocks = F.when(F.col("anchor"), every_block).otherwise(F.array("home"))
-    blocks = _spread(texts.withColumn("block", F.explode(own_blocks)), "neighbourhood", "block")
-    first = settle(blocks.applyInArrow(link_block, "node long, root long, outside boolean"))
+    home = _one_of("blocks")
+    blocks = F.when(F.col("anchor"), _all_of("blocks")).otherwise(F.array(home))
+    dealt = texts.select("*", home.alias("home"), F.explode(blocks).alias("block"))
+    groups = _spread(dealt, "neighbourhood", "block")
+    return groups.applyInArrow(link, f"{_ROOTED}, outside boolean")
+
 
-    def link_visitors(tile):
-        ids, visiting = tile["node"].to_numpy(), tile["visiting"].to_numpy()
-        inside = ~tile["outside"].to_numpy()
-        pairs = _likely_pairs(tile, min_percent)
+def _links_across_blocks(texts: DataFrame, search: _Search) -> DataFrame:
+    """Roots from the outsiders, in parties, visiting every block of their circle."""
+
+    def link(meeting):
+        ids, visiting = meeting["node"].to_numpy(), meeting["visiting"].to_numpy()
+        inside = ~meeting["outside"].to_numpy()
+        pairs, confirm = _likely_pairs(meeting, search.min_percent), _confirmation(meeting, search)
         across = pairs[visiting[pairs].sum(axis=1) == 1]
         roots = np.where(inside, ids[inside.argmax()], ids)
-        confirm = _confirmation(tile, shingle_words, min_percent)
         return pa.table({"node": ids, "root": _connect(roots, across, confirm)})
 
-    outsiders = first.where("outside").select("node", "outside")
-    split = texts.where(F.col("blocks") > 1).join(outsiders, "node", "left")
-    split = settle(split.fillna({"outside": False}))
-    parties = _block_count(block_size).alias("parties")
-    counts = settle(split.where("outside").groupBy("neighbourhood").agg(parties))
-    split = split.join(counts, "neighbourhood")
-    visitors = split.where("outside").select(
-        "*", _dealt_to("parties").alias("party"), F.explode(every_block).alias("block")
+    circle, places = ["neighbourhood", "circle"], F.col("places")
+    members = settle(_circles(texts, search))
+    layout = members.groupBy(circle).agg(
+        F.count("*").alias("size"),
+        _block_count(places, search).alias("blocks"),
+        _block_count(F.when(F.col("outside"), places), search).alias("parties"),
+    )
+    placed = settle(members.join(settle(layout.where("size > 1 AND parties > 0")), circle))
+    placed = placed.join(texts.select("node", "digest", "n_shingles", "registers", "text"), "node")
+
+    def role(visiting: bool, party: Column, block: Column) -> Column:
+        meeting = (party.alias("party"), block.alias("block"))
+        return F.struct(*meeting, F.lit(visiting).alias("visiting"))
+
+    hosting = F.transform(_all_of("parties"), lambda party: role(False, party, _one_of("blocks")))
+    visits = F.transform(_all_of("blocks"), lambda block: role(True, _one_of("parties"), block))
+    roles = F.when(F.col("outside"), F.concat(hosting, visits)).otherwise(hosting)
+    meetings = _spread(placed.select("*", F.inline(roles)), *circle, "party", "block")
+    return meetings.applyInArrow(link, _ROOTED)
+
+
+def _circles(texts: DataFrame, search: _Search) -> DataFrame:
+    """Divide neighbourhoods into circles that no link can leave.
+
+    Similar sets share one of the rarest few shingles of each. Outsiders are connected by those, and
+    to the anchors' group by any that the group has. Texts that only share a template thus part.
+    """
+
+    def hash_lists(batch: pa.Array) -> pa.Array:
+        hashes, owners = shingle_hashes(batch, search.shingle_words)
+        return lists_by_owner(hashes.view(np.int64), owners, len(batch))
+
+    hashes = F.explode_outer(map_slices(F.col("text"), hash_lists, "array<long>"))
+    shingles = texts.withColumn("shingle", hashes).withColumn(
+        "shingle", F.xxhash64("neighbourhood", "shingle")
     )
-    every_party = F.explode(F.sequence(F.lit(0), F.col("parties") - 1))
-    hosts = split.select("*", every_party.alias("party"), F.col("home").alias("block"))
-    tiles = visitors.withColumn("visiting", F.lit(True)).unionByName(
-        hosts.withColumn("visiting", F.lit(False))
+    counts = shingles.groupBy("shingle").agg(
+        F.count("*").alias("count"), F.count_if("outside").alias("outsiders")
     )
-    second = _spread(tiles, "neighbourhood", "party", "block").applyInArrow(
-        link_visitors, "node long, root long"
+    counted = shingles.where("outside").join(settle(counts.where("outsiders > 0")), "shingle")
+
+    size, group = F.col("n_shingles"), F.bitwise_not("neighbourhood")
+    rank = F.row_number().over(Window.partitionBy("node").orderBy("count", "shingle"))
+    is_rare = F.col("rank") <= size - F.ceil(size * search.min_percent / 100) + 1
+    shared_with = F.when(F.col("count") > F.col("outsiders"), group).otherwise(F.col("shingle"))
+    edges = (
+        counted.withColumn("rank", rank)
+        .where(is_rare & (F.col("count") > 1))
+        .select(F.col("node").alias("a"), shared_with.alias("b"))
+        .distinct()
     )
-    return _edges(first.drop("outside").unionByName(second))
+    stand_in = F.when(F.col("outside"), F.col("node")).otherwise(group).alias("node")
+    own = F.col("node").alias("own")
+    members = texts.select(own, stand_in, "neighbourhood", "outside", "places")
+    labelled = with_component(members, edges).drop("node")
+    return labelled.withColumnsRenamed({"own": "node", "component": "circle"})
 
 
 def _spread(rows: DataFrame, *keys: str) -> GroupedData:
@@ -198,14 +256,18 @@ def _spread(rows: DataFrame, *keys: str) -> GroupedData:
     return rows.repartition(*keys).groupBy(*keys)
 
 
-def _block_count(block_size: int) -> Column:
-    return F.ceil(F.sum("places") / block_size)
+def _block_count(places: Column, search: _Search) -> Column:
+    return F.ceil(F.sum(places) / search.block_size)
 
 
-def _dealt_to(count: str) -> Column:
+def _one_of(count: str) -> Column:
     return F.pmod(F.xxhash64("digest"), F.col(count))
 
 
+def _all_of(count: str) -> Column:
+    return F.sequence(F.lit(0), F.col(count) - 1)
+
+
 def _edges(rooted: DataFrame) -> DataFrame:
     edges = rooted.select(F.col("node").alias("a"), F.col("root").alias("b"))
     return edges.where(F.col("a") != F.col("b")).distinct()
@@ -221,13 +283,13 @@ def _likely_pairs(block: pa.Table, min_percent: int) -> np.ndarray:
     return pairs[np.argsort(-estimate[pairs[:, 0], pairs[:, 1]])]
 
 
-def _confirmation(block: pa.Table, width: int, min_percent: int) -> Callable[[int, int], bool]:
+def _confirmation(block: pa.Table, search: _Search) -> Callable[[int, int], bool]:
     """The exact test of two of a block's rows, on their full sets of shingles."""
-    sets = shingle_sets(block["text"].combine_chunks(), width)
+    sets = shingle_sets(block["text"].combine_chunks(), search.shingle_words)
 
     def confirm(a: int, b: int) -> bool:
         common = len(np.intersect1d(sets[a], sets[b], assume_unique=True))
-        return 100 * common >= min_percent * (len(sets[a]) + len(sets[b]) - common)
+        return 100 * common >= search.min_percent * (len(sets[a]) + len(sets[b]) - common)
 
     return confirm
 
