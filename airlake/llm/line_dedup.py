@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 
 from airlake.llm.corpus import narrowed, settle, unused_name
 from airlake.operators.joins import lookup_table
+from airlake.session import default_settings
 
 # Words are counted in this many hashed cells. Sharing a cell can only make a word seem commoner,
 # and the join is exact under any order that all lines use.
 COUNT_CELLS = 2**20
+# With this, all cells fit into the faster of an aggregation's two hash tables.
+_COUNT_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
 
 _BITMAPS = ("bitmap_0", "bitmap_1")
 _OTHER_BLANKS = "\t\v\f\r"
@@ -81,9 +84,10 @@ def _commonness(docs: DataFrame) -> Column:
     level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
     pages = counts.groupBy(F.col("cell") % 64).agg(F.collect_list(F.col("cell") * 128 + level))
     levels = bytearray(COUNT_CELLS)
-    for _, page in pages.collect():
-        for packed in page:
-            levels[packed // 128] = packed % 128
+    with default_settings(docs.sparkSession, _COUNT_SETTINGS):
+        for _, page in pages.collect():
+            for packed in page:
+                levels[packed // 128] = packed % 128
     return _constant_array(levels)
 
 
@@ -132,16 +136,23 @@ def _described(lines: DataFrame, commonness: Column, min_percent: int) -> DataFr
     )
 
 
+def _entries(lines: DataFrame, min_percent: int) -> DataFrame:
+    """A row for each ``word`` of a prefix, with the ``largest`` partner it can be the first of.
+
+    Only the words from that position on can be shared. So the bound is the length filter at the
+    first position, and tightens into the positional filter further on.
+    """
+    largest = f"int({100 + min_percent}L * (size - pos) DIV {min_percent} - size) AS largest"
+    entries = lines.select("line", "size", *_BITMAPS, F.posexplode("prefix"))
+    return entries.selectExpr("line", "size", *_BITMAPS, "col AS word", largest)
+
+
 def _may_match(min_percent: int) -> Column:
-    """The filters on two prefix entries ``a`` and ``b``, if theirs is the first word they share."""
-    total = "(a.size + b.size)"
+    """The filters on two entries ``a`` and ``b``, if theirs is the first word that they share."""
     differing = " + ".join(f"bit_count(a.{name} ^ b.{name})" for name in _BITMAPS)
     return F.expr(
-        f"""a.word = b.word
-        AND 100L * a.size >= {min_percent}L * b.size AND 100L * b.size >= {min_percent}L * a.size
-        AND {100 + min_percent}L * ({differing}) <= {100 - min_percent}L * {total}
-        AND {100 + min_percent}L * least(a.size - a.position, b.size - b.position)
-            >= {min_percent}L * {total}"""
+        f"""a.word = b.word AND a.size <= b.largest AND b.size <= a.largest
+        AND {100 + min_percent}L * ({differing}) <= {100 - min_percent}L * (a.size + b.size)"""
     )
 
 
@@ -165,8 +176,7 @@ def _with_earlier_match(
     precedes = may_match & (F.col("a.place") < F.col("b.place"))
 
     # Most entries can match nothing, which is found out on rows without a place or words.
-    entry = F.posexplode("prefix").alias("position", "word")
-    entries = lines.select("line", "size", *_BITMAPS, entry)
+    entries = _entries(lines, min_percent)
     entries = settle(_having(entries, entries, may_match & (F.col("a.line") != F.col("b.line"))))
     entries = settle(_under_telling_words(entries).join(places, "line"))
     words = _words_of(settle(entries.select("line", "place").distinct()), docs)
@@ -178,10 +188,10 @@ def _with_earlier_match(
 
     # Nearly every line that has a match finds one under the rarest word that allows it.
     probes = settle(_having(entries, entries, follows))
-    rarest = probes.groupBy("line").agg(F.min("position").alias("position"))
-    rarest = settle(probes.join(rarest, ["line", "position"]))
+    rarest = probes.groupBy("line").agg(F.min("word").alias("word"))
+    rarest = settle(probes.join(rarest, ["line", "word"]))
     found = settle(confirmed(rarest))
-    rest = probes.join(found, "line", "left_anti").join(rarest, ["line", "position"], "left_anti")
+    rest = probes.join(found, "line", "left_anti").join(rarest, ["line", "word"], "left_anti")
     return found.unionByName(confirmed(settle(rest))).select("place")
 
 
@@ -200,7 +210,7 @@ def _under_telling_words(entries: DataFrame) -> DataFrame:
 def _words_of(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     """The ``words`` of some lines, read again from their documents."""
     lines = _lines(narrowed(docs, wanted.select("place.document.doc_id")))
-    found = lines.join(lookup_table(wanted), "place")
+    found = lines.join(lookup_table(wanted), "place").select("line", "content").distinct()
     words = F.array_except(F.split("content", " "), F.array(F.lit("")))
     return settle(found.select("line", words.alias("words"))).hint("merge")
 
@@ -212,8 +222,15 @@ def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("place.number")).alias(numbers)
     )
     marked = docs.join(lookup_table(listed), _document() == F.col(document), "left")
-    contents = F.split("text", "\n")
-    kept = F.filter(contents, lambda _, number: ~F.array_contains(numbers, number))
+
+    def remaining(contents: Column) -> Column:
+        return F.transform(
+            F.array_except(F.sequence(F.lit(0), F.size(contents) - 1), numbers),
+            lambda number: contents[number],
+        )
+
+    # Passed as an element, the text is split once and not once for each remaining line.
+    kept = F.transform(F.array(F.split("text", "\n")), remaining)[0]
     text = F.when(F.col(numbers).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
     removed_lines = F.coalesce(numbers, F.array().cast("array<int>"))
     cleaned = marked.withColumns({"text": text, "removed_lines": removed_lines})

@@ -54,6 +54,7 @@ def test_odd_documents_and_the_threshold_itself(spark):
         (2, "a b c d e f\na b c d e f g\nf g h i"): ("f g h i", [0, 1]),
         (3, mutated(prose(1008, 60_000), 1, 100)): ("", [0]),
         (4, prose(-4, 30)): ("", [0]),
+        (5, "again\n\n" * 50_000): ("again" + "\n" * 50_001, list(range(2, 100_000, 2))),
     }
     rows = [*ODD_DOCUMENTS, *changed, *changed]
     docs = with_clashes(corpus(spark, rows), "removed_lines", "place", "document", "line")
