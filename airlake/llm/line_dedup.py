@@ -24,8 +24,14 @@ from airlake.session import default_settings
 # Words are counted in this many hashed cells. Sharing a cell can only make a word seem commoner,
 # and the join is exact under any order that all lines use.
 COUNT_CELLS = 2**20
-# With this, all cells fit into the faster of an aggregation's two hash tables.
-_COUNT_SETTINGS = {"spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20"}
+_PAGES = 64
+
+_SETTINGS = {
+    # All cells fit into the faster of an aggregation's two hash tables.
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "20",
+    # The table of counts is a subquery that refers to no row, which is safe in a lambda.
+    "spark.sql.analyzer.allowSubqueryExpressionsInLambdasOrHigherOrderFunctions": "true",
+}
 
 _BITMAPS = ("bitmap_0", "bitmap_1")
 _OTHER_BLANKS = "\t\v\f\r"
@@ -42,7 +48,8 @@ def remove_similar_lines(docs: DataFrame, min_percent: int = 80) -> DataFrame:
     """
     if not 0 < min_percent <= 100:
         raise ValueError("min_percent must be from 1 to 100")
-    lines = settle(_described(_lines(docs), _commonness(docs), min_percent))
+    with default_settings(docs.sparkSession, _SETTINGS):
+        lines = settle(_described(_lines(docs), _commonness(docs), min_percent))
 
     # Equal lines are matched by their digest, and only the first of them goes into the join.
     repeated = lines.groupBy("digest").count().where(F.col("count") > 1).select("digest")
@@ -77,18 +84,19 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _commonness(docs: DataFrame) -> Column:
-    """A constant array with, for each cell, the logarithm of how often its words occur."""
+    """An array of fixed size with, for each cell, the logarithm of how often its words occur."""
     contents = docs.select(F.explode_outer(F.split(F.lower("text"), "\n")).alias("content"))
     words = contents.select(F.explode_outer(F.split("content", " ")).alias("word"))
-    counts = words.groupBy(_cell(F.xxhash64("word")).alias("cell")).count()
-    level = F.least(F.floor(3 * F.log2("count")), F.lit(127))
-    pages = counts.groupBy(F.col("cell") % 64).agg(F.collect_list(F.col("cell") * 128 + level))
-    levels = bytearray(COUNT_CELLS)
-    with default_settings(docs.sparkSession, _COUNT_SETTINGS):
-        for _, page in pages.collect():
-            for packed in page:
-                levels[packed // 128] = packed % 128
-    return _constant_array(levels)
+    cells = words.select(_cell(F.xxhash64("word")).alias("id"))
+    counts = cells.union(docs.sparkSession.range(COUNT_CELLS)).groupBy("id").count()
+    level = F.least(F.floor(3 * F.log2("count")), F.lit(127)).cast("byte")
+
+    def in_order(value: Column) -> Column:
+        return F.sort_array(F.collect_list(F.struct("id", value.alias("value"))))["value"]
+
+    page = F.floor(F.col("id") * _PAGES / COUNT_CELLS).alias("page")
+    pages = counts.groupBy(page).agg(in_order(level)).toDF("id", "levels")
+    return settle(pages.agg(F.flatten(in_order(F.col("levels"))).alias("levels"))).scalar()
 
 
 def _constant_array(values: Iterable[int]) -> Column:
@@ -109,7 +117,7 @@ def _described(lines: DataFrame, commonness: Column, min_percent: int) -> DataFr
     zero = F.lit(0).cast("long")
 
     def sort_key(hashed: Column) -> Column:
-        level = F.shiftleft(commonness[_cell(hashed)], 56)
+        level = F.shiftleft(commonness[_cell(hashed)].cast("long"), 56)
         # An array that cannot hold nulls is sorted without boxing.
         return F.coalesce(level.bitwiseOR(F.shiftrightunsigned(hashed, 8)), zero)
 
