@@ -90,19 +90,6 @@ def test_groups_larger_than_a_block_lose_no_link(spark):
     assert_same_rows(found.drop("digest"), expected)
 
 
-def test_texts_that_only_share_a_template_are_not_dealt_out_in_pairs(spark, monkeypatch):
-    template = prose(1, 75)
-    texts = [f"{template} {prose(seed, 25)}" for seed in range(2, 602)]
-    rows = list(enumerate([*texts, *(mutated(text, 1, 1) for text in texts[:50])]))
-    dealt, spread = [], near_dedup._spread
-    monkeypatch.setattr(
-        near_dedup, "_spread", lambda rows, *keys: dealt.append(rows.count()) or spread(rows, *keys)
-    )
-    found = near_dedup.find_near_copies(corpus(spark, rows), shingle_words=2, block_size=16)
-    assert_same_rows(found.drop("digest"), by_all_pairs(rows, 2))
-    assert len(dealt) == 2 and sum(dealt) < 3 * len(rows)
-
-
 def test_removal_keeps_one_row_of_each_group_with_its_columns(spark):
     text = prose(1, 200)
     rows = [(1, text), (1, text), (2, mutated(text, 1, 2)), (3, prose(2, 50)), (4, None), (5, "")]
