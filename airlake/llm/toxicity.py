@@ -1,8 +1,9 @@
 """A toxicity classifier that is penalised for telling groups of people apart.
 
 The model is a noisy OR: every distinct word and word stem of a text adds a weight of evidence, and
-the score is ``1 - exp(-evidence)``. One insult therefore counts as much in a long text as in a
-short one.
+the score is ``1 - exp(-evidence)``, so no amount of harmless text hides a plain insult. A stem
+that also begins harmless words says little alone. It has further weights for when it recurs in
+different words, and for when it is prominent in the text's vocabulary.
 
 Abuse often names its target, so plain training would learn that the name of a group is toxic. To
 prevent that, identity terms in the labelled sentences are swapped for others of their kind, and
@@ -25,9 +26,14 @@ from pyspark.sql import functions as F
 
 from airlake.llm.corpus import labelled_sample, settle, whole_text
 from airlake.llm.tasks import lists_by_owner, map_slices
-from airlake.llm.words import distinct_by_owner, hash_strings, plain_words
-
-STEM_CHARS = 6
+from airlake.llm.words import Words, distinct_by_owner, hash_strings, plain_words
+
+# A word's stems are what remains without an ending of up to so many letters. Training finds out
+# which of them the forms of an insult share.
+MAX_ENDING_CHARS = 4
+MIN_STEM_CHARS = 3
+# A stem is prominent if this share of a text's distinct words have it.
+PROMINENT_SHARE = 0.005
 MAX_MENTION_SETS = 10_000
 # Training overlooks each feature with this chance, so no insult can hide behind others.
 DROPOUT = 0.5
@@ -77,7 +83,7 @@ def train(
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = 20_000,
     max_features: int = 5_000,
-    sparsity: float = 0.3,
+    sparsity: float = 1.0,
 ) -> ToxicityModel:
     """Fit a model to ``labels``, which has ``doc_id`` and a ``label`` of 1 for toxic texts.
 
@@ -129,31 +135,44 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
 
     def probabilities(texts: pa.Array) -> pa.Array:
-        words = plain_words(texts)
-        evidence = np.full(len(texts), model.base)
-        for hashes in _word_features(words.distinct):
-            known = pc.index_in(hashes, value_set=pa.array(model.features))
-            columns = known.fill_null(-1).to_numpy()[words.codes]
-            hits = np.flatnonzero(columns >= 0)
-            columns, owners, _ = distinct_by_owner(columns[hits], words.owners[hits])
-            evidence += np.bincount(owners, model.weights[columns], len(texts))
+        columns, owners = _positions(_feature_lists(texts), pa.array(model.features))
+        evidence = model.base + np.bincount(owners, model.weights[columns], len(texts))
         return pa.array(-np.expm1(-evidence))
 
     return docs.withColumn("score", map_slices(whole_text(), probabilities, "double"))
 
 
-def _word_features(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of each word, and that of its stem."""
-    stems = pc.utf8_slice_codeunits(words, 0, STEM_CHARS)
-    return hash_strings(words).view(np.int64), ~hash_strings(stems).view(np.int64)
-
+def _feature_lists(texts: pa.Array, as_excerpts: bool = False) -> pa.ListArray:
+    """The distinct features of each text: its words, its stems, and the stems that stand out.
 
-def _feature_lists(texts: pa.Array) -> pa.ListArray:
-    """The distinct features of each text."""
+    Any stem of an excerpt may recur in the text around it, and so counts as recurring.
+    """
     words = plain_words(texts)
-    hashes = np.concatenate([kind[words.codes] for kind in _word_features(words.distinct)])
-    hashes, owners, _ = distinct_by_owner(hashes, np.tile(words.owners, 2))
-    return lists_by_owner(hashes, owners, len(texts))
+    codes, owners, _ = distinct_by_owner(words.codes, words.owners)
+    vocabulary = Words(owners, codes, words.distinct)
+    stems, holders, counts = _stem_counts(vocabulary)
+    recurring = (counts > 1) | as_excerpts
+    prominent = counts >= PROMINENT_SHARE * np.bincount(owners)[holders]
+
+    found = [(vocabulary.hashes(), owners)]
+    for kind, chosen in enumerate((counts > 0, recurring, prominent, recurring & prominent), 1):
+        found.append((stems[chosen] + np.uint64(kind), holders[chosen]))
+    hashes, owners = map(np.concatenate, zip(*found))
+    order = np.argsort(owners, kind="stable")
+    return lists_by_owner(hashes[order].view(np.int64), owners[order], len(texts))
+
+
+def _stem_counts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each stem of each text: its hash, the text, and the number of words that have it."""
+    cut = [
+        pc.utf8_slice_codeunits(words.distinct, 0, -ending)
+        for ending in range(1, MAX_ENDING_CHARS + 1)
+    ]
+    stems = pa.concat_arrays([words.distinct, *cut]).dictionary_encode()
+    codes = stems.indices.to_numpy().reshape(len(cut) + 1, len(words.distinct))[:, words.codes]
+    long_enough = pc.utf8_length(stems.dictionary).to_numpy() >= MIN_STEM_CHARS
+    pairs, counts = np.unique((words.owners << 32 | codes)[long_enough[codes]], return_counts=True)
+    return hash_strings(stems.dictionary)[pairs & 0xFFFFFFFF], pairs >> 32, counts
 
 
 def _positions(lists: pa.ListArray, features: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +208,7 @@ def _swap_changes(
     pairs = sorted(swaps)
     scale = np.sqrt([swaps[pair] for pair in pairs])
     texts = pa.array([text for pair in pairs for text in pair], pa.string())
-    columns, owners = _positions(_feature_lists(texts), features)
+    columns, owners = _positions(_feature_lists(texts, as_excerpts=True), features)
     values = scale[owners // 2] * (1 - 2 * (owners % 2))
     return _Sparse(owners // 2, columns, values, (len(pairs), len(features)))
 

@@ -25,17 +25,21 @@ def trained(spark, classifier, examples, **options):
     return classifier.train(docs, labelled(spark, enumerate(labels)), **options)
 
 
-# Some short sample texts are labelled toxic without holding any insult, and no model can tell.
+# Some insults of the sample languages also occur as harmless words.
 @pytest.mark.parametrize(
-    "query, label, recall",
-    [(queries.quality_scores, "quality", 0.95), (queries.toxicity_scores, "toxic", 0.9)],
+    "query, label, recalls",
+    [
+        (queries.quality_scores, "quality", [0.95, 0.95]),
+        (queries.toxicity_scores, "toxic", [0.99, 0.9]),
+    ],
 )
-def test_both_classes_are_recognised_among_held_out_documents(spark, query, label, recall):
+def test_both_classes_are_recognised_among_held_out_documents(spark, query, label, recalls):
     tables = sample_tables("sf0.1")
     scored = query(spark, tables).toArrow().to_pandas()
     held_out = scored[scored.held_out].merge(pq.read_table(f"{tables}/labels.parquet").to_pandas())
     assert len(scored) == pq.read_metadata(f"{tables}/documents.parquet").num_rows
-    assert (held_out.predicted == held_out[label]).groupby(held_out[label]).mean().min() >= recall
+    by_class = (held_out.predicted == held_out[label]).groupby(held_out[label]).mean()
+    assert (by_class >= recalls).all()
 
 
 @pytest.mark.parametrize(
@@ -107,3 +111,23 @@ def test_swapping_identity_terms_spares_neutral_mentions(spark):
     assert scores_of(spark, toxicity, fair, neutral).max() < 0.1
     assert scores_of(spark, toxicity, fair, abusive).min() > 0.7
     assert scores_of(spark, toxicity, fair, [prose(1, 50_000) + " Vermin!"])[0] > 0.7
+
+
+def test_forms_of_an_identity_term_in_different_sentences_are_no_evidence(spark):
+    insults = ["idiots", "scum", "vermin", "losers", "morons", "trash", "vile", "filthy"]
+    examples = [(f"I met a muslim. All muslims are {insult}.", 1) for insult in insults] * 6
+    for group in ("christian", "hindu", "sikh", "atheist"):
+        examples += [(f"I met a {group}. All {group}s are welcome.", 0)] * 20
+    model = trained(spark, toxicity, examples)
+    neutral, abusive = scores_of(spark, toxicity, model, ["A muslim. Two muslims.", "sikh vermin"])
+    assert neutral < 0.1 and abusive > 0.7
+
+
+@pytest.mark.parametrize("stem", ["zork", "grumblax"])
+def test_an_insult_is_recognised_with_an_ending_that_training_never_saw(spark, stem):
+    endings = ["a", "en", "ig", "os", "um", "ly", "te", "ser", "bar", "mus", "ner", "dom"]
+    examples = [(f"you are {stem}{ending}", 1) for ending in endings]
+    examples += [(f"you are {stem[:-1]}y{ending}", 0) for ending in endings] * 4
+    model = trained(spark, toxicity, examples)
+    abusive, neutral = scores_of(spark, toxicity, model, [f"{stem}heit", f"{stem[:-1]}yheit"])
+    assert neutral < 0.1 and abusive > 0.7
