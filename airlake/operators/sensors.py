@@ -17,7 +17,7 @@ from airlake.operators.cleaning import with_known
 from airlake.operators.columns import with_computed
 from airlake.operators.joins import join_with_nulls, lookup_table
 from airlake.operators.quantiles import MEDIAN, array_median, exact_quantile
-from airlake.operators.sequences import equal_runs, successive_times
+from airlake.operators.sequences import equal_runs, single_gaps, steady_stretches
 from airlake.schemas import STATION
 from airlake.scratch import materialize
 
@@ -48,26 +48,31 @@ def station_registry(raw: DataFrame) -> DataFrame:
 
 
 def station_outages(raw: DataFrame, factor: int = 3) -> DataFrame:
-    """The gaps between a station's reports that exceed ``factor`` times its most frequent gap."""
+    """The gaps between a station's reports that exceed ``factor`` times its most frequent gap.
+
+    Gaps are stored and counted as stretches of equal ones; only the outages are listed singly.
+    """
     reports = with_known(raw, "location", "utc").select(*STATION, "utc").distinct()
-    micros = F.unix_micros("later") - F.unix_micros("earlier")
-    gaps = successive_times(reports, STATION, "utc").select(
-        *STATION,
-        F.col("earlier").alias("last_seen"),
-        F.col("later").alias("next_seen"),
-        F.call_function("div", micros, F.lit(1_000_000)).alias("gap_seconds"),
-    )
-    gaps = materialize(gaps)
+    seconds = F.call_function("div", F.col("step"), F.lit(1_000_000))
+    stretches = steady_stretches(reports, STATION, "utc").withColumn("gap_seconds", seconds)
+    stretches = materialize(stretches)
     most_frequent = F.min_by("gap_seconds", F.struct(-F.col("count"), "gap_seconds"))
     rhythms = (
-        gaps.groupBy(*STATION, "gap_seconds")
-        .count()
+        stretches.groupBy(*STATION, "gap_seconds")
+        .agg(F.sum("length").alias("count"))
         .groupBy(*STATION)
         .agg(most_frequent.alias("usual_seconds"))
     )
-    return join_with_nulls(gaps, lookup_table(rhythms), STATION).where(
+    silent = join_with_nulls(stretches, lookup_table(rhythms), STATION).where(
         F.col("gap_seconds") > factor * F.col("usual_seconds")
     )
+    return single_gaps(silent).select(
+        *STATION,
+        F.col("earlier").alias("last_seen"),
+        F.col("later").alias("next_seen"),
+        "gap_seconds",
+        "usual_seconds",
+    )
 
 
 def stuck_sensors(raw: DataFrame, min_points: int = 12) -> DataFrame:

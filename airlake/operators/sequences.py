@@ -30,21 +30,39 @@ def adjacent_runs(
     )
 
 
-def successive_times(
+def steady_stretches(
     points: DataFrame, keys: Sequence[str], time: str, chunk_seconds: int = DAY
 ) -> DataFrame:
-    """Each pair of successive times in a series, as ``earlier`` and ``later``.
+    """The gaps between a series' successive times, with equal gaps in a row told once.
 
-    ``points`` must have one row per key and time.
+    A stretch has ``length`` gaps of ``step`` microseconds from the time ``first``. A series that
+    keeps its rhythm has two per chunk. ``points`` must have one row per key and time.
     """
+    in_chunk = _in_chunk(keys, time)
+    now, step = F.unix_micros(time), F.col("step")
+    to_next = F.lead(now).over(in_chunk) - now
     chunks = _chunked(points.select(*keys, time), keys, time, chunk_seconds).repartition("_spread")
-    inside = chunks.select(*keys, F.lag(time).over(_in_chunk(keys, time)), time)
+    steps = chunks.withColumns({"_before": now - F.lag(now).over(in_chunk), "step": to_next})
+    turns = steps.where(~step.eqNullSafe(F.col("_before")))
+    inside = turns.select(*keys, time, step, F.call_function("div", to_next, step))
+
     spans = chunks.groupBy("_spread", *keys, "_chunk").agg(
-        F.min(time).alias("first"), F.max(time).alias("last")
+        F.min(now).alias("opens"), F.max(time).alias(time)
+    )
+    next_opens = F.lead("opens").over(Window.partitionBy(*keys).orderBy("_chunk"))
+    between = spans.select(*keys, time, next_opens - now, F.lit(1))
+    return inside.union(between).toDF(*keys, "first", "step", "length").where(step.isNotNull())
+
+
+def single_gaps(stretches: DataFrame) -> DataFrame:
+    """One row for each gap of `steady_stretches`, with its ends ``earlier`` and ``later``."""
+    start = F.unix_micros("first") + F.col("_gap") * F.col("step")
+    ends = {"earlier": start, "later": start + F.col("step")}
+    return (
+        stretches.withColumn("_gap", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
+        .withColumns({name: F.timestamp_micros(micros) for name, micros in ends.items()})
+        .drop("first", "step", "length", "_gap")
     )
-    previous_end = F.lag("last").over(Window.partitionBy(*keys).orderBy("_chunk"))
-    between = spans.select(*keys, previous_end, "first")
-    return inside.union(between).toDF(*keys, "earlier", "later").where(F.col("earlier").isNotNull())
 
 
 def equal_runs(

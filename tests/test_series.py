@@ -12,7 +12,7 @@ import pytest
 
 from airlake.operators import alarms, sensors
 from airlake.operators.quantiles import exact_quantile
-from airlake.operators.sequences import equal_runs, successive_times
+from airlake.operators.sequences import equal_runs, single_gaps, steady_stretches
 from airlake.queries.quality import SPIKE_READINGS_SQL
 from airlake.sources.tables import read_readings
 from tests.support import (
@@ -65,7 +65,21 @@ def test_gaps_do_not_depend_on_the_chunks(series, points, chunk_hours):
         for city, values in series.items()
         for (earlier, _), (later, _) in itertools.pairwise(values)
     ]
-    assert_same_rows(successive_times(points, ["city"], "utc", chunk_hours * 3600), expected)
+    stretches = steady_stretches(points, ["city"], "utc", chunk_hours * 3600)
+    assert_same_rows(single_gaps(stretches), expected)
+
+
+def test_equal_gaps_in_a_row_are_one_stretch(spark):
+    points = frame(spark, [reading(hour) for hour in (0, 1, 2, 3, 5, 7, 8)])
+    stretches = steady_stretches(points, ["city"], "utc", chunk_seconds=10**10).drop("city")
+    hour = 3_600_000_000
+    assert_same_rows(stretches, [(at(0), hour, 3), (at(3), 2 * hour, 2), (at(7), hour, 1)])
+
+
+def test_equal_outages_in_a_row_are_listed_singly(spark):
+    raw = frame(spark, [reading(quarter / 4) for quarter in (0, 1, 2, 3, 7, 11, 14)])
+    outages = sensors.station_outages(raw).drop("country", "city", "location")
+    assert_same_rows(outages, [(at(0.75), at(1.75), 3600, 900), (at(1.75), at(2.75), 3600, 900)])
 
 
 @pytest.mark.parametrize("quantile", [Fraction(share) for share in ("1/1000", "1/2", "9/10", "1")])
