@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import ctypes
 import pickle
+import sys
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -53,6 +55,7 @@ def map_slices(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for values in batches:
             yield from map(compute, slices(values, size))
+            _release_memory()
 
     return F.arrow_udf(apply, result_type)(column)
 
@@ -75,3 +78,10 @@ def from_raw_bytes(data: np.ndarray, offsets: np.ndarray, kind: pa.DataType) ->
     """The inverse of `raw_bytes`."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data)]
     return pa.Array.from_buffers(kind, len(offsets) - 1, buffers)
+
+
+def _release_memory() -> None:
+    """Hand freed memory back. Spark reuses workers, and an idle one would else keep its peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
