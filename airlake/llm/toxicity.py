@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airlake.llm.corpus import labelled_sample, settle, whole_text
-from airlake.llm.tasks import lists_by_owner, map_slices
+from airlake.llm.tasks import lists_by_owner, map_slices, share, slices
 from airlake.llm.words import Words, distinct_by_owner, hash_strings, plain_words
 
 # A word's stems are what remains without an ending of up to so many letters. Training finds out
@@ -76,55 +76,98 @@ class _Sparse(NamedTuple):
         return np.bincount(self.columns, self.values * vector[self.rows], self.shape[1])
 
 
+class _Presence:
+    """A matrix of zeros and ones by the columns of each row's ones, which take four bytes each."""
+
+    def __init__(self, rows: pa.ListArray, width: int) -> None:
+        self.shape = (len(rows), width)
+        self._blocks, first = [], 0
+        for block in slices(rows):
+            lengths = block.value_lengths().to_numpy()
+            filled = np.flatnonzero(lengths)
+            self._blocks.append((first + filled, lengths[filled], block.flatten().to_numpy()))
+            first += len(block)
+
+    def times(self, vector: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self.shape[0])
+        for rows, lengths, columns in self._blocks:
+            sums[rows] = np.add.reduceat(vector[columns], np.cumsum(lengths) - lengths)
+        return sums
+
+    def minima(self, vector: np.ndarray) -> np.ndarray:
+        least = np.full(self.shape[0], np.inf)
+        for rows, lengths, columns in self._blocks:
+            least[rows] = np.minimum.reduceat(vector[columns], np.cumsum(lengths) - lengths)
+        return least
+
+    def transposed_times(self, vector: np.ndarray) -> np.ndarray:
+        sums = np.zeros(self.shape[1])
+        for rows, lengths, columns in self._blocks:
+            sums += np.bincount(columns, np.repeat(vector[rows], lengths), len(sums))
+        return sums
+
+
 def train(
     docs: DataFrame,
     labels: DataFrame,
     fairness: float = 5.0,
     identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS,
     max_examples: int = 20_000,
-    max_features: int = 5_000,
     sparsity: float = 1.0,
 ) -> ToxicityModel:
     """Fit a model to ``labels``, which has ``doc_id`` and a ``label`` of 1 for toxic texts.
 
-    It learns from a sample of at most ``max_examples`` whole texts, and weighs the
-    ``max_features`` features that lean most towards the toxic ones. ``fairness`` is the penalty
-    per squared change of evidence in a swapped sentence, and ``sparsity`` that per unit of weight.
+    It learns from a sample of at most ``max_examples`` whole texts, and weighs every feature of
+    the toxic ones; no other could be evidence. Equal texts with one label are held once, with their
+    number. ``fairness`` is the penalty per squared change of evidence in a swapped sentence, and
+    ``sparsity`` that per unit of weight.
     Swaps are made for the `MAX_MENTION_SETS` commonest combinations of terms in a sentence.
     Null labels are ignored; a model without toxic examples scores every text near 0.
     """
     sample = labelled_sample(docs, labels, max_examples)
+    texts = sample.groupBy("label", "text").agg(
+        F.min("draw").alias("draw"), F.count("*").alias("copies")
+    )
     found = map_slices(F.col("text"), _feature_lists, "array<long>")
-    examples = settle(sample.select("draw", "label", found.alias("features")))
+    examples = settle(texts.select("draw", "label", "copies", found.alias("features")))
 
-    toxic, harmless = F.col("toxic"), F.col("harmless")
     counts = (
-        examples.select("label", F.explode("features").alias("feature"))
+        examples.select("label", "copies", F.explode("features").alias("feature"))
         .groupBy("feature")
-        .agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("harmless"))
-        .where(toxic > 0)
-        .orderBy(F.desc(toxic / (toxic + harmless + 2)), "feature")
-        .limit(max_features)
+        .agg(F.max("label").alias("toxic"), F.expr("sum((1 - label) * copies)").alias("harmless"))
+        .where(F.col("toxic") == 1)
         .toArrow()
+        .sort_by("feature")
     )
     features = counts["feature"].combine_chunks()
+    shared = share(docs.sparkSession, features.to_numpy())
 
     def columns_of(lists: pa.ListArray) -> pa.ListArray:
-        return lists_by_owner(*_positions(lists, features), len(lists))
+        return lists_by_owner(*_positions(lists, pa.array(shared.value)), len(lists))
 
     columns = map_slices(F.col("features"), columns_of, "array<int>").alias("columns")
-    positives = examples.where(F.col("label") == 1).select("draw", columns).toArrow()
-    present = positives.sort_by("draw")["columns"].combine_chunks()
-    rows = pc.list_parent_indices(present).to_numpy()
-    shape = (len(present), len(features))
+    positives = examples.where(F.col("label") == 1).select("draw", "copies", columns)
+    positives = positives.toArrow().sort_by("draw")
+    present, copies = positives["columns"].combine_chunks(), positives["copies"].to_numpy()
+    costs = counts["harmless"].to_numpy() + sparsity
+    swaps = _swap_changes(sample, identity_terms, features)
+
+    unknown = _unknown_weights(_Presence(present, len(features)), copies, costs, swaps)
+    rows = [
+        lists_by_owner(*_positions(block, pa.array(unknown)), len(block))
+        for block in slices(present)
+    ]
     base, weights = _fit(
-        _Sparse(rows, present.flatten().to_numpy(), np.ones(len(rows)), shape),
-        counts["harmless"].to_numpy() + sparsity,
-        examples.count() - len(present) + sparsity,
-        _swap_changes(sample, identity_terms, features),
+        _Presence(pa.concat_arrays(rows or [present]), len(unknown)),
+        copies,
+        costs[unknown],
+        sample.count() - copies.sum() + sparsity,
+        swaps._replace(
+            columns=np.searchsorted(unknown, swaps.columns), shape=(swaps.shape[0], len(unknown))
+        ),
         fairness,
     )
-    return ToxicityModel(base, features.to_numpy()[weights > 0], weights[weights > 0])
+    return ToxicityModel(base, features.to_numpy()[unknown[weights > 0]], weights[weights > 0])
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -133,10 +176,12 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     A null or empty text gets the lowest score there is. Each row is scored on its own, so nothing
     is shuffled.
     """
+    shared = share(docs.sparkSession, model)
 
     def probabilities(texts: pa.Array) -> pa.Array:
-        columns, owners = _positions(_feature_lists(texts), pa.array(model.features))
-        evidence = model.base + np.bincount(owners, model.weights[columns], len(texts))
+        base, features, weights = shared.value
+        columns, owners = _positions(_feature_lists(texts), pa.array(features))
+        evidence = base + np.bincount(owners, weights[columns], len(texts))
         return pa.array(-np.expm1(-evidence))
 
     return docs.withColumn("score", map_slices(whole_text(), probabilities, "double"))
@@ -213,8 +258,28 @@ def _swap_changes(
     return _Sparse(owners // 2, columns, values, (len(pairs), len(features)))
 
 
+def _unknown_weights(
+    toxic: _Presence, copies: np.ndarray, costs: np.ndarray, swaps: _Sparse
+) -> np.ndarray:
+    """All columns but those whose weight is certain to be 0 where the loss of `_fit` is least.
+
+    There, a feature that no swap changes has weight only if its toxic texts together pull as hard
+    as it costs. A text pulls no harder than its cheapest such feature costs, unless that one's
+    weight is at its limit, and so much evidence bounds the pull too.
+    """
+    swapped = np.isin(np.arange(len(costs)), swaps.columns)
+    cheapest = toxic.minima(np.where(swapped, np.inf, costs))
+    max_pull = np.maximum(cheapest, copies * DROPOUT / (1 - DROPOUT))
+    return np.flatnonzero(swapped | (toxic.transposed_times(max_pull) >= costs)).astype(np.int32)
+
+
 def _fit(
-    toxic: _Sparse, costs: np.ndarray, base_cost: float, swaps: _Sparse, fairness: float
+    toxic: _Presence,
+    copies: np.ndarray,
+    costs: np.ndarray,
+    base_cost: float,
+    swaps: _Sparse,
+    fairness: float,
 ) -> tuple[float, np.ndarray]:
     """Minimise the convex loss by multiplicative steps, which keep every weight positive.
 
@@ -225,13 +290,13 @@ def _fit(
     unsigned = swaps._replace(values=np.abs(swaps.values))
     for _ in range(400):
         evidence = np.minimum(base + toxic.times(weights), 50)
-        pull = 1 / np.expm1(evidence)
+        pull = copies / np.expm1(evidence)
         drift = 2 * fairness * swaps.transposed_times(swaps.times(weights))
         # Added to both sides of the ratio, the brake shortens a step but moves no optimum.
         brake = toxic.transposed_times(pull * evidence)
         brake = brake + 2 * fairness * unsigned.transposed_times(unsigned.times(weights))
         ratio = (toxic.transposed_times(pull) - drift + brake) / (costs + brake)
         weights = np.minimum(weights * ratio, -np.log(DROPOUT))
-        base = max(base * (pull.sum() + len(pull)) / (base_cost + len(pull)), 1e-6)
+        base = max(base * (pull.sum() + copies.sum()) / (base_cost + copies.sum()), 1e-6)
     chances = -np.expm1(-weights) / (1 - DROPOUT)
-    return base, np.where(chances > 1e-3, -np.log1p(-0.99 * chances), 0)
+    return base, -np.log1p(-0.99 * chances)

@@ -131,3 +131,14 @@ def test_an_insult_is_recognised_with_an_ending_that_training_never_saw(spark, s
     model = trained(spark, toxicity, examples)
     abusive, neutral = scores_of(spark, toxicity, model, [f"{stem}heit", f"{stem[:-1]}yheit"])
     assert neutral < 0.1 and abusive > 0.7
+
+
+def test_copies_of_a_long_toxic_text_crowd_out_no_insult(spark):
+    insults = ["idiots", "scum", "vermin", "losers"]
+    rant = prose(0, 6_000)
+    examples = [(f"{prose(seed, 8)} {insults[seed % 4]}", 1) for seed in range(1, 61)]
+    examples += [(prose(seed, 8), 0) for seed in range(100, 400)]
+    model = trained(spark, toxicity, [*examples, *[(rant, 1)] * 200])
+    abusive = [rant, *(f"you {insult}" for insult in insults)]
+    assert scores_of(spark, toxicity, model, abusive).min() > 0.7
+    assert scores_of(spark, toxicity, model, ["you angel", prose(500, 8)]).max() < 0.1
