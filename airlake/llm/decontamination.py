@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import functools
 import itertools
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -44,15 +44,16 @@ def find_overlaps(
 
     Words are runs of letters and digits, in lower case. A text overlaps an item of ``benchmark``
     (``item_id, text``) if ``window`` consecutive words of both agree but for ``max_replaced``. The
-    masks must find every such overlap, which is checked. A shorter item must be quoted whole and
-    unchanged, and one that no mask fits into, or a null one, is too short to count as evidence.
+    masks must find every such overlap, which is checked. A shorter item, even of one word, must be
+    quoted whole, with at most the same share of its words replaced. One without words never is.
 
     ``overlaps`` lists ``(start, end, item_id, replaced)`` for each alignment, in words of the text
     from 0. Null and empty texts have none, and equal texts are compared once.
     """
     _check_masks(masks, window, max_replaced)
-    passages_of = functools.partial(_passages, masks=masks, reach=window)
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
+    fitted = _fitted_masks(items, masks, window, max_replaced)
+    passages_of = functools.partial(_passages, masks=fitted, reach=window)
     items = items.select("item_id", F.inline(map_slices(F.col("text"), passages_of, _PASSAGES)))
     items = settle(items.withColumn("item", F.monotonically_increasing_id()))
     item_seeds = items.select("item", F.inline("seeds")).withColumnRenamed("place", "item_place")
@@ -98,6 +99,33 @@ def _check_masks(masks: Sequence[str], window: int, max_replaced: int) -> None:
             raise ValueError(f"The masks miss {window} words with those at {replaced} replaced")
 
 
+def _fitted_masks(
+    items: DataFrame, masks: Sequence[str], window: int, max_replaced: int
+) -> dict[str, list[int]]:
+    """Each mask with the word counts of the items it serves. Long items count as ``window``."""
+
+    def word_counts(texts: pa.Array) -> pa.Array:
+        counts = np.bincount(plain_words(texts).owners, minlength=len(texts))
+        return pa.array(np.minimum(counts, window))
+
+    fitted = {mask: [window] for mask in masks}
+    lengths = items.select(map_slices(F.col("text"), word_counts, "long")).distinct()
+    for (length,) in lengths.collect():
+        if 0 < length < window:
+            for mask in _short_masks(length, length * max_replaced // window):
+                fitted.setdefault(mask, []).append(length)
+    return fitted
+
+
+def _short_masks(length: int, slack: int) -> set[str]:
+    """Masks for a whole item. Of ``slack + 2`` parts, so many replacements leave two unchanged."""
+    parts = min(slack + 2, length)
+    return {
+        "".join("01"[place * parts // length in kept] for place in range(length)).strip("0")
+        for kept in itertools.combinations(range(parts), parts - slack)
+    }
+
+
 def _places(mask: str) -> list[int]:
     return [place for place, mark in enumerate(mask) if mark == "1"]
 
@@ -113,12 +141,19 @@ def _bloom_filter(seeds: DataFrame) -> np.ndarray:
 
 
 def _seeds(
-    hashes: np.ndarray, words: Words, masks: Sequence[str], wanted: np.ndarray | None
+    hashes: np.ndarray, words: Words, masks: Mapping[str, list[int]], wanted: np.ndarray | None
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each mask, the starts and hashes of the windows that the filter lets through."""
-    for mask in masks:
+    """For each mask, the starts and hashes of the windows that the filter lets through.
+
+    Without a filter the texts are items, and each is hashed through the masks for its length.
+    """
+    for mask, served in masks.items():
         starts, seeds = window_hashes(hashes, words.owners, _places(mask))
         seeds = seeds.view(np.int64)
+        if wanted is None:
+            lengths = np.minimum(np.bincount(words.owners), max(map(max, masks.values())))
+            fitting = np.isin(lengths, served)[words.owners[starts]]
+            starts, seeds = starts[fitting], seeds[fitting]
         for shift in () if wanted is None else _FILTER_SHIFTS:
             passed = np.flatnonzero(wanted[seeds & (FILTER_WORDS - 1)] >> (seeds >> shift & 63) & 1)
             starts, seeds = starts[passed], seeds[passed]
@@ -126,7 +161,7 @@ def _seeds(
 
 
 def _passages(
-    texts: pa.Array, wanted: np.ndarray | None = None, *, masks: Sequence[str], reach: int
+    texts: pa.Array, wanted: np.ndarray | None = None, *, masks: Mapping[str, list[int]], reach: int
 ) -> pa.ListArray:
     """The stretches of each text within ``reach`` words of a seed, with their words and seeds."""
     words = plain_words(texts)
@@ -168,7 +203,7 @@ def _verified(aligned: DataFrame, window: int, max_replaced: int) -> DataFrame:
         "int(greatest(-shift, 0)) AS item_skipped",
         "least(size(words) - skipped, size(item_words) - item_skipped) AS length",
         f"least(size(item_words), {window}) AS needed",
-        f"if(needed < {window}, 0, {max_replaced}) AS slack",
+        f"int(needed * {max_replaced} div {window}) AS slack",
     )
     broken = facing.selectExpr(
         "digest",

@@ -58,17 +58,33 @@ def test_overlaps_say_where_they_are_and_short_items_must_be_quoted_whole(spark)
         (1, f"{prose(4, 50_000)} «{ITEM.upper().replace(' ', ', ')}» and then {changed}"),
         (2, f"so {short}."),
         (3, f"{short.rpartition(' ')[0]} other {tiny}"),
+        (4, f"{tiny.rpartition(' ')[0]} other {short.rpartition(' ')[0]}"),
     ]
     docs = with_clashes(corpus(spark, [*ODD_DOCUMENTS, *rows]), "digest", "overlaps", "item_id")
     items = benchmark(spark, ITEM, short, tiny, None, "")
     found = decontamination.find_overlaps(docs, items.union(items)).collect()
-    assert len(found) == len(ODD_DOCUMENTS) + 3
+    assert len(found) == len(ODD_DOCUMENTS) + 4
     assert {row.doc_id: row.overlaps for row in found if row.contaminated} == {
         1: [(50_000, 50_030, 0, 0), (50_032, 50_062, 0, 1)],
         2: [(1, 10, 1, 0)],
+        3: [(0, 9, 1, 1), (9, 12, 2, 0)],
     }
 
 
+def test_items_of_every_length_are_found_with_their_share_of_replaced_words(spark):
+    items = [prose(length, length) for length in range(1, 14)] + ["天空為什麼是藍色的，請說明"]
+    texts, expected = [f"問：{items[-1]}。"], [[(1, 3, 13, 0)]]
+    for number, words in enumerate(map(str.split, items[:-1])):
+        for changes in range(3):
+            for replaced in itertools.combinations(range(len(words)), changes):
+                quote = ["other" if at in replaced else word for at, word in enumerate(words)]
+                texts.append(" ".join(["before"] * 20 + quote + ["after"] * 20))
+                is_close = changes / len(words) <= 2 / 13
+                expected.append([(20, 20 + len(words), number, changes)] if is_close else [])
+    found = decontamination.find_overlaps(corpus(spark, enumerate(texts)), benchmark(spark, *items))
+    assert [row.overlaps for row in found.orderBy("doc_id").collect()] == expected
+
+
 def test_removal_keeps_the_clean_rows_as_they_are(spark):
     docs = with_clashes(corpus(spark, [*ODD_DOCUMENTS, (-6, ITEM), (None, ITEM)]), "digest")
     kept = decontamination.remove_contaminated(docs, benchmark(spark, ITEM))
