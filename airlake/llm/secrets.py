@@ -43,10 +43,12 @@ _HARMLESS = re.compile(
     | (md5|sha1|sha256|sha384|sha512)-.+                        # integrity attributes
     | [0-7][0-9A-HJKMNP-TV-Z]{25} | [0-9a-f]{24}                # ULIDs and object ids
     | [0-9+/_-]+                                                # numbers and dates
-    | [a-z+/_-]+ | [A-Z+/_-]+ | [a-z]*([A-Z][a-z]{2,})+         # words and names in code
+    | [a-z]*([A-Z][a-z]{2,})+                                   # names in camel case
+    | (?P<letter>[A-Za-z])(?P=letter)+                          # placeholders
     """,
     re.VERBOSE,
 )
+_ONE_CASE = re.compile(r"[a-z+/_-]+|[A-Z+/_-]+")
 _UUID = re.compile(r"[0-9a-fA-F]{8}(?:-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}")
 
 # Merging takes more than linear time, so long strings are tokenized in parts.
@@ -85,6 +87,9 @@ class _Scanner:
         rest = _UUID.sub("", candidate)
         if not re.match(_PATTERNS["random"], rest) or _HARMLESS.fullmatch(rest):
             return False
+        if _ONE_CASE.fullmatch(rest):
+            # Capitals and separators cost tokens in ordinary words too, so only the letters count.
+            rest = re.sub("[^a-z]", "", rest.lower())
         parts = (rest[at : at + _PART_CHARS] for at in range(0, len(rest), _PART_CHARS))
         tokens = sum(len(self._encoding.encode_ordinary(part)) for part in parts)
         return len(rest) <= self._max_chars_per_token * tokens

@@ -58,6 +58,17 @@ def test_random_strings_are_found_by_their_tokens(spans_in):
     assert sum(hits[:100]) >= 97 and all(hits[100:])
 
 
+@pytest.mark.parametrize("case", [str.lower, str.upper])
+def test_keys_in_one_case_are_told_from_words_in_one_case(spans_in, case):
+    rng = random.Random(1)
+    keys = [case("".join(rng.choices(string.ascii_lowercase, k=32))) for _ in range(100)]
+    keys += [case("xkqz-vbnw-pljd-qrtm-hgfz"), "".join(keys)]
+    hits = [spans == [("random", 0, len(key))] for key, spans in zip(keys, spans_in(keys))]
+    assert sum(hits[:100]) >= 95 and all(hits[100:])
+    words = ["donaudampfschifffahrtsgesellschaft", "max_rows_per_file_in_version", "q" * 30]
+    assert spans_in(map(case, words)) == [[]] * len(words)
+
+
 def test_digests_and_identifiers_are_not_random_strings(spans_in):
     harmless = [
         hashlib.sha1(b"x").hexdigest(),
