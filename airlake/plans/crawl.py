@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -47,9 +46,7 @@ def crawl_landing(spark: SparkSession, landing: str, database: str, table: str)
 
     changed = dates.where(F.col("status") != "unchanged")
     keys = join_with_nulls(files, changed.select(_DATE), _DATE, "left_semi").select("file_key")
-    lines = csv_files.data_lines(spark, landing, keys.toArrow()["file_key"].to_pylist())
-    per_file = lines.groupBy("file_key").count()
-    counted = _with_date(per_file).groupBy(_DATE).agg(F.sum("count").alias("counted"))
+    counted = _record_counts(keys, landing)
     records = F.coalesce("known_records", "counted", F.lit(0))
     average = F.when(records > 0, F.call_function("div", "size_bytes", records))
     statistics = join_with_nulls(dates, counted, _DATE, "left").select(
@@ -70,11 +67,19 @@ def _with_date(files: DataFrame) -> DataFrame:
 def _landed_files(spark: SparkSession, landing: str) -> DataFrame:
     """Every file with its date. An empty one gives no row in a scan, so it has null details."""
     filled = csv_files.list_files(spark, landing)
-    keys = pa.array(filesystem.input_files(filled, landing), pa.string())
-    every = spark.createDataFrame(pa.table({"file_key": keys}))
+    every = filesystem.input_files(filled, landing)
     return materialize(_with_date(every.join(filled, "file_key", "left")))
 
 
+def _record_counts(files: DataFrame, landing: str) -> DataFrame:
+    """The records ``counted`` per date in these files, which are opened a batch at a time."""
+    per_file = files.select("file_key", F.lit(0).cast("long").alias("count")).limit(0)
+    for keys in csv_files.key_batches(files):
+        lines = csv_files.data_lines(files.sparkSession, landing, keys)
+        per_file = per_file.union(materialize(lines.groupBy("file_key").count()))
+    return _with_date(per_file).groupBy(_DATE).agg(F.sum("count").alias("counted"))
+
+
 def _compared(listed: DataFrame, statistics: str) -> DataFrame:
     """Add each date's ``status``, and its ``known_records`` if they still hold."""
     spark = listed.sparkSession

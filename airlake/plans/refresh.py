@@ -10,7 +10,6 @@ import logging
 from dataclasses import dataclass
 from functools import partial
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -123,7 +122,7 @@ def refresh_lake(
         run_all(
             spark,
             partial(dated.replace_routed, rows, DESTINATION, folders),
-            partial(run.record, _file_table(raw, landing)),
+            partial(run.record, filesystem.input_files(raw, landing)),
         )
 
     def curate() -> None:
@@ -151,15 +150,20 @@ def update_lake(spark: SparkSession, landing: str, output: str, database: str) -
     lake = Lake(output)
 
     def load(run: _Run) -> None:
-        if keys := _recorded_files(spark, [run]).toArrow()["file_key"].to_pylist():
+        name = f"lake/{run.folder.rpartition('/')[2]}"
+        for number, keys in enumerate(csv_files.key_batches(_recorded_files(spark, [run]))):
+            if run.has_finished(batch := f"batch-{number}"):
+                continue
             raw = csv_files.read_files(spark, landing, keys)
             countries = etl.stored_countries(spark, lake.countries)
             rows = routed_with_country(raw, countries, dated.grouped)
             folders = {CLEAN: lake.curated, INCOHERENT: lake.incoherent}
-            dated.append_routed(rows, DESTINATION, folders, f"lake/{run.folder.rpartition('/')[2]}")
+            dated.append_routed(rows, DESTINATION, folders, f"{name}-{batch}" if number else name)
+            filesystem.touch(spark, f"{run.folder}/{batch}")
 
     def plan(run: _Run) -> None:
-        landed = _file_table(csv_files.read_measurements(spark, landing), landing)
+        csv_files.report_hidden_files(spark, landing)
+        landed = csv_files.list_files(spark, landing).select("file_key")
         loaded = _recorded_files(spark, _contributing_runs(spark, lake))
         run.record(landed.join(loaded, "file_key", "left_anti"))
 
@@ -224,11 +228,6 @@ def _contributing_runs(spark: SparkSession, lake: Lake) -> list[_Run]:
     return [_Run(spark, f"{lake.progress}/{mark.partition('/')[0]}") for mark in marks[start:]]
 
 
-def _file_table(raw: DataFrame, landing: str) -> DataFrame:
-    keys = pa.array(filesystem.input_files(raw, landing), pa.string())
-    return raw.sparkSession.createDataFrame(pa.table({"file_key": keys})).coalesce(1)
-
-
 def _recorded_files(spark: SparkSession, runs: list[_Run]) -> DataFrame:
     return spark.read.schema("file_key string").parquet(*[f"{run.folder}/files" for run in runs])
 
@@ -238,10 +237,11 @@ def _can_resume(run: _Run, landing: str) -> bool:
     if not run.is_refresh or run.has_finished("publish") or not run.has_finished("readings"):
         return False
     spark = run.spark
-    staged = _recorded_files(spark, [run]).toArrow()["file_key"].to_pylist()
+    staged = _recorded_files(spark, [run])
     files = csv_files.list_files(spark, landing)
     landed = filesystem.input_files(files, landing)
     began = filesystem.modified_millis(spark, f"{run.folder}/begin")
     if run.has_finished("countries"):
         files = files.union(csv_files.list_files(spark, landing, COUNTRIES_PREFIX))
-    return sorted(staged) == landed and files.where(F.unix_millis("arrived_at") > began).isEmpty()
+    differences = staged.exceptAll(landed).union(landed.exceptAll(staged))
+    return differences.isEmpty() and files.where(F.unix_millis("arrived_at") > began).isEmpty()

@@ -8,6 +8,7 @@ readers log a warning about them.
 
 from __future__ import annotations
 
+import itertools
 import logging
 from collections.abc import Iterator, Sequence
 
@@ -42,6 +43,8 @@ CSV_OPTIONS = {
 # another marker. A file read this way cannot be split between tasks.
 VERBATIM_OPTIONS = {"multiLine": "true", "nullValue": "\0"}
 
+FILES_PER_BATCH = 50_000
+
 _TEXT_OPTIONS = {"lineSep": "\n", "recursiveFileLookup": "true"}
 _LINE_COLUMNS = ["file_key", "header", "names", "header_width", "line_no", "line"]
 _LINES_PER_BLOCK = 2_000
@@ -87,6 +90,13 @@ def data_lines(spark: SparkSession, landing: str, keys: Sequence[str]) -> DataFr
         return _data_lines(spark.read.options(**_TEXT_OPTIONS).text(paths), landing)
 
 
+def key_batches(files: DataFrame) -> Iterator[list[str]]:
+    """Every ``file_key`` in order, `FILES_PER_BATCH` at a time. Equal tables give equal batches."""
+    keys = (key for (key,) in files.select("file_key").orderBy("file_key").toLocalIterator())
+    while batch := list(itertools.islice(keys, FILES_PER_BATCH)):
+        yield batch
+
+
 def list_files(spark: SparkSession, landing: str, prefix: str = READINGS_PREFIX) -> DataFrame:
     """The ``file_key``, ``size_bytes`` and ``arrived_at`` of each file that is not empty."""
     files = spark.read.load(f"{landing}/{prefix}", "binaryFile", recursiveFileLookup=True)

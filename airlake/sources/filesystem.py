@@ -6,11 +6,11 @@ import itertools
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -77,12 +77,23 @@ def find_hidden(spark: SparkSession, folder: str) -> list[str]:
     return [entry for entry in entries if entry.rpartition("/")[2].startswith((".", "_"))]
 
 
-def input_files(rows: DataFrame, folder: str) -> list[str]:
-    """The sorted files that ``rows`` are read from, relative to a folder that holds them all."""
+def input_files(rows: DataFrame, folder: str) -> DataFrame:
+    """The ``file_key`` of each file that ``rows`` are read from, relative to a common folder.
+
+    The keys come from the listing that Spark already has for ``rows``, so they include empty files
+    and none that landed since.
+    """
     spark = rows.sparkSession
+    uris = getattr(spark._jvm, "scala.Predef").genericWrapArray(rows._jdf.inputFiles()).toVector()
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    context = spark._jsc.sc()
+    dealt = context.parallelize(uris, context.defaultParallelism(), as_text.clsTag())
+    files = spark._jsparkSession.createDataset(dealt, as_text)
+    # In a URI, a plus sign stands for itself and not for a space.
+    uri = F.url_decode(F.replace("value", F.lit("+"), F.lit("%2B")))
     root = _without_scheme(qualified(spark, folder)).rstrip("/")
-    files = (_without_scheme(unquote(uri)) for uri in _texts(spark, rows._jdf.inputFiles()))
-    return sorted(file[len(root) + 1 :] for file in files)
+    key = F.substr(F.regexp_replace(uri, "^[^:]*:/*", ""), F.lit(len(root) + 2))
+    return DataFrame(files, spark).select(key.alias("file_key"))
 
 
 def _without_scheme(path: str) -> str:

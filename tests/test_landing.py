@@ -11,7 +11,7 @@ import pytest
 from airlake.plans import refresh
 from airlake.plans.crawl import crawl_landing
 from airlake.schemas import COUNTRY_HEADERS
-from airlake.sources import catalog, editions, filesystem
+from airlake.sources import catalog, csv_files, editions, filesystem
 from tests.awkward import HEADER
 from tests.support import assert_same_rows, count_scans, executed_plans, stopping_at, write_file
 
@@ -86,6 +86,28 @@ def test_a_stopped_update_doubles_nothing_and_takes_later_files(
         assert days_in(spark, database, table) == [1, 2, 3]
 
 
+def test_files_are_opened_in_batches_and_a_stop_between_them_doubles_nothing(
+    spark, landing, database, folder, monkeypatch
+):
+    sizes, data_lines = [], csv_files.data_lines
+
+    def watched(spark, landing, keys):
+        sizes.append(len(keys))
+        return data_lines(spark, landing, keys)
+
+    monkeypatch.setattr(csv_files, "data_lines", watched)
+    monkeypatch.setattr(csv_files, "FILES_PER_BATCH", 2, raising=False)
+    for day in range(1, 6):
+        landing.deliver(f"2024/01/01/a+b {day}%.csv", day)
+    with stopping_at(filesystem, "touch", ending="/batch-1"):
+        refresh.update_lake(spark, landing.path, folder, database)
+    refresh.update_lake(spark, landing.path, folder, database)
+    assert days_in(spark, database, "curated") == [1, 2, 3, 4, 5]
+    statistics = crawl_landing(spark, landing.path, database, "landed")
+    assert_same_rows(statistics.select("file_count", "record_count"), [(5, 10)])
+    assert max(sizes) == 2
+
+
 @pytest.mark.parametrize(
     "key, expected", [("b.csv", [(1, 20.0), (2, 30.0)]), ("a.csv", [(2, 30.0)])]
 )
