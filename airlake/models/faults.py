@@ -10,11 +10,13 @@ country and the world. The narrowest circle that has something to compare with c
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airlake.functions.geo import is_position
-from airlake.functions.periods import HOUR, period_number
+from airlake.functions.periods import DAY, HOUR, period_number
 from airlake.functions.pollutants import (
     MICROGRAMS,
     PPM,
@@ -26,6 +28,7 @@ from airlake.models.linear import LinearModel, clamp, fit_least_squares
 from airlake.operators.cleaning import with_known
 from airlake.operators.joins import join_with_nulls, lookup_table
 from airlake.operators.neighbours import nearest_positions
+from airlake.operators.sizing import spread
 from airlake.schemas import STATION
 from airlake.scratch import materialize
 
@@ -58,19 +61,18 @@ def score_stations(raw: DataFrame, neighbours: int = 8, within_km: float = 50) -
     ``no_usable_readings`` or ``nothing_to_compare``, where a station cannot be judged.
     """
     named = with_known(raw, "location").withColumn("name", F.struct(*STATION))
-    fix = F.max(F.when(is_position(), F.struct("utc", "latitude", "longitude"))).alias("fix")
-    stations = named.groupBy("name").agg(fix).select("name", "fix.latitude", "fix.longitude")
-    stations = materialize(stations.withColumn("station", F.monotonically_increasing_id()))
+    stations = materialize(_stations(named).withColumn("station", F.monotonically_increasing_id()))
     circles = materialize(_circles(stations, neighbours, within_km))
 
-    hours = materialize(_with_signals(_sensor_hours(named, stations), circles))
+    days = materialize(_sensor_days(named, raw.count()))
+    hours = _hours(materialize(_with_signals(days, stations, circles, neighbours)))
     features = ["neighbours", "siblings", "lone_signal"]
     default = LinearModel(dict.fromkeys(features, 0.5))
     model = fit_least_squares(hours.where("compared"), features, F.col("anomaly"), default)
     anomaly = F.when(F.col("compared"), F.col("anomaly"))
     expected = F.when(F.col("compared"), model.score())
-    spread = F.stddev_pop(anomaly) * F.stddev_pop(expected)
-    coherence = F.when(spread <= 1e-9, 0.0).otherwise(F.covar_pop(anomaly, expected) / spread)
+    scatter = F.stddev_pop(anomaly) * F.stddev_pop(expected)
+    coherence = F.when(scatter <= 1e-9, 0.0).otherwise(F.covar_pop(anomaly, expected) / scatter)
     sensors = hours.groupBy(_SENSOR).agg(
         F.count("*").alias("hour_count"),
         F.count_if("compared").alias("compared_hours"),
@@ -101,6 +103,16 @@ def score_stations(raw: DataFrame, neighbours: int = 8, within_km: float = 50) -
     )
 
 
+def _stations(named: DataFrame) -> DataFrame:
+    """Each station's ``name`` and latest valid position.
+
+    Spark sorts all rows to find the greatest struct, so they are first reduced to one per position.
+    """
+    visits = named.groupBy("name", "latitude", "longitude").agg(F.max("utc").alias("utc"))
+    fix = F.max(F.when(is_position(), F.struct("utc", "latitude", "longitude"))).alias("fix")
+    return visits.groupBy("name").agg(fix).select("name", "fix.latitude", "fix.longitude")
+
+
 def _circles(stations: DataFrame, neighbours: int, within_km: float) -> DataFrame:
     """Each ``station`` in every ``circle`` it belongs to. It is judged in its ``own`` ones."""
 
@@ -123,53 +135,93 @@ def _circles(stations: DataFrame, neighbours: int, within_km: float) -> DataFram
     return own.unionByName(guests.select("station", "around.*", F.lit(False).alias("own")))
 
 
-def _sensor_hours(named: DataFrame, stations: DataFrame) -> DataFrame:
-    """Each sensor's ``usual_level`` and its hourly ``anomaly`` from it, both as logarithms.
-
-    A sensor has at most one row per hour by the time the rows of its station are brought together.
-    """
+def _sensor_days(named: DataFrame, row_count: int) -> DataFrame:
+    """One row per sensor and UTC ``day``, with the mean logarithm of each hour in ``levels``."""
     is_converted = F.col("parameter").isin(*PPM_FACTORS) & (F.col("unit") == MICROGRAMS)
-    unit = F.when(is_converted, PPM).otherwise(F.col("unit")).alias("unit")
-    hours = (
-        with_known(named, "utc", "parameter")
-        .where(is_concentration(standard_value()))
-        .groupBy("name", "parameter", unit, period_number(F.col("utc"), HOUR).alias("hour"))
-        .agg(F.avg(F.log(standard_value())).alias("level"))
-        .join(lookup_table(stations.select("name", "station")), "name")
-        .drop("name")
-        .repartition("station")
-        .withColumn("usual_level", F.avg("level").over(Window.partitionBy(_SENSOR)))
+    usable = with_known(named, "utc", "parameter").where(is_concentration(standard_value()))
+    readings = usable.select(
+        "name",
+        "parameter",
+        F.when(is_converted, PPM).otherwise(F.col("unit")).alias("unit"),
+        period_number(F.col("utc"), DAY).alias("day"),
+        F.pmod(period_number(F.col("utc"), HOUR), DAY // HOUR).alias("hour"),
+        F.log(standard_value()).alias("level"),
+    )
+    levels = _per_hour(lambda hour: F.avg(F.when(F.col("hour") == hour, F.col("level"))))
+    return (
+        spread(readings, row_count, "name", "day")
+        .groupBy("name", "parameter", "unit", "day")
+        .agg(levels.alias("levels"))
     )
-    return hours.withColumn("anomaly", clamp(F.col("level") - F.col("usual_level"), _MAX_ANOMALY))
 
 
-def _with_signals(hours: DataFrame, circles: DataFrame) -> DataFrame:
-    """Add the mean anomaly of the station's other sensors, and that of its neighbours.
+def _with_anomaly(days: DataFrame) -> DataFrame:
+    """Turn ``levels`` into the sensor's ``usual_level`` and each hour's ``anomaly`` from it."""
+    sensor = Window.partitionBy("name", "parameter", "unit")
+    known = F.array_compact("levels")
+    total = F.aggregate(known, F.lit(0.0), lambda so_far, level: so_far + level)
+    usual_level = F.sum(total).over(sensor) / F.sum(F.size(known)).over(sensor)
+
+    def anomaly(level: Column) -> Column:
+        return F.when(level.isNotNull(), clamp(level - F.col("usual_level"), _MAX_ANOMALY))
+
+    days = days.withColumn("usual_level", usual_level)
+    return days.withColumn("anomaly", F.transform("levels", anomaly)).drop("levels")
+
 
-    Both come from a group's total less the row itself, so no pairs of sensors are formed.
+def _with_signals(
+    days: DataFrame, stations: DataFrame, circles: DataFrame, neighbours: int
+) -> DataFrame:
+    """Each hour's ``anomaly``, and the mean ones of the sensor's ``siblings`` and ``neighbours``.
+
+    Siblings are the station's other sensors. A sensor is sent to each of its local circles, so its
+    hours travel as arrays, in one row per day.
     """
-    same_station = Window.partitionBy("station", "hour")
-    total, count = F.sum("anomaly"), F.count("*")
-    at_station = _mean_of_others(total.over(same_station), count.over(same_station))
-    hours = materialize(hours.withColumn("siblings", at_station))
-
-    local = lookup_table(circles.where(F.col("scope") <= _CITY))
-    same_air = ["circle", "parameter", "hour"]
-    members = hours.join(local, "station")
-    totals = members.groupBy(same_air).agg(total.alias("sum"), count.alias("count"))
-    others = _mean_of_others(F.col("sum"), F.col("count"))
-    around = (
-        members.where("own")
-        .join(materialize(totals.where(F.col("count") > 1)), same_air)
-        .groupBy(*_SENSOR, "hour")
-        .agg(F.min_by(others, "scope").alias("neighbours"))
+    day_count = days.count()
+    local = circles.where(F.col("scope") <= _CITY)
+    # A station in no local circle passes through one that has no scope and so gives no signal.
+    seats = stations.join(local, "station", "left").select(
+        "name",
+        "station",
+        "scope",
+        F.coalesce("circle", "station").alias("circle"),
+        F.coalesce("own", F.lit(True)).alias("own"),
+    )
+    members = _with_anomaly(spread(days, day_count, "name")).join(lookup_table(seats), "name")
+    same_air = ["circle", "scope", "parameter", "day"]
+    compared = (
+        spread(members.drop("name"), day_count * (neighbours + 2), *same_air)
+        .withColumn("others", _mean_of_others(*same_air))
+        .where("own")
+    )
+
+    def others_in(scope: int) -> Column:
+        return F.first(F.when(F.col("scope") == scope, F.col("others")), ignorenulls=True)
+
+    nearby, city = others_in(_NEARBY), others_in(_CITY)
+    narrowest = _per_hour(lambda hour: F.coalesce(nearby[hour], city[hour]))
+    return (
+        spread(compared, day_count * 2, "station")
+        .groupBy("station", "day", "parameter", "unit")
+        .agg(
+            F.first("usual_level").alias("usual_level"),
+            F.first("anomaly").alias("anomaly"),
+            narrowest.alias("neighbours"),
+        )
+        .withColumn("siblings", _mean_of_others("station", "day"))
     )
 
+
+def _hours(days: DataFrame) -> DataFrame:
+    """One row for each hour that a sensor measured, with the features of the model."""
+    hours = days.select(
+        *_SENSOR, "usual_level", F.inline(F.arrays_zip("anomaly", "neighbours", "siblings"))
+    )
     neighbours, siblings = F.col("neighbours"), F.col("siblings")
     either = F.coalesce(neighbours, siblings)
     lone_signal = F.when(neighbours.isNull() | siblings.isNull(), either)
     signals = {"neighbours": neighbours, "siblings": siblings, "lone_signal": lone_signal}
-    return join_with_nulls(hours, around, [*_SENSOR, "hour"], "left").select(
+    return with_known(hours, "anomaly").select(
         *_SENSOR,
         "usual_level",
         "anomaly",
@@ -201,5 +253,19 @@ def _evidence(hours: str) -> Column:
     return F.col(hours) / (F.col(hours) + _EVIDENCE_HOURS)
 
 
-def _mean_of_others(total: Column, count: Column) -> Column:
-    return F.try_divide(total - F.col("anomaly"), count - 1)
+def _per_hour(value: Callable[[int], Column]) -> Column:
+    return F.array(*[value(hour) for hour in range(DAY // HOUR)])
+
+
+def _mean_of_others(*keys: str) -> Column:
+    """Each hour's mean ``anomaly`` of the other rows with these keys.
+
+    It comes from the group's total less the row itself, so no pairs of sensors are formed.
+    """
+    group = Window.partitionBy(*keys)
+
+    def mean(hour: int) -> Column:
+        own = F.col("anomaly")[hour]
+        return F.try_divide(F.sum(own).over(group) - own, F.count(own).over(group) - 1)
+
+    return _per_hour(mean)

@@ -11,6 +11,7 @@ from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 from unittest import mock
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -162,6 +163,22 @@ def executed_plans(spark: SparkSession) -> Iterator[list[str]]:
             plans.append(found.get().physicalPlanDescription())
 
 
+@contextmanager
+def executed_stages(spark: SparkSession) -> Iterator[list]:
+    """A list that, after the block, holds Spark's figures for each stage that ran in it."""
+    context, group, stages = spark.sparkContext, uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield stages
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    numbers = {number for job in jobs for number in job.stageIds if tracker.getStageInfo(number)}
+    stages += [stage for stage in map(store.lastStageAttempt, numbers) if stage.numCompleteTasks()]
+
+
 def count_scans(plans: Iterable[str], path: str) -> int:
     """How many scans of the `executed_plans` read a location that ends in ``path``."""
     total = 0

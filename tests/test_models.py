@@ -11,9 +11,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from airlake.models import faults, forecasts, imputation, profiles
+from airlake.operators import sizing
 from airlake.queries import models
 from airlake.sources.tables import read_readings
-from tests.support import assert_same_rows, at, frame, reading, run_sql, sample_tables
+from tests.support import (
+    assert_same_rows,
+    at,
+    executed_stages,
+    frame,
+    reading,
+    run_sql,
+    sample_tables,
+)
 
 
 @pytest.fixture
@@ -198,6 +207,20 @@ def test_every_station_is_ranked_by_its_surroundings_in_any_pollutant(spark):
     }
 
 
+def test_more_readings_are_scored_by_more_tasks_and_not_by_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 500)
+    rows = [
+        reading(hour, location=f"station {n}", latitude=10 + n / 100, value=20.0 + hour % 7)
+        for n in range(20)
+        for hour in range(-240, 240)
+    ]
+    with executed_stages(spark) as stages:
+        ranking = faults.score_stations(frame(spark, rows)).collect()
+    assert [(row.hour_count, round(row.coherence, 9)) for row in ranking] == [(480, 1.0)] * 20
+    assert max(stage.shuffleReadRecords() / stage.numTasks() for stage in stages) <= 500
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2 * len(rows)
+
+
 def test_every_sample_station_gets_a_row(spark, tables):
     stations = "SELECT DISTINCT country, city, location FROM readings WHERE location NOTNULL"
     ranking = models.score_faulty_stations(spark, tables).select("country", "city", "location")
