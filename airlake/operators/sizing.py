@@ -18,3 +18,17 @@ def task_count(spark: SparkSession, row_count: int) -> int:
 def spread(rows: DataFrame, row_count: int, *keys: Column | str) -> DataFrame:
     """Deal about ``row_count`` rows out to `task_count` tasks, with equal ``keys`` together."""
     return rows.repartition(task_count(rows.sparkSession, row_count), *keys)
+
+
+def aggregation_settings(spark: SparkSession, row_count: int) -> dict[str, str]:
+    """Settings for small tasks on both sides of an aggregation in which few rows share a key.
+
+    Unlike `spread`, they leave Spark to reduce a hot key before the shuffle.
+    """
+    return {
+        "spark.sql.files.maxPartitionBytes": "16m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(
+            task_count(spark, row_count)
+        ),
+    }

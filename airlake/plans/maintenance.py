@@ -4,13 +4,16 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from airlake.operators import sizing
 from airlake.operators.countries import curated_readings, outdated_rows, with_country
 from airlake.operators.joins import join_with_nulls, lookup_table
 from airlake.plans.etl import store_countries, stored_countries
 from airlake.schemas import COUNTRY_DETAILS, CURATED, DATE_PARTS
+from airlake.scratch import materialize
+from airlake.session import default_settings
 from airlake.sources import dated, partitioned
 
 # Curated rows are copies of each other if they agree in these. A corrected value is no copy.
@@ -27,6 +30,9 @@ COPY_KEY = (
 
 _FILE = "_metadata.file_path"
 
+# A set with more copies than this loses them where they are read, so that it crowds no task.
+_MAX_SHUFFLED_COPIES = 10_000
+
 
 def compact(
     spark: SparkSession, folder: str, max_rows_per_file: int = partitioned.MAX_ROWS_PER_FILE
@@ -59,21 +65,41 @@ def compact(
 def remove_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one row of each set of copies in the curated table.
 
-    Only the key columns are shuffled to find the sets. Returns those that had more than one row:
-    their `COPY_KEY` and their number of ``copies``.
+    Only the key columns are shuffled to find the sets. The rows of their dates are then shuffled
+    once, however many sets there are. Returns the sets that had more than one row: their
+    `COPY_KEY` and their number of ``copies``.
     """
     stored = _curated_for_rewrite(spark, folder, with_place=True)
     key = [*COPY_KEY, *DATE_PARTS]
     sets = stored.groupBy(key).agg(F.count("*").alias("copies"), F.min("_place").alias("_keeper"))
-    repeated = lookup_table(sets.where(F.col("copies") > 1))
+    with default_settings(spark, sizing.aggregation_settings(spark, stored.count())):
+        repeated = materialize(sets.where(F.col("copies") > 1))
     if affected := dated.date_keys(repeated):
-        keepers = repeated.drop("copies")
-        marked = join_with_nulls(dated.on_dates(stored, affected), keepers, key, "left")
-        unique = marked.where(F.coalesce("_keeper", "_place") == F.col("_place"))
-        dated.rewrite_dates(unique.drop("_keeper", "_place"), folder)
+        rows = dated.on_dates(stored, affected)
+        large = repeated.where(F.col("copies") > _MAX_SHUFFLED_COPIES).drop("copies")
+        if not large.isEmpty():
+            marked = join_with_nulls(rows, lookup_table(large), key, "left")
+            rows = marked.where(F.coalesce("_keeper", "_place") == F.col("_place"))
+        dated.rewrite_dates(_one_per_set(rows.drop("_keeper", "_place")), folder, regroup=False)
     return repeated.select(*COPY_KEY, "copies")
 
 
+def with_copies(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add to curated rows their number of ``copies``, from the sets that `remove_copies` returned.
+
+    Rows and sets meet by sensor and day. A join would scatter the rows by their whole key, which
+    compresses far worse, over a fixed number of tasks.
+    """
+    both = rows.withColumn("_is_row", F.lit(True)).unionByName(repeated, allowMissingColumns=True)
+    copies = F.max("copies").over(Window.partitionBy("_group", *COPY_KEY))
+    return (
+        sizing.spread(both.withColumn("_group", _sensor_day()), both.count(), "_group")
+        .withColumn("copies", F.coalesce(copies, F.lit(1)))
+        .where("_is_row")
+        .drop("_is_row", "_group")
+    )
+
+
 def retract_files(files: DataFrame, folder: str) -> DataFrame:
     """Remove from the curated table every row that came in one of the files, by ``file_key``.
 
@@ -134,6 +160,30 @@ def _fragmented_dates(stored: DataFrame, max_rows_per_file: int) -> DataFrame:
     )
 
 
+def _sensor_day() -> Column:
+    """A number that copies share with few other rows. Sorting by it first spares comparisons."""
+    return F.hash("city", "latitude", "longitude", "parameter", F.left("local_time", F.lit(10)))
+
+
+def _one_per_set(rows: DataFrame) -> DataFrame:
+    """One row of each set of copies, in tasks that each hold a bounded share of a single date."""
+    rows = rows.withColumn("_date", dated.date_key())
+    needed = F.ceil(F.count("*") / sizing.ROWS_PER_TASK).alias("_writers")
+    before = F.sum("_writers").over(Window.orderBy("_date")) - F.col("_writers")
+    dates = lookup_table(rows.groupBy("_date").agg(needed).withColumn("_first_writer", before))
+    writer = F.col("_first_writer") + F.pmod(F.hash(*COPY_KEY), "_writers")
+    in_set = Window.partitionBy(_sensor_day(), *COPY_KEY, "_writer").orderBy("file_key")
+    return (
+        rows.join(dates, "_date")
+        .withColumn("_writer", writer.cast("int"))
+        .drop(*dates.columns)
+        .repartitionById(dates.agg(F.sum("_writers")).first()[0], "_writer")
+        .withColumn("_number", F.row_number().over(in_set))
+        .where(F.col("_number") == 1)
+        .drop("_writer", "_number")
+    )
+
+
 def _curated_for_rewrite(spark: SparkSession, folder: str, with_place: bool = False) -> DataFrame:
     """The curated rows with any columns that were added to the table, which must not be lost."""
     stored = dated.read_for_rewrite(spark, folder)

@@ -21,6 +21,7 @@ from airlake.plans.parallel import Job, attempt_all, run_all
 from airlake.plans.publish import publish_datasets
 from airlake.plans.views import create_views
 from airlake.schemas import STAGED
+from airlake.session import SMALL_FILE_SETTINGS, default_settings
 from airlake.sources import catalog, csv_files, dated, editions, filesystem
 
 log = logging.getLogger(__name__)
@@ -119,11 +120,12 @@ def refresh_lake(
         raw = csv_files.read_measurements(spark, landing)
         folders = {CLEAN: lake.clean, INCOHERENT: lake.incoherent}
         rows = routed_readings(raw, arrange=dated.grouped)
-        run_all(
-            spark,
-            partial(dated.replace_routed, rows, DESTINATION, folders),
-            partial(run.record, filesystem.input_files(raw, landing)),
-        )
+        with default_settings(spark, SMALL_FILE_SETTINGS):
+            run_all(
+                spark,
+                partial(dated.replace_routed, rows, DESTINATION, folders),
+                partial(run.record, filesystem.input_files(raw, landing)),
+            )
 
     def curate() -> None:
         clean = dated.read_dated(spark, lake.clean, STAGED)
@@ -158,14 +160,17 @@ def update_lake(spark: SparkSession, landing: str, output: str, database: str) -
             countries = etl.stored_countries(spark, lake.countries)
             rows = routed_with_country(raw, countries, dated.grouped)
             folders = {CLEAN: lake.curated, INCOHERENT: lake.incoherent}
-            dated.append_routed(rows, DESTINATION, folders, f"{name}-{batch}" if number else name)
+            load_id = f"{name}-{batch}" if number else name
+            with default_settings(spark, SMALL_FILE_SETTINGS):
+                dated.append_routed(rows, DESTINATION, folders, load_id)
             filesystem.touch(spark, f"{run.folder}/{batch}")
 
     def plan(run: _Run) -> None:
         csv_files.report_hidden_files(spark, landing)
         landed = csv_files.list_files(spark, landing).select("file_key")
         loaded = _recorded_files(spark, _contributing_runs(spark, lake))
-        run.record(landed.join(loaded, "file_key", "left_anti"))
+        with default_settings(spark, SMALL_FILE_SETTINGS):
+            run.record(landed.join(loaded, "file_key", "left_anti"))
 
     for last in _runs(spark, lake)[-1:]:
         if last.is_refresh and not last.has_finished("curate"):

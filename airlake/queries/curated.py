@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from airlake.functions.pollutants import is_finite
 from airlake.operators.arrivals import event_records, withdrawn_files
 from airlake.operators.countries import curated_readings, with_edition_change
-from airlake.operators.joins import join_with_nulls
 from airlake.plans import etl, maintenance
 from airlake.queries import shared_sql as sql
 from airlake.queries.arrivals import OBJECT_INVENTORY_SQL, RECORDS
@@ -78,9 +77,8 @@ def dedupe_curated(spark: SparkSession, data_dir: str) -> DataFrame:
     repeated = maintenance.remove_copies(spark, folder)
     kept = dated.read_dated(spark, folder, CURATED)
     code, *reading = maintenance.COPY_KEY
-    return join_with_nulls(kept, repeated, maintenance.COPY_KEY, "left").select(
-        code, "english_short_name", *reading, F.coalesce("copies", F.lit(1)).alias("copies")
-    )
+    counted = maintenance.with_copies(kept, repeated)
+    return counted.select(code, "english_short_name", *reading, "copies")
 
 
 DEDUPE_CURATED_SQL = f"""

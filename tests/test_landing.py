@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 from datetime import date
 from pathlib import Path
@@ -13,7 +14,16 @@ from airlake.plans.crawl import crawl_landing
 from airlake.schemas import COUNTRY_HEADERS
 from airlake.sources import catalog, csv_files, editions, filesystem
 from tests.awkward import HEADER
-from tests.support import assert_same_rows, count_scans, executed_plans, stopping_at, write_file
+from tests.support import (
+    assert_same_rows,
+    count_scans,
+    executed_plans,
+    executed_stages,
+    final_plan,
+    settings,
+    stopping_at,
+    write_file,
+)
 
 
 class Landing:
@@ -108,6 +118,38 @@ def test_files_are_opened_in_batches_and_a_stop_between_them_doubles_nothing(
     assert max(sizes) == 2
 
 
+def test_small_files_share_the_tasks_of_an_update(spark, landing, database, folder):
+    cores = spark.sparkContext.defaultParallelism
+    for number in range(50 * cores):
+        landing.deliver(f"2024/01/01/{number}.csv", day=1)
+    with executed_stages(spark) as stages:
+        refresh.update_lake(spark, landing.path, folder, database)
+    assert days_in(spark, database, "curated") == [1] * 50 * cores
+    assert max(stage.numTasks() for stage in stages if stage.inputRecords()) <= cores + 1
+
+
+def test_small_files_are_read_whole_beside_large_and_compressed_ones(spark, landing):
+    small = landing.deliver("small.csv", day=1)
+    assert "Scan text" not in final_plan(csv_files.read_measurements(spark, landing.path))
+    small.with_name("packed.csv.gz").write_bytes(gzip.compress(small.read_bytes()))
+    write_file(small.with_name("large [1].csv"), HEADER + "\r\nQuay,Alpha\r\n" * 500)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1k"}):
+        rows = csv_files.read_measurements(spark, landing.path)
+        counts = {Path(key).name: n for key, n in rows.groupBy("file_key").count().collect()}
+    assert counts == {"small.csv": 2, "packed.csv.gz": 2, "large [1].csv": 500}
+
+
+def test_a_raw_table_parses_its_lines_once_and_only_for_their_fields(spark, landing, database):
+    landing.deliver("a.csv", day=1)
+    catalog.declare_raw_tables(spark, database, landing.path)
+    raw = catalog.read_raw_table(spark, database, "raw_readings")
+    counts, positive = raw.groupBy("file_key").count(), raw.where("value > 0 AND city = 'Alpha'")
+    assert "from_csv" not in final_plan(counts)
+    assert final_plan(positive).count("from_csv") == 1
+    assert_same_rows(counts, [("ingest/readings/a.csv", 2)])
+    assert_same_rows(positive.select("parameter", "value"), [("pm25", 20.0)])
+
+
 @pytest.mark.parametrize(
     "key, expected", [("b.csv", [(1, 20.0), (2, 30.0)]), ("a.csv", [(2, 30.0)])]
 )

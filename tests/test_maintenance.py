@@ -5,16 +5,30 @@ from __future__ import annotations
 import itertools
 import math
 from datetime import date
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from airlake.operators import sizing
 from airlake.operators.cleaning import clean_readings
 from airlake.operators.countries import curated_readings
+from airlake.operators.joins import lookup_table
 from airlake.plans import etl, incremental, maintenance
 from airlake.sources import dated, filesystem, partitioned
-from tests.support import assert_same_rows, at, data_files, frame, reading, rows_of, stopping_at
+from tests.support import (
+    assert_same_rows,
+    at,
+    data_files,
+    executed_plans,
+    executed_stages,
+    frame,
+    reading,
+    rows_of,
+    settings,
+    stopping_at,
+)
 
 
 @pytest.fixture
@@ -29,6 +43,11 @@ def files_of(folder: str, day: int) -> set[str]:
     return {file for file in data_files(folder) if f"/day={day}/" in file}
 
 
+def sorts_of_writes(plans: list[str], folder: str) -> list[int]:
+    writes = (plan for plan in plans if "WriteFiles" in plan and folder in plan)
+    return [plan.partition("\n\n")[0].count("Sort (") for plan in writes]
+
+
 def test_compaction_respects_the_limit_and_changes_no_row(spark, folder, load):
     for _ in range(5):
         load(reading(0), *[reading(24)] * 4, reading(local=None))
@@ -61,6 +80,34 @@ def test_copies_go_but_corrections_and_other_dates_stay(spark, folder, load):
     assert maintenance.remove_copies(spark, folder).isEmpty() and data_files(folder) == files
 
 
+def test_rows_are_shuffled_once_when_the_sets_are_too_many_to_broadcast(
+    spark, folder, load, monkeypatch
+):
+    monkeypatch.setattr(maintenance, "lookup_table", partial(lookup_table, max_bytes=1_000))
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 400)
+    rows = [reading(0, value=float(value)) for value in range(1, 1_001)]
+    load(*rows, *rows[:200], note=F.lit("kept"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with executed_stages(spark) as stages:
+            repeated = maintenance.remove_copies(spark, folder)
+
+    # Once as keys and once as whole rows, besides a few counts.
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 2 * 1_200 + 50
+    assert len(data_files(folder)) == 3
+    counted = maintenance.with_copies(dated.read_dated(spark, folder), repeated)
+    expected = [(float(value), "kept", 1 + (value <= 200)) for value in range(1, 1_001)]
+    assert_same_rows(counted.select("value", "note", "copies"), expected)
+
+
+def test_a_large_set_of_copies_is_not_shuffled(spark, folder, load):
+    load(*[reading(0, city=None)] * 12_000, reading(0, latitude=0.0), reading(0, latitude=-0.0))
+    with executed_stages(spark) as stages:
+        repeated = maintenance.remove_copies(spark, folder)
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 50
+    counted = maintenance.with_copies(dated.read_dated(spark, folder), repeated)
+    assert_same_rows(counted.select("city", "copies"), [(None, 12_000), ("Alpha", 2)])
+
+
 def test_retracted_files_lose_their_rows_even_after_a_stop(spark, folder, load):
     load(reading(0, file_key="gone"), reading(0), reading(24, file_key="gone"), reading(48))
     untouched = files_of(folder, 3)
@@ -90,6 +137,21 @@ def test_restating_rewrites_only_dates_with_affected_rows(spark, countries, fold
     assert maintenance.restate_countries(edition, dimension, folder) == []
 
 
+def test_loading_and_restating_write_without_sorting(spark, countries, folder, load, tmp_path):
+    edition = countries.replace({"Aland": "New"})
+    with executed_plans(spark) as plans:
+        load(*map(reading, range(72)))
+        maintenance.restate_countries(edition, str(tmp_path / "countries"), folder)
+    assert sorts_of_writes(plans, folder) == [0, 0]
+    restated = dated.read_dated(spark, folder).groupBy("day", "english_short_name").count()
+    assert_same_rows(restated, [(day, "New", 24) for day in (1, 2, 3)])
+
+
+def test_a_task_with_more_dates_than_open_files_writes_each_date_once(spark, folder, load):
+    load(*[reading(24 * day + hour) for hour in range(3) for day in range(40)])
+    assert len(data_files(folder)) == 40 and dated.read_dated(spark, folder).count() == 120
+
+
 def test_a_day_is_rebuilt_from_its_written_date_alone(spark, countries, folder, load):
     load(reading(0, value=1.0), reading(24, value=2.0))
     untouched = files_of(folder, 2)
@@ -104,6 +166,16 @@ def test_a_day_is_rebuilt_from_its_written_date_alone(spark, countries, folder,
         assert files_of(folder, 2) == untouched
 
 
+def test_a_day_is_rebuilt_without_sorting_in_a_new_session(spark, countries, folder):
+    session = spark.newSession()
+    raw = frame(session, map(reading, range(48)))
+    dimension = session.createDataFrame(countries.toArrow())
+    with executed_plans(session) as plans:
+        maintenance.rebuild_day(raw, dimension, folder, date(2024, 1, 1))
+    assert sorts_of_writes(plans, folder) == [0]
+    assert_same_rows(dated.read_dated(spark, folder).groupBy("day").count(), [(1, 24)])
+
+
 @pytest.mark.parametrize("step, call", [("touch", 1), ("touch", 2), ("move", 2), ("touch", 3)])
 def test_a_stopped_load_is_completed_while_the_source_grows(
     spark, countries, folder, tmp_path, step, call
