@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import math
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from airlake.session import default_settings
+
 ROWS_PER_TASK = 500_000
 
 
@@ -20,15 +23,15 @@ def spread(rows: DataFrame, row_count: int, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession, row_count), *keys)
 
 
-def aggregation_settings(spark: SparkSession, row_count: int) -> dict[str, str]:
-    """Settings for small tasks on both sides of an aggregation in which few rows share a key.
+def small_aggregation_tasks(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
+    """A block with small tasks on both sides of an aggregation in which few rows share a key.
 
-    Unlike `spread`, they leave Spark to reduce a hot key before the shuffle.
+    Unlike `spread`, it leaves Spark to reduce a hot key before the shuffle.
     """
-    return {
+    tasks = str(task_count(spark, row_count))
+    settings = {
         "spark.sql.files.maxPartitionBytes": "16m",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
-        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(
-            task_count(spark, row_count)
-        ),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": tasks,
     }
+    return default_settings(spark, settings)

@@ -13,7 +13,6 @@ from airlake.operators.joins import join_with_nulls, lookup_table
 from airlake.plans.etl import store_countries, stored_countries
 from airlake.schemas import COUNTRY_DETAILS, CURATED, DATE_PARTS
 from airlake.scratch import materialize
-from airlake.session import default_settings
 from airlake.sources import dated, partitioned
 
 # Curated rows are copies of each other if they agree in these. A corrected value is no copy.
@@ -30,8 +29,8 @@ COPY_KEY = (
 
 _FILE = "_metadata.file_path"
 
-# A set with more copies than this loses them where they are read, so that it crowds no task.
-_MAX_SHUFFLED_COPIES = 10_000
+# Rows that must meet in one task crowd it if they exceed this share of what it should hold.
+_MAX_TASK_SHARE = 0.02
 
 
 def compact(
@@ -66,17 +65,17 @@ def remove_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one row of each set of copies in the curated table.
 
     Only the key columns are shuffled to find the sets. The rows of their dates are then shuffled
-    once, however many sets there are. Returns the sets that had more than one row: their
-    `COPY_KEY` and their number of ``copies``.
+    once, however many sets there are, but a large set loses its copies where they are read.
+    Returns the sets that had more than one row: their `COPY_KEY` and their number of ``copies``.
     """
     stored = _curated_for_rewrite(spark, folder, with_place=True)
     key = [*COPY_KEY, *DATE_PARTS]
-    sets = stored.groupBy(key).agg(F.count("*").alias("copies"), F.min("_place").alias("_keeper"))
-    with default_settings(spark, sizing.aggregation_settings(spark, stored.count())):
-        repeated = materialize(sets.where(F.col("copies") > 1))
+    row_count = stored.count()
+    grouped = _with_group(stored, row_count)
+    repeated = _repeated_sets(grouped, row_count)
     if affected := dated.date_keys(repeated):
-        rows = dated.on_dates(stored, affected)
-        large = repeated.where(F.col("copies") > _MAX_SHUFFLED_COPIES).drop("copies")
+        rows = dated.on_dates(grouped, affected).drop("_is_crowded")
+        large = repeated.where(_crowds_a_task(F.col("copies"))).drop("copies")
         if not large.isEmpty():
             marked = join_with_nulls(rows, lookup_table(large), key, "left")
             rows = marked.where(F.coalesce("_keeper", "_place") == F.col("_place"))
@@ -91,9 +90,10 @@ def with_copies(rows: DataFrame, repeated: DataFrame) -> DataFrame:
     compresses far worse, over a fixed number of tasks.
     """
     both = rows.withColumn("_is_row", F.lit(True)).unionByName(repeated, allowMissingColumns=True)
+    row_count = both.count()
     copies = F.max("copies").over(Window.partitionBy("_group", *COPY_KEY))
     return (
-        sizing.spread(both.withColumn("_group", _sensor_day()), both.count(), "_group")
+        sizing.spread(_with_group(both, row_count).drop("_is_crowded"), row_count, "_group")
         .withColumn("copies", F.coalesce(copies, F.lit(1)))
         .where("_is_row")
         .drop("_is_row", "_group")
@@ -160,9 +160,38 @@ def _fragmented_dates(stored: DataFrame, max_rows_per_file: int) -> DataFrame:
     )
 
 
-def _sensor_day() -> Column:
-    """A number that copies share with few other rows. Sorting by it first spares comparisons."""
-    return F.hash("city", "latitude", "longitude", "parameter", F.left("local_time", F.lit(10)))
+def _crowds_a_task(row_count: Column) -> Column:
+    return row_count > sizing.ROWS_PER_TASK * _MAX_TASK_SHARE
+
+
+def _with_group(rows: DataFrame, row_count: int) -> DataFrame:
+    """Add a ``_group`` that copies share with few other rows. Sorting by it spares comparisons.
+
+    It stands for a sensor's day, whose rows compress well when they are shuffled together. A day
+    that ``_is_crowded`` is divided into its sets of copies instead.
+    """
+    day = F.hash("city", "latitude", "longitude", "parameter", F.left("local_time", F.lit(10)))
+    rows = rows.withColumn("_group", day)
+    days = rows.groupBy("_group").agg(_crowds_a_task(F.count("*")).alias("_is_crowded"))
+    with sizing.small_aggregation_tasks(rows.sparkSession, row_count):
+        crowded = lookup_table(days.where("_is_crowded"))
+    group = F.when(F.col("_is_crowded"), F.hash(*COPY_KEY)).otherwise(F.col("_group"))
+    return rows.join(crowded, "_group", "left").withColumn("_group", group)
+
+
+def _repeated_sets(grouped: DataFrame, row_count: int) -> DataFrame:
+    """The sets with several ``copies``.
+
+    Those of crowded days are counted before their shuffle, and name one place as their ``_keeper``.
+    """
+    key, copies = ["_group", *COPY_KEY, *DATE_PARTS], F.count("*").alias("copies")
+    usual = sizing.spread(grouped.where(F.col("_is_crowded").isNull()), row_count, "_group")
+    crowded = grouped.where("_is_crowded").groupBy(key)
+    sets = crowded.agg(copies, F.min("_place").alias("_keeper")).unionByName(
+        usual.groupBy(key).agg(copies), allowMissingColumns=True
+    )
+    with sizing.small_aggregation_tasks(grouped.sparkSession, row_count):
+        return materialize(sets.where(F.col("copies") > 1).drop("_group"))
 
 
 def _one_per_set(rows: DataFrame) -> DataFrame:
@@ -171,8 +200,8 @@ def _one_per_set(rows: DataFrame) -> DataFrame:
     needed = F.ceil(F.count("*") / sizing.ROWS_PER_TASK).alias("_writers")
     before = F.sum("_writers").over(Window.orderBy("_date")) - F.col("_writers")
     dates = lookup_table(rows.groupBy("_date").agg(needed).withColumn("_first_writer", before))
-    writer = F.col("_first_writer") + F.pmod(F.hash(*COPY_KEY), "_writers")
-    in_set = Window.partitionBy(_sensor_day(), *COPY_KEY, "_writer").orderBy("file_key")
+    writer = F.col("_first_writer") + F.pmod("_group", "_writers")
+    in_set = Window.partitionBy("_group", *COPY_KEY, "_writer").orderBy("file_key")
     return (
         rows.join(dates, "_date")
         .withColumn("_writer", writer.cast("int"))
@@ -180,7 +209,7 @@ def _one_per_set(rows: DataFrame) -> DataFrame:
         .repartitionById(dates.agg(F.sum("_writers")).first()[0], "_writer")
         .withColumn("_number", F.row_number().over(in_set))
         .where(F.col("_number") == 1)
-        .drop("_writer", "_number")
+        .drop("_group", "_writer", "_number")
     )
 
 

@@ -108,6 +108,21 @@ def test_a_large_set_of_copies_is_not_shuffled(spark, folder, load):
     assert_same_rows(counted.select("city", "copies"), [(None, 12_000), ("Alpha", 2)])
 
 
+def test_copies_of_a_crowded_day_are_counted_by_many_tasks(spark, folder, load, monkeypatch):
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 400)
+    crowd = [reading(0, value=float(value)) for value in range(1, 1_001)]
+    load(*crowd, *crowd[:10], *[reading(0, city="Beta", value=math.nan)] * 3)
+    columns = dated.read_dated(spark, folder).columns
+    repeated = maintenance.remove_copies(spark, folder)
+
+    counted = maintenance.with_copies(dated.read_dated(spark, folder), repeated)
+    assert sorted(counted.columns) == sorted([*columns, "copies"])
+    tasks = counted.groupBy(F.spark_partition_id()).agg(F.sum("copies")).collect()
+    assert max(row_count for _, row_count in tasks) <= 400
+    expected = [("Alpha", 1, 990), ("Alpha", 2, 10), ("Beta", 3, 1)]
+    assert_same_rows(counted.groupBy("city", "copies").count(), expected)
+
+
 def test_retracted_files_lose_their_rows_even_after_a_stop(spark, folder, load):
     load(reading(0, file_key="gone"), reading(0), reading(24, file_key="gone"), reading(48))
     untouched = files_of(folder, 3)
