@@ -48,6 +48,16 @@ def sorts_of_writes(plans: list[str], folder: str) -> list[int]:
     return [plan.partition("\n\n")[0].count("Sort (") for plan in writes]
 
 
+def one_task_of_readings(spark, row_count: int):
+    values = F.explode(F.sequence(F.lit(1), F.lit(row_count)).cast("array<double>"))
+    return frame(spark, [reading(0)]).withColumn("value", values)
+
+
+def memory_to_shuffle(stages: list, row_count: int) -> int:
+    (stage,) = (stage for stage in stages if stage.shuffleWriteRecords() == row_count)
+    return stage.peakExecutionMemory()
+
+
 def test_compaction_respects_the_limit_and_changes_no_row(spark, folder, load):
     for _ in range(5):
         load(reading(0), *[reading(24)] * 4, reading(local=None))
@@ -162,6 +172,21 @@ def test_loading_and_restating_write_without_sorting(spark, countries, folder, l
     assert_same_rows(restated, [(day, "New", 24) for day in (1, 2, 3)])
 
 
+def test_loading_more_rows_to_restate_takes_no_more_memory(spark, countries, tmp_path):
+    def memory(row_count):
+        folder, edition = f"{tmp_path}/{row_count}", countries.replace({"Aland": "New"})
+        raw = one_task_of_readings(spark, row_count)
+        with executed_stages(spark) as stages:
+            dated.append(curated_readings(raw, countries, dated.grouped), folder, regroup=False)
+            maintenance.restate_countries(edition, f"{tmp_path}/countries", folder)
+        restated = dated.read_dated(spark, folder).groupBy("day", "english_short_name").count()
+        assert_same_rows(restated, [(1, "New", row_count)])
+        return memory_to_shuffle(stages, row_count)
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "600"}):
+        assert memory(100_000) <= memory(1_000)
+
+
 def test_a_task_with_more_dates_than_open_files_writes_each_date_once(spark, folder, load):
     load(*[reading(24 * day + hour) for hour in range(3) for day in range(40)])
     assert len(data_files(folder)) == 40 and dated.read_dated(spark, folder).count() == 120
