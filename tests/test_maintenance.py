@@ -216,6 +216,18 @@ def test_a_day_is_rebuilt_without_sorting_in_a_new_session(spark, countries, fol
     assert_same_rows(dated.read_dated(spark, folder).groupBy("day").count(), [(1, 24)])
 
 
+def test_rebuilding_a_larger_day_takes_no_more_memory(spark, countries, folder):
+    def memory(row_count):
+        raw = one_task_of_readings(spark, row_count)
+        with executed_stages(spark) as stages:
+            maintenance.rebuild_day(raw, countries, folder, date(2024, 1, 1))
+        assert_same_rows(dated.read_dated(spark, folder).groupBy("day").count(), [(1, row_count)])
+        return memory_to_shuffle(stages, row_count)
+
+    with settings(spark, {"spark.sql.shuffle.partitions": "600"}):
+        assert memory(100_000) <= memory(1_000)
+
+
 @pytest.mark.parametrize("step, call", [("touch", 1), ("touch", 2), ("move", 2), ("touch", 3)])
 def test_a_stopped_load_is_completed_while_the_source_grows(
     spark, countries, folder, tmp_path, step, call
