@@ -30,6 +30,8 @@ from tests.support import (
     stopping_at,
 )
 
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
 
 @pytest.fixture
 def load(spark, countries, folder):
@@ -58,6 +60,11 @@ def memory_to_shuffle(stages: list, row_count: int) -> int:
     return stage.peakExecutionMemory()
 
 
+def memory_to_write(stages: list, row_count: int) -> int:
+    (stage,) = (stage for stage in stages if stage.outputRecords() == row_count)
+    return stage.peakExecutionMemory()
+
+
 def test_compaction_respects_the_limit_and_changes_no_row(spark, folder, load):
     for _ in range(5):
         load(reading(0), *[reading(24)] * 4, reading(local=None))
@@ -228,6 +235,31 @@ def test_rebuilding_a_larger_day_takes_no_more_memory(spark, countries, folder):
         assert memory(100_000) <= memory(1_000)
 
 
+@pytest.mark.parametrize("job", ["load", "rebuild"])
+def test_writing_a_larger_day_takes_no_more_memory_with_zero_open_files(
+    spark, countries, tmp_path, job
+):
+    def memory(row_count):
+        folder, raw = f"{tmp_path}/{row_count}", one_task_of_readings(spark, row_count)
+        with settings(spark, {OPEN_FILES: "0"}), executed_stages(spark) as stages:
+            if job == "load":
+                dated.append(curated_readings(raw, countries), folder)
+            else:
+                maintenance.rebuild_day(raw, countries, folder, date(2024, 1, 1))
+        assert_same_rows(dated.read_dated(spark, folder).groupBy("day").count(), [(1, row_count)])
+        return memory_to_write(stages, row_count)
+
+    assert memory(100_000) <= memory(1_000)
+
+
+def test_rebuilding_a_day_keeps_a_chosen_limit_of_open_files(spark, countries, folder):
+    with settings(spark, {OPEN_FILES: "1"}):
+        raw = frame(spark, map(reading, range(48)))
+        maintenance.rebuild_day(raw, countries, folder, date(2024, 1, 1))
+        assert spark.conf.get(OPEN_FILES) == "1"
+    assert_same_rows(dated.read_dated(spark, folder).groupBy("day").count(), [(1, 24)])
+
+
 @pytest.mark.parametrize("step, call", [("touch", 1), ("touch", 2), ("move", 2), ("touch", 3)])
 def test_a_stopped_load_is_completed_while_the_source_grows(
     spark, countries, folder, tmp_path, step, call
