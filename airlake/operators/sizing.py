upsert_corrections: sort large merges once, in small tasks

Symptom: Merging a large batch of corrections spilled to disk, more so as the table grew.
Evidence: Picking each measurement's winner sorted all rows before and after a shuffle of fixed width, though few rows share a key. On 6 million readings the plans had 4 sorts and a task held 168 MB.
Fix: Read small splits, shuffle by sensor and day into one task per 500,000 rows, and sort there once. Rows that would crowd a task are spread by measurement, and hot measurements are still reduced before their shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2044 -> 1499 s, shuffle 7.39 -> 3.13 GB, spill 0.00 -> 0.00 GB, read 11.31 -> 15.31 GB, longest task 29 -> 10 s, peak JVM execution memory of a task 872 -> 75 MB; at 6 GB of input CPU 10304 -> 7598 s, shuffle 51.85 -> 18.87 GB, spill 6.87 -> 2.56 GB, read 65.92 -> 92.09 GB, longest task 33 -> 49 s, peak JVM execution memory of a task 906 -> 537 MB; with hot keys, at 1 GB of input CPU 1920 -> 1437 s, shuffle 7.81 -> 3.53 GB, spill 0.00 -> 0.00 GB, read 11.55 -> 21.46 GB, longest task 25 -> 10 s, peak JVM execution memory of a task 872 -> 75 MB.

@@ -6,11 +6,15 @@ import math
 from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airlake.session import default_settings
 
 ROWS_PER_TASK = 500_000
 
+# Keys never fall quite evenly, so a task may get this many times `ROWS_PER_TASK`.
+_MAX_TASK_LOAD = 1.25
+
 
 def task_count(spark: SparkSession, row_count: int) -> int:
     """One task per `ROWS_PER_TASK` rows, but no fewer than the session's shuffle partitions."""
@@ -23,6 +27,19 @@ def spread(rows: DataFrame, row_count: int, *keys: Column | str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession, row_count), *keys)
 
 
+def in_crowded_task(rows: DataFrame, row_count: int, *keys: Column | str) -> Column:
+    """Whether `spread` would deal a row to a task that hot keys overfill. Scans the ``keys``."""
+    task = F.pmod(F.hash(*keys), task_count(rows.sparkSession, row_count))
+    sizes = rows.groupBy(task).count().where(F.col("count") > ROWS_PER_TASK * _MAX_TASK_LOAD)
+    crowded = [number for number, _ in sizes.collect()]
+    return task.isin(crowded) if crowded else F.lit(False)
+
+
+def small_reading_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block with small splits, for tasks that must hold their rows to feed a wide shuffle."""
+    return default_settings(spark, {"spark.sql.files.maxPartitionBytes": "16m"})
+
+
 def small_aggregation_tasks(spark: SparkSession, row_count: int) -> AbstractContextManager[None]:
     """A block with small tasks on both sides of an aggregation in which few rows share a key.
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airlake.functions.periods import utc_literal
+from airlake.operators import sizing
 from airlake.operators.cleaning import with_known
 from airlake.operators.countries import curated_readings
 from airlake.operators.joins import broadcast_if_small
@@ -22,6 +24,7 @@ DELIVERY = ["file_key", "arrived_at"]
 MEASUREMENT_KEY = (*STATION, "utc", "parameter")
 MAX_BROADCAST_KEYS = 1_000_000
 
+_SENSOR_DAY = (*STATION, "parameter", *DATE_PARTS)
 _PLANNED = "_PLANNED"
 _LOADED = "_LOADED"
 
@@ -78,7 +81,7 @@ def merge_corrections(batch: DataFrame, folder: str, rejects: str, batch_id: str
         F.col("arrived_at").alias("first_arrived_at"),
     )
     updates = dated.with_utc_date(updates, "utc")
-    with cached(batch):
+    with sizing.small_reading_tasks(batch.sparkSession), cached(batch):
         run_all(
             batch.sparkSession,
             lambda: dated.merge_dates(updates, folder, _merged, regroup=False),
@@ -133,11 +136,27 @@ def _load_run(raw: DataFrame, countries: DataFrame, folder: str, progress: str,
 def _merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The current rows, grouped by date. A small batch shuffles only the rows it contests."""
     if not stored.inputFiles() or updates.count() > MAX_BROADCAST_KEYS:
-        return _current(stored.unionByName(updates))
+        parts = _spread_evenly(stored.unionByName(updates))
+        return dated.grouped(reduce(DataFrame.unionByName, map(_current, parts)))
     keys = F.broadcast(updates.select(F.xxhash64(*MEASUREMENT_KEY).alias("_key")).distinct())
     matches = F.xxhash64(*MEASUREMENT_KEY) == F.col("_key")
     contested = stored.join(keys, matches, "left_semi").unionByName(updates)
-    return _current(contested).unionByName(stored.join(keys, matches, "left_anti"))
+    return dated.grouped(_current(contested)).unionByName(stored.join(keys, matches, "left_anti"))
+
+
+def _spread_evenly(rows: DataFrame) -> list[DataFrame]:
+    """Parts that share no measurement, laid out so that `_current` sorts few rows in each task.
+
+    Left alone, it sorts all rows both before and after a shuffle of fixed width, though few share
+    a key. So they are shuffled first: by sensor and day, which compresses well, or by measurement
+    where that would crowd a task. Hot measurements stay behind, to be reduced where they are read.
+    """
+    row_count, parts = rows.count(), []
+    for keys in (_SENSOR_DAY, MEASUREMENT_KEY):
+        is_crowded = sizing.in_crowded_task(rows, row_count, *keys)
+        parts.append(sizing.spread(rows.where(~is_crowded), row_count, *keys))
+        rows = rows.where(is_crowded)
+    return [*parts, rows]
 
 
 def _current(rows: DataFrame) -> DataFrame:
@@ -145,4 +164,4 @@ def _current(rows: DataFrame) -> DataFrame:
         F.max(F.struct("arrived_at", "value", "unit")).alias("winner"),
         F.min("first_arrived_at").alias("first_arrived_at"),
     )
-    return dated.grouped(winners.select("*", "winner.*").select(rows.columns))
+    return winners.select("*", "winner.*").select(rows.columns)

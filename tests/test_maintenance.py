@@ -18,6 +18,7 @@ from airlake.operators.joins import lookup_table
 from airlake.plans import etl, incremental, maintenance
 from airlake.sources import dated, filesystem, partitioned
 from tests.support import (
+    MICROGRAMS,
     assert_same_rows,
     at,
     data_files,
@@ -55,6 +56,17 @@ def one_task_of_readings(spark, row_count: int):
     return frame(spark, [reading(0)]).withColumn("value", values)
 
 
+def merge_as_large_batch(batch, folder: str, monkeypatch) -> list:
+    """Merge with tasks of 400 rows into a table that has one reading; return the stages."""
+    spark, rejects = batch.sparkSession, f"{folder}-rejects"
+    monkeypatch.setattr(sizing, "ROWS_PER_TASK", 400)
+    monkeypatch.setattr(incremental, "MAX_BROADCAST_KEYS", 0)
+    incremental.merge_corrections(frame(spark, [reading(arrived_at=at(1))]), folder, rejects, "a")
+    with executed_stages(spark) as stages:
+        incremental.merge_corrections(batch, folder, rejects, "b")
+    return stages
+
+
 def memory_to_shuffle(stages: list, row_count: int) -> int:
     (stage,) = (stage for stage in stages if stage.shuffleWriteRecords() == row_count)
     return stage.peakExecutionMemory()
@@ -306,6 +318,54 @@ def test_corrections_merge_alike_in_any_order(spark, folder, tmp_path, monkeypat
     assert spark.read.parquet(rejects).count() == 1
 
 
+@pytest.mark.parametrize("varied", ["location", "utc"], ids=["many sensors", "one busy sensor"])
+def test_a_large_merge_sorts_only_in_tasks_of_bounded_size(spark, folder, monkeypatch, varied):
+    keys = {
+        "location": F.col("value").cast("string"),
+        "utc": F.timestamp_seconds(F.unix_seconds("utc") + F.col("value")),
+    }
+    batch = one_task_of_readings(spark, 8_000).withColumn(varied, keys[varied])
+    stages = merge_as_large_batch(batch, folder, monkeypatch)
+
+    shuffling = [stage for stage in stages if stage.shuffleWriteRecords() == 8_001]
+    scanning, sorting = sorted(shuffling, key=lambda stage: stage.stageId())
+    assert scanning.peakExecutionMemory() == 0
+    assert sorting.numCompleteTasks() >= 8_001 / 400
+    assert incremental.read_current_measurements(spark, folder).count() == 8_001
+
+
+def test_a_hot_measurement_is_reduced_before_it_is_shuffled(spark, folder, monkeypatch):
+    others = frame(spark, [reading(location=f"Station {number}") for number in range(100)])
+    batch = one_task_of_readings(spark, 8_000).unionByName(others)
+    stages = merge_as_large_batch(batch, folder, monkeypatch)
+
+    assert max(stage.shuffleWriteRecords() for stage in stages) < 400
+    current = incremental.read_current_measurements(spark, folder)
+    expected = [(8_000.0, at(1), 1), (10.0, at(26), 100)]
+    assert_same_rows(current.groupBy("value", "first_arrived_at").count(), expected)
+
+
+@pytest.mark.parametrize("copies", [2, 600], ids=["repeated", "hot"])
+def test_a_large_merge_keeps_its_rules_for_nulls_and_ties(spark, folder, monkeypatch, copies):
+    rows = [reading(country=None, city=None, value=value) for value in (None, math.nan, math.inf)]
+    rows += [reading(city="", value=None, unit=unit) for unit in (None, "ppm", "PPM")]
+    rows += [reading(city=None, unit=None), reading(value=None)]
+    rows += [reading(location=None), reading(utc=None), reading(parameter=None)]
+    merge_as_large_batch(frame(spark, rows * copies), folder, monkeypatch)
+    incremental.merge_corrections(frame(spark, []), folder, f"{folder}-rejects", "empty")
+
+    assert_same_rows(
+        incremental.read_current_measurements(spark, folder).drop("location", "utc", "parameter"),
+        [
+            (None, None, math.nan, MICROGRAMS, at(26), at(26)),
+            ("QA", "", None, "ppm", at(26), at(26)),
+            ("QA", None, 10.0, None, at(26), at(26)),
+            ("QA", "Alpha", None, MICROGRAMS, at(26), at(1)),
+        ],
+    )
+    assert spark.read.parquet(f"{folder}-rejects").count() == 3 * copies
+
+
 def test_a_late_reading_raises_its_slot_and_rewrites_only_its_date(spark, folder, tmp_path):
     def update(*rows):
         clean = clean_readings(frame(spark, rows))
