incremental_load: parse each attribution text once per run

Symptom: Loading new deliveries took far more CPU than copying their rows needs.
Evidence: The two large write stages parsed the attribution JSON of every row and took 45 of 67 JVM seconds, though many readings name the same sources.
Fix: Parse a run's distinct texts once, shuffle an id in their place and join the parsed lists back by broadcast. Texts that rarely repeat, exceed the broadcast limit or share an id are parsed row by row as before.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 723 -> 605 s, shuffle 1.37 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.74 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 72 -> 72 MB; at 6 GB of input CPU 3678 -> 2642 s, shuffle 8.28 -> 6.67 GB, spill 0.00 -> 0.00 GB, read 3.58 -> 4.37 GB, longest task 24 -> 16 s, peak JVM execution memory of a task 168 -> 168 MB; with hot keys, at 1 GB of input CPU 811 -> 761 s, shuffle 1.60 -> 1.24 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.78 GB, longest task 20 -> 11 s, peak JVM execution memory of a task 72 -> 72 MB.

@@ -2,11 +2,40 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from airlake.functions.parsing import parse_attribution
 from airlake.operators.columns import with_computed
+from airlake.operators.joins import MAX_BROADCAST_BYTES
+from airlake.scratch import materialize
+
+MAX_LOOKUP_TEXTS = 200_000
+
+
+def attribution_id() -> Column:
+    """A number that stands for a reading's attribution text, or for its lack of one."""
+    return F.xxhash64("attribution").alias("attribution_id")
+
+
+def attribution_lookup(raw: DataFrame) -> DataFrame | None:
+    """A table to broadcast, with the parsed ``sources`` for each `attribution_id` in ``raw``.
+
+    There is none unless the texts repeat, fit a broadcast and all have ids of their own. Their
+    number is estimated first, so that no task gathers them where they are too many.
+    """
+    if raw.schema["attribution"].dataType != StringType():
+        return None
+    text = F.col("attribution")
+    row_count, text_count = raw.agg(F.count("*"), F.approx_count_distinct(text)).first()
+    if text_count > min(MAX_LOOKUP_TEXTS, row_count / 2):
+        return None
+    sources, size = parse_attribution(text).alias("sources"), F.octet_length(text).alias("size")
+    lookup = materialize(raw.select(text).distinct().select(attribution_id(), sources, size))
+    is_unique = F.count_distinct("attribution_id") == F.count("*")
+    is_usable = lookup.agg(is_unique & (F.sum("size") <= MAX_BROADCAST_BYTES)).first()[0]
+    return F.broadcast(lookup.drop("size")) if is_usable else None
 
 
 def attribution_sources(raw: DataFrame) -> DataFrame:

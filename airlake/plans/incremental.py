@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from airlake.functions.periods import utc_literal
 from airlake.operators import sizing
+from airlake.operators.attribution import attribution_id, attribution_lookup
 from airlake.operators.cleaning import with_known
 from airlake.operators.countries import curated_readings
 from airlake.operators.joins import broadcast_if_small
@@ -126,13 +127,28 @@ def _load_run(raw: DataFrame, countries: DataFrame, folder: str, progress: str,
     spark = raw.sparkSession
     deliveries = spark.read.schema(raw.select(DELIVERY).schema).parquet(f"{progress}/{run}")
     earliest = deliveries.agg(F.unix_micros(F.min("arrived_at"))).first()[0]
-    new = raw.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest))).join(
-        broadcast_if_small(deliveries), DELIVERY, "left_semi"
-    )
-    dated.append_once(curated_readings(new, countries, dated.grouped), folder, run, regroup=False)
+    recent = raw.where(F.col("arrived_at") >= F.timestamp_micros(F.lit(earliest)))
+    new = recent.join(broadcast_if_small(deliveries), DELIVERY, "left_semi")
+    rows = _curated_by_date(new, countries, attribution_lookup(recent))
+    dated.append_once(rows, folder, run, regroup=False)
     filesystem.touch(spark, f"{progress}/{run}/{_LOADED}")
 
 
+def _curated_by_date(raw: DataFrame, countries: DataFrame, lookup: DataFrame | None) -> DataFrame:
+    """Curated rows, grouped by date, with their attribution from ``lookup`` if there is one.
+
+    Nothing then uses a row's own text, so Spark neither shuffles nor parses it.
+    """
+    if lookup is None:
+        return curated_readings(raw, countries, dated.grouped)
+
+    def arrange(staged: DataFrame) -> DataFrame:
+        return dated.grouped(staged.select("*", attribution_id()))
+
+    rows = curated_readings(raw, countries, arrange).join(lookup, "attribution_id", "left")
+    return rows.withColumn("attribution", F.col("sources")).drop(*lookup.columns)
+
+
 def _merged(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The current rows, grouped by date. A small batch shuffles only the rows it contests."""
     if not stored.inputFiles() or updates.count() > MAX_BROADCAST_KEYS:

@@ -11,11 +11,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from airlake.operators import sizing
+from airlake.functions.parsing import parse_attribution
+from airlake.operators import attribution, sizing
 from airlake.operators.cleaning import clean_readings
 from airlake.operators.countries import curated_readings
 from airlake.operators.joins import lookup_table
 from airlake.plans import etl, incremental, maintenance
+from airlake.schemas import DATE_PARTS
 from airlake.sources import dated, filesystem, partitioned
 from tests.support import (
     MICROGRAMS,
@@ -33,6 +35,19 @@ from tests.support import (
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
+# Sound and corrupt attribution texts, all made up for these tests.
+ATTRIBUTIONS = [
+    '[{"name":"A","url":"https://a.example"},{"name":"\\"B\\""}]',
+    '[{"name":"A"}]',
+    '[{"name":"a"}]',
+    '{"name":"A"}',
+    "[null]",
+    "[{}] x",
+    "[]",
+    "",
+    None,
+]
+
 
 @pytest.fixture
 def load(spark, countries, folder):
@@ -56,6 +71,22 @@ def one_task_of_readings(spark, row_count: int):
     return frame(spark, [reading(0)]).withColumn("value", values)
 
 
+def load_and_compare(raw, countries, folder: str) -> str:
+    """Load readings, expect just their curated rows in the table, and return the write's plan."""
+    with executed_plans(raw.sparkSession) as plans:
+        incremental.load_new_readings(raw, countries, folder, f"{folder}-progress")
+    stored, expected = dated.read_dated(raw.sparkSession, folder), curated_readings(raw, countries)
+    assert stored.drop(*DATE_PARTS).dtypes == expected.drop(*DATE_PARTS).dtypes
+    assert_same_rows(stored, expected.select(stored.columns))
+    (plan,) = (plan for plan in plans if "WriteFiles" in plan and f"{folder}/" in plan)
+    return plan
+
+
+def attributed_readings(spark, copies: int = 2):
+    rows = [reading(attribution=text, city=repr(text)) for text in ATTRIBUTIONS]
+    return frame(spark, [*rows, reading(country=None, local=None)] * copies)
+
+
 def merge_as_large_batch(batch, folder: str, monkeypatch) -> list:
     """Merge with tasks of 400 rows into a table that has one reading; return the stages."""
     spark, rejects = batch.sparkSession, f"{folder}-rejects"
@@ -296,6 +327,33 @@ def test_a_load_can_be_told_to_skip_old_deliveries(spark, countries, folder, tmp
     assert [row.day for row in dated.read_dated(spark, folder).collect()] == [2]
 
 
+def test_a_load_does_not_parse_repeated_attributions_row_by_row(spark, countries, folder):
+    assert "from_json" not in load_and_compare(attributed_readings(spark), countries, folder)
+
+
+@pytest.mark.parametrize(
+    "name, value",
+    [
+        ("MAX_LOOKUP_TEXTS", 3),
+        ("MAX_BROADCAST_BYTES", 10),
+        ("attribution_id", lambda: F.lit(1).alias("attribution_id")),
+    ],
+    ids=["too many", "too large", "equal ids"],
+)
+def test_attributions_that_fit_no_lookup_are_parsed_row_by_row(
+    spark, countries, folder, monkeypatch, name, value
+):
+    monkeypatch.setattr(attribution, name, value)
+    assert "from_json" in load_and_compare(attributed_readings(spark), countries, folder)
+
+
+def test_attributions_need_no_lookup_if_unrepeated_or_already_parsed(spark):
+    assert attribution.attribution_lookup(attributed_readings(spark, copies=1)) is None
+    lists = parse_attribution(F.col("attribution"))
+    parsed = attributed_readings(spark).withColumn("attribution", lists)
+    assert attribution.attribution_lookup(parsed) is None
+
+
 @pytest.mark.parametrize("order, limit", [("abb", 100), ("bab", 100), ("aba", 0)])
 def test_corrections_merge_alike_in_any_order(spark, folder, tmp_path, monkeypatch, order, limit):
     monkeypatch.setattr(incremental, "MAX_BROADCAST_KEYS", limit)
