@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -39,7 +40,8 @@ def compact(
     """Rewrite fragmented dates as few files within the row limit; return those dates.
 
     A date within the limit ends up as one file. A larger one is written by as many tasks as it
-    needs files, and ends up with at most twice that number.
+    needs files, and ends up with at most twice that number. Many dates take several narrow
+    shuffles side by side, since one wide shuffle would have each reading task hold its rows.
     """
     stored = dated.read_for_rewrite(spark, folder)
     if stored.columns == list(DATE_PARTS):
@@ -47,17 +49,9 @@ def compact(
     fragmented = lookup_table(_fragmented_dates(stored, max_rows_per_file))
     writers = dict(fragmented.select("_date", "_writers").collect())
     if writers:
-        # A row's place in its file spreads even identical rows, and is the same in a retried task.
-        place = F.hash(_FILE) + F.col("_metadata.row_index")
-        writer = (F.col("_first_writer") + F.pmod("_place", "_writers")).cast("int")
-        spread = (
-            dated.on_dates(stored, writers)
-            .withColumns({"_date": dated.date_key(), "_place": place})
-            .join(fragmented, "_date")
-            .repartitionById(sum(writers.values()), writer)
-            .drop("_place", *fragmented.columns)
-        )
-        partitioned.rewrite(spread, folder, DATE_PARTS, max_rows_per_file)
+        batches = partitioned.streamed_batches(spark, writers)
+        spread = [_dealt_to_writers(stored, fragmented, batch) for batch in batches]
+        partitioned.rewrite(reduce(DataFrame.union, spread), folder, DATE_PARTS, max_rows_per_file)
     return sorted(writers)
 
 
@@ -160,6 +154,23 @@ def _fragmented_dates(stored: DataFrame, max_rows_per_file: int) -> DataFrame:
     )
 
 
+def _dealt_to_writers(
+    stored: DataFrame, fragmented: DataFrame, writers: dict[int, int]
+) -> DataFrame:
+    """The rows of consecutive fragmented dates, in one task for each of their ``writers``."""
+    # A row's place in its file spreads even identical rows, and is the same in a retried task.
+    place = F.hash(_FILE) + F.col("_metadata.row_index")
+    writer = F.col("_first_writer") + F.pmod("_place", "_writers")
+    tasks = sum(writers.values())
+    return (
+        dated.on_dates(stored, writers)
+        .withColumns({"_date": dated.date_key(), "_place": place})
+        .join(fragmented, "_date")
+        .repartitionById(tasks, (writer % tasks).cast("int"))
+        .drop("_place", *fragmented.columns)
+    )
+
+
 def _crowds_a_task(row_count: Column) -> Column:
     return row_count > sizing.ROWS_PER_TASK * _MAX_TASK_SHARE
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import re
 from datetime import date
 from functools import partial
 
@@ -126,6 +127,21 @@ def test_compaction_respects_the_limit_and_changes_no_row(spark, folder, load):
     assert maintenance.compact(spark, folder, max_rows_per_file=10) == []
 
 
+def test_compacting_many_dates_streams_the_rows_and_changes_none(spark, folder, load):
+    rows = [reading(24 * day, city=None) for day in range(210)] + [reading(local=None)]
+    load(*rows)
+    load(*rows)
+    before = rows_of(dated.read_dated(spark, folder))
+    with executed_plans(spark) as plans:
+        assert len(maintenance.compact(spark, folder)) == 211
+
+    (write,) = (plan for plan in plans if "WriteFiles" in plan)
+    widths = re.findall(r"direct_shuffle_partition_id\(.*, (\d+)\), REPARTITION", write)
+    assert set(map(int, widths)) == {200, 11}
+    assert len(data_files(folder)) == 211
+    assert_same_rows(dated.read_dated(spark, folder), before)
+
+
 def test_copies_go_but_corrections_and_other_dates_stay(spark, folder, load):
     unknown = reading(0, city=None, value=math.nan)
     load(reading(0), reading(0, attribution="[]"), reading(0, value=11.0), unknown, reading(24))
